@@ -71,6 +71,9 @@ class Crawl:
     def classify_skipped_pages(self):
         return [(*key, reason) for key, (links, reason) in self._listings.items() if not links]
 
+    def union_page_results(self):
+        return [(*row, self._fresh[row[0], row[1], row[4]]) for row in self.extract_listing_links()]
+
     def build_catalog(self):
         return [(*key, title) for key, title in self._fresh.items()]
 
@@ -96,6 +99,9 @@ class Crawl:
     def malformed_skip_ledgers(self):
         return [(site,) for site, levels in self._ledgers.items() if levels is None]
 
+    def skipped_page_total(self):
+        return Counter(entry[0] for entry in self.load_skip_ledger()).items()
+
     def skipped_page_ranges(self):
         entries = Counter((site, level, page) for site, level, _, page in self.load_skip_ledger())
         for site, level, first in entries:

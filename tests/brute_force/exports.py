@@ -13,7 +13,13 @@ NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
 def read_records(content):
-    return [cells for cells in csv.reader(io.StringIO(content, newline="")) if cells]
+    """Each record's cells, and its text as written."""
+    lines = io.StringIO(content, newline="").readlines()
+    reader, start = csv.reader(lines), 0
+    for cells in reader:
+        if cells:
+            yield cells, "".join(lines[start : reader.line_num]).rstrip("\r\n")
+        start = reader.line_num
 
 
 def typed(cells):
@@ -22,17 +28,17 @@ def typed(cells):
 
 
 def read_file(content):
-    """A file's header, its good rows, and a count of its bad records; the last two are None if it is refused."""
-    header, *records = read_records(content) or [[]]
+    """A file's header, its good rows (None if it is refused), and the reason and text of all that is bad."""
+    (header, header_text), *records = list(read_records(content)) or [([], None)]
     if not {"productPrice", "country", "v2ProductName"} <= set(header):
-        return header, None, None
-    good, bad = [], Counter()
-    for record in records:
+        return header, None, [("missing_columns", header_text)]
+    good, bad = [], []
+    for record, text in records:
         cells = {name: cell for name, cell in zip(header, record) if cell not in NULLS}
         if len(record) != len(header):
-            bad["bad_width"] += 1
+            bad.append(("bad_width", text))
         elif any(not NUMBER.fullmatch(cells.get(name, "0")) for name in NUMBER_COLUMNS):
-            bad["bad_number"] += 1
+            bad.append(("bad_number", text))
         else:
             good.append(typed(cells))
     return header, good, bad
@@ -47,9 +53,13 @@ class Exports:
     def ingest_session_exports(self):
         return [(name, *row.values()) for name, (_, good, _) in self._files.items() for row in good or []]
 
+    def quarantined_session_records(self):
+        return [(name, *found) for name, (_, _, bad) in self._files.items() for found in bad]
+
     def validate_session_exports(self):
         for name, (header, good, bad) in self._files.items():
-            counts = [None] * 3 if good is None else [len(good), bad["bad_width"], bad["bad_number"]]
+            reasons = Counter(reason for reason, _ in bad)
+            counts = [None] * 3 if good is None else [len(good), reasons["bad_width"], reasons["bad_number"]]
             yield name, good is not None, sorted(set(SESSION_COLUMNS) - set(header)), *counts
 
     def upsert_session_visits(self):

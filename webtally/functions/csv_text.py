@@ -9,9 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # All repeats are possessive, so the regex engine needs no stack however long a cell is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}(?=,|\r?\n|\z)|"|\r(?!\n))++'
-_CELL = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"(?=,|\r?\n|\z)|"|\r(?!\n))++'
+_CELL = rf',"?((?<="){_INSIDE_QUOTES}(?="(?:,|\z))|(?<=,)[^,]*+)'
 
 
 def split_records(text: Column) -> Column:
@@ -20,14 +20,9 @@ def split_records(text: Column) -> Column:
 
 
 def split_cells(record: Column) -> Column:
-    """The cells of one record, unquoted."""
-
-    def unquote(cell: Column) -> Column:
-        inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"') & cell.endswith('"') & (cell != '"'), inner).otherwise(cell)
-
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
-    return F.when(record.contains('"'), F.transform(as_written, unquote)).otherwise(F.split(record, ","))
+    """The cells of one record, without their enclosing quotes; quotes inside them are still doubled."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def has_odd_quotes(line: Column) -> Column:

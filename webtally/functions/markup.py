@@ -6,7 +6,7 @@ whatever is open inside it. What to do with the picked values is left to Spark e
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, partial
 from html import unescape
 from html.entities import html5
@@ -61,71 +61,86 @@ class Selector(NamedTuple):
     take: str | None = None
 
 
-def _decode_attribute(value: str) -> str:
-    """Decode whole entities only, so that `?a=1&region=2` doesn't gain a registered sign."""
-    return _ENTITY.sub(lambda m: unescape(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
+class _Tag(NamedTuple):
+    """What a tag means to the selectors; the two sets of selectors are held as bits."""
 
+    name: str = ""
+    depth_change: int = 0
+    container_for: int = 0
+    match_for: int = 0
 
-def _describe(selectors: Sequence[Selector], markup: str) -> tuple[str, int, int, list]:
-    """A tag's name, its effect on depth, the selectors it is a container for (as bits), and its matches."""
-    head = _NAME.match(markup)
-    name = head[1].lower()
-    if markup[0] == "/":
-        return name, -1, 0, []
-    found = _ATTRIBUTE.findall(markup, head.end())
-    attributes = {key.lower(): _decode_attribute("".join(value)) for key, *value in found}
-    self_closed = markup[-1] == "/" and not (found and found[-1][-1].endswith("/"))
-    contains, matches = 0, []
+
+def _decode_entity(entity: re.Match) -> str:
+    """Only whole entities count in an attribute, so that `?a=1&region=2` doesn't gain a registered sign."""
+    return unescape(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
+
+
+def _attributes(tag: str) -> dict[str, str]:
+    written = {key.lower(): a or b or c for key, a, b, c in _ATTRIBUTE.findall(tag)[1:]}
+    return {key: _ENTITY.sub(_decode_entity, text) for key, text in written.items()} if "&" in tag else written
+
+
+def _classify(selectors: Sequence[Selector], tag: str | None) -> _Tag:
+    if tag is None:
+        return _Tag()
+    name = _NAME.match(tag)[1].lower()
+    if tag[0] == "/":
+        return _Tag(name, -1)
+    attributes, container_for, match_for = _attributes(tag), 0, 0
     for index, selector in enumerate(selectors):
-        if selector.inside and selector.inside.accepts(name, attributes):
-            contains |= 1 << index
-        if any(element.accepts(name, attributes) for element in selector.any_of):
-            matches.append((index, selector, attributes.get(selector.take)))
-    return name, 0 if self_closed or name in _VOID else 1, contains, matches
-
-
-def _pick(page: str, selectors: Sequence[Selector], describe: Callable) -> tuple[list, ...]:
-    """What each selector picks from one page, in document order."""
-    pieces = _MARKUP.split(page)
-    picked = tuple([] for _ in selectors)
-    text_spans, stack, open_count, within = {}, [], defaultdict(int), 0
-    closed_at = {}
-    for at in range(1, len(pieces), 2):
-        if pieces[at] is None:
-            continue
-        name, depth_change, contains, matches = describe(pieces[at])
-        for index, selector, value in matches:
-            if selector.inside is None or within >> index & 1:
-                if selector.take:
-                    picked[index].append(value)
-                else:
-                    text_spans.setdefault(index, (at, len(pieces) if depth_change else at))
+        if selector.inside:
+            container_for |= selector.inside.accepts(name, attributes) << index
+        for element in selector.any_of:
+            match_for |= element.accepts(name, attributes) << index
+    self_closed = tag[-1] == "/" and not _ATTRIBUTE.findall(tag)[-1][-1].endswith("/")
+    return _Tag(name, 0 if self_closed or name in _VOID else 1, container_for, match_for)
+
+
+def _locate(selectors: Sequence[Selector], tags: tuple[_Tag, ...]) -> list[list[tuple[int, int]]]:
+    """For each selector, the numbers of the tags that open and close its matches."""
+    matches, closed_at, stack, open_count = [], {}, [], defaultdict(int)
+    in_scope = sum((selector.inside is None) << index for index, selector in enumerate(selectors))
+    for at, (name, depth_change, container_for, match_for) in enumerate(tags):
+        if match_for & in_scope:
+            matches.append((at, match_for & in_scope))
+            closed_at[at] = len(tags) if depth_change else at
         if depth_change > 0:
-            stack.append((name, at, within))
+            stack.append((name, at, in_scope))
             open_count[name] += 1
-            within |= contains
+            in_scope |= container_for
         elif depth_change < 0 and open_count[name]:
             closed = None
             while closed != name:
-                closed, opened_at, within = stack.pop()
+                closed, opened_at, in_scope = stack.pop()
                 open_count[closed] -= 1
                 closed_at[opened_at] = at
-    for index, (start, end) in text_spans.items():
-        nodes = pieces[start + 1 : closed_at.get(start, end) : 2]
-        picked[index].append("".join(unescape(node).strip() for node in nodes))
-    return picked
+    return [[(at, closed_at[at]) for at, bits in matches if bits >> index & 1] for index in range(len(selectors))]
+
+
+def pick_from_pages(pages: Iterable[str | None], selectors: Sequence[Selector]) -> Iterator[tuple | None]:
+    """What each selector picks from each page, in document order."""
+    # A site's pages come from a few templates, so each distinct tag and each page shape is examined once.
+    classify, locate = cache(partial(_classify, selectors)), cache(partial(_locate, selectors))
+
+    def pick(page: str) -> Iterator[list]:
+        pieces = _MARKUP.split(page)
+        tags, following_texts = pieces[1::2], pieces[2::2]
+        for selector, spans in zip(selectors, locate(tuple(map(classify, tags)))):
+            if selector.take:
+                yield [_attributes(tags[start]).get(selector.take) for start, _ in spans]
+            else:
+                yield ["".join(unescape(text).strip() for text in following_texts[a:b]) for a, b in spans[:1]]
+
+    return (None if page is None else tuple(pick(page)) for page in pages)
 
 
 def select_html(body: Column | str, **selectors: Selector) -> Column:
     """A struct with one array of picked values per named selector; null for a null body."""
-    names, tests = list(selectors), list(selectors.values())
+    fields = ", ".join(f"{name}: array<string>" for name in selectors)
 
     def select(pages: pa.Array) -> pa.Array:
-        # Pages of a site repeat the same few tags, so each distinct tag is examined once per batch.
-        describe = cache(partial(_describe, tests))
-        picked = [None if page is None else _pick(page, tests, describe) for page in pages.to_pylist()]
-        return pa.array(picked, pa.struct([(name, pa.list_(pa.string())) for name in names]))
+        picked = pick_from_pages(pages.to_pylist(), list(selectors.values()))
+        return pa.array(picked, pa.struct(dict.fromkeys(selectors, pa.list_(pa.string()))))
 
-    fields = ", ".join(f"{name}: array<string>" for name in names)
     # Marked nondeterministic so that the optimizer never copies it into a filter and scans pages twice.
     return F.arrow_udf(select, f"struct<{fields}>").asNondeterministic()(body)

@@ -1,6 +1,8 @@
 """Expanding a crawl plan, one row per site and risk level, into the listing pages to request."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.operators.groups import lookup
@@ -10,10 +12,19 @@ from webtally.schemas import LEVEL_KEY, PAGE_KEY
 LISTING_PATH = "/encyclopedia?type=ips&risk=%d&page=%d"
 LISTING_MARK = "/encyclopedia?"
 
+# The listing pages of risk levels 1 to 5, for a site whose own counts aren't given.
+PAGE_COUNTS = (7, 34, 181, 451, 288)
+
 PAGES_PER_BATCH = 10
 _BATCHES_PER_STRETCH = 1000
 
 
+def site_plan(spark: SparkSession, site: str, page_counts: Sequence[int] | None = None) -> DataFrame:
+    """The plan for a single site, from the page counts of its levels 1, 2 and so on."""
+    levels = [(site, *level) for level in enumerate(page_counts or PAGE_COUNTS, 1)]
+    return spark.createDataFrame(levels, "site string, level int, max_page int")
+
+
 def listing_url(path: str = LISTING_PATH) -> Column:
     """The address of a row's `site`, `level` and `page`."""
     return F.concat("site", F.format_string(path, "level", "page")).alias("url")

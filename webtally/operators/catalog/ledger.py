@@ -45,6 +45,11 @@ def times_skipped(entries: DataFrame) -> DataFrame:
     return entries.dropna(subset="page").groupBy(*PAGE_KEY).agg(F.count("*").alias("times_skipped"))
 
 
+def skips_per_site(entries: DataFrame) -> DataFrame:
+    """Each site's number of ledger entries over all its levels, repeats included."""
+    return entries.groupBy("site").agg(F.count("page").alias("site_skipped_pages"))
+
+
 def page_ranges(entries: DataFrame) -> DataFrame:
     """The runs of consecutive skipped pages in each level."""
     pages = OrderedGroups.of(times_skipped(entries), LEVEL_KEY, ["page"]).count_before("earlier").rows

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from webtally.functions.numbers import format_percentage, percentage
 from webtally.operators.catalog.frontier import batch_start
+from webtally.operators.catalog.ledger import skips_per_site
 from webtally.operators.groups import lookup
 from webtally.operators.ordered import OrderedGroups
 from webtally.schemas import LEVEL_KEY, NO_TITLE
@@ -36,13 +37,12 @@ def title_quality(catalog: DataFrame) -> DataFrame:
 def run_report(plan: DataFrame, catalog: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per planned level: its entries, missing titles and skipped pages, and all skipped pages of its site."""
     skipped = ledger.groupBy(*LEVEL_KEY).agg(F.count("page").alias("skipped_pages"))
-    per_site = skipped.groupBy("site").agg(F.sum("skipped_pages").alias("site_skipped_pages"))
     levels = (
         plan.select(*LEVEL_KEY)
         .join(title_quality(catalog).drop("empty_count", "na_shown"), list(LEVEL_KEY), "left")
         .join(skipped, list(LEVEL_KEY), "left")
     )
-    return lookup(levels, per_site, ["site"]).fillna(0)
+    return lookup(levels, skips_per_site(ledger), ["site"]).fillna(0)
 
 
 def batch_report(progress: DataFrame) -> DataFrame:

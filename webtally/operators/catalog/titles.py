@@ -8,6 +8,7 @@ from webtally.functions.numbers import ratio
 from webtally.functions.responses import is_usable
 from webtally.operators.catalog.frontier import LISTING_MARK
 from webtally.operators.ordered import OrderedGroups
+from webtally.runtime import spread
 from webtally.schemas import FETCH_ORDER, NO_TITLE
 
 # Where a title may stand, best first: h1.title, .info-box h2, #main-title, meta[property="og:title"].
@@ -52,7 +53,7 @@ def detail_pages(responses: DataFrame) -> DataFrame:
 
 def logged_titles(responses: DataFrame) -> DataFrame:
     """The titles of all detail pages in a request log, read where they are scanned; copies stay."""
-    return read_titles(detail_pages(responses))
+    return read_titles(spread(detail_pages(responses)))
 
 
 def selector_coverage(titles: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webtally.operators.catalog.frontier import frontier, outside_levels, planned_pages
+from webtally.operators.catalog.frontier import frontier, levels_of, outside_levels, planned_pages
 from webtally.operators.catalog.ledger import parse_ledgers
 from webtally.operators.catalog.listings import found_links, skipped_pages
 from webtally.operators.catalog.reports import batch_report, run_report
@@ -48,6 +48,22 @@ def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report(plan, catalog, ledger.union(skipped_pages(records).select(*PAGE_KEY)))
 
 
+def completed_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The levels that the earlier crawl finished, which a resumed one leaves alone."""
+    return levels_of(saved_catalog(spark, data_dir))
+
+
+COMPLETED_LEVELS_SQL = "SELECT DISTINCT site, level FROM saved_catalog"
+
+
+def pending_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of the plan for a resumed crawl."""
+    return outside_levels(crawl_plan(spark, data_dir), saved_catalog(spark, data_dir))
+
+
+PENDING_LEVELS_SQL = "SELECT * FROM crawl_plan ANTI JOIN saved_catalog USING (site, level)"
+
+
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every planned listing page with its address and batch, marked if a resumed crawl must still fetch it."""
     return frontier(crawl_plan(spark, data_dir), saved_catalog(spark, data_dir))
@@ -69,3 +85,8 @@ def extract_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_skipped_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned listing pages that give no link, with the reason."""
     return skipped_pages(fetch_listings(planned_pages(crawl_plan(spark, data_dir)), logged_pages(spark, data_dir)))
+
+
+def union_page_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titled links of all planned pages before deduplication, to trace an entry to the pages that list it."""
+    return found_links(crawl_pages(planned_pages(crawl_plan(spark, data_dir)), logged_pages(spark, data_dir)))

@@ -32,9 +32,25 @@ FROM catalog_progress GROUP BY site, level, link
 """
 
 
+def scan_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved catalog as read back from its CSV files, which must change no title."""
+    return _stored_catalog(spark, data_dir).entries()
+
+
+SCAN_CATALOG_CSV_SQL = "SELECT site, level, link, title FROM saved_catalog"
+
+
+def filter_missing_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved entries without a title, whose detail pages are worth fetching again."""
+    return saved_catalog(spark, data_dir).where(reports.lacks_title()).select(*ENTRY_KEY)
+
+
+FILTER_MISSING_TITLES_SQL = "SELECT site, level, link FROM saved_catalog WHERE title = 'N/A'"
+
+
 def title_quality_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the saved catalog as CSV, read it back and report each level's share of missing titles."""
-    return reports.title_quality(_stored_catalog(spark, data_dir).entries())
+    return reports.title_quality(scan_catalog_csv(spark, data_dir))
 
 
 TITLE_QUALITY_BY_LEVEL_SQL = """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.operators.catalog.frontier import outside_levels, planned_pages
-from webtally.operators.catalog.ledger import malformed_sites, page_ranges, parse_ledgers
+from webtally.operators.catalog.ledger import malformed_sites, page_ranges, parse_ledgers, skips_per_site
 from webtally.operators.catalog.listings import skipped_pages
 from webtally.plans.catalog_upkeep import retry_skips
 from webtally.plans.crawl import fetch_listings
@@ -24,6 +24,11 @@ def malformed_skip_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     return malformed_sites(saved_ledgers(spark, data_dir))
 
 
+def skipped_page_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pages the earlier crawl skipped on each site that had any."""
+    return skips_per_site(parse_ledgers(saved_ledgers(spark, data_dir)))
+
+
 def skipped_page_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved ledger as ranges of consecutive pages, which show where the catalog has holes."""
     return page_ranges(parse_ledgers(saved_ledgers(spark, data_dir)))

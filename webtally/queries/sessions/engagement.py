@@ -16,6 +16,14 @@ SELECT fullVisitorId, visitId, time, channelGrouping,
 FROM {CLEANED_SQL})"""
 
 
+def nonzero_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The means of the known engagement values, which serve both as imputed values and as baselines."""
+    return engagement.known_means(cleaned_hits(spark, data_dir))
+
+
+NONZERO_MEANS_SQL = f"SELECT avg(t) AS mean_time, avg(v) AS mean_views, avg(q) AS mean_quality FROM {KNOWN_VALUES_SQL}"
+
+
 def impute_nonzero_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hit's engagement, with unknown values replaced by the mean of the known ones."""
     sessions = cleaned_hits(spark, data_dir).select(*VISIT_KEY, "time", *engagement.MEASURES.values())

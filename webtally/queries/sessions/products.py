@@ -29,6 +29,18 @@ FROM {PRODUCT_SUMS_SQL} ORDER BY sold - refunded DESC, v2ProductName LIMIT 10
 """
 
 
+def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's revenue, quantity, refunds and net revenue."""
+    return products.with_net_revenue(products.product_totals(cleaned_hits(spark, data_dir)))
+
+
+PRODUCT_TOTALS_SQL = f"""
+SELECT v2ProductName, row_count, sold::DOUBLE AS total_revenue, units::DOUBLE AS total_qty,
+    refunded::DOUBLE AS total_refund, (sold - refunded)::DOUBLE AS net_revenue
+FROM {PRODUCT_SUMS_SQL}
+"""
+
+
 def incremental_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's stored totals after the hits have been merged in one batch at a time."""
     totals = ProductTotals(spark, scratch_folder(spark, "product-totals"))
@@ -38,11 +50,7 @@ def incremental_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read()
 
 
-INCREMENTAL_PRODUCT_TOTALS_SQL = f"""
-SELECT v2ProductName, row_count, sold::DOUBLE AS total_revenue, units::DOUBLE AS total_qty,
-    refunded::DOUBLE AS total_refund, (sold - refunded)::DOUBLE AS net_revenue
-FROM {PRODUCT_SUMS_SQL}
-"""
+INCREMENTAL_PRODUCT_TOTALS_SQL = PRODUCT_TOTALS_SQL
 
 
 def stream_refund_flags(spark: SparkSession, data_dir: str) -> DataFrame:

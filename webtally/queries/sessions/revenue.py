@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from webtally.operators.groups import as_doubles
 from webtally.operators.sessions import revenue
 from webtally.operators.sessions.cleaning import clean
 from webtally.operators.sql import run_sql
@@ -55,6 +56,24 @@ FROM {RANKED_CHANNELS_SQL} WHERE channel_rank <= 5
 """
 
 
+def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country's revenue."""
+    return as_doubles(revenue.country_totals(revenue.channel_totals(cleaned_hits(spark, data_dir))), "total_revenue")
+
+
+REVENUE_BY_COUNTRY_SQL = f"""
+SELECT country, sum(totalTransactionRevenue)::DOUBLE AS total_revenue FROM {CLEANED_SQL} GROUP BY country
+"""
+
+
+def top_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one country with the most revenue, even if that is the null country."""
+    return as_doubles(revenue.leading_country(revenue.channel_totals(cleaned_hits(spark, data_dir))), "total_revenue")
+
+
+TOP_COUNTRY_SQL = f"{REVENUE_BY_COUNTRY_SQL} ORDER BY total_revenue DESC, country LIMIT 1"
+
+
 def revenue_by_country_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by country and channel, with country subtotals and a grand total."""
     return revenue.with_subtotals(revenue.channel_totals(cleaned_hits(spark, data_dir)))

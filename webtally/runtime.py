@@ -69,3 +69,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "step")
     frame.write.mode("append").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores ahead of costly per-row work, if its files alone would leave most idle.
+
+    A large input has partitions enough, and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores)

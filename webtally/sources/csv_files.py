@@ -1,10 +1,12 @@
 """Reading headed CSV files of any layout and size as raw records.
 
-Every reader gives one row per record, the header included: `file_name`, `header` (the file's column names),
-`is_header` and `record`. A file without records still gives its header row, with no names.
+Every reader gives one row per record, the header included: `file_name`, `is_header`, `record`, and the
+file's layout as `width` (its number of columns) and `places` (where each wanted column stands, from 0, or -1
+if it is absent). A file without records still gives its header row.
 """
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webtally.functions.csv_text import has_odd_quotes, split_cells, split_records
+from webtally.functions.planning import pinned
 from webtally.operators.groups import lookup
 from webtally.operators.ordered import OrderedGroups
 from webtally.runtime import materialize
@@ -38,7 +41,11 @@ def plain_name(uri_name: str = "_metadata.file_name") -> Column:
 
 
 def read_records(
-    spark: SparkSession, folder: str, sizes: Mapping[str, int], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    sizes: Mapping[str, int],
+    columns: Sequence[str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The records of the files given by `uri_name` and size; the folder's other files aren't opened."""
 
@@ -53,26 +60,26 @@ def read_records(
     if empty := [name for name, size in sizes.items() if size == 0]:
         names = spark.createDataFrame(pa.table({"uri_name": empty}))
         parts.append(names.select(plain_name("uri_name"), F.lit("").alias("content")).coalesce(1))
-    parts = [text_records(reduce(DataFrame.union, parts))] if parts else []
+    parts = [text_records(reduce(DataFrame.union, parts), columns)] if parts else []
     if large := [name for name, size in sizes.items() if size > whole_file_bytes]:
-        parts.append(_line_records(scan(large, lineSep="\n")))
+        parts.append(_line_records(scan(large, lineSep="\n"), columns))
     return reduce(DataFrame.unionByName, parts)
 
 
-def text_records(files: DataFrame) -> DataFrame:
+def text_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records of files held as rows with their whole `content`; other columns are carried along."""
     content = F.col("content")
     text = F.when(content.startswith("\N{BYTE ORDER MARK}"), F.substr(content, F.lit(2))).otherwise(content)
     return (
-        files.withColumn("records", split_records(text))
-        .withColumn("header", F.coalesce(split_cells(F.get("records", 0)), F.array()))
+        files.withColumn("records", pinned(split_records(text)))
+        .transform(_with_layout, F.get("records", 0), columns)
         .select("*", F.posexplode_outer("records").alias("at", "record"))
         .withColumn("is_header", F.zeroifnull("at") == 0)
         .drop("content", "records", "at")
     )
 
 
-def _line_records(scan: DataFrame) -> DataFrame:
+def _line_records(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records of files that many tasks read line by line.
 
     A line begins inside a quoted cell if an odd number of the lines before it have an odd number of quotes.
@@ -94,17 +101,23 @@ def _line_records(scan: DataFrame) -> DataFrame:
         texts.select("file_name", "place", F.posexplode_outer(split_records(F.col("text"))).alias("at", "record"))
         .select("file_name", "record", F.struct(F.isnull("record").alias("blank"), "place", "at").alias("order"))
     )
-    headers = records.groupBy("file_name").agg(
-        F.min("order").alias("first"), F.min_by("record", "order").alias("header")
-    )
-    headers = headers.withColumn("header", F.coalesce(split_cells(F.col("header")), F.array()))
+    headers = records.groupBy("file_name").agg(F.min(F.struct("order", "record")).alias("first"))
+    layouts = _with_layout(headers, F.col("first.record"), columns).withColumn("first", F.col("first.order"))
     return (
-        lookup(records, headers, ["file_name"])
-        .select("file_name", "header", "record", (F.col("order") == F.col("first")).alias("is_header"))
+        lookup(records, layouts, ["file_name"])
+        .withColumn("is_header", F.col("order") == F.col("first"))
         .where("is_header OR record IS NOT NULL")
+        .drop("order", "first")
     )
 
 
+def _with_layout(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
+    wanted = F.from_json(F.lit(json.dumps(columns)), "array<string>")
+    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+    named = files.withColumn("names", pinned(F.coalesce(split_cells(header), F.array())))
+    return named.withColumn("width", F.size("names")).withColumn("places", pinned(places)).drop("names")
+
+
 def _concatenate(pieces: DataFrame, part: Column) -> DataFrame:
     in_order = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "")
     grouped = pieces.withColumn("part", part).groupBy("file_name", "number", "part")

@@ -2,45 +2,45 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.functions.csv_text import split_cells
+from webtally.functions.planning import pinned
+from webtally.runtime import spread
 from webtally.schemas import NUMBER_COLUMNS, REQUIRED_COLUMNS, SESSION_COLUMNS, SESSION_TYPES
-from webtally.sources.csv_files import WHOLE_FILE_BYTES, list_files, read_records
+from webtally.sources.csv_files import WHOLE_FILE_BYTES, list_files, read_records, text_records
 from webtally.sources.tables import Layout, Table
 
 # The ways in which exporting tools write a missing value.
 NULL_CELLS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
-_NUMBER = r"\A[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+_NUMBER = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 FILES_PER_LOAD = 10_000
 
 
-def _sql_list(texts: tuple[str, ...]) -> str:
-    return ", ".join(f"'{text}'" for text in texts)
-
-
-def _missing_from_header(names: tuple[str, ...]) -> Column:
-    return F.expr(f"sort_array(array_except(array({_sql_list(names)}), header))")
+def archived_records(archive: DataFrame) -> DataFrame:
+    """The raw records of a table that holds one session file per row, as `file_name` and `content`."""
+    return text_records(spread(archive), SESSION_COLUMNS)
 
 
 def _with_verdicts(records: DataFrame) -> DataFrame:
-    """Add `cells`, in schema order, and the `reason` why a header or record is refused, if it is."""
-    accepted = F.expr(" AND ".join(f"array_contains(header, '{name}')" for name in REQUIRED_COLUMNS))
-    by_name = f"transform(array({_sql_list(SESSION_COLUMNS)}), n -> get(written, int(array_position(header, n)) - 1))"
-    cells = F.expr(f"transform({by_name}, cell -> if(cell IN ({_sql_list(NULL_CELLS)}), NULL, cell))")
-    numbers = ", ".join(f"cells[{SESSION_COLUMNS.index(name)}]" for name in NUMBER_COLUMNS)
+    """Add the session columns as text, and the `reason` why a header or record is refused, if it is."""
+    accepted = F.expr(" AND ".join(f"places[{SESSION_COLUMNS.index(name)}] >= 0" for name in REQUIRED_COLUMNS))
+    nulls = ", ".join(f"'{text}'" for text in NULL_CELLS)
+    cells = {name: f"get(cells, places[{at}])" for at, name in enumerate(SESSION_COLUMNS)}
+    # One pattern checks all numbers of a record at once; a comma inside a cell would upset their count.
+    numbers = F.expr("concat_ws(',', " + ", ".join(f"coalesce(`{name}`, '')" for name in NUMBER_COLUMNS) + ", '')")
     reason = (
         F.when(F.col("is_header"), F.when(~accepted, "missing_columns"))
-        .when(F.size("written") != F.size("header"), "bad_width")
-        .when(F.exists(F.expr(f"array({numbers})"), lambda cell: ~cell.rlike(_NUMBER)), "bad_number")
+        .when(F.size("cells") != F.col("width"), "bad_width")
+        .when(~numbers.rlike(rf"\A(?:(?:{_NUMBER})?+,){{{len(NUMBER_COLUMNS)}}}\z"), "bad_number")
     )
     return (
         records.where(F.col("is_header") | accepted)
-        .withColumn("written", split_cells(F.col("record")))
-        .withColumn("cells", cells)
-        .withColumn("reason", reason)
+        .withColumn("cells", pinned(split_cells(F.col("record"))))
+        .selectExpr("*", *[f"if({cell} IN ({nulls}), NULL, {cell}) AS `{name}`" for name, cell in cells.items()])
+        .withColumn("reason", pinned(reason))
     )
 
 
@@ -50,19 +50,17 @@ def judge_records(records: DataFrame) -> DataFrame:
     `rows` are good records, with the typed session columns. `quarantine` holds bad records and the headers
     of refused files, with a `reason` and the `record` as written. `files` has one row per accepted file.
     """
-    carried = [name for name in records.columns if name not in ("header", "is_header", "record")]
     good = "reason IS NULL AND NOT is_header"
-    return (
-        _with_verdicts(records)
-        .selectExpr(
-            *carried,
-            f"CASE WHEN {good} THEN 'rows' WHEN reason IS NULL THEN 'files' ELSE 'quarantine' END AS kind",
-            "reason",
-            "if(reason IS NULL, NULL, record) AS record",
-            f"if({good}, cells, NULL) AS cells",
-        )
-        .selectExpr("*", *[f"{kind}(cells[{at}]) AS `{name}`" for at, (name, kind) in enumerate(SESSION_TYPES.items())])
-        .drop("cells")
+    typed = {
+        name: f"double(`{name}`)" if kind == "double" else f"""replace(`{name}`, '""', '"')"""
+        for name, kind in SESSION_TYPES.items()
+    }
+    return _with_verdicts(records).selectExpr(
+        *[name for name in records.columns if name not in ("width", "places", "is_header", "record")],
+        f"CASE WHEN {good} THEN 'rows' WHEN reason IS NULL THEN 'files' ELSE 'quarantine' END AS kind",
+        "reason",
+        "if(reason IS NULL, NULL, record) AS record",
+        *[f"if({good}, {value}, NULL) AS `{name}`" for name, value in typed.items()],
     )
 
 
@@ -71,6 +69,11 @@ def good_rows(judged: DataFrame) -> DataFrame:
     return judged.where("kind = 'rows'").drop("kind", "reason", "record")
 
 
+def quarantined(judged: DataFrame) -> DataFrame:
+    """The refused files and bad records among judged records: `file_name`, `reason` and `record`."""
+    return judged.where("kind = 'quarantine'").select("file_name", "reason", "record")
+
+
 def file_verdicts(records: DataFrame) -> DataFrame:
     """Per file: whether it is accepted, the session columns it lacks, and its good and bad records."""
     reason, is_header = F.col("reason"), F.col("is_header")
@@ -80,15 +83,13 @@ def file_verdicts(records: DataFrame) -> DataFrame:
         "bad_width": reason == "bad_width",
         "bad_number": reason == "bad_number",
     }
-    return (
-        _with_verdicts(records)
-        .groupBy("file_name")
-        .agg(
-            accepted.alias("accepted"),
-            F.max(F.when(is_header, _missing_from_header(SESSION_COLUMNS))).alias("missing_columns"),
-            *[F.when(accepted, F.count_if(test)).alias(name) for name, test in tallies.items()],
-        )
+    files = _with_verdicts(records).groupBy("file_name", "places")
+    counted = files.agg(
+        accepted.alias("accepted"), *[F.when(accepted, F.count_if(test)).alias(name) for name, test in tallies.items()]
     )
+    absent = ", ".join(f"if(places[{at}] < 0, '{name}', NULL)" for at, name in enumerate(SESSION_COLUMNS))
+    missing = f"sort_array(array_compact(array({absent}))) AS missing_columns"
+    return counted.selectExpr("file_name", "accepted", missing, *tallies)
 
 
 class ExportStore:
@@ -123,7 +124,7 @@ class ExportStore:
             waiting = files.join(self.loaded_files(), "file_name", "left_anti")
             sizes = dict(waiting.select("uri_name", "size").take(files_per_load))
             if sizes:
-                records = read_records(spark, folder, sizes, whole_file_bytes)
+                records = read_records(spark, folder, sizes, SESSION_COLUMNS, whole_file_bytes)
                 self._table.append(self._prepare(judge_records(records)))
             if len(sizes) < files_per_load:
                 return
@@ -134,7 +135,7 @@ class ExportStore:
 
     def quarantine(self) -> DataFrame:
         """Refused files and bad records: `file_name`, `reason` and the `record` as written."""
-        return self._table.read().where("kind = 'quarantine'").select("file_name", "reason", "record")
+        return quarantined(self._table.read())
 
     def loaded_files(self) -> DataFrame:
         """The `file_name` of every file that was accepted or refused."""
