@@ -40,13 +40,10 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(scope="session", params=["sf0.01", "sf0.1"])
 def data_dir(request, data_root):
-    """The sample tables, and their copy with extra nulls and repeats where it is supplied."""
-    path = f"{data_root}/{request.param}"
-    if request.param == "odd" and not os.path.isdir(path):
-        pytest.skip("No tables with extra nulls and repeats are supplied")
-    return path
+    """The sample tables that are large enough to judge estimates by."""
+    return f"{data_root}/{request.param}"
 
 
 @pytest.fixture

@@ -78,3 +78,17 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
     error = F.avg(F.pow(F.col("predicted_revenue") - F.col("revenue"), 2))
     explained = 1 - F.try_divide(error, F.var_pop("revenue"))
     return predictions.agg(F.count("*").alias("test_visits"), error.alias("mse"), explained.alias("r2"))
+
+
+def train_revenue_model(training: DataFrame, held_out: DataFrame, output: str) -> DataFrame:
+    """Fit a model, and store it and its held-out predictions under `output`.
+
+    Returns the weights, the numbers of visits and the held-out quality as rows of `term` and `value`.
+    """
+    saved, predictions = (Table(training.sparkSession, f"{output}/{name}") for name in ("model", "predictions"))
+    model = RevenueModel.fit(training)
+    model.save(saved)
+    predictions.replace(model.predict(held_out))
+    trained = training.agg(F.lit("train_visits"), F.count("*"))
+    quality = prediction_quality(predictions.read()).unpivot([], None, "term", "value")
+    return saved.read().selectExpr("term", "weight AS value").union(trained).union(quality)

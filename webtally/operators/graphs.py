@@ -13,7 +13,7 @@ from webtally.operators.groups import lookup
 from webtally.runtime import materialize
 
 # Stored layers that a search reads side by side before it merges them into one table.
-_MAX_OPEN_LAYERS = 16
+_MAX_OPEN_LAYERS = 8
 
 
 def follow_chains(edges: DataFrame, max_hops: int) -> DataFrame:
@@ -38,20 +38,19 @@ def follow_chains(edges: DataFrame, max_hops: int) -> DataFrame:
 
 def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search from the `node` values of `starts`: every reachable `node` and its `depth`."""
-    frontier = materialize(starts.select("node").distinct().withColumn("depth", F.lit(0)))
-    # Edges back into the starting set can never shorten a path, and in a crawl they are the majority.
-    edges = materialize(lookup(edges, frontier.selectExpr("node AS target"), ["target"], "left_anti"))
-    layers = [frontier]
+    frontier = starts = materialize(starts.select("node").distinct().withColumn("depth", F.lit(0)))
+    # Without the edges back into the starting set, often the majority, no pass has to look at that set again.
+    edges = materialize(lookup(edges, starts.selectExpr("node AS target"), ["target"], "left_anti"))
+    found = starts.limit(0)
     for depth in count(1):
-        seen = reduce(DataFrame.union, layers)
-        if len(layers) > _MAX_OPEN_LAYERS:
-            layers = [seen := materialize(seen)]
         reached = lookup(edges, frontier.selectExpr("node AS source"), ["source"], "left_semi")
-        unseen = reached.selectExpr("target AS node").distinct().join(seen, "node", "left_anti")
+        unseen = lookup(reached.selectExpr("target AS node").distinct(), found, ["node"], "left_anti")
         frontier = materialize(unseen.withColumn("depth", F.lit(depth)))
         if frontier.isEmpty():
-            return seen
-        layers.append(frontier)
+            return starts.union(found)
+        found = found.union(frontier)
+        if depth % _MAX_OPEN_LAYERS == 0:
+            found = materialize(found)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Looking at the session table before and after cleaning."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import FractionalType, NumericType
 
 from webtally.functions.text import replace_values
 from webtally.operators.sessions.cleaning import SHOP_RULES, CleaningRules, drop_zero_prices, is_priced
@@ -16,9 +19,16 @@ def column_range(rows: DataFrame, start: int, stop: int) -> DataFrame:
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int = 5) -> DataFrame:
-    """The first rows by `order`, numbered in `row_no`; the other columns break ties, so the pick is stable."""
+    """The first rows by `order`, numbered in `row_no`; the other columns break ties, so the pick is stable.
+
+    The `order` columns are scanned alone first. Their few winning values then filter the wide scan, which
+    lets it skip nearly every row group.
+    """
     keys = [F.asc_nulls_last(name) for name in dict.fromkeys([*order, *rows.columns])]
-    return rows.orderBy(keys).limit(count).withColumn("row_no", F.row_number().over(Window.orderBy(keys)))
+    winners = rows.select(*order).orderBy(keys[: len(order)]).take(count)
+    matches = [reduce(and_, [F.col(name).eqNullSafe(winner[name]) for name in order]) for winner in winners]
+    head = rows.where(reduce(or_, matches, F.lit(False))).orderBy(keys).limit(count)
+    return head.withColumn("row_no", F.row_number().over(Window.orderBy(keys)))
 
 
 def preview(
@@ -26,9 +36,9 @@ def preview(
 ) -> DataFrame:
     """The first rows of a wide table as one row per cell, with the columns divided into blocks."""
     cells = ", ".join(
-        f"({at} AS position, {sum(at >= start for start in block_starts)} AS block,"
-        f" '{name}' AS column_name, CAST(`{name}` AS STRING) AS value)"
-        for at, name in enumerate(rows.columns)
+        f"({at} AS position, {block} AS block, '{name}' AS column_name, string(`{name}`) AS value)"
+        for block, (start, stop) in enumerate(pairwise([*block_starts, len(rows.columns)]), 1)
+        for at, name in enumerate(column_range(rows, start, stop).columns, start)
     )
     return first_rows(rows, order, count).selectExpr("row_no", f"inline(array({cells}))")
 
@@ -38,10 +48,12 @@ def column_profile(rows: DataFrame, placeholder: str = "(not set)") -> DataFrame
 
     One scan counts every value of every column; all figures are then read off those counts.
     """
+    fractional = any(isinstance(column.dataType, FractionalType) for column in rows.schema)
+    number = "double" if fractional else "bigint"
     cells = ", ".join(
-        f"{at}, CAST(NULL AS STRING), `{column.name}` + CAST(0 AS {_common_number_type(rows)})"
+        f"{at}, string(NULL), {number}(`{column.name}`)"
         if isinstance(column.dataType, NumericType)
-        else f"{at}, CAST(`{column.name}` AS STRING), CAST(NULL AS {_common_number_type(rows)})"
+        else f"{at}, string(`{column.name}`), {number}(NULL)"
         for at, column in enumerate(rows.schema)
     )
     width = len(rows.columns)
@@ -67,11 +79,6 @@ def column_profile(rows: DataFrame, placeholder: str = "(not set)") -> DataFrame
     )
 
 
-def _common_number_type(rows: DataFrame) -> str:
-    fractional = any(kind.startswith(("float", "double", "decimal")) for _, kind in rows.dtypes)
-    return "DOUBLE" if fractional else "BIGINT"
-
-
 def remaining_spellings(hits: DataFrame, rules: CleaningRules = SHOP_RULES) -> DataFrame:
     """The values left in each respelled column, with their rows and how many raw spellings they stand for."""
     raw = [F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw")) for name in rules.spellings]

@@ -86,7 +86,9 @@ def weekly_retention(hits: DataFrame) -> DataFrame:
     """For the visitors first seen in each week, from Monday, how many are seen in each later week."""
     # A visitor's set holds one entry per calendar week, however many hits the visitor has.
     active = (
-        hits.where(F.col(VISITOR).isNotNull())
+        hits.select(VISITOR, "date")
+        .dropna()
+        .distinct()
         .groupBy(VISITOR)
         .agg(F.collect_set(F.trunc(calendar_day(), "week")).alias("weeks"))
         .withColumn("cohort_week", F.array_min("weeks"))

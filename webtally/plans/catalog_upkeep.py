@@ -32,8 +32,8 @@ def retry_skips(plan: DataFrame, pages: PageSource, store: CrawlStore) -> DataFr
     outcomes = found.groupBy(*PAGE_KEY, F.coalesce("reason", F.lit("recovered")).alias("outcome")).agg(
         F.count("link").alias("links"), F.count_if(is_new).alias("new_links")
     )
-    recovered = outcomes.where("outcome = 'recovered'").select(*PAGE_KEY)
-    store.write_ledger(lookup(store.skips(), recovered, PAGE_KEY, "left_anti"))
+    still_skipped = F.expr("if(outcome = 'recovered', NULL, page)")
+    store.write_ledger(lookup(store.skips(), outcomes, PAGE_KEY).withColumn("page", still_skipped))
     report = skipped.select(*PAGE_KEY, "times_skipped").join(outcomes, list(PAGE_KEY), "left")
     return report.fillna({"outcome": "unplanned", "links": 0, "new_links": 0})
 

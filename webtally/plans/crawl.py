@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from webtally.operators.catalog.entries import first_per_link
 from webtally.operators.catalog.frontier import LISTING_MARK, outside_levels, planned_pages
 from webtally.operators.catalog.listings import found_links, read_listings, skipped_pages
+from webtally.operators.catalog.request_log import current_answers, current_pages
 from webtally.operators.catalog.titles import read_titles
 from webtally.operators.groups import lookup
 from webtally.runtime import materialize
 from webtally.schemas import BATCH_KEY, LEVEL_KEY, PAGE_KEY
 from webtally.sources.crawl_store import CrawlStore
 from webtally.sources.pages import PageSource
+from webtally.sources.tables import Table
 
 
 def run_crawl(plan: DataFrame, pages: PageSource, output: str, waves: int = 1) -> CrawlStore:
@@ -36,7 +38,7 @@ def save_progress(
     pending = planned_pages(outside_levels(plan, store.entries()))
     pending = pending.join(store.open_progress(), list(PAGE_KEY), "left_anti")
     pending = materialize(pending.withColumn("wave", F.pmod(F.xxhash64(*BATCH_KEY), F.lit(waves))))
-    open_waves = sorted(row.wave for row in pending.select("wave").distinct().take(waves))
+    open_waves = [0] if waves == 1 else sorted(row.wave for row in pending.select("wave").distinct().take(waves))
     for wave in open_waves[:stop_after]:
         records = crawl_pages(pending.where(F.col("wave") == wave), pages)
         store.progress.append(records.withColumn("run", F.lit(store.open_run())))
@@ -52,6 +54,12 @@ def finish_run(plan: DataFrame, store: CrawlStore) -> None:
     store.drop_finished_progress()
 
 
+def store_current_pages(responses: DataFrame, output: str) -> DataFrame:
+    """Store the `url` and `body` of every usable current page in a log; returns each url's latest outcome."""
+    Table(responses.sparkSession, output).replace(current_pages(responses).dropna(subset="body"))
+    return current_answers(responses)
+
+
 def fetch_listings(requests: DataFrame, pages: PageSource) -> DataFrame:
     """Fetch and read listing pages: a row per link, and a row with a `reason` per page without any."""
     return read_listings(pages.fetch(requests, LISTING_MARK))

@@ -28,11 +28,17 @@ def run_labelling(spark: SparkSession, sentences: Sentences, output: str) -> Dat
     return table.read()
 
 
-def run_remote_scoring(spark: SparkSession, sentences: Sentences, service: ScoringService, output: str) -> DataFrame:
-    """Send the service each sentence that has no stored result yet, good or failed, and return all results."""
+def run_remote_scoring(
+    spark: SparkSession, sentences: Sentences, service: ScoringService, output: str, tasks: int | None = None
+) -> DataFrame:
+    """Send the service each sentence that has no stored result yet, good or failed, and return all results.
+
+    `tasks` fixes the number of tasks that call the service, and with it the load that the service must bear.
+    """
     table = Table(spark, output, "sentence_id bigint, label int, failed boolean, error string")
-    waiting = distinct_sentences(sentence_table(spark, sentences)).join(table.read(), "sentence_id", "left_anti")
-    table.append(call_service(waiting, service))
+    distinct = distinct_sentences(sentence_table(spark, sentences))
+    waiting = distinct.join(table.read(), "sentence_id", "left_anti")
+    table.append(call_service(waiting.repartition(tasks, "sentence_id") if tasks else waiting, service))
     return table.read()
 
 

@@ -7,6 +7,7 @@ from webtally.operators.sessions.cleaning import SHOP_RULES, CleaningRules, clea
 from webtally.operators.sessions.engagement import engagement_sums, long_stay_visitors
 from webtally.operators.sessions.products import product_totals, top_products
 from webtally.operators.sessions.revenue import channel_totals, leading_channels
+from webtally.runtime import run_together
 from webtally.schemas import CHANNEL, PRODUCT, VISITOR
 from webtally.sources.exports import ExportStore
 from webtally.sources.tables import Table
@@ -43,7 +44,10 @@ def run_session_report(
     sessions = report.sessions.read()
 
     channels = leading_channels(channel_totals(sessions)).withColumnRenamed("total_revenue", "revenue")
-    report.channels.replace(channels.withColumn("total_revenue", format_thousands("revenue")))
-    report.visitors.replace(long_stay_visitors(engagement_sums(sessions)))
-    report.products.replace(top_products(product_totals(sessions)))
+    run_together(
+        spark,
+        lambda: report.channels.replace(channels.withColumn("total_revenue", format_thousands("revenue"))),
+        lambda: report.visitors.replace(long_stay_visitors(engagement_sums(sessions))),
+        lambda: report.products.replace(top_products(product_totals(sessions))),
+    )
     return report

@@ -1,4 +1,4 @@
-"""Stored session tables that are kept current piece by piece, without rewriting what didn't change."""
+"""Stored session tables. The classes keep theirs current piece by piece, without rewriting the rest."""
 
 from collections.abc import Collection
 from datetime import date, timedelta
@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.operators.groups import lookup
-from webtally.operators.sessions.cleaning import apply_rules, cast_numbers
+from webtally.operators.sessions.cleaning import SHOP_RULES, CleaningRules, apply_rules, cast_numbers, clean
 from webtally.operators.sessions.products import product_totals, with_net_revenue
 from webtally.operators.sessions.revenue import daily_revenue
-from webtally.operators.sessions.visits import has_visit
+from webtally.operators.sessions.sketches import daily_visitor_sketches, visitors_by_period
+from webtally.operators.sessions.visits import has_visit, roll_up_visits
 from webtally.runtime import materialize
 from webtally.schemas import PRODUCT, SESSION_COLUMNS, VISIT_KEY
 from webtally.sources.exports import good_rows
@@ -18,6 +19,20 @@ from webtally.sources.folds import latest_rows, summed
 from webtally.sources.tables import MergedTable, Table
 
 
+def store_clean_sessions(hits: DataFrame, output: str, rules: CleaningRules = SHOP_RULES) -> DataFrame:
+    """Replace the table at `output` by the cleaned hits, and return it as stored."""
+    table = Table(hits.sparkSession, output)
+    table.replace(clean(hits, rules))
+    return table.read()
+
+
+def store_visits(hits: DataFrame, output: str) -> DataFrame:
+    """Replace the table at `output` by one row per visit of the raw hits, and return it as stored."""
+    table = Table(hits.sparkSession, output)
+    table.replace(roll_up_visits(hits))
+    return table.read()
+
+
 class VisitVersions:
     """A session table in which delivered files restate whole visits.
 
@@ -88,3 +103,18 @@ class DailyRevenue:
     def read(self) -> DataFrame:
         """The current rows of all days."""
         return self._days.read().where(F.col("revenue").isNotNull())
+
+
+class VisitorSketches:
+    """One small sketch of visitors per channel and day, from which longer periods are answered."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._days = MergedTable(spark, path, latest_rows(["date"]))
+
+    def write_days(self, hits: DataFrame) -> None:
+        """Sketch the days of these hits, in place of any stored sketches of the same days."""
+        self._days.merge(daily_visitor_sketches(hits))
+
+    def read(self) -> DataFrame:
+        """Estimated distinct visitors per channel, for each month and overall."""
+        return visitors_by_period(self._days.read())

@@ -8,7 +8,7 @@ from webtally.operators.catalog.listings import found_links, skipped_pages
 from webtally.operators.catalog.reports import batch_report, run_report
 from webtally.plans.crawl import catalog_entries, crawl_pages, fetch_listings, run_crawl, save_progress
 from webtally.queries.catalog.inputs import crawl_plan, logged_pages, saved_catalog, saved_ledgers
-from webtally.runtime import materialize, scratch_folder
+from webtally.runtime import materialize, run_together, scratch_folder
 from webtally.schemas import PAGE_KEY
 from webtally.sources.crawl_store import CrawlStore
 from webtally.sources.tables import read_table
@@ -24,9 +24,12 @@ def resume_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore an earlier crawl's state and crawl only the levels that it didn't finish."""
     output = scratch_folder(spark, "crawl")
     store = CrawlStore(spark, output)
-    store.import_catalog(saved_catalog(spark, data_dir))
-    store.import_ledgers(saved_ledgers(spark, data_dir))
-    store.import_progress(read_table(spark, data_dir, "catalog_progress"))
+    run_together(
+        spark,
+        lambda: store.import_catalog(saved_catalog(spark, data_dir)),
+        lambda: store.import_ledgers(saved_ledgers(spark, data_dir)),
+        lambda: store.import_progress(read_table(spark, data_dir, "catalog_progress")),
+    )
     return run_crawl(crawl_plan(spark, data_dir), logged_pages(spark, data_dir), output).entries_with_origin()
 
 

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from webtally.operators.catalog import links, request_log, titles
+from webtally.plans.crawl import store_current_pages
 from webtally.queries.catalog.inputs import REQUESTS_SQL, responses, saved_catalog
 from webtally.runtime import scratch_folder
-from webtally.sources.tables import Table, read_table
+from webtally.sources.tables import read_table
 from webtally.streaming.crawl import CrawlRuns, CurrentTitles, FetchHealth
 from webtally.streaming.replay import replay
 
 
 def fetch_stored_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every url's current usable page, and tell for each url how its latest request went."""
-    log = responses(spark, data_dir)
-    Table(spark, scratch_folder(spark, "pages")).replace(request_log.current_pages(log).dropna(subset="body"))
-    return request_log.current_answers(log)
+    return store_current_pages(responses(spark, data_dir), scratch_folder(spark, "pages"))
 
 
 FETCH_STORED_PAGES_SQL = f"""

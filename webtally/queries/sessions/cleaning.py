@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from webtally.operators.sessions import profiling
-from webtally.operators.sessions.cleaning import ZERO_FILLED, clean, fill_text
+from webtally.operators.sessions.cleaning import ZERO_FILLED, fill_text
+from webtally.plans.session_tables import store_clean_sessions
 from webtally.queries.sessions.inputs import CLEANED_SQL, COUNTRY_SQL, PRODUCT_SQL, raw_hits
 from webtally.runtime import scratch_folder
 from webtally.schemas import NUMBER_COLUMNS, SESSION_COLUMNS, TEXT_COLUMNS
-from webtally.sources.tables import Table
 
 TEXT_DEFAULTS = {"city": "(not set)", "productVariant": "(not set)", "transactionId": None, "searchKeyword": None}
 
 
 def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw session table, store it and return it as stored."""
-    table = Table(spark, scratch_folder(spark, "sessions"))
-    table.replace(clean(raw_hits(spark, data_dir)))
-    return table.read()
+    return store_clean_sessions(raw_hits(spark, data_dir), scratch_folder(spark, "sessions"))
 
 
 CLEAN_SESSIONS_SQL = f"""

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from webtally.operators.sessions import engagement, sketches
+from webtally.plans.session_tables import VisitorSketches
 from webtally.queries.sessions.inputs import CLEANED_SQL, cleaned_hits, raw_hits
 from webtally.runtime import scratch_folder
 from webtally.schemas import VISIT_KEY
-from webtally.sources.tables import Table
 from webtally.streaming.replay import replay
 from webtally.streaming.sessions import LongStayVisitors
 
@@ -96,9 +96,9 @@ GROUP BY channelGrouping
 
 def approx_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct visitors per channel, by month and overall, from stored daily sketches."""
-    table = Table(spark, scratch_folder(spark, "visitor-sketches"))
-    table.replace(sketches.daily_visitor_sketches(raw_hits(spark, data_dir)))
-    return sketches.visitors_by_period(table.read())
+    table = VisitorSketches(spark, scratch_folder(spark, "visitor-sketches"))
+    table.write_days(raw_hits(spark, data_dir))
+    return table.read()
 
 
 def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

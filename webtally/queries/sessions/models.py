@@ -1,12 +1,11 @@
 """Models of visits and visitors, trained and applied in one go."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from webtally.models.holdout import split_by
 from webtally.models.propensity import fit_propensity, score_propensity
 from webtally.models.recommendations import recommend
-from webtally.models.revenue import FEATURES, RevenueModel, prediction_quality
+from webtally.models.revenue import FEATURES, train_revenue_model
 from webtally.models.segments import segment_visitors
 from webtally.operators.sessions.cleaning import unify_spellings
 from webtally.operators.sessions.visits import summarise_visits
@@ -14,7 +13,6 @@ from webtally.queries.sessions.engagement import visitor_averages
 from webtally.queries.sessions.inputs import raw_hits
 from webtally.runtime import materialize, scratch_folder
 from webtally.schemas import CHANNEL, VISIT_KEY, VISITOR
-from webtally.sources.tables import Table
 
 
 def _split_visits(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
@@ -25,14 +23,7 @@ def _split_visits(spark: SparkSession, data_dir: str, *columns: str) -> tuple[Da
 def revenue_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a linear model of visit revenue; list its weights and its quality on held-out visitors."""
     training, held_out = _split_visits(spark, data_dir, "revenue")
-    folder = scratch_folder(spark, "revenue-model")
-    saved, predictions = Table(spark, f"{folder}/model"), Table(spark, f"{folder}/predictions")
-    model = RevenueModel.fit(training)
-    model.save(saved)
-    predictions.replace(model.predict(held_out))
-    trained = training.agg(F.lit("train_visits"), F.count("*"))
-    quality = prediction_quality(predictions.read()).unpivot([], None, "term", "value")
-    return saved.read().selectExpr("term", "weight AS value").union(trained).union(quality)
+    return train_revenue_model(training, held_out, scratch_folder(spark, "revenue-model"))
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

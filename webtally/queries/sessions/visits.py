@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from webtally.operators.sessions import attribution, visits
+from webtally.plans.session_tables import store_visits
 from webtally.queries.sessions.inputs import DAY_SQL, VISITS_SQL, raw_hits
 from webtally.runtime import scratch_folder
-from webtally.sources.tables import Table
 
 
 def visit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the hits into one row per visit, store that table and return it as stored."""
-    table = Table(spark, scratch_folder(spark, "visits"))
-    table.replace(visits.roll_up_visits(raw_hits(spark, data_dir)))
-    return table.read()
+    return store_visits(raw_hits(spark, data_dir), scratch_folder(spark, "visits"))
 
 
 VISIT_ROLLUP_SQL = f"SELECT * FROM {VISITS_SQL}"

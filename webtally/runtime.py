@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from webtally.sources.files import Folder
@@ -71,12 +73,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores ahead of costly per-row work, if its files alone would leave most idle.
+def fills_cluster(scan: DataFrame) -> bool:
+    """Whether reading these files takes enough tasks to keep most cores busy."""
+    return 2 * scan.rdd.getNumPartitions() > scan.sparkSession.sparkContext.defaultParallelism
 
-    A large input has partitions enough, and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small scan out to all cores ahead of costly per-row work; a large one is not shuffled."""
+    if scan.isStreaming or fills_cluster(scan):
         return scan
-    return scan.repartition(cores)
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Run independent steps side by side, so that one's last tasks don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for outcome in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            outcome.result()

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from webtally.sources.files import Folder
@@ -44,6 +45,10 @@ class Commit(NamedTuple):
     tag: str
 
 
+def _last_replacement(commits: list[Commit]) -> int:
+    return max((at for at, commit in enumerate(commits) if commit.mode == "replace"), default=0)
+
+
 class Table:
     """A stored table. A write that carries a `tag` happens once, however often it is asked for."""
 
@@ -51,7 +56,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.layout = layout
-        self._schema = StructType.fromDDL(schema) if schema else None
+        self._declared = self._schema = StructType.fromDDL(schema) if schema else None
         self._markers = Folder(spark, f"{path}/_markers")
 
     def commits(self) -> list[Commit]:
@@ -61,8 +66,7 @@ class Table:
     def live_commits(self) -> list[Commit]:
         """The writes that make up the table now: the last replacement and the appends after it."""
         commits = self.commits()
-        start = max((at for at, commit in enumerate(commits) if commit.mode == "replace"), default=0)
-        return commits[start:]
+        return commits[_last_replacement(commits) :]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -73,7 +77,7 @@ class Table:
         return any(commit.tag == tag for commit in self.commits())
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Add rows to the table."""
+        """Add rows to the table; they are matched to its columns by name and cast to its types."""
         self._write(rows, "append", tag)
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
@@ -94,26 +98,32 @@ class Table:
             return reader.load(folders)
         schema = StructType([*self._schema, StructField(COMMIT, StringType())])
         if not commits:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         rows = reader.schema(schema).load(folders)
-        return rows.select(schema.names) if self.layout.partition_by else rows
+        return rows.to(schema) if self.layout.partition_by else rows
 
     def folder(self, commit: Commit) -> str:
         """Where a write's files are, for readers that don't use this class."""
         return f"{self.path}/{COMMIT}={commit.id}"
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced writes, which a retention job may remove once nobody is reading them."""
+        commits = self.commits()
+        return [self.folder(commit) for commit in commits[: _last_replacement(commits)]]
+
     def _write(self, rows: DataFrame, mode: str, tag: str) -> None:
         earlier = self.commits()
         if tag and any(commit.tag == tag for commit in earlier):
             return
-        if self._schema is None:
-            self._schema = rows.schema
-        elif rows.columns != self._schema.names:
-            rows = rows.select(self._schema.names)
+        if mode == "append" and earlier:
+            schema = self._schema or self.read_commits(earlier[-1:]).drop(COMMIT).schema
+        else:
+            schema = self._declared or rows.schema.toNullable()
         commit = Commit(f"{len(earlier):09d}-{uuid.uuid4().hex[:12]}", mode, tag)
-        writer = rows.write.format(self.layout.format).options(**self.layout.options)
+        writer = rows.to(schema).write.format(self.layout.format).options(**self.layout.options)
         writer.partitionBy(*self.layout.partition_by).save(self.folder(commit))
         self._markers.touch(f"{commit.id}.{mode}.{quote(tag, safe='')}")
+        self._schema = schema
 
 
 class MergedTable(Table):
