@@ -35,6 +35,7 @@ HIT_VALUES = {
     "searchKeyword": [None, "", " ", " Mug", "mug", "\tmug", "É"],
     "eCommerceAction_type": [None, "0", "2", "2", "3", "3", "5", "5", "6", "6", "6", "6 ", "7"],
 }
+NUMBER_CELLS = ["NA", "None", "1.", ".5", "+1e2", "-2.5E-1"] * 5 + ["inf", "1d", "0x1", ".", "1,2"]
 
 SITES = ["https://a.example", "https://a.example/x", "https://b.example"]
 TITLES = ["N/A", "N/A", "", " ", "n/a", " A.B ", "A.B", "A.C", ".x", "\t.x", 'x,"y"\\', "two\r\nlines", "#1", "é.\r"]
@@ -78,7 +79,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
     plan = [(site, level, draw.choice([-1, 0, 1, 3, 10, 23])) for site in SITES for level in (1, 2, 3)]
     saved = {(site, draw.choice([2, 6]), link(site)): draw.choice(TITLES) for site in SITES[::2] * 9}
     hops = [(f"c{at}", f"c{at + 1}", 301, moment()) for at in range(23)]
-    hops += [(f"u{draw.randrange(30)}", draw.choice([None, "c5", f"u{draw.randrange(45)}"]), 302, moment()) for _ in range(60)]
+    hops += [
+        (f"u{draw.randrange(30)}", draw.choice([None, "c5", f"u{draw.randrange(45)}"]), 302, moment())
+        for _ in range(60)
+    ]
     texts = [None, "", "a", "A", " a", "é", "é", "same", "same", "same"]
     calls = [
         (number, draw.choice([1, draw.randrange(45), draw.randrange(45)]), moment([-1, 0, 5, 10, 20]))
@@ -118,7 +122,7 @@ def _exports(draw: random.Random) -> dict[str, str]:
         writer.writerows([[], header])
         for _ in range(30):
             hit = _hit(draw) | {
-                "itemRevenue": draw.choice(["NA", "None", "1.", ".5", "+1e2", "-2.5E-1"] * 5 + ["inf", "1d", "0x1", "."]),
+                "itemRevenue": draw.choice(NUMBER_CELLS),
                 "pageTitle": draw.choice(['a,"b"', "x\r\n\r\ny", '"', " N/A", "N/A", "Null", "\\", '"\n"']),
             }
             record = [hit.get(column) for column in header]

@@ -42,7 +42,7 @@ def data_root():
 
 @pytest.fixture(scope="session", params=["sf0.01", "sf0.1"])
 def data_dir(request, data_root):
-    """The sample tables that are large enough to judge estimates by."""
+    """The sample tables that are large enough to measure estimates on."""
     return f"{data_root}/{request.param}"
 
 

@@ -123,9 +123,8 @@ def test_propensity_scores_unseen_features_after_training_on_one_class(spark):
 
 def test_segments_are_compact_and_hold_their_nearest_visitors(spark, data_dir):
     found = models.visitor_segments(spark, data_dir).toArrow()
-    scores = ", ".join(
-        f"(avg_{name} - avg(avg_{name}) OVER ()) / stddev_pop(avg_{name}) OVER ()" for name in ("time", "views", "quality")
-    )
+    averages = ("avg_time", "avg_views", "avg_quality")
+    scores = ", ".join(f"({name} - avg({name}) OVER ()) / stddev_pop({name}) OVER ()" for name in averages)
     expected = run_duckdb(data_dir, f"SELECT fullVisitorId, {scores} FROM ({engagement.VISITOR_AVERAGES_SQL})")
     assert_same(found.drop(["segment"]), expected)
     points, segment = np.column_stack(found.columns[1:4]), found["segment"].to_numpy()
@@ -172,10 +171,12 @@ def test_recommendations_equal_scoring_every_product(spark, many_tasks):
         interests = Counter()
         for event in history:
             interests[event.v2ProductName] += float(event.interest)
-        scores = Counter(interests)
-        for anchor, interest in [*interests.items(), (None, 1.0)]:
-            weight = recommendations.POPULAR_WEIGHT if anchor is None else recommendations.RELATED_WEIGHT
-            scores |= {name: interest * (weight * count / votes[anchor].total()) for name, count in votes[anchor].items()}
+        total = interests.total() + recommendations.PRIOR_INTEREST
+        shares = {name: interest / total for name, interest in interests.items()}
+        scores = Counter({name: share * recommendations.RETURN_RATE for name, share in shares.items()})
+        for anchor, share in [*shares.items(), (None, 1.0)]:
+            total = votes[anchor].total() + recommendations.PRIOR_VOTES
+            scores |= {name: share * (count / total) for name, count in votes[anchor].items()}
         bought = {event.v2ProductName for event in history if event.bought}
         best = sorted(set(scores) - bought, key=lambda name: (-scores[name], name))[:5]
         expected += [(visitor, rank, name, scores[name]) for rank, name in enumerate(best, 1)]

@@ -19,6 +19,7 @@ from webtally.sources import pages
 from webtally.sources.http import Response, UrllibTransport
 from webtally.sources.pages import FetchPolicy, LivePages
 from webtally.sources.scoring import HttpScorer
+from webtally.sources.tables import read_table
 
 NO_PAUSE = (0, 0)
 REQUESTS = "site string, url string"
@@ -137,7 +138,7 @@ def test_a_list_of_sentences_is_labelled_without_a_service(spark, folder):
 
 
 def test_a_second_backfill_leaves_the_table_unchanged(spark, folder, data_root):
-    sentences, calls = (spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet") for name in ("sentences", "service_calls"))
+    sentences, calls = (read_table(spark, f"{data_root}/sf0.001", name) for name in ("sentences", "service_calls"))
     first = rows(run_backfill(sentences, calls, folder))
     assert first
     assert_same(run_backfill(sentences, calls, folder), first)

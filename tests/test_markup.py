@@ -18,8 +18,9 @@ ATTRIBUTES = st.sampled_from(
     + ["id=main-title", "onclick", "onclick=\"if(a>b)go('/x')\"", "onclick='go(&#39;/y&#39;)'", "href=/a/"]
     + ['property="og:title"', 'content=" a &amp; <b> "', "content", 'title="<!--"']
 )
+ENDINGS = st.sampled_from(["", "", "/"])
 PIECES = st.one_of(
-    st.builds("<{} {}{}>".format, NAMES, st.lists(ATTRIBUTES, max_size=3).map(" ".join), st.sampled_from(["", "", "/"])),
+    st.builds("<{} {}{}>".format, NAMES, st.lists(ATTRIBUTES, max_size=3).map(" ".join), ENDINGS),
     NAMES.map("</{} >".format),
     st.sampled_from([" x ", "N/A", "&lt;é&nbsp;", "　", "<!-- <h1 class=title>c</h1> -->", "<!DOCTYPE html>"]),
     st.sampled_from(["<script>'</div><h1 class=title>'</script>", "<STYLE media=all>h2>b{}</style >"]),

@@ -23,8 +23,8 @@ def test_running_values_equal_a_plain_window_when_groups_span_slices(spark, many
     assert groups.sliced.where("key IS NULL").select("_slice").distinct().count() > 3
 
     scanned = groups.count_before("rows").sum_before("total", F.col("value")).last_before("last", F.col("value"))
-    earlier = Window.partitionBy("key").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    plain = [F.count("*").over(earlier), F.zeroifnull(F.sum("value").over(earlier)), F.last("value", True).over(earlier)]
+    before = Window.partitionBy("key").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    plain = [F.count("*").over(before), F.zeroifnull(F.sum("value").over(before)), F.last("value", True).over(before)]
     assert_same(scanned.rows, table.select("*", *plain))
 
 

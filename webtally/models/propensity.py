@@ -41,4 +41,5 @@ def score_propensity(model: PipelineModel | None, visits: DataFrame) -> DataFram
     """Add each visit's `probability` of a purchase; without a model, both outcomes are equally likely."""
     if model is None:
         return visits.withColumn("probability", F.lit(0.5))
-    return model.transform(visits).select(*visits.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    of_purchase = vector_to_array(F.col("probability"))[1]
+    return model.transform(visits).select(*visits.columns, of_purchase.alias("probability"))

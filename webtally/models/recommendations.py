@@ -1,7 +1,8 @@
 """Product recommendations from what visitors view, add to the cart and buy.
 
-A product is suggested because the visitor showed interest in it, because visitors tend to turn to it right
-before or after one that they did, or because it is popular. Its score is that of its strongest reason.
+A product is suggested because it is popular, because the visitor showed interest in it, or because visitors
+tend to turn to it right before or after one that they did. Each reason estimates the product's share of
+what the visitor will look at next, and the strongest one is its score.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,11 @@ from webtally.schemas import ACTION, ADD_TO_CART, CHECKOUT, PRODUCT, PURCHASE, V
 
 INTEREST = {VIEW: 1, ADD_TO_CART: 3, CHECKOUT: 4, PURCHASE: 5}
 
-# How much a related product and a merely popular one count beside one that the visitor chose.
-RELATED_WEIGHT = 0.5
-POPULAR_WEIGHT = 0.1
+# How much of a visitor's interest in a product is expected to return to that same product.
+RETURN_RATE = 0.4
+# Added to a visitor's total interest and to a list's total votes, so that thin evidence counts for little.
+PRIOR_INTEREST = 20
+PRIOR_VOTES = 10
 
 
 def product_events(hits: DataFrame) -> DataFrame:
@@ -43,13 +46,11 @@ def suggestion_lists(events: DataFrame) -> DataFrame:
     popular = f"(string(NULL) AS anchor, {PRODUCT})"
     related = f"(before AS anchor, {PRODUCT}), ({PRODUCT} AS anchor, before AS {PRODUCT})"
     votes = history.rows.selectExpr(f"inline(if(before <> {PRODUCT}, array({popular}, {related}), array({popular})))")
-    counts = votes.groupBy("anchor", PRODUCT).agg((-F.count("*")).alias("fewer_votes"))
-    ranked = OrderedGroups.of(counts, ["anchor"], ["fewer_votes", PRODUCT])
-    totals = ranked.rows.groupBy("anchor").agg(F.sum("fewer_votes").alias("all_votes"))
-    weight = F.when(F.isnull("anchor"), POPULAR_WEIGHT).otherwise(RELATED_WEIGHT)
-    return lookup(ranked.count_before("rank").rows, totals, ["anchor"]).select(
-        "anchor", PRODUCT, "rank", (weight * F.col("fewer_votes") / F.col("all_votes")).alias("affinity")
-    )
+    counts = votes.groupBy("anchor", PRODUCT).count().withColumn("descending", -F.col("count"))
+    ranked = OrderedGroups.of(counts, ["anchor"], ["descending", PRODUCT])
+    totals = ranked.rows.groupBy("anchor").agg((F.sum("count") + PRIOR_VOTES).alias("total"))
+    lists = lookup(ranked.count_before("rank").rows, totals, ["anchor"])
+    return lists.selectExpr("anchor", PRODUCT, "rank", "count / total AS affinity")
 
 
 def recommend(hits: DataFrame, limit: int = 5) -> DataFrame:
@@ -59,29 +60,37 @@ def recommend(hits: DataFrame, limit: int = 5) -> DataFrame:
     down has `limit` better products before it, so the result is the same as if all products were scored.
     """
     events = materialize(product_events(hits))
-    tastes = events.groupBy(VISITOR, PRODUCT).agg(
-        F.sum("interest").cast("double").alias("interest"), F.bool_or("bought").alias("bought")
-    )
-    tastes = materialize(tastes)
-    bought = tastes.where("bought").select(VISITOR, PRODUCT)
-    everyone = hits.select(VISITOR).dropna().distinct().selectExpr("*", "string(NULL) AS anchor", "1D AS interest")
-    readers = tastes.selectExpr(VISITOR, f"{PRODUCT} AS anchor", "interest").unionByName(everyone)
-    readers = lookup(readers, bought.groupBy(VISITOR).count(), [VISITOR])
-    depth = F.zeroifnull("count") + limit
-
+    tastes = materialize(_tastes(hits, events))
+    depth = F.col("purchases") + limit
+    readers = tastes.withColumn("tier", F.explode(F.sequence(F.lit(1), _tier(depth - 1, limit))))
     lists = suggestion_lists(events).withColumn("tier", _tier(F.col("rank"), limit))
-    readers = readers.withColumn("tier", F.explode(F.sequence(F.lit(1), _tier(depth - 1, limit))))
     suggested = lookup(readers, lists, ["anchor", "tier"], "inner").where(F.col("rank") < depth)
-    reasons = suggested.selectExpr(VISITOR, PRODUCT, "interest * affinity AS interest", "false AS bought")
+
+    own = tastes.dropna(subset="anchor").select(VISITOR, "anchor", F.col("share") * RETURN_RATE, "bought")
     scores = (
-        reasons.unionByName(tastes)
+        suggested.selectExpr(VISITOR, PRODUCT, "share * affinity AS score", "false AS bought")
+        .union(own)
         .groupBy(VISITOR, PRODUCT)
-        .agg(F.max("interest").alias("score"), F.bool_or("bought").alias("bought"))
+        .agg(F.max("score").alias("score"), F.bool_or("bought").alias("bought"))
     )
     best = top_per_group(scores.where("NOT bought"), [VISITOR], best_first("score", PRODUCT), limit, "rank")
     return best.select(VISITOR, "rank", PRODUCT, "score")
 
 
+def _tastes(hits: DataFrame, events: DataFrame) -> DataFrame:
+    """Each visitor's `share` of interest per `anchor` product; everyone has the null anchor in full."""
+    chosen = events.groupBy(VISITOR, F.col(PRODUCT).alias("anchor")).agg(
+        F.sum("interest").alias("interest"), F.bool_or("bought").alias("bought")
+    )
+    totals = chosen.groupBy(VISITOR).agg(
+        (F.sum("interest") + PRIOR_INTEREST).alias("total"), F.count_if("bought").alias("purchases")
+    )
+    anchors = chosen.unionByName(hits.select(VISITOR).dropna().distinct(), allowMissingColumns=True)
+    return lookup(anchors, totals, [VISITOR]).selectExpr(
+        VISITOR, "anchor", "bought", "coalesce(interest / total, 1) AS share", "coalesce(purchases, 0) AS purchases"
+    )
+
+
 def _tier(rank: Column, first_size: int) -> Column:
     """Lists are joined in tiers that double in size, so that a visitor meets only the part they need."""
     return F.length(F.bin(F.floor(rank / first_size) + 1))

@@ -1,6 +1,6 @@
 """A signature's risk level from the words of its title, by naive Bayes.
 
-The model is two tables of counts, so the vocabulary may be of any size and is joined, never collected.
+The model is a table of scores, so the vocabulary may be of any size and is joined, never collected.
 """
 
 from dataclasses import dataclass
@@ -12,9 +12,10 @@ from webtally.operators.groups import lookup, with_overall
 from webtally.runtime import materialize
 
 
-def title_words(title: Column | str = "title") -> Column:
-    """The distinct words of a title, in lower case."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+def _each_word() -> Column:
+    """One row per distinct lower-case word of `title`, and one for the null word that every title has."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    return F.explode(F.array_append(words, F.lit(None).cast("string"))).alias("word")
 
 
 @dataclass(frozen=True)
@@ -30,20 +31,19 @@ class RiskModel:
         Each word's levels are smoothed with `smoothing` rows' worth of the prior, so that a rare word says
         little. Relative to the prior, a level that a word never had then scores 0 and needs no row.
         """
-        words = F.explode(F.array_append(title_words(), F.lit(None).cast("string")))
-        counts = materialize(entries.select("level", words.alias("word")).groupBy("word", "level").count())
+        counts = materialize(entries.select("level", _each_word()).groupBy("word", "level").count())
         levels = counts.where(F.isnull("word"))
-        priors = with_overall(levels, levels.agg(F.sum("count").alias("all"))).selectExpr("level", "count / all AS prior")
-        score = F.when(F.isnull("word"), F.log("prior")).otherwise(F.log1p(F.col("count") / (F.col("prior") * smoothing)))
-        return cls(materialize(lookup(counts, priors, ["level"]).select("word", "level", score.alias("score"))))
+        priors = with_overall(levels, levels.agg(F.sum("count").alias("total")))
+        scored = lookup(counts, priors.selectExpr("level", "count / total AS prior"), ["level"])
+        score = f"if(word IS NULL, ln(prior), log1p(count / (prior * {smoothing}))) AS score"
+        return cls(scored.selectExpr("word", "level", score))
 
     def predict(self, entries: DataFrame) -> DataFrame:
         """Add `predicted_level`; a title of unseen words gets the most common level."""
-        titles = entries.select("title").distinct()
-        words = F.explode(F.array_append(title_words(), F.lit(None).cast("string")))
+        words = entries.select("title").distinct().select("title", _each_word())
         # Scores are added as decimals, so that the order of adding can't tip a close call.
         scores = (
-            lookup(titles.select("title", words.alias("word")), self.evidence, ["word"], "inner")
+            lookup(words, self.evidence, ["word"], "inner")
             .groupBy("title", "level")
             .agg(F.sum(F.col("score").cast("decimal(8,5)")).alias("score"))
         )

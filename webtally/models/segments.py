@@ -35,5 +35,6 @@ def segment_visitors(profiles: DataFrame, segments: int = 4, seed: int = 7) -> D
     if scores.isEmpty():
         return scores.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=scores.columns[1:], outputCol="features").transform(scores)
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-2, predictionCol="segment").fit(points)
+    # Unlike the default solver, this one copes with fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, solver="row", maxIter=40, tol=1e-2, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

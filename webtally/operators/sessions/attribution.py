@@ -70,7 +70,8 @@ def removal_effects(visits: DataFrame, max_dense_states: int = 512) -> DataFrame
     exits = start.union(channels.select("state", "exits"))
     moves = lookup(steps, exits, ["source"]).select("source", "target", ratio("steps", "exits").alias("weight"))
 
-    stays = lookup(expected_visits(moves, max_dense_states), channels.selectExpr("state AS target", "win_rate"), ["target"])
+    win_rates = channels.selectExpr("state AS target", "win_rate")
+    stays = lookup(expected_visits(moves, max_dense_states), win_rates, ["target"])
     onward = stays.groupBy(F.col("source").alias("state")).agg(
         F.expr("sum(weight * win_rate) AS wins_from"), F.expr("sum(if(source = target, weight, 0)) AS returns")
     )

@@ -53,7 +53,7 @@ FROM (SELECT *, unnest(range(32)) AS place FROM head)
 
 
 def session_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, placeholders, distinct values and ranges of every raw column, to judge what cleaning must do."""
+    """Nulls, placeholders, distinct values and ranges of every raw column, to see what cleaning must do."""
     return profiling.column_profile(raw_hits(spark, data_dir))
 
 

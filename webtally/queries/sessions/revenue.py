@@ -133,4 +133,7 @@ def sql_over_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sql(spark, CHANNEL_SHARES_STATEMENT, {"df": clean(raw_hits(spark, data_dir))})
 
 
-SQL_OVER_TABLES_SQL = f"WITH df AS {CLEANED_SQL} SELECT * REPLACE (total_revenue::DOUBLE AS total_revenue) FROM ({CHANNEL_SHARES_STATEMENT})"
+SQL_OVER_TABLES_SQL = f"""
+WITH df AS {CLEANED_SQL}
+SELECT * REPLACE (total_revenue::DOUBLE AS total_revenue) FROM ({CHANNEL_SHARES_STATEMENT})
+"""

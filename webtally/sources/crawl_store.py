@@ -19,6 +19,7 @@ CATALOG_CSV = Layout(
     {
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
@@ -67,7 +68,7 @@ class CrawlStore:
         """Store the sites whose JSON ledger can't be read, and log a warning if there are any."""
         self.malformed_ledgers.replace(malformed_sites(documents))
         if examples := [row.site for row in self.malformed_ledgers.read().take(3)]:
-            log.warning("Malformed skip ledgers count as empty, such as %s; see %s", examples, self.malformed_ledgers.path)
+            log.warning("Ignoring malformed ledgers, such as of %s; see %s", examples, self.malformed_ledgers.path)
 
     def entries(self) -> DataFrame:
         """The catalog: `site`, `level`, `link` and `title`."""
@@ -116,4 +117,5 @@ class CrawlStore:
     def drop_finished_progress(self) -> None:
         """Keep only the imported lines of levels that are still incomplete; call this between runs."""
         imported = self.progress.read().where(F.col("run") == _IMPORTED_RUN)
-        self.progress.replace(outside_levels(imported, self.entries()) if self.progress.has(_IMPORT_TAG) else imported.limit(0))
+        kept = outside_levels(imported, self.entries()) if self.progress.has(_IMPORT_TAG) else imported.limit(0)
+        self.progress.replace(kept)
