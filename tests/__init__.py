@@ -1,0 +1,5 @@
+"""Tests of webtally."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.helpers")

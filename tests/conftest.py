@@ -4,10 +4,9 @@ import os
 
 import pytest
 
+from tests.helpers import AS_IF_LARGE
 from webtally.runtime import build_session, session_settings
 
-pytest.register_assert_rewrite("tests.helpers")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,12 +25,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def many_tasks(spark):
-    """Make small inputs behave like large ones: no merging of small partitions, no automatic broadcasts."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    """Make small inputs behave like large ones."""
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

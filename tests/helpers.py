@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from webtally.schemas import SESSION_TYPES
 from webtally.sources.files import Folder
 
+# No merging of small partitions and no automatic broadcasts.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 TABLES = {
     "session_hits": ", ".join(f"{name} {kind.replace('double', 'bigint')}" for name, kind in SESSION_TYPES.items()),
     "session_exports": "file_name string, delivered_at timestamp_ntz, content string",

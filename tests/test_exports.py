@@ -10,7 +10,7 @@ from tests.helpers import Stop, assert_same, crash_on_write, frame, hits, rows
 from webtally.plans.session_report import run_session_report
 from webtally.plans.session_tables import VisitVersions
 from webtally.runtime import session_settings
-from webtally.sources.exports import ExportStore, archived_records, judge_records
+from webtally.sources.exports import ExportStore, archived_records, screen_records
 
 HEADER = "fullVisitorId,visitId,productPrice,country,v2ProductName\n"
 
@@ -55,6 +55,11 @@ def test_files_split_over_many_tasks_give_the_same_records(spark, many_tasks, in
     assert_same(store.quarantine(), [(name, *found) for name, (_, _, bad) in read.items() for found in bad])
 
 
+def test_large_archived_files_give_the_same_records(spark):
+    archive = frame(spark, "session_exports", awkward_tables()["session_exports"])
+    assert_same(archived_records(archive, share_above_bytes=100), archived_records(archive))
+
+
 @pytest.mark.parametrize("whole_file_bytes", [1, 10_000])
 def test_stray_quotes_cost_no_other_record(spark, inbox, folder, whole_file_bytes):
     names = ['7" Frisbee', "Mug", '"Cap', "Pen", '12" Tray', "Bag"]
@@ -87,7 +92,7 @@ def test_session_report_after_a_stop_equals_one_clean_run(spark, inbox, folder,
 def test_restated_visits_do_not_depend_on_the_order_or_number_of_merges(spark, folder, monkeypatch):
     def delivery(name, day, records):
         archive = frame(spark, "session_exports", [(name, datetime(2024, 1, day), HEADER + records)])
-        return judge_records(archived_records(archive))
+        return screen_records(archived_records(archive))
 
     early = delivery("z.csv", 1, "v,1,,,early\nv,2,,,early\n,2,,,no visitor")
     late = delivery("a.csv", 2, "v,1.0,,,late\nv,1,,,late")

@@ -122,12 +122,13 @@ def test_each_sentence_is_sent_once_and_fails_alone(spark, folder, journal):
     def service(text):
         journal(text)
         status, body = text.split("|")
-        return Response(int(status), body)
+        return Response(int(status), b"\xff" if body == "bytes" else body)
 
-    texts = ["200| 3\n", "299|-1", "200| 3\n", "500|1", "200|1.5", "200|03", "200|", "200|99999999999", "down", None]
+    texts = ["200| 3\n", "299|-1", "200| 3\n", "500|1", "200|1.5", "200|03", "200|", "200|99999999999"]
+    texts += ["200|bytes", "down", None]
     for _ in range(2):
         scored = sorted(rows(run_remote_scoring(spark, texts, service, folder, tasks=2)))
-        assert [label for _, label, _, _ in scored] == [3, -1, 3] + [None] * 7
+        assert [label for _, label, _, _ in scored] == [3, -1, 3] + [None] * 8
         assert all(failed == (label is None) == bool(error) for _, label, failed, error in scored)
     assert sorted(journal()) == sorted(texts[:-1])
 

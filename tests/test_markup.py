@@ -44,6 +44,11 @@ def test_query_parameters_are_not_mistaken_for_entities():
     assert pick('<a href="/p?a=1&region=2&copy=3&amp;b=&lt">', ANCHORS) == (["/p?a=1&region=2&copy=3&b=<"],)
 
 
+def test_an_absurd_entity_does_not_fail_its_page():
+    entity = f"&#{'9' * 5000};"
+    assert pick(f"<h1 class=title id={entity}>{entity}", TITLE_SELECTORS["h1_text"]) == ([entity],)
+
+
 def test_a_bare_angle_bracket_is_text():
     assert pick("<h1 class=title> 1 < 2 </h1>", TITLE_SELECTORS["h1_text"]) == (["1 < 2"],)
 

@@ -1,4 +1,6 @@
-"""Every ready-made query against SQL or a brute-force version, on the sample tables and on awkward ones."""
+"""Every ready-made query against SQL or a brute-force version, on sample, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,46 +9,67 @@ from tests.awkward_tables import awkward_tables
 from tests.brute_force.crawl import Crawl
 from tests.brute_force.exports import Exports
 from tests.brute_force.paths import removal_effects
-from tests.helpers import TABLES, arrow_table, assert_same, rows, run_duckdb, write_tables
+from tests.helpers import AS_IF_LARGE, TABLES, arrow_table, assert_same, rows, run_duckdb, write_tables
 from webtally.queries.index import all_queries, equivalent_sql
 from webtally.queries.sessions.inputs import VISITS_SQL
+from webtally.runtime import session_settings
 
 QUERIES = all_queries()
 STATED_IN_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 BRUTE_FORCED = {name: kind for kind in (Crawl, Exports) for name in vars(kind) if not name.startswith("_")}
+CHECKED_IN_STAGES = ["channel_removal_effects", "stream_clean_exports", "session_report_from_exports"]
+ESTIMATED = [
+    "approx_distinct_visitors",
+    "approx_engagement_quantiles",
+    "approx_frequent_keywords",
+    "predict_risk_level",
+    "purchase_propensity",
+    "recommend_products",
+    "visitor_segments",
+]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "awkward", "empty"])
+def tables(request, spark, data_root, tmp_path_factory):
+    if request.param == "awkward":
+        with session_settings(spark, AS_IF_LARGE):
+            yield write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    elif request.param == "empty":
+        yield write_tables(tmp_path_factory.mktemp("empty"))
+    else:
+        yield f"{data_root}/{request.param}"
 
 
 @pytest.fixture(scope="module")
-def made_up_dirs(spark, tmp_path_factory):
-    return {
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+def result_of(request, spark, tables):
+    """Gives a query's rows. Small queries mostly wait on planning, so the selected ones run several at a time."""
 
+    def run(name):
+        return QUERIES[name](spark, tables).toArrow()
 
-@pytest.fixture(params=["sf0.01", "awkward", "empty"])
-def tables(request, data_root, made_up_dirs):
-    if request.param == "awkward":
-        request.getfixturevalue("many_tasks")
-    return made_up_dirs.get(request.param, f"{data_root}/{request.param}")
+    cases = [test.callspec.params for test in request.session.items if "result_of" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    started = {name: pool.submit(run, name) for name in dict.fromkeys(case.get("name") for case in cases) if name}
+    yield lambda name: started[name].result() if name in started else run(name)
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_equals_its_sql(spark, tables, name):
-    result, expected = QUERIES[name](spark, tables).toArrow(), run_duckdb(tables, equivalent_sql(QUERIES[name]))
+def test_query_equals_its_sql(result_of, tables, name):
+    result, expected = result_of(name), run_duckdb(tables, equivalent_sql(QUERIES[name]))
     assert result.schema.names == expected.schema.names
     assert [kind.id for kind in result.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same(result, expected)
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCED)
-def test_query_equals_brute_force(spark, tables, name):
-    assert_same(QUERIES[name](spark, tables), getattr(BRUTE_FORCED[name](tables), name)())
+def test_query_equals_brute_force(result_of, tables, name):
+    assert_same(result_of(name), getattr(BRUTE_FORCED[name](tables), name)())
 
 
-def test_removal_effects_equal_solving_each_removal(spark, tables):
+def test_removal_effects_equal_solving_each_removal(result_of, tables):
     visits = run_duckdb(tables, f"SELECT fullVisitorId, visitId, channelGrouping, revenue FROM {VISITS_SQL}")
-    assert_same(QUERIES["channel_removal_effects"](spark, tables), removal_effects(rows(visits)))
+    assert_same(result_of("channel_removal_effects"), removal_effects(rows(visits)))
 
 
 @pytest.fixture
@@ -58,12 +81,12 @@ def delivered_as_hits(tables, tmp_path):
     return folder
 
 
-def test_streamed_exports_equal_the_cleaned_records(spark, tables, delivered_as_hits):
+def test_streamed_exports_equal_the_cleaned_records(result_of, delivered_as_hits):
     expected = run_duckdb(delivered_as_hits, equivalent_sql(QUERIES["clean_sessions"]))
-    assert_same(QUERIES["stream_clean_exports"](spark, tables), expected)
+    assert_same(result_of("stream_clean_exports"), expected)
 
 
-def test_session_report_gives_the_three_answers_over_the_deliveries(spark, tables, delivered_as_hits):
+def test_session_report_gives_the_three_answers_over_the_deliveries(result_of, delivered_as_hits):
     answers = {
         "stream_top_country_channels": "'channels', channelGrouping, total_revenue, country",
         "long_stay_few_pages": "'visitors', fullVisitorId, avg_time, NULL",
@@ -72,25 +95,13 @@ def test_session_report_gives_the_three_answers_over_the_deliveries(spark, table
     statement = " UNION ALL ".join(
         f"SELECT {columns} FROM ({equivalent_sql(QUERIES[name])})" for name, columns in answers.items()
     )
-    assert_same(QUERIES["session_report_from_exports"](spark, tables), run_duckdb(delivered_as_hits, statement))
-
-
-ESTIMATED = [
-    "approx_distinct_visitors",
-    "approx_engagement_quantiles",
-    "approx_frequent_keywords",
-    "predict_risk_level",
-    "purchase_propensity",
-    "recommend_products",
-    "visitor_segments",
-]
+    assert_same(result_of("session_report_from_exports"), run_duckdb(delivered_as_hits, statement))
 
 
 @pytest.mark.parametrize("name", ESTIMATED)
-def test_estimates_and_models_give_no_rows_for_empty_tables(spark, made_up_dirs, name):
-    assert rows(QUERIES[name](spark, made_up_dirs["empty"])) == []
+def test_estimates_and_models_give_no_rows_for_empty_tables(spark, tmp_path, name):
+    assert rows(QUERIES[name](spark, write_tables(tmp_path))) == []
 
 
 def test_no_query_goes_unchecked():
-    others = {"channel_removal_effects", "stream_clean_exports", "session_report_from_exports", "revenue_regression"}
-    assert set(QUERIES) == {*STATED_IN_SQL, *BRUTE_FORCED, *ESTIMATED, *others}
+    assert set(QUERIES) == {*STATED_IN_SQL, *BRUTE_FORCED, *CHECKED_IN_STAGES, *ESTIMATED, "revenue_regression"}

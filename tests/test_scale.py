@@ -13,7 +13,7 @@ from webtally.operators.sessions.cleaning import clean
 from webtally.operators.sessions.orders import bought_together
 from webtally.queries.index import all_queries
 from webtally.runtime import session_settings
-from webtally.sources.exports import archived_records, good_rows, judge_records
+from webtally.sources.exports import archived_records, good_rows, screen_records
 from webtally.sources.tables import read_table
 
 QUERIES = all_queries()
@@ -54,8 +54,8 @@ def test_pages_are_scanned_once(plan_of, name):
 
 
 def test_filters_do_not_repeat_the_parsing_of_records(spark, data_root):
-    judged = judge_records(archived_records(read_table(spark, f"{data_root}/sf0.001", "session_exports")))
-    filters = [line for line in final_plan(clean(good_rows(judged))).splitlines() if " Filter " in line]
+    screened = screen_records(archived_records(read_table(spark, f"{data_root}/sf0.001", "session_exports")))
+    filters = [line for line in final_plan(clean(good_rows(screened))).splitlines() if " Filter " in line]
     assert filters and not any(re.search("regexp|RLIKE|split", line) for line in filters)
 
 

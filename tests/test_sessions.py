@@ -32,9 +32,9 @@ def test_cleaning_fails_on_an_unreadable_number(spark):
 
 
 def test_cleaning_rules_can_be_replaced(spark):
-    table = frame(spark, MINIMAL, [("1", "Aruba", "x"), ("1", "Holland", "x")])
-    cleaned = clean(table, CleaningRules(spellings={"country": {"Holland": "Netherlands"}}))
-    assert rows(cleaned.select("country")) == [("Aruba",), ("Netherlands",)]
+    table = frame(spark, MINIMAL, [("1", "Aruba", "x"), ("1", "Holland", None)])
+    rules = CleaningRules(text_defaults={"v2ProductName": "nan"}, spellings={"country": {"Holland": "Netherlands"}})
+    assert rows(clean(table, rules)) == [(1.0, "Aruba", "x"), (1.0, "Netherlands", "nan")]
 
 
 def test_cleaning_and_storing_twice_equals_doing_it_once(spark, folder):

@@ -70,9 +70,17 @@ class _Tag(NamedTuple):
     match_for: int = 0
 
 
+def _decode(text: str) -> str:
+    """Decode entities; text with one of thousands of digits, which Python refuses to read, stays as it is."""
+    try:
+        return unescape(text)
+    except ValueError:
+        return text
+
+
 def _decode_entity(entity: re.Match) -> str:
     """Only whole entities count in an attribute, so that `?a=1&region=2` doesn't gain a registered sign."""
-    return unescape(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
+    return _decode(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
 
 
 def _attributes(tag: str) -> dict[str, str]:
@@ -129,7 +137,7 @@ def pick_from_pages(pages: Iterable[str | None], selectors: Sequence[Selector])
             if selector.take:
                 yield [_attributes(tags[start]).get(selector.take) for start, _ in spans]
             else:
-                yield ["".join(unescape(text).strip() for text in following_texts[a:b]) for a, b in spans[:1]]
+                yield ["".join(_decode(text).strip() for text in following_texts[a:b]) for a, b in spans[:1]]
 
     return (None if page is None else tuple(pick(page)) for page in pages)
 
@@ -143,4 +151,4 @@ def select_html(body: Column | str, **selectors: Selector) -> Column:
         return pa.array(picked, pa.struct(dict.fromkeys(selectors, pa.list_(pa.string()))))
 
     # Marked nondeterministic so that the optimizer never copies it into a filter and scans pages twice.
-    return F.arrow_udf(select, f"struct<{fields}>").asNondeterministic()(body)
+    return F.arrow_udf(select, f"struct<{fields}>").asNondeterministic()(F.make_valid_utf8(body))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table with one row per key, where null is a key like any other.
+    """Join rows to a table with few rows per key, where null is a key like any other.
 
     A null-safe join never shares its shuffle with an aggregation before or after it, which is the condition
     for adaptive execution to split a hot key over many tasks. Spark broadcasts `per_key` only if it is small.

@@ -46,9 +46,10 @@ PRODUCT_NAMES = {
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """Which measures are filled with zero, and which values are replaced in which column."""
+    """Which measures are filled with zero, what missing text becomes, and which values are replaced."""
 
     zero_filled: tuple[str, ...] = ZERO_FILLED
+    text_defaults: Mapping[str, str | None] = field(default_factory=dict)
     spellings: Mapping[str, Mapping[str, str]] = field(
         default_factory=lambda: {"country": COUNTRY_NAMES, PRODUCT: PRODUCT_NAMES}
     )
@@ -70,7 +71,8 @@ def apply_rules(hits: DataFrame, rules: CleaningRules = SHOP_RULES) -> DataFrame
     missing = sorted(set(REQUIRED_COLUMNS) - set(hits.columns))
     if missing:
         raise ValueError(f"The session table lacks required columns: {', '.join(missing)}")
-    return unify_spellings(fill_zeros(drop_zero_prices(hits), rules.zero_filled), rules.spellings)
+    filled = fill_text(fill_zeros(drop_zero_prices(hits), rules.zero_filled), rules.text_defaults)
+    return unify_spellings(filled, rules.spellings)
 
 
 def cast_text(hits: DataFrame, names: Iterable[str] = TEXT_COLUMNS) -> DataFrame:

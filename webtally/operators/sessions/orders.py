@@ -30,8 +30,8 @@ def reconcile(hits: DataFrame) -> DataFrame:
         .when(difference != 0, "differs")
         .otherwise("matches")
     )
-    judged = orders.withColumns({"difference": difference, "finding": finding})
-    return as_doubles(judged, "line_revenue", "refunded", "stated_revenue", "difference")
+    compared = orders.withColumns({"difference": difference, "finding": finding})
+    return as_doubles(compared, "line_revenue", "refunded", "stated_revenue", "difference")
 
 
 def bought_together(hits: DataFrame, block_size: int = 256) -> DataFrame:
@@ -58,7 +58,8 @@ def _pairs_in_two_baskets(items: DataFrame, block_size: int) -> DataFrame:
     kept = lookup(items, products, ["product"]).where("basket < largest")
 
     # What remains of a big basket is matched in blocks, so that many tasks share it.
-    blocks = F.ceil(F.col("basket.size") / block_size)
+    big = kept.where(F.col("basket.size") > block_size).groupBy("basket").count()
+    kept, blocks = lookup(kept, big, ["basket"]), F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
     described = ("product", "orders", "largest")
     left = kept.withColumn("block", F.pmod(F.xxhash64("product"), blocks))
     right = kept.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))

@@ -45,5 +45,6 @@ def run_remote_scoring(
 def run_backfill(sentences: DataFrame, calls: DataFrame, output: str) -> DataFrame:
     """Label the sentences that the service never answered and upsert them into the table at `output`."""
     table = MergedTable(sentences.sparkSession, output, latest_row(["sentence_id"]))
-    table.merge(label_unanswered(sentences, calls))
+    labels = label_unanswered(sentences, calls)
+    table.merge(labels.subtract(table.read()) if table.exists() else labels)
     return table.read()

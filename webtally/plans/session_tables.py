@@ -1,4 +1,4 @@
-"""Stored session tables. The classes keep theirs current piece by piece, without rewriting the rest."""
+"""Stored session tables. The classes keep theirs current piece by piece, without rereading old hits."""
 
 from collections.abc import Collection
 from datetime import date, timedelta
@@ -48,9 +48,9 @@ class VisitVersions:
         """Store the starting rows, unless that has been done."""
         self._base.replace(cast_numbers(hits).select(*SESSION_COLUMNS), "start")
 
-    def merge(self, judged: DataFrame) -> None:
-        """Merge the judged records of whole files, with their `delivered_at`, in any order and any number of times."""
-        rows = good_rows(materialize(judged))
+    def merge(self, screened: DataFrame) -> None:
+        """Merge the screened records of whole files, with their `delivered_at`, in any order and even twice."""
+        rows = materialize(good_rows(screened))
         self.without_visit.merge(rows.where(~has_visit()))
         self._restated.merge(rows.where(has_visit()))
 
@@ -67,11 +67,14 @@ class ProductTotals:
     """Revenue, quantity and refunds per product, kept current one batch of hits at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._totals = MergedTable(spark, path, summed([PRODUCT]))
+        self._totals = Table(spark, path)
 
     def add(self, hits: DataFrame, batch: str) -> None:
         """Count a batch of raw hits, unless one of that name has been counted."""
-        self._totals.merge(product_totals(apply_rules(hits)), f"batch-{batch}")
+        totals = product_totals(apply_rules(hits))
+        if self._totals.exists():
+            totals = summed([PRODUCT])(totals.unionByName(self._totals.read()))
+        self._totals.replace(totals, f"batch-{batch}")
 
     def read(self) -> DataFrame:
         """The totals over all batches so far."""

@@ -7,7 +7,7 @@ if it is absent). A file without records still gives its header row.
 
 import json
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,45 +25,59 @@ WHOLE_FILE_BYTES = 32 * 2**20
 _MAX_RECORD_BYTES = 256 * 2**20
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's files, without opening them: `file_name`, `uri_name` (as Spark spells it) and `size`."""
-    scan = spark.read.format("binaryFile").load(folder)
-    # Scans pass over empty files, so the names are taken from Spark's file index.
-    names = pa.array([path.rpartition("/")[2] for path in scan.inputFiles()], pa.string())
-    sizes = scan.selectExpr("_metadata.file_name AS uri_name", "length AS size")
-    listed = spark.createDataFrame(pa.table({"uri_name": names})).join(sizes, "uri_name", "left")
-    return listed.select(plain_name("uri_name"), "uri_name", F.zeroifnull("size").alias("size"))
-
-
 def plain_name(uri_name: str = "_metadata.file_name") -> Column:
     """A file's name without the percent escapes of Spark's file metadata."""
     return F.url_decode(F.replace(uri_name, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def read_records(
-    spark: SparkSession,
-    folder: str,
-    sizes: Mapping[str, int],
-    columns: Sequence[str],
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """The records of the files given by `uri_name` and size; the folder's other files aren't opened."""
-
-    def scan(names: list[str], **options) -> DataFrame:
-        # Double quotes and backslashes are percent-escaped in these names, so they are safe as literals.
-        wanted = ", ".join(f'"{name}"' for name in names)
-        return spark.read.text(folder, **options).where(f"_metadata.file_name IN ({wanted})")
-
-    parts = []
-    if small := [name for name, size in sizes.items() if 0 < size <= whole_file_bytes]:
-        parts.append(scan(small, wholetext=True).select(plain_name(), F.col("value").alias("content")))
-    if empty := [name for name, size in sizes.items() if size == 0]:
-        names = spark.createDataFrame(pa.table({"uri_name": empty}))
-        parts.append(names.select(plain_name("uri_name"), F.lit("").alias("content")).coalesce(1))
-    parts = [text_records(reduce(DataFrame.union, parts), columns)] if parts else []
-    if large := [name for name, size in sizes.items() if size > whole_file_bytes]:
-        parts.append(_line_records(scan(large, lineSep="\n"), columns))
-    return reduce(DataFrame.unionByName, parts)
+class CsvFolder:
+    """A folder of CSV files from which the named `columns` are wanted."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    ):
+        self.spark = spark
+        self.path = path
+        self.columns = columns
+        self.whole_file_bytes = whole_file_bytes
+
+    def files(self) -> DataFrame:
+        """The files, without opening them: `file_name`, `uri_name` (as Spark spells it) and `size`."""
+        scan = self.spark.read.format("binaryFile").load(self.path)
+        sizes = scan.selectExpr("_metadata.file_name AS uri_name", "length AS size")
+        # Scans pass over empty files, so the names are taken from Spark's file index.
+        listed = self._names([path.rpartition("/")[2] for path in scan.inputFiles()]).join(sizes, "uri_name", "left")
+        return listed.select(plain_name("uri_name"), "uri_name", F.zeroifnull("size").alias("size"))
+
+    def records(self, sizes: Mapping[str, int]) -> DataFrame:
+        """The records of the files given by `uri_name` and size; the other files aren't opened."""
+        texts, records = [], []
+        if small := [name for name, size in sizes.items() if 0 < size <= self.whole_file_bytes]:
+            texts.append(_only(self._whole_files, small).select(plain_name(), F.col("value").alias("content")))
+        if empty := [name for name, size in sizes.items() if size == 0]:
+            texts.append(self._names(empty).select(plain_name("uri_name"), F.lit("").alias("content")).coalesce(1))
+        if texts:
+            records.append(text_records(reduce(DataFrame.union, texts), self.columns))
+        if large := [name for name, size in sizes.items() if size > self.whole_file_bytes]:
+            records.append(_line_records(_only(self._lines, large), self.columns))
+        return reduce(DataFrame.unionByName, records)
+
+    @cached_property
+    def _whole_files(self) -> DataFrame:
+        return self.spark.read.text(self.path, wholetext=True)
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        return self.spark.read.text(self.path, lineSep="\n")
+
+    def _names(self, names: list[str]) -> DataFrame:
+        return self.spark.createDataFrame(pa.table({"uri_name": pa.array(names, pa.string())}))
+
+
+def _only(scan: DataFrame, uri_names: list[str]) -> DataFrame:
+    # Double quotes and backslashes are percent-escaped in these names, so they are safe as literals.
+    wanted = ", ".join(f'"{name}"' for name in uri_names)
+    return scan.where(f"_metadata.file_name IN ({wanted})")
 
 
 def text_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:

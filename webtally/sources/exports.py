@@ -1,6 +1,7 @@
 """Delivered session CSV files: binding records to the session schema, and loading each file once."""
 
 from collections.abc import Callable
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from webtally.functions.csv_text import split_cells
 from webtally.functions.planning import pinned
 from webtally.runtime import spread
 from webtally.schemas import NUMBER_COLUMNS, REQUIRED_COLUMNS, SESSION_COLUMNS, SESSION_TYPES
-from webtally.sources.csv_files import WHOLE_FILE_BYTES, list_files, read_records, text_records
+from webtally.sources.csv_files import WHOLE_FILE_BYTES, CsvFolder, text_records
 from webtally.sources.tables import Layout, Table
 
 # The ways in which exporting tools write a missing value.
@@ -19,12 +20,17 @@ _NUMBER = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 FILES_PER_LOAD = 10_000
 
 
-def archived_records(archive: DataFrame) -> DataFrame:
-    """The raw records of a table that holds one session file per row, as `file_name` and `content`."""
-    return text_records(spread(archive), SESSION_COLUMNS)
+def archived_records(archive: DataFrame, share_above_bytes: int = 2**21) -> DataFrame:
+    """The raw records of a table that holds one session file per row, as `file_name` and `content`.
+
+    The records of a large file are dealt out over all tasks, so that no task parses it alone.
+    """
+    is_large = F.octet_length("content") > share_above_bytes
+    large = text_records(archive.where(is_large), SESSION_COLUMNS).hint("rebalance")
+    return text_records(spread(archive.where(~is_large)), SESSION_COLUMNS).union(large)
 
 
-def _with_verdicts(records: DataFrame) -> DataFrame:
+def _with_reasons(records: DataFrame) -> DataFrame:
     """Add the session columns as text, and the `reason` why a header or record is refused, if it is."""
     accepted = F.expr(" AND ".join(f"places[{SESSION_COLUMNS.index(name)}] >= 0" for name in REQUIRED_COLUMNS))
     nulls = ", ".join(f"'{text}'" for text in NULL_CELLS)
@@ -44,7 +50,7 @@ def _with_verdicts(records: DataFrame) -> DataFrame:
     )
 
 
-def judge_records(records: DataFrame) -> DataFrame:
+def screen_records(records: DataFrame) -> DataFrame:
     """Sort raw records by `kind`, keeping any columns that describe their file.
 
     `rows` are good records, with the typed session columns. `quarantine` holds bad records and the headers
@@ -55,7 +61,7 @@ def judge_records(records: DataFrame) -> DataFrame:
         name: f"double(`{name}`)" if kind == "double" else f"""replace(`{name}`, '""', '"')"""
         for name, kind in SESSION_TYPES.items()
     }
-    return _with_verdicts(records).selectExpr(
+    return _with_reasons(records).selectExpr(
         *[name for name in records.columns if name not in ("width", "places", "is_header", "record")],
         f"CASE WHEN {good} THEN 'rows' WHEN reason IS NULL THEN 'files' ELSE 'quarantine' END AS kind",
         "reason",
@@ -64,17 +70,17 @@ def judge_records(records: DataFrame) -> DataFrame:
     )
 
 
-def good_rows(judged: DataFrame) -> DataFrame:
-    """The typed session rows among judged records."""
-    return judged.where("kind = 'rows'").drop("kind", "reason", "record")
+def good_rows(screened: DataFrame) -> DataFrame:
+    """The typed session rows among screened records."""
+    return screened.where("kind = 'rows'").drop("kind", "reason", "record")
 
 
-def quarantined(judged: DataFrame) -> DataFrame:
-    """The refused files and bad records among judged records: `file_name`, `reason` and `record`."""
-    return judged.where("kind = 'quarantine'").select("file_name", "reason", "record")
+def quarantined(screened: DataFrame) -> DataFrame:
+    """The refused files and bad records among screened records: `file_name`, `reason` and `record`."""
+    return screened.where("kind = 'quarantine'").select("file_name", "reason", "record")
 
 
-def file_verdicts(records: DataFrame) -> DataFrame:
+def file_findings(records: DataFrame) -> DataFrame:
     """Per file: whether it is accepted, the session columns it lacks, and its good and bad records."""
     reason, is_header = F.col("reason"), F.col("is_header")
     accepted = F.count_if(reason == "missing_columns") == 0
@@ -83,7 +89,7 @@ def file_verdicts(records: DataFrame) -> DataFrame:
         "bad_width": reason == "bad_width",
         "bad_number": reason == "bad_number",
     }
-    files = _with_verdicts(records).groupBy("file_name", "places")
+    files = _with_reasons(records).groupBy("file_name", "places")
     counted = files.agg(
         accepted.alias("accepted"), *[F.when(accepted, F.count_if(test)).alias(name) for name, test in tallies.items()]
     )
@@ -116,18 +122,13 @@ class ExportStore:
 
         With `announced`, only files whose `file_name` it holds are read; empty ones are noted regardless.
         """
-        spark = self._table.spark
-        files = list_files(spark, folder)
+        source = CsvFolder(self._table.spark, folder, SESSION_COLUMNS, whole_file_bytes)
+        files = source.files().join(self.loaded_files(), "file_name", "left_anti")
         if announced is not None:
             files = files.where((F.col("size") == 0) | F.col("file_name").isin(announced.select("file_name")))
-        while True:
-            waiting = files.join(self.loaded_files(), "file_name", "left_anti")
-            sizes = dict(waiting.select("uri_name", "size").take(files_per_load))
-            if sizes:
-                records = read_records(spark, folder, sizes, SESSION_COLUMNS, whole_file_bytes)
-                self._table.append(self._prepare(judge_records(records)))
-            if len(sizes) < files_per_load:
-                return
+        waiting = files.select("uri_name", "size").toLocalIterator()
+        while sizes := dict(islice(waiting, files_per_load)):
+            self._table.append(self._prepare(screen_records(source.records(sizes))))
 
     def rows(self) -> DataFrame:
         """`file_name` and the session columns of every good record."""

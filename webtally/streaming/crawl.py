@@ -10,10 +10,11 @@ from webtally.runtime import materialize
 from webtally.schemas import FETCH_ORDER
 from webtally.sources.folds import latest_row
 from webtally.streaming.job import TableJob
+from webtally.streaming.redelivery import first_deliveries
 
 
-def _first_deliveries(responses: DataFrame) -> DataFrame:
-    return request_outcomes(responses).dropDuplicates(["fetch_id"])
+def _new_requests(responses: DataFrame) -> DataFrame:
+    return first_deliveries(request_outcomes(responses), "fetch_id")
 
 
 class CurrentTitles(TableJob):
@@ -39,7 +40,7 @@ class FetchHealth(TableJob):
 
     def transform(self, responses: DataFrame) -> DataFrame:
         """The windows that a batch changes."""
-        return health_windows(_first_deliveries(responses))
+        return health_windows(_new_requests(responses))
 
     def fold(self, changes: DataFrame) -> DataFrame:
         """A window's latest figures stand."""
@@ -55,7 +56,7 @@ class CrawlRuns(TableJob):
 
     def transform(self, responses: DataFrame) -> DataFrame:
         """The requests that haven't been seen before."""
-        return _first_deliveries(responses)
+        return _new_requests(responses)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Write the runs that the batch changes, and withdraw those that it joins to an earlier one."""

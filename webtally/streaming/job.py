@@ -1,5 +1,6 @@
 """The frame that all streaming jobs share: saved progress, and batches that take effect exactly once."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from webtally.runtime import session_settings
 from webtally.sources.files import Folder
 from webtally.sources.tables import MergedTable
 
+_STARTING = threading.Lock()
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Late rows always count here, so state is never expired; RocksDB keeps it off the executors' heap.
@@ -48,7 +50,6 @@ class StreamingJob(ABC):
         """Run a batch at intervals such as `"1 minute"`, or without `every` until the input is used up."""
         checkpoint = Folder(self.spark, f"{self.folder}/checkpoint").path
         defaults = STATE_SETTINGS | (MOUNTED_DISK_SETTINGS if checkpoint.startswith("file:") else {})
-        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
@@ -56,8 +57,11 @@ class StreamingJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.write_batch)
         )
-        with session_settings(self.spark, unset):
-            return writer.start()
+        # A stream copies the session's settings as it starts, so they need to hold only for that moment.
+        with _STARTING:
+            unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+            with session_settings(self.spark, unset):
+                return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all input that has arrived, then stop."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from webtally.functions.responses import is_success
 from webtally.operators.labels import text_label, timely_calls
 from webtally.streaming.job import TableJob
+from webtally.streaming.redelivery import first_deliveries
 
 
 class LabelledSentences(TableJob):
@@ -13,7 +14,7 @@ class LabelledSentences(TableJob):
 
     def transform(self, sentences: DataFrame) -> DataFrame:
         """The labels of sentences not seen before; texts are hashed before the shuffle."""
-        return sentences.select("sentence_id", "submitted_at", text_label()).dropDuplicates(["sentence_id"])
+        return first_deliveries(sentences.select("sentence_id", "submitted_at", text_label()), "sentence_id")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Append the batch; rows never change, so there is nothing to compact."""
@@ -30,7 +31,7 @@ class UnansweredSentences(TableJob):
         """A row for each arriving sentence, and one for each timely call as soon as both sides are there."""
         sentences = sentences.select("sentence_id", "submitted_at")
         calls = calls.select("call_id", "sentence_id", "called_at", is_success().alias("answered"))
-        matches = timely_calls(sentences.dropDuplicates(["sentence_id"]), calls.dropDuplicates(["call_id"]))
+        matches = timely_calls(first_deliveries(sentences, "sentence_id"), first_deliveries(calls, "call_id"))
         outcomes = matches.selectExpr("sentence_id", "submitted_at", "if(answered, 0L, 1L) AS failed_calls", "answered")
         return outcomes.unionByName(sentences.selectExpr("*", "0L AS failed_calls", "false AS answered"))
 

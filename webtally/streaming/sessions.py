@@ -75,7 +75,7 @@ class RefundFlags(TableJob):
 
 
 class LongStayVisitors(TableJob):
-    """Visitors who stay long but view little, judged by the means over everything seen so far."""
+    """Visitors who stay long but view little, by the means over everything seen so far."""
 
     output_mode = "update"
     columns = (*REQUIRED_COLUMNS, VISITOR, *MEASURES.values())
