@@ -38,6 +38,7 @@ HIT_VALUES = {
 NUMBER_CELLS = ["NA", "None", "1.", ".5", "+1e2", "-2.5E-1"] * 5 + ["inf", "1d", "0x1", ".", "1,2"]
 
 SITES = ["https://a.example", "https://a.example/x", "https://b.example"]
+PAGE_COUNTS = [(11, 23, 0), (10, 1, 3), (-1, 20, 21)]
 TITLES = ["N/A", "N/A", "", " ", "n/a", " A.B ", "A.B", "A.C", ".x", "\t.x", 'x,"y"\\', "two\r\nlines", "#1", "é.\r"]
 DETAILS = [
     "",
@@ -76,8 +77,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
     def link(site):
         return f"{site}/encyclopedia/ips/{draw.randrange(25)}"
 
-    plan = [(site, level, draw.choice([-1, 0, 1, 3, 10, 23])) for site in SITES for level in (1, 2, 3)]
-    saved = {(site, draw.choice([2, 6]), link(site)): draw.choice(TITLES) for site in SITES[::2] * 9}
+    plan = [(site, level, last) for site, lasts in zip(SITES, PAGE_COUNTS) for level, last in enumerate(lasts, 1)]
+    saved = {(site, draw.choice([1, 6]), link(site)): draw.choice(TITLES) for site in SITES[::2] * 30}
     hops = [(f"c{at}", f"c{at + 1}", 301, moment()) for at in range(23)]
     hops += [
         (f"u{draw.randrange(30)}", draw.choice([None, "c5", f"u{draw.randrange(45)}"]), 302, moment())

@@ -59,6 +59,13 @@ def test_filters_do_not_repeat_the_parsing_of_records(spark, data_root):
     assert filters and not any(re.search("regexp|RLIKE|split", line) for line in filters)
 
 
+def test_record_parsing_compiles_to_methods_that_the_jvm_optimises(spark, data_root, capsys):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        archive = read_table(spark, f"{data_root}/sf0.001", "session_exports")
+        screen_records(archived_records(archive)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, many_tasks, skewed):
     settings = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

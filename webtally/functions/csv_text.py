@@ -27,4 +27,4 @@ def split_cells(record: Column) -> Column:
 
 def has_odd_quotes(line: Column) -> Column:
     """Whether a line opens or closes a quoted cell that runs over its end."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    return line.contains('"') & (F.size(F.split(line, '"')) % 2 == 0)

@@ -1,13 +1,22 @@
-"""Keeping costly expressions from being evaluated more than once."""
+"""Deciding where in a plan costly expressions are evaluated.
 
-from pyspark.sql import Column
+Spark moves nothing through the output of a generator and gives each generator its own compiled method, so
+both helpers pass values through a generator of exactly one row.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def pinned(value: Column) -> Column:
-    """The same value, computed once per row at this place in the plan; use one per `select`.
-
-    Spark pushes a later filter down by copying the expressions that it reads into it, however costly they
-    are. It pushes nothing through the output of a generator, so the value is passed through one.
-    """
+    """The same value, which later filters can't copy and so compute again; use one per `select`."""
     return F.explode_outer(F.array(value))
+
+
+def with_many_columns(rows: DataFrame, expressions: Sequence[str], per_step: int = 8) -> DataFrame:
+    """Add named SQL expressions a few at a time; all in one method, they'd be too long for the JVM to optimise."""
+    for start in range(0, len(expressions), per_step):
+        rows = rows.selectExpr("*", f"inline_outer(array(struct({', '.join(expressions[start : start + per_step])})))")
+    return rows

@@ -1,5 +1,7 @@
 """Giving sentences a class, and checking on the service that does so remotely."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,9 +64,11 @@ def timely_calls(sentences: DataFrame, calls: DataFrame, minutes: int = 10) -> D
     The call's time slot is part of the join key, which spreads a sentence that is called over and over.
     """
     sentences = sentences.withColumn("due_at", F.expr(f"submitted_at + INTERVAL '{minutes}' MINUTE"))
-    slots = F.explode(F.array(time_slot("submitted_at", minutes), time_slot("due_at", minutes)))
+    # Slots are several times as long as the wait, so that few sentences reach into a second one.
+    slot = partial(time_slot, minutes=6 * minutes)
+    slots = F.explode(F.array_distinct(F.array(slot("submitted_at"), slot("due_at"))))
     return (
-        calls.withColumn("slot", time_slot("called_at", minutes))
+        calls.withColumn("slot", slot("called_at"))
         .join(sentences.withColumn("slot", slots), ["sentence_id", "slot"])
         .where("called_at BETWEEN submitted_at AND due_at")
         .drop("slot", "due_at")

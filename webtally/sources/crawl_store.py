@@ -62,7 +62,7 @@ class CrawlStore:
     def import_ledgers(self, documents: DataFrame) -> None:
         """Take over JSON ledgers (`site`, `content`), noting the malformed ones and treating them as empty."""
         self.report_malformed(documents)
-        self.write_ledger(parse_ledgers(documents).select(*PAGE_KEY).unionByName(self.skips()), _IMPORT_TAG)
+        self.write_ledger(parse_ledgers(documents).select(*PAGE_KEY).unionByName(self.skips()), tag=_IMPORT_TAG)
 
     def report_malformed(self, documents: DataFrame) -> None:
         """Store the sites whose JSON ledger can't be read, and log a warning if there are any."""
@@ -90,16 +90,20 @@ class CrawlStore:
         """The ledger as one row per entry; a level without entries has one row with a null `page`."""
         return self.ledger_levels().select(*LEVEL_KEY, F.explode_outer("pages").alias("page"))
 
-    def write_ledger(self, skips: DataFrame, tag: str = "") -> None:
-        """Replace the ledger by these rows. A level's list holds at most its page count per run."""
+    def write_ledger(self, skips: DataFrame, plan: DataFrame | None = None, tag: str = "") -> None:
+        """Replace the ledger by these entries, naming every level of `plan` even if it has none.
+
+        The file format wants each level's pages in one list, which grows by at most its page count per run.
+        """
+        if plan is not None:
+            skips = skips.unionByName(plan.select(*LEVEL_KEY), allowMissingColumns=True)
         levels = skips.groupBy(*LEVEL_KEY).agg(F.sort_array(F.collect_list("page")).alias("pages"))
         document = F.map_from_entries(F.sort_array(F.collect_list(F.struct("level", "pages"))))
         self.ledger.replace(levels.groupBy("site").agg(document.cast("map<string, array<int>>").alias("skipped")), tag)
 
     def append_skips(self, skips: DataFrame, plan: DataFrame, run: int) -> None:
-        """Add one run's skipped pages to the ledger, once, and make sure that it names every planned level."""
-        entries = self.skips().unionByName(skips.select(*PAGE_KEY))
-        self.write_ledger(entries.unionByName(plan.select(*LEVEL_KEY), allowMissingColumns=True), self.run_tag(run))
+        """Add one run's skipped pages to the ledger, unless that has been done."""
+        self.write_ledger(self.skips().unionByName(skips.select(*PAGE_KEY)), plan, self.run_tag(run))
 
     def open_run(self) -> int:
         """The number of the run that is under way or comes next; a run ends by writing to the catalog."""

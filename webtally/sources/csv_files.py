@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from webtally.functions.csv_text import has_odd_quotes, split_cells, split_records
 from webtally.functions.planning import pinned
 from webtally.operators.groups import lookup
-from webtally.operators.ordered import OrderedGroups
 from webtally.runtime import materialize
 
 # A file up to this size is read as one value by one task, which needs no shuffle.
 WHOLE_FILE_BYTES = 32 * 2**20
 # Lines that seem to form a record beyond this size come from a stray quote, and aren't joined.
 _MAX_RECORD_BYTES = 256 * 2**20
+_BLOCK, _BLOCK_LINES = ("file_name", "block"), 2**15
 
 
 def plain_name(uri_name: str = "_metadata.file_name") -> Column:
@@ -93,46 +93,70 @@ def text_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _with_layout(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
+    wanted = F.from_json(F.lit(json.dumps(columns)), "array<string>")
+    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+    named = files.withColumn("names", pinned(F.coalesce(split_cells(header), F.array())))
+    return named.withColumn("width", F.size("names")).withColumn("places", pinned(places)).drop("names")
+
+
 def _line_records(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records of files that many tasks read line by line.
+    """The records of files that many tasks read in blocks of lines; their header must be one line.
 
-    A line begins inside a quoted cell if an odd number of the lines before it have an odd number of quotes.
-    Only such lines, and the ones that open their cells, are put together again.
+    A first scan sums up each block. Unless it finds cells that span lines, the second needs no shuffle.
     """
-    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
-    lines = scan.select(plain_name(), place.alias("place"), F.concat("value", F.lit("\n")).alias("text"))
-    toggles = has_odd_quotes(F.col("text"))
-    lines = OrderedGroups.of(lines, ["file_name"], ["place"]).count_before("toggles", toggles).rows
-    is_fragment = toggles | (F.col("toggles") % 2 == 1)
-
-    fragments = lines.where(is_fragment).withColumn("number", F.expr("toggles DIV 2"))
-    per_block = _concatenate(fragments, F.col("place.block"))
-    size = F.sum(F.octet_length("text")).over(Window.partitionBy("file_name", "number"))
-    joined = _concatenate(per_block, F.when(size > _MAX_RECORD_BYTES, F.col("place.block")))
-
-    texts = lines.where(~is_fragment).drop("toggles").unionByName(joined.drop("number"))
-    records = materialize(
-        texts.select("file_name", "place", F.posexplode_outer(split_records(F.col("text"))).alias("at", "record"))
-        .select("file_name", "record", F.struct(F.isnull("record").alias("blank"), "place", "at").alias("order"))
+    lines = (
+        scan.withColumn("line", F.monotonically_increasing_id())
+        .withColumn("block", F.expr(f"(_metadata.file_block_start AS start, line DIV {_BLOCK_LINES} AS part)"))
+        .select("_metadata.file_name", "block", "line", F.concat("value", F.lit("\n")).alias("text"))
+        .withColumn("is_toggle", has_odd_quotes(F.col("text")))
     )
-    headers = records.groupBy("file_name").agg(F.min(F.struct("order", "record")).alias("first"))
-    layouts = _with_layout(headers, F.col("first.record"), columns).withColumn("first", F.col("first.order"))
+    blocks = materialize(_describe_blocks(lines, columns))
+    if not blocks.where("toggles > 0").isEmpty():
+        lines = _join_broken_lines(lines, blocks)
     return (
-        lookup(records, layouts, ["file_name"])
-        .withColumn("is_header", F.col("order") == F.col("first"))
+        lookup(lines, blocks.drop("toggles", "earlier_toggles"), _BLOCK)
+        .select("*", F.posexplode_outer(split_records(F.col("text"))).alias("at", "record"))
+        .withColumn("is_header", (F.col("line") == F.col("header_line")) & (F.zeroifnull("at") == 0))
         .where("is_header OR record IS NOT NULL")
-        .drop("order", "first")
+        .selectExpr("plain_name AS file_name", "width", "places", "record", "is_header")
     )
 
 
-def _with_layout(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
-    wanted = F.from_json(F.lit(json.dumps(columns)), "array<string>")
-    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
-    named = files.withColumn("names", pinned(F.coalesce(split_cells(header), F.array())))
-    return named.withColumn("width", F.size("names")).withColumn("places", pinned(places)).drop("names")
+def _describe_blocks(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per block: its `toggles`, those of its file's earlier blocks, and the file's name, header line and layout."""
+    blank_lines_last = F.struct(F.col("text").isin("\n", "\r\n"), "block", "line", "text")
+    in_file = Window.partitionBy("file_name")
+    return (
+        lines.groupBy(*_BLOCK)
+        .agg(F.count_if("is_toggle").alias("toggles"), F.min(blank_lines_last).alias("header"))
+        .withColumn("earlier_toggles", F.sum("toggles").over(in_file.orderBy("block")) - F.col("toggles"))
+        .withColumn("header", F.min("header").over(in_file))
+        .withColumns({"header_line": F.col("header.line"), "plain_name": plain_name("file_name")})
+        .transform(_with_layout, F.get(split_records(F.col("header.text")), 0), columns)
+        .drop("header")
+    )
+
+
+def _join_broken_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Put the lines of each multi-line record together again.
+
+    A line with an odd number of quotes toggles between outside and inside a quoted cell. So every second
+    toggle opens a multi-line record, and the next one closes it.
+    """
+    earlier = Window.partitionBy(*_BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    counted = lookup(lines.withColumn("in_block", F.count_if("is_toggle").over(earlier)), blocks, _BLOCK)
+    before = F.col("earlier_toggles") + F.col("in_block")
+    is_fragment = F.col("is_toggle") | (before % 2 == 1)
+
+    per_block = _concatenate(counted.where(is_fragment).withColumn("number", F.floor(before / 2)), F.col("block"))
+    size = F.sum(F.octet_length("text")).over(Window.partitionBy("file_name", "number"))
+    joined = _concatenate(per_block, F.when(size > _MAX_RECORD_BYTES, F.col("block"))).drop("number")
+    return counted.where(~is_fragment).select(joined.columns).union(joined)
 
 
 def _concatenate(pieces: DataFrame, part: Column) -> DataFrame:
-    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "")
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"], "")
     grouped = pieces.withColumn("part", part).groupBy("file_name", "number", "part")
-    return grouped.agg(F.min("place").alias("place"), in_order.alias("text")).drop("part")
+    joined = grouped.agg(F.min(F.struct("block", "line")).alias("start"), in_order.alias("text"))
+    return joined.select("file_name", "number", "start.*", "text")

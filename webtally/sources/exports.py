@@ -1,13 +1,14 @@
 """Delivered session CSV files: binding records to the session schema, and loading each file once."""
 
+import re
 from collections.abc import Callable
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.functions.csv_text import split_cells
-from webtally.functions.planning import pinned
+from webtally.functions.planning import pinned, with_many_columns
 from webtally.runtime import spread
 from webtally.schemas import NUMBER_COLUMNS, REQUIRED_COLUMNS, SESSION_COLUMNS, SESSION_TYPES
 from webtally.sources.csv_files import WHOLE_FILE_BYTES, CsvFolder, text_records
@@ -30,22 +31,35 @@ def archived_records(archive: DataFrame, share_above_bytes: int = 2**21) -> Data
     return text_records(spread(archive.where(~is_large)), SESSION_COLUMNS).union(large)
 
 
+def _place(name: str) -> str:
+    return f"get(places, {SESSION_COLUMNS.index(name)})"
+
+
+def _typed_value(name: str) -> str:
+    """SQL for a session column's value among a record's `cells`."""
+    cell = f"get(cells, {_place(name)})"
+    value = f"try_cast({cell} AS DOUBLE)" if name in NUMBER_COLUMNS else f"""replace({cell}, '""', '"')"""
+    return f"if({cell} IN {NULL_CELLS}, NULL, {value}) AS `{name}`"
+
+
+def _has_readable_numbers() -> Column:
+    """One pattern checks all numeric cells of a record at once; a comma inside one would upset their count."""
+    cells = ", ".join(f"coalesce(get(cells, {_place(name)}), '')" for name in NUMBER_COLUMNS)
+    readable = "|".join([_NUMBER, *map(re.escape, NULL_CELLS)])
+    return F.expr(f"concat_ws(',', {cells}, '')").rlike(rf"\A(?:(?:{readable}),){{{len(NUMBER_COLUMNS)}}}\z")
+
+
 def _with_reasons(records: DataFrame) -> DataFrame:
-    """Add the session columns as text, and the `reason` why a header or record is refused, if it is."""
-    accepted = F.expr(" AND ".join(f"places[{SESSION_COLUMNS.index(name)}] >= 0" for name in REQUIRED_COLUMNS))
-    nulls = ", ".join(f"'{text}'" for text in NULL_CELLS)
-    cells = {name: f"get(cells, places[{at}])" for at, name in enumerate(SESSION_COLUMNS)}
-    # One pattern checks all numbers of a record at once; a comma inside a cell would upset their count.
-    numbers = F.expr("concat_ws(',', " + ", ".join(f"coalesce(`{name}`, '')" for name in NUMBER_COLUMNS) + ", '')")
+    """Add each record's `cells`, and the `reason` why it or its file is refused, if it is."""
+    accepted = F.expr(" AND ".join(f"{_place(name)} >= 0" for name in REQUIRED_COLUMNS))
     reason = (
         F.when(F.col("is_header"), F.when(~accepted, "missing_columns"))
         .when(F.size("cells") != F.col("width"), "bad_width")
-        .when(~numbers.rlike(rf"\A(?:(?:{_NUMBER})?+,){{{len(NUMBER_COLUMNS)}}}\z"), "bad_number")
+        .when(~_has_readable_numbers(), "bad_number")
     )
     return (
         records.where(F.col("is_header") | accepted)
         .withColumn("cells", pinned(split_cells(F.col("record"))))
-        .selectExpr("*", *[f"if({cell} IN ({nulls}), NULL, {cell}) AS `{name}`" for name, cell in cells.items()])
         .withColumn("reason", pinned(reason))
     )
 
@@ -56,18 +70,16 @@ def screen_records(records: DataFrame) -> DataFrame:
     `rows` are good records, with the typed session columns. `quarantine` holds bad records and the headers
     of refused files, with a `reason` and the `record` as written. `files` has one row per accepted file.
     """
-    good = "reason IS NULL AND NOT is_header"
-    typed = {
-        name: f"double(`{name}`)" if kind == "double" else f"""replace(`{name}`, '""', '"')"""
-        for name, kind in SESSION_TYPES.items()
-    }
-    return _with_reasons(records).selectExpr(
-        *[name for name in records.columns if name not in ("width", "places", "is_header", "record")],
-        f"CASE WHEN {good} THEN 'rows' WHEN reason IS NULL THEN 'files' ELSE 'quarantine' END AS kind",
-        "reason",
-        "if(reason IS NULL, NULL, record) AS record",
-        *[f"if({good}, {value}, NULL) AS `{name}`" for name, value in typed.items()],
+    is_refused, is_header = F.col("reason").isNotNull(), F.col("is_header")
+    sorted_records = _with_reasons(records).withColumns(
+        {
+            "kind": F.when(is_refused, "quarantine").when(is_header, "files").otherwise("rows"),
+            "record": F.when(is_refused, F.col("record")),
+            "cells": F.when(~is_refused & ~is_header, F.col("cells")),
+        }
     )
+    typed = with_many_columns(sorted_records, [_typed_value(name) for name in SESSION_COLUMNS])
+    return typed.drop("width", "places", "is_header", "cells")
 
 
 def good_rows(screened: DataFrame) -> DataFrame:

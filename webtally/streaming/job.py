@@ -19,9 +19,12 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
-# On a mounted disk, Spark's default way of renaming starts a shell command for every checkpoint file.
+# On a mounted disk, Spark's defaults start a shell command per checkpoint file and a task per listed file.
 MOUNTED_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
 }
 
 

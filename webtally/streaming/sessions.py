@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from webtally.operators.sessions.cleaning import apply_rules, clean
+from webtally.operators.sessions.cleaning import apply_rules
 from webtally.operators.sessions.engagement import MEASURES, engagement_sums, long_stay_visitors
 from webtally.operators.sessions.products import AMOUNTS, has_high_refunds, product_totals, with_net_revenue
 from webtally.operators.sessions.revenue import REVENUE, channel_totals, leading_channels
@@ -20,7 +20,7 @@ class CleanExports(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, inbox: str):
         super().__init__(spark, folder)
         self.inbox = inbox
-        self.store = ExportStore(spark, f"{folder}/table", prepare=clean)
+        self.store = ExportStore(spark, f"{folder}/table", prepare=apply_rules)
 
     def transform(self) -> DataFrame:
         """The names of arriving files. The store reads them, so that a huge one is split over tasks."""
