@@ -1,12 +1,14 @@
 """The commands, from their arguments to their stored results."""
 
 import shutil
+from datetime import datetime
 
 import pytest
 
-from tests.helpers import assert_same, rows
+from tests.helpers import assert_same, rows, write_tables
 from webtally.cli import main
 from webtally.queries.catalog.crawl import classify_skipped_pages
+from webtally.sources.crawl_store import CrawlStore
 
 
 @pytest.fixture
@@ -52,6 +54,29 @@ def test_retry_finds_the_pages_that_the_crawl_skipped(spark, run, small, folder)
     assert_same(run("retry", folder, *inputs).select("site", "level", "page", "outcome"), skipped)
 
 
+def test_imported_files_can_be_repaired_and_refreshed(spark, run, tmp_path, folder):
+    # A made-up site, with the files that an earlier crawl of it left.
+    (tmp_path / "level1.csv").write_bytes(b'title,link\r\nN/A,s/1\r\n"Say ""hi"", twice",s/2\r\n,s/3\r\n')
+    (tmp_path / "ledger.json").write_text('{\n  "1": [],\n  "2": [\n    7,\n    3\n  ]\n}')
+    files = ["--level", 1, tmp_path / "level1.csv", "--ledger", tmp_path / "ledger.json"]
+    assert rows(run("import-crawl", folder, "s", *files).drop("na_percentage")) == [("s", 1, 3, 1, 1, "33.33%")]
+    assert rows(CrawlStore(spark, folder).ledger_levels()) == [("s", 2, [3, 7])]
+    with pytest.raises(FileExistsError):
+        run("import-crawl", folder, "s", *files)
+
+    page = (1, "s", "s/1", datetime(2024, 6, 1), 200, None, 1, "<h1 class=title>Found")
+    log = f"{write_tables(tmp_path, page_responses=[page])}/page_responses.parquet"
+    assert rows(run("repair", folder, log)) == [("s", 1, "s/1", "Found", True)]
+    refreshed = run("refresh", folder, "--site", "s", "--pages", 1, "--responses", log).select("title", "change")
+    assert_same(refreshed, [(title, "not_seen") for title in ("Found", 'Say "hi", twice', "")])
+
+
+def test_backfill_labels_sentences_without_calls(run, tmp_path, folder):
+    tables = write_tables(tmp_path, sentences=[(1, datetime(2024, 6, 1), "a")])
+    inputs = [f"{tables}/{name}.parquet" for name in ("sentences", "service_calls")]
+    assert rows(run("backfill", folder, *inputs)) == [(1, 0, None, 1)]
+
+
 def test_stream_catches_up_with_a_folder(spark, run, small, tmp_path, tmp_path_factory):
     shutil.copy(f"{small}/sentences.parquet", tmp_path)
     labelled = run("stream", "labelled-sentences", tmp_path_factory.mktemp("labels"), tmp_path)

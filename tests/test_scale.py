@@ -87,9 +87,9 @@ def test_an_ordered_hot_group_is_cut_into_even_slices(many_tasks, skewed):
 
 
 def test_one_huge_level_is_expanded_by_many_tasks(spark):
-    pages = planned_pages(site_plan(spark, "s", [1_000_003]))
+    pages, cores = planned_pages(site_plan(spark, "s", [1_000_003])), spark.sparkContext.defaultParallelism
     assert rows(pages.agg(F.count("*"), F.sum("page"))) == [(1_000_003, sum(range(1_000_004)))]
-    assert largest_share(pages.withColumn("task", F.spark_partition_id()), "task") < 0.25
+    assert largest_share(pages.withColumn("task", F.spark_partition_id()), "task") < 2 / min(cores, 8)
 
 
 def test_a_giant_order_is_counted_without_forming_its_pairs(spark):

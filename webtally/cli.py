@@ -4,18 +4,20 @@ import argparse
 import time
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from webtally.operators.catalog.frontier import site_plan
-from webtally.operators.catalog.reports import run_report
+from webtally.operators.catalog.reports import run_report, title_quality
 from webtally.operators.sql import run_sql
-from webtally.plans.catalog_upkeep import adopt_recovered_links, retry_skips
+from webtally.plans.catalog_upkeep import adopt_recovered_links, refresh_catalog, repair_catalog, retry_skips
 from webtally.plans.crawl import run_crawl
-from webtally.plans.labelling import run_labelling, run_remote_scoring
+from webtally.plans.labelling import run_backfill, run_labelling, run_remote_scoring
 from webtally.plans.session_report import run_session_report
 from webtally.queries.index import all_queries
 from webtally.runtime import build_session
+from webtally.sources.crawl_files import read_ledger_json, read_level_csv
 from webtally.sources.crawl_store import CrawlStore
 from webtally.sources.http import UrllibTransport
 from webtally.sources.pages import POLITE, FetchPolicy, LivePages, LoggedPages, PageSource
@@ -63,6 +65,28 @@ def retry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report
 
 
+def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Crawl all planned levels anew, merge them into the stored catalog and tell what changed."""
+    return refresh_catalog(_plan(spark, args), _pages(spark, args), CrawlStore(spark, args.output))
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fill the stored catalog's missing titles from a Parquet request log, and list the repaired entries."""
+    return repair_catalog(spark.read.parquet(args.responses), CrawlStore(spark, args.output)).where("repaired")
+
+
+def import_crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Start an output folder from one site's finished levels and skip ledger, kept as loose files."""
+    store = CrawlStore(spark, args.output)
+    if store.catalog.exists():
+        raise FileExistsError(f"{args.output} already holds a catalog")
+    if args.ledger:
+        store.import_ledgers(read_ledger_json(spark, args.ledger, args.site))
+    levels = [read_level_csv(spark, path, args.site, int(level)) for level, path in args.level]
+    store.import_catalog(reduce(DataFrame.union, levels))
+    return title_quality(store.entries())
+
+
 def label(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Label sentences, inside Spark or through a scoring service."""
     sentences = args.text or spark.read.parquet(args.table)
@@ -71,6 +95,11 @@ def label(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_labelling(spark, sentences, args.output)
 
 
+def backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Label the sentences for which the log of service calls holds no success."""
+    return run_backfill(spark.read.parquet(args.sentences), spark.read.parquet(args.calls), args.output)
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a table current from Parquet files that arrive in folders."""
     job = STREAMS[args.job](spark, args.output)
@@ -134,12 +163,19 @@ def build_parser() -> argparse.ArgumentParser:
     _add_crawl_options(command)
     command.add_argument("--waves", type=int, default=1, help="how many times progress is saved")
     _add_crawl_options(add(retry, "output"))
+    _add_crawl_options(add(refresh, "output"))
+    add(repair, "output", "responses")
+
+    command = add(import_crawl, "output", "site")
+    command.add_argument("--level", nargs=2, action="append", required=True, metavar=("LEVEL", "CSV"))
+    command.add_argument("--ledger", metavar="JSON")
 
     command = add(label, "output")
     texts = command.add_mutually_exclusive_group(required=True)
     texts.add_argument("--table", help="Parquet table of sentence_id and text")
     texts.add_argument("--text", nargs="+", help="the sentences themselves")
     command.add_argument("--service", metavar="URL", help="get the labels from this scoring service")
+    add(backfill, "output", "sentences", "calls")
 
     command = add(stream)
     command.add_argument("job", choices=STREAMS)

@@ -55,7 +55,7 @@ def page_batches(plan: DataFrame, size: int = PAGES_PER_BATCH) -> DataFrame:
     return (
         plan.where("max_page >= 1")
         .withColumn("stretch_start", F.expr(f"explode(sequence(1L, max_page, {stretch}))"))
-        .repartition(int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions")), *LEVEL_KEY, "stretch_start")
+        .repartition(plan.sparkSession.sparkContext.defaultParallelism, *LEVEL_KEY, "stretch_start")
         .withColumn("start", F.expr(starts))
         .selectExpr("*", "int(start) AS start_page", f"int(least(start + {size - 1}, max_page)) AS end_page")
         .drop("max_page", "stretch_start", "start")

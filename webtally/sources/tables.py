@@ -44,6 +44,17 @@ class Commit(NamedTuple):
     mode: str
     tag: str
 
+    @property
+    def marker(self) -> str:
+        """The name of the file that makes this write count."""
+        return f"{self.id}.{quote(self.tag, safe='')}.{self.mode}"
+
+    @classmethod
+    def of_marker(cls, name: str) -> "Commit":
+        """The write that a marker file names."""
+        commit_id, *tag, mode = name.split(".")
+        return cls(commit_id, mode, unquote(".".join(tag)))
+
 
 def _last_replacement(commits: list[Commit]) -> int:
     return max((at for at, commit in enumerate(commits) if commit.mode == "replace"), default=0)
@@ -61,7 +72,7 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        return [Commit(*map(unquote, name.split(".", 2))) for name in self._markers.names()]
+        return [Commit.of_marker(name) for name in self._markers.names()]
 
     def live_commits(self) -> list[Commit]:
         """The writes that make up the table now: the last replacement and the appends after it."""
@@ -122,7 +133,7 @@ class Table:
         commit = Commit(f"{len(earlier):09d}-{uuid.uuid4().hex[:12]}", mode, tag)
         writer = rows.to(schema).write.format(self.layout.format).options(**self.layout.options)
         writer.partitionBy(*self.layout.partition_by).save(self.folder(commit))
-        self._markers.touch(f"{commit.id}.{mode}.{quote(tag, safe='')}")
+        self._markers.touch(commit.marker)
         self._schema = schema
 
 

@@ -49,10 +49,14 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of its last finished batch."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at intervals such as `"1 minute"`, or without `every` until the input is used up."""
+    def start(self, *streams: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Run a batch at intervals such as `"1 minute"`, or without `every` until the input is used up.
+
+        The first start fixes how many `partitions` hold the state; by default, as many as a shuffle has.
+        """
         checkpoint = Folder(self.spark, f"{self.folder}/checkpoint").path
         defaults = STATE_SETTINGS | (MOUNTED_DISK_SETTINGS if checkpoint.startswith("file:") else {})
+        chosen = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
@@ -63,12 +67,12 @@ class StreamingJob(ABC):
         # A stream copies the session's settings as it starts, so they need to hold only for that moment.
         with _STARTING:
             unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-            with session_settings(self.spark, unset):
+            with session_settings(self.spark, unset | chosen):
                 return writer.start()
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> None:
         """Process all input that has arrived, then stop."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, partitions=partitions).awaitTermination()
 
 
 class TableJob(StreamingJob):

@@ -48,10 +48,13 @@ class Feed:
 def replay(job: StreamingJob, *tables: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Stream whole tables through a job, one per input stream, and return its result."""
     feeds = [Feed(table, deliveries) for table in tables]
+    # Spark never merges state partitions, so their number follows the size of the history.
+    scan_tasks = sum(table.rdd.getNumPartitions() for table in tables)
+    partitions = max(scan_tasks, job.spark.sparkContext.defaultParallelism)
     for number in range(deliveries):
         for feed in feeds:
             feed.deliver(number)
-        job.catch_up(*[feed.stream() for feed in feeds])
+        job.catch_up(*[feed.stream() for feed in feeds], partitions=partitions)
     return job.read()
 
 
