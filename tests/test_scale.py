@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same, final_plan, rows
+from tests.helpers import assert_same, final_plan, frame, rows
 from webtally.operators.catalog.frontier import planned_pages, site_plan
+from webtally.operators.catalog.ledger import page_ranges, parse_ledgers
 from webtally.operators.groups import latest_per_group, lookup
 from webtally.operators.ordered import OrderedGroups
 from webtally.operators.sessions.cleaning import clean
@@ -15,6 +16,7 @@ from webtally.queries.index import all_queries
 from webtally.runtime import session_settings
 from webtally.sources.exports import archived_records, good_rows, screen_records
 from webtally.sources.tables import read_table
+from webtally.streaming.redelivery import first_deliveries
 
 QUERIES = all_queries()
 
@@ -92,6 +94,24 @@ def test_one_huge_level_is_expanded_by_many_tasks(spark):
     assert largest_share(pages.withColumn("task", F.spark_partition_id()), "task") < 2 / min(cores, 8)
 
 
+def test_a_huge_ledger_is_read_whole_even_if_it_names_a_level_twice(spark):
+    content = f'{{"1": {list(range(300_000))}, "1": [7]}}'
+    ranges = page_ranges(parse_ledgers(frame(spark, "skip_ledgers", [("s", content)])))
+    assert rows(ranges) == [("s", 1, 0, 299_999, 300_000, 300_001)]
+
+
+def test_a_huge_quoted_cell_is_read_whole(spark):
+    content = 'productPrice,country,v2ProductName\n1,Peru,"' + 'a,""\r\n' * 500_000 + '"\n'
+    records = archived_records(frame(spark, "file_name string, content string", [("f", content)]))
+    assert rows(good_rows(screen_records(records)).select("v2ProductName")) == [('a,"\r\n' * 500_000,)]
+
+
+def test_copies_are_thinned_out_before_a_stream_shuffles_them(skewed):
+    plan = final_plan(first_deliveries(skewed, "key"))
+    assert plan.index("Exchange") < plan.index("MapInArrow")
+    assert first_deliveries(skewed, "key").count() == 60_001
+
+
 def test_a_giant_order_is_counted_without_forming_its_pairs(spark):
     giant = spark.range(300_000).selectExpr("'giant' AS transactionId", "string(id) AS v2ProductName")
     singles = spark.range(300_000).selectExpr("string(id)", "string(id)")

@@ -6,6 +6,7 @@ It is a history and not a set, so a page that was skipped twice stands in it twi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webtally.functions.planning import pinned
 from webtally.operators.ordered import OrderedGroups
 from webtally.schemas import LEVEL_KEY, PAGE_KEY
 
@@ -22,7 +23,8 @@ def _parsed(documents: DataFrame) -> DataFrame:
     shaped = F.when(F.col("content").rlike(_DOCUMENT), F.from_json("content", "map<string, array<string>>"))
     numbers = F.concat(F.map_keys("texts"), F.flatten(F.map_values("texts")))
     fits = F.forall(numbers, lambda number: number.try_cast("int").isNotNull())
-    return documents.withColumn("texts", shaped).select("site", F.when(fits, F.col("texts")).alias("levels"))
+    parsed = documents.withColumn("texts", pinned(shaped))
+    return parsed.select("site", F.when(fits, F.col("texts")).alias("levels"))
 
 
 def parse_ledgers(documents: DataFrame) -> DataFrame:
