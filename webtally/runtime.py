@@ -4,12 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from webtally.sources.files import Folder
+from webtally.sources.files import TemporaryFolder
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -57,9 +57,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new shared folder that lasts as long as this application, and return its full path."""
-    folder = Folder(spark, f"{shared_root(spark)}/webtally-{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+    return TemporaryFolder(spark, shared_root(spark), f"webtally-{purpose}").path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -67,10 +65,34 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     The copy outlives any executor, cuts the lineage, and gives the planner a true size to choose joins by.
     """
-    spark = frame.sparkSession
-    path = scratch_folder(spark, "step")
-    frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored(frame, scratch_folder(frame.sparkSession, "step"))
+
+
+class Workspace:
+    """Intermediate tables that are needed only inside one `with` block, and are removed when it ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = TemporaryFolder(spark, shared_root(spark), f"webtally-{purpose}")
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._folder.remove()
+
+    def store(self, frame: DataFrame, **options: str) -> DataFrame:
+        """Like `materialize`, but for the length of the block; `options` go to the Parquet writer."""
+        return _stored(frame, f"{self._folder.path}/{uuid.uuid4().hex}", **options)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark drops a query's shuffle files when it ends, not at some later garbage collection."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def _stored(frame: DataFrame, path: str, **options: str) -> DataFrame:
+    frame.write.mode("append").options(**options).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def fills_cluster(scan: DataFrame) -> bool:

@@ -1,5 +1,7 @@
 """Folder operations on whatever file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -18,13 +20,6 @@ class Folder:
         """Create the folder unless it exists."""
         self._system.mkdirs(self._location)
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when this application ends."""
-        if self._system.exists(self._location):
-            raise FileExistsError(self.path)
-        self.create()
-        self._system.deleteOnExit(self._location)
-
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it doesn't exist."""
         if not self._system.exists(self._location):
@@ -45,3 +40,19 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop.Path(self._location, name)
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name under `parent`, removed when the application ends if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        if self._system.exists(self._location):
+            raise FileExistsError(self.path)
+        self.create()
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written into it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
