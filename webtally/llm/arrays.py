@@ -62,14 +62,6 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[run_starts(values)]
 
 
-def merge_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unite half-open spans that overlap or touch; the result is ascending."""
-    starts, stops = np.sort(starts), np.sort(stops)
-    opens = np.ones(len(starts), bool)
-    opens[1:] = starts[1:] > stops[:-1]
-    return starts[opens], stops[np.roll(opens, -1)]
-
-
 def refine(order: np.ndarray, first: np.ndarray, keys: np.ndarray) -> None:
     """Sort tie groups by one more key, in place; groups that the key doesn't split aren't touched.
 

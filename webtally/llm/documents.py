@@ -64,7 +64,8 @@ def with_fields(docs: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct, computed once, as columns; they replace columns of the same names."""
     name = _unused_name()
     extended = docs.select("*", pinned(record).alias(name))
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = extended.schema[name].dataType.names
+    return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def with_facts(docs: DataFrame, facts: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
@@ -76,5 +77,10 @@ def with_facts(docs: DataFrame, facts: DataFrame, derive: Callable[[Column], Col
     return with_fields(joined, derive(fact)).drop(name)
 
 
+def rows_where(docs: DataFrame, annotate: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The rows, with exactly their own columns, that meet a condition on the columns that `annotate` adds."""
+    return annotate(docs.select(F.struct("*").alias("row"), "doc_id", "text")).where(condition).select("row.*")
+
+
 def _unused_name() -> str:
     return f"_{uuid.uuid4().hex}"

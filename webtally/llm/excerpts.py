@@ -23,7 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtally.llm.arrays import offsets_of, owners, ranges, run_starts, slices
+from webtally.llm.arrays import owners, ranges, run_starts, slices
 from webtally.llm.documents import KEY, document_key, in_chunks, map_batches
 from webtally.llm.texts import CHUNK_BYTES, Texts, Words
 from webtally.operators.groups import lookup
@@ -83,14 +83,6 @@ def repeated_spans(docs: DataFrame, matcher: Matcher, hot_units: int) -> DataFra
         return materialize(spans.groupBy(*KEY).agg(F.collect_list(span).alias("spans")))
 
 
-def spans_by_row(spans: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The starts and stops in each row of a `spans` column; none for a null."""
-    flat = spans.flatten()
-    starts, stops = flat.field("start").to_numpy(), flat.field("stop").to_numpy()
-    offsets = offsets_of(spans.value_lengths().fill_null(0).to_numpy()).tolist()
-    return ((starts[begin:end], stops[begin:end]) for begin, end in zip(offsets, offsets[1:]))
-
-
 def _list_runs(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     reach = matcher.probe - matcher.gram + 1
     for batch in in_chunks(batches, CHUNK_BYTES // 4):

@@ -11,12 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from webtally.llm.arrays import group_minimum, list_array, merge_spans, owners, ranges, refine, run_starts, struct_array
+from webtally.llm.arrays import group_minimum, owners, ranges, refine, run_starts, struct_array
 from webtally.llm.documents import map_texts, with_facts
-from webtally.llm.excerpts import Block, repeated_spans, spans_by_row
+from webtally.llm.excerpts import Block, repeated_spans
+from webtally.llm.spans import SPANS_TYPE, covered, merge_spans, spans_by_row, spans_column
 from webtally.llm.texts import Texts, Words, string_array
 
-_RESULT = "struct<n_words long, n_removed long, removed_spans array<struct<start int, stop int>>, kept_text string>"
+_RESULT = f"struct<n_words long, n_removed long, removed_spans {SPANS_TYPE}, kept_text string>"
 
 
 def remove_repeated_words(docs: DataFrame, min_words: int = 35, hot_words: int = 1 << 18) -> DataFrame:
@@ -112,11 +113,10 @@ def _word_ids(words: Words) -> np.ndarray:
 
 def _remove_spans(texts: Texts, spans: pa.ListArray) -> pa.StructArray:
     words = texts.words()
-    starts, stops = zip(*[merge_spans(starts, stops) for starts, stops in spans_by_row(spans)])
-    removed = struct_array(start=np.concatenate(starts), stop=np.concatenate(stops))
+    merged = [merge_spans(starts, stops) for starts, stops in spans_by_row(spans)]
     return struct_array(
         n_words=words.lengths,
-        n_removed=np.array([(stop - start).sum() for start, stop in zip(starts, stops)]),
-        removed_spans=list_array(np.array([len(row) for row in starts]), removed),
-        kept_text=string_array([words.without(text, *span) for text, span in enumerate(zip(starts, stops))]),
+        n_removed=covered(merged),
+        removed_spans=spans_column(merged),
+        kept_text=string_array([words.without(text, *span) for text, span in enumerate(merged)]),
     )

@@ -13,16 +13,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from webtally.llm.arrays import distinct, group_minimum, list_array, merge_spans, ranges, refine, struct_array
+from webtally.llm.arrays import distinct, group_minimum, ranges, refine, struct_array
 from webtally.llm.documents import map_texts, with_facts
-from webtally.llm.excerpts import Block, repeated_spans, spans_by_row
+from webtally.llm.excerpts import Block, repeated_spans
+from webtally.llm.spans import SPANS_TYPE, covered, merge_spans, spans_by_row, spans_column
 from webtally.llm.texts import Texts
 
 # A difference cover: every remainder modulo the period is the difference of two of its members.
 PERIOD = 32
 COVER = (0, 1, 2, 3, 7, 11, 19)
 
-_RESULT = "struct<n_bytes long, n_removed long, removed_spans array<struct<start int, stop int>>, kept_bytes binary>"
+_RESULT = f"struct<n_bytes long, n_removed long, removed_spans {SPANS_TYPE}, kept_bytes binary>"
 
 
 def remove_repeated_bytes(
@@ -154,11 +155,9 @@ def _remove_spans(texts: Texts, spans: pa.ListArray) -> pa.StructArray:
         b"".join(texts.cut(begin + np.append(0, stops), begin + np.append(starts, length)))
         for begin, length, (starts, stops) in zip(texts.offsets, texts.lengths, merged)
     ]
-    starts, stops = zip(*merged)
-    removed = struct_array(start=np.concatenate(starts), stop=np.concatenate(stops))
     return struct_array(
         n_bytes=texts.lengths,
-        n_removed=texts.lengths - [len(text) for text in kept],
-        removed_spans=list_array(np.array([len(row) for row in starts]), removed),
+        n_removed=covered(merged),
+        removed_spans=spans_column(merged),
         kept_bytes=pa.array(kept, pa.binary()),
     )
