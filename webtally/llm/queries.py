@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webtally.llm.decontamination import find_contamination
+from webtally.llm.jaccard_join import similarity_components
+from webtally.llm.licences import scan_licences
+from webtally.llm.packing import pack_documents
+from webtally.llm.quality_classifier import QualityClassifier
+from webtally.llm.quality_rules import assess_quality
 from webtally.llm.substring_dedup import remove_repeated_words
 from webtally.llm.suffix_dedup import remove_repeated_bytes
-from webtally.runtime import spread
+from webtally.llm.token_files import TokenFiles
+from webtally.llm.tokens import tokenizer_file
+from webtally.llm.toxicity import fit_toxicity, score_toxicity
+from webtally.runtime import scratch_folder, spread
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +44,71 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_words(read_documents(spark, data_dir), min_words=35).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies when the corpus is packed into sequences of 1024 tokens."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def huffman_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as Huffman-coded token files, and list each document as read back from them."""
+    files = TokenFiles(spark, scratch_folder(spark, "token-files"))
+    files.write(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return files.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in 13-word windows of benchmark items, and of which items."""
+    found = find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by a Jaccard similarity of 0.9 on three-word shingles."""
+    return similarity_components(read_documents(spark, data_dir), shingle_words=3, min_percent=90)
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states: the best match, the strictest terms, and all matches."""
+    best = F.get("licences", 0)
+    return scan_licences(read_documents(spark, data_dir)).select(
+        "doc_id", best["licence"].alias("licence"), best["dice"].alias("dice"), "terms", "licences"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a classifier that heuristic labellers trained on the corpus itself."""
+    docs = read_documents(spark, data_dir)
+    scored = QualityClassifier.fit(docs).score(docs)
+    return scored.select("doc_id", F.col("quality").alias("score"), (F.col("quality") >= 0.5).alias("kept"))
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, and whether the weighted votes of the quality rules keep it."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = assess_quality(read_documents(spark, data_dir), with_text=False)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of four fifths of the ids; the rest is held out."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
