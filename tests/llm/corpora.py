@@ -63,3 +63,15 @@ def odd_documents(first_id: int) -> list[tuple[int, str | None]]:
 
 def documents(spark: SparkSession, rows, partitions: int = 3) -> DataFrame:
     return frame(spark, DOCUMENTS, rows).repartition(partitions)
+
+
+def junk(seed: int, count: int) -> str:
+    """Prose that is corrupted on purpose, in one of four ways."""
+    clean = prose(seed, count).split()
+    corrupted = [
+        [f"{word}{'#$*&'[place % 4] * 2}" for place, word in enumerate(clean)],
+        [f"{word.upper()}!!!" for word in clean],
+        [word for word in clean[: count // 6] for _ in range(6)],
+        [f"{word} |" for word in clean],
+    ]
+    return " ".join(corrupted[seed % 4])

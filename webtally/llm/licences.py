@@ -137,14 +137,13 @@ class TemplateMatcher:
                 yield passage
 
     def _passages(self, bigrams: np.ndarray, seen_at: np.ndarray, template: int) -> Iterator[_Passage]:
-        """The best match from each place that has one. `seen_at` is where each bigram last stood before."""
+        """The longest best match from each place that has one. `seen_at` is where a bigram last stood."""
         in_template = np.isin(bigrams, self._bigrams[self._template == template])
         hits, longest = np.flatnonzero(in_template), self._longest[template]
         in_reach = np.searchsorted(hits, hits + longest) - np.arange(len(hits))
         for start in hits[in_reach >= self._least_shared[template]].tolist():
-            is_new = seen_at[start : start + longest] < start
-            shared = np.cumsum(is_new & in_template[start : start + longest])
-            sizes = np.cumsum(is_new) + self._sizes[template]
-            best = int(np.argmax(shared / sizes))
+            is_new, is_hit = seen_at[start : start + longest] < start, in_template[start : start + longest]
+            shared, sizes = np.cumsum(is_new & is_hit), np.cumsum(is_new) + self._sizes[template]
+            best = len(sizes) - 1 - int(np.argmax((is_hit * shared / sizes)[::-1]))
             if 200 * shared[best] >= self._percent * sizes[best]:
                 yield _Passage(2 * shared[best] / sizes[best], template, start, start + best + 1)

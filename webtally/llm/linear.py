@@ -75,20 +75,20 @@ class Ftrl:
         return LinearScorer(features, largest.toArrow().sort_by("feature"))
 
     def learn(self, examples: Sequence[np.ndarray], labels: Sequence[float], size: int) -> np.ndarray:
-        """The weights of `size` coordinates, after passing over examples that each list their distinct ones."""
+        """The weights of `size` coordinates, from examples that list theirs; the last, the intercept, has no L1."""
         # Each coordinate's adjusted sum of gradients, and the root of its sum of squared gradients.
-        sums, norms = np.zeros(size), np.zeros(size)
+        sums, norms, l1 = np.zeros(size), np.zeros(size), np.append(np.full(size - 1, self.l1), 0)
         for _ in range(self.epochs):
             for present, label in zip(examples, labels):
                 own_sums, own_norms = sums[present], norms[present]
-                weights = self._weights(own_sums, own_norms)
+                weights = self._weights(own_sums, own_norms, l1[present])
                 gradient = (1 + math.tanh(weights.sum() / 2)) / 2 - label
                 norms[present] = grown = np.sqrt(own_norms**2 + gradient**2)
                 sums[present] = own_sums + gradient - (grown - own_norms) / self.alpha * weights
-        return self._weights(sums, norms)
+        return self._weights(sums, norms, l1)
 
-    def _weights(self, sums: np.ndarray, norms: np.ndarray) -> np.ndarray:
-        return (np.clip(sums, -self.l1, self.l1) - sums) / ((self.beta + norms) / self.alpha + self.l2)
+    def _weights(self, sums: np.ndarray, norms: np.ndarray, l1: np.ndarray) -> np.ndarray:
+        return (np.clip(sums, -l1, l1) - sums) / ((self.beta + norms) / self.alpha + self.l2)
 
     def _learn_shard(self, features: Features, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         examples, labels = [], []

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtally.llm.arrays import mix, owners, run_starts, struct_array
@@ -24,11 +24,13 @@ from webtally.runtime import Workspace, releasing_shuffles
 # second.
 LABELLERS = {
     "with_symbol": (0.02, 0.12),
-    "without_letter": (0.05, 0.25),
+    "only_marks": (0.05, 0.2),
+    "without_letter": (0.1, 0.7),
     "ending_in_mark": (0.05, 0.2),
     "in_capitals": (0.1, 0.5),
     "irregular": (0.1, 0.3),
     "stuttered": (0.05, 0.3),
+    "echoed": (0.15, 0.4),
     "in_repeated_pair": (0.5, 0.85),
     "in_repeated_phrase": (0.2, 0.75),
 }
@@ -36,6 +38,7 @@ LABELLERS = {
 LEARNER = Ftrl(alpha=0.3, l1=0.5)
 
 _LOWER, _UPPER, _WIDE, _DIGIT, _STOP, _SHOUT, _SYMBOL, _OTHER = (1 << bit for bit in range(8))
+_LETTER = _LOWER | _UPPER | _WIDE
 _LONG_WORD_BYTES = 40
 # Shares are taken of at least this many words, so that one odd word doesn't condemn a very short text.
 _MIN_WORDS = 12
@@ -81,15 +84,15 @@ class QualityClassifier:
 def labeller_votes(docs: DataFrame) -> DataFrame:
     """The rows that have words, with the share that each labeller looks at and a struct of their `votes`."""
     shares = map_texts(_trait_shares, f"struct<{', '.join(f'{name} double' for name in LABELLERS)}>")
-    votes: list[Column] = [vote_against(F.col(name), *limits).alias(name) for name, limits in LABELLERS.items()]
+    votes = [vote_against(F.col(name), *limits).alias(name) for name, limits in LABELLERS.items()]
     return with_fields(docs.where(F.col("text").rlike(r"\S")), shares).withColumn("votes", F.struct(*votes))
 
 
 def share_features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Words, word shapes and kinds of repetition by their share of the text, so that its length doesn't matter."""
     traits = _WordTraits(texts)
-    repetition = traits.stuttered + 2 * traits.in_repeat(2) + 4 * traits.in_repeat(5)
-    kinds = [traits.classes << 8 | traits.last, traits.last, np.minimum(traits.sizes // 8, 8), repetition]
+    shapes = [traits.classes << 8 | traits.last, traits.last, np.minimum(traits.sizes // 8, 8)]
+    kinds = [*shapes, traits.echoes(1), traits.in_repeat(2), traits.in_repeat(5)]
     hashed = [mix((kind.astype(np.uint64) << 8) + family) for family, kind in enumerate(kinds, 1)]
     for tokens in (traits.words.hashes, *hashed):
         found = np.sort(traits.rows << 32 | (tokens >> 32).view(np.int64))
@@ -129,7 +132,12 @@ class _WordTraits:
         classes = np.frombuffer(texts.raw.translate(_BYTE_CLASSES), np.uint8)
         self.classes = np.bitwise_or.reduceat(classes, words.starts).astype(np.uint16)
         self.last = classes[words.stops - 1]
-        self.stuttered = ~run_starts(words.hashes, self.rows)
+
+    def echoes(self, distance: int) -> np.ndarray:
+        """Whether each word equals the one `distance` places before it in its text."""
+        words, same = self.words.hashes + self.rows.view(np.uint64), np.zeros(len(self.rows), bool)
+        same[distance:] = words[distance:] == words[:-distance]
+        return same
 
     def in_repeat(self, size: int) -> np.ndarray:
         """Whether the `size` words from each word on stand twice in its text."""
@@ -143,16 +151,18 @@ class _WordTraits:
 
 def _trait_shares(texts: Texts) -> pa.StructArray:
     traits = _WordTraits(texts)
-    without_letter = traits.classes & (_LOWER | _UPPER | _WIDE) == 0
+    only_marks = traits.classes & (_LETTER | _DIGIT) == 0
     in_capitals = (traits.classes & (_LOWER | _UPPER) == _UPPER) & (traits.sizes > 2)
     has_mark = traits.classes & (_SHOUT | _SYMBOL | _OTHER) != 0
     flags = {
         "with_symbol": traits.classes & _SYMBOL != 0,
-        "without_letter": without_letter,
+        "only_marks": only_marks,
+        "without_letter": traits.classes & _LETTER == 0,
         "ending_in_mark": traits.last & (_SHOUT | _SYMBOL | _OTHER) != 0,
         "in_capitals": in_capitals,
-        "irregular": without_letter | in_capitals | has_mark | (traits.sizes > _LONG_WORD_BYTES),
-        "stuttered": traits.stuttered,
+        "irregular": only_marks | in_capitals | has_mark | (traits.sizes > _LONG_WORD_BYTES),
+        "stuttered": traits.echoes(1),
+        "echoed": traits.echoes(1) | traits.echoes(2) | traits.echoes(3),
         "in_repeated_pair": traits.in_repeat(2),
         "in_repeated_phrase": traits.in_repeat(5),
     }

@@ -13,16 +13,19 @@ from webtally.llm.texts import ALPHANUMERIC, Texts
 
 # The words of a feature, as steps from its first: single words, bigrams, and pairs that skip one or two words.
 _PATTERNS = ([0], [0, 1], [0, 2], [0, 3])
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 5, 6, 7)
 
-LEARNER = Ftrl(alpha=1.0, l1=3.0)
+LEARNER = Ftrl(alpha=3.0, l1=10.0, epochs=10)
 
 
 def word_features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The word n-grams and skip-grams of whole texts, and word beginnings, which inflected forms share."""
     words = texts.lower().words(ALPHANUMERIC)
     rows = owners(words.lengths)
-    yield mix(words.leading(_STEM_BYTES)), rows
+    leading, sizes = words.leading(8), words.stops - words.starts
+    for size in _STEM_BYTES:
+        long_enough = np.flatnonzero(sizes >= size)
+        yield mix(leading[long_enough] << (64 - 8 * size)), rows[long_enough]
     for family, steps in enumerate(_PATTERNS):
         hashes = words.patterns(steps) + np.uint64(family << 32)
         in_one_text = rows[: len(hashes)] == rows[steps[-1] :]
