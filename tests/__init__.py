@@ -1,5 +1,10 @@
 """Tests of webtally."""
 
+import os
+
 import pytest
 
+# The brute-force versions run beside Spark, which already has a thread on every core.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
+
 pytest.register_assert_rewrite("tests.helpers")

@@ -6,8 +6,8 @@ from itertools import pairwise
 import numpy as np
 
 
-def removal_effects(visits):
-    """`visits` are tuples of visitor, visit id, channel and revenue."""
+def removal_effects(visits, only=None):
+    """`visits` are tuples of visitor, visit id, channel and revenue; `only` names the channels to solve for."""
     open_paths, paths = defaultdict(list), []
     for visitor, _, channel, revenue in sorted(visits, key=lambda visit: visit[:2]):
         open_paths[visitor].append((channel,))
@@ -29,5 +29,5 @@ def removal_effects(visits):
         return float(np.linalg.inv(np.eye(len(index)) - chain)[index["start"], index["won"]])
 
     base = chance_of_winning()
-    removed = {channel: chance_of_winning(channel) for channel in channels}
+    removed = {channel: chance_of_winning(channel) for channel in channels if not only or channel[0] in only}
     return [(*channel, base, left, 1 - left / base if base else None) for channel, left in removed.items()]

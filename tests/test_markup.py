@@ -18,12 +18,14 @@ ATTRIBUTES = st.sampled_from(
     + ["id=main-title", "onclick", "onclick=\"if(a>b)go('/x')\"", "onclick='go(&#39;/y&#39;)'", "href=/a/"]
     + ['property="og:title"', 'content=" a &amp; <b> "', "content", 'title="<!--"']
 )
+RARE_SCRIPTS = ["<script src=/a/><h1 class=title>s</h1></script>", "<script src='a'/>"]
 ENDINGS = st.sampled_from(["", "", "/"])
 PIECES = st.one_of(
     st.builds("<{} {}{}>".format, NAMES, st.lists(ATTRIBUTES, max_size=3).map(" ".join), ENDINGS),
     NAMES.map("</{} >".format),
     st.sampled_from([" x ", "N/A", "&lt;é&nbsp;", "　", "<!-- <h1 class=title>c</h1> -->", "<!DOCTYPE html>"]),
     st.sampled_from(["<script>'</div><h1 class=title>'</script>", "<STYLE media=all>h2>b{}</style >"]),
+    st.sampled_from(RARE_SCRIPTS),
 )
 
 
@@ -40,6 +42,11 @@ def test_scanner_agrees_with_the_element_tree(page):
     assert tuple(next(iter(found), None) for found in titles) == pages.title_candidates(page)
 
 
+@pytest.mark.parametrize("before", [*RARE_SCRIPTS, "<!-->", "<!--->", "<!-- x --!>"])
+def test_rare_scripts_and_comments_hide_nothing_and_show_nothing(before):
+    assert pick(f"{before}<h1 class=title>Real</h1>", TITLE_SELECTORS["h1_text"]) == (["Real"],)
+
+
 def test_query_parameters_are_not_mistaken_for_entities():
     assert pick('<a href="/p?a=1&region=2&copy=3&amp;b=&lt">', ANCHORS) == (["/p?a=1&region=2&copy=3&b=<"],)
 

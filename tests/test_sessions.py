@@ -1,5 +1,6 @@
 """Hand-worked cases of the session rules and reports."""
 
+import random
 from datetime import date
 
 import pytest
@@ -9,7 +10,7 @@ from tests.awkward_tables import awkward_tables
 from tests.brute_force import paths
 from tests.helpers import Stop, assert_same, crash_on_write, frame, hits, rows
 from webtally.operators.sessions import attribution, engagement, products, revenue, visits
-from webtally.operators.sessions.cleaning import CleaningRules, apply_rules, clean, fill_text
+from webtally.operators.sessions.cleaning import CleaningRules, apply_rules, cast_text, clean, fill_text
 from webtally.plans.session_tables import DailyRevenue, ProductTotals, store_clean_sessions
 
 MINIMAL = "productPrice string, country string, v2ProductName string"
@@ -31,6 +32,11 @@ def test_cleaning_fails_on_an_unreadable_number(spark):
         clean(frame(spark, MINIMAL, [("cheap", "", "")])).collect()
 
 
+def test_numbers_in_text_columns_become_text(spark):
+    table = frame(spark, "date int, fullVisitorId bigint, visitId int", [(20240101, 12, 1), (None, None, None)])
+    assert rows(cast_text(table)) == [("20240101", "12", 1), (None, None, None)]
+
+
 def test_cleaning_rules_can_be_replaced(spark):
     table = frame(spark, MINIMAL, [("1", "Aruba", "x"), ("1", "Holland", None)])
     rules = CleaningRules(text_defaults={"v2ProductName": "nan"}, spellings={"country": {"Holland": "Netherlands"}})
@@ -106,10 +112,22 @@ def test_journeys_are_cut_after_each_purchase(spark):
     assert_same(attribution.touch_credits(frame(spark, VISITS, JOURNEYS)), expected)
 
 
-def test_removal_effects_by_joins_equal_solving_each_removal(spark):
+def test_removal_effects_equal_solving_each_removal(spark):
     records = JOURNEYS + [("w", at, channel, 0) for at, channel in enumerate(["b", "a", "a", None])]
-    by_joins = attribution.removal_effects(frame(spark, VISITS, records), max_dense_states=2)
-    assert_same(by_joins, paths.removal_effects(records))
+    assert_same(attribution.removal_effects(frame(spark, VISITS, records)), paths.removal_effects(records))
+
+
+@pytest.mark.parametrize(("channels", "visitors", "buying_share"), [(1000, 8000, 0.05), (5, 1, 0.0001)])
+def test_removal_effects_hold_for_many_channels_and_for_very_long_paths(spark, channels, visitors, buying_share):
+    draw = random.Random(1)
+    records = [
+        (str(draw.randrange(visitors)), at, str(draw.randrange(channels)), int(draw.random() < buying_share))
+        for at in range(30_000)
+    ]
+    found = rows(attribution.removal_effects(frame(spark, VISITS, records)))
+    checked = {str(channel) for channel in range(0, channels, 1 + channels // 25)}
+    assert len(found) == channels and found[0][1] > 0
+    assert_same([row for row in found if row[0] in checked], paths.removal_effects(records, checked))
 
 
 def test_removal_has_no_effect_to_measure_without_purchases(spark):

@@ -65,13 +65,20 @@ def test_sql_reads_named_tables_and_keeps_its_order(spark, tables):
     assert not spark.catalog.tableExists("sales")
 
 
-@pytest.mark.parametrize("name", ["nowhere", "left_over"])
+@pytest.mark.parametrize("name", ["nowhere", "left_over", "global_temp.shared", "saved"])
 def test_sql_refuses_tables_that_were_not_given(spark, tables, name):
     spark.range(1).createOrReplaceTempView("left_over")
-    with pytest.raises(UnknownTableError, match=name):
+    spark.range(1).createOrReplaceGlobalTempView("shared")
+    spark.range(1).write.mode("ignore").saveAsTable("saved")
+    with pytest.raises(UnknownTableError, match=name.rpartition(".")[2]):
         run_sql(spark, f"SELECT * FROM sales WHERE shop IN (SELECT id FROM {name})", tables)
 
 
+@pytest.mark.parametrize("ending", ["; -- done", " /* ; */ ;; /* it's\nover */\n-- really;\n", " -- no; semicolon"])
+def test_sql_may_end_in_comments(spark, tables, ending):
+    assert rows(run_sql(spark, f"SELECT count(*), '; --' FROM sales{ending}", tables)) == [(3, "; --")]
+
+
 def test_sql_refuses_files(spark, tables, data_root):
     with pytest.raises(UnknownTableError):
         run_sql(spark, f"SELECT * FROM parquet.`{data_root}/sf0.001/sentences.parquet`", tables)

@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 # The HTML elements that have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
+_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+_TAG_REST = rf"(?:[^>=]++|{_VALUE})*+"
+# The rest of a tag that doesn't close itself; a slash that ends an unquoted value closes nothing.
+_OPENING_REST = rf"(?=[\s>])(?:[^>=/]++|/(?!>)|{_VALUE})*+>"
 _MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    rf"|script(?=[\s>]){_TAG_REST}(?<!/)>.*?(?:</script\s*>|\Z)"
-    rf"|style(?=[\s>]){_TAG_REST}(?<!/)>.*?(?:</style\s*>|\Z)"
+    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|script{_OPENING_REST}.*?(?:</script\s*>|\Z)"
+    rf"|style{_OPENING_REST}.*?(?:</style\s*>|\Z)"
     rf"|(/?[a-z]{_TAG_REST})>|/?[a-z].*|[!?/][^>]*+>?)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )

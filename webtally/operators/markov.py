@@ -1,48 +1,63 @@
-"""Absorbing Markov chains, given as rows of `source`, `target` and `weight`."""
+"""Absorbing Markov chains, given as rows of `source`, `target`, the `weight` of that step and the target's `reward`."""
+
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtally.runtime import materialize
+_STATES_PER_TASK = 64
+_PRECISION = 1e-14
+
+
+def rewards_without_each_state(moves: DataFrame, start: str) -> DataFrame:
+    """Per target `state`: the expected reward of a walk from `start` (`base`), and if stepping there ends it (`removed`).
+
+    What a state's weights lack of 1 ends a walk, and every walk must end. States are dealt out in blocks. A task
+    holds the sparse steps, one row per pair of states that follow each other, and iterates one vector per state.
+    """
+    blocks = 1 + moves.select("target").distinct().count() // _STATES_PER_TASK
+
+    def solve_block(steps: pa.Table) -> pa.Table:
+        steps = steps.sort_by([("target", "ascending"), ("source", "ascending")])
+        names, ends = np.unique([steps["source"].to_numpy(), steps["target"].to_numpy()], return_inverse=True)
+        (source, target), weight = ends.reshape(2, -1), steps["weight"].to_numpy()
+        rewards = np.zeros(len(names))
+        rewards[target] = steps["reward"].to_numpy()
+
+        def reward_without(state: int) -> float:
+            kept = np.where(target == state, 0, weight)
+            return _solve(lambda visits: np.bincount(target, kept * visits[source], len(names)), names == start) @ rewards
+
+        own = np.unique(target)[steps["block"][0].as_py() :: blocks]
+        removed = np.array([reward_without(state) for state in own], float)
+        return pa.table({"state": names[own], "base": np.full(len(own), reward_without(-1)), "removed": removed})
 
-_NEGLIGIBLE = 1e-14
+    dealt = moves.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    by_block = dealt.repartitionById(blocks, "block").groupBy("block")
+    return by_block.applyInArrow(solve_block, "state string, base double, removed double")
 
 
-def expected_visits(moves: DataFrame, max_dense_states: int = 512) -> DataFrame:
-    """How often a walk from `source` is expected to stand on `target` before it ends.
+def _solve(step: Callable[[np.ndarray], np.ndarray], first: np.ndarray) -> np.ndarray:
+    """The vector of expected visits, `first + step(first) + step(step(first)) + ...`.
 
-    `moves` holds the chances of stepping between states; what a state's moves lack of 1 ends the walk.
-    A chain that is checked to be small is inverted as a dense matrix, and any other is summed by joins.
+    Summing takes as many steps as the longest walks do. GMRES (Saad and Schultz, 1986) takes at most one per state.
     """
-    states = moves.select(F.explode(F.array("source", "target")).alias("state")).distinct()
-    head = moves.limit(max_dense_states**2 + 1).toArrow()
-    names, ends = np.unique([head["source"].to_numpy(), head["target"].to_numpy()], return_inverse=True)
-    if len(names) > max_dense_states:
-        return _sum_powers(states, moves)
-    matrix = np.eye(len(names))
-    matrix[tuple(ends.reshape(2, -1))] -= head["weight"].to_numpy()
-    visits = np.linalg.inv(matrix)
-    sources, targets = np.nonzero(visits)
-    table = pa.table([names[sources], names[targets], visits[sources, targets]], schema=head.schema)
-    return moves.sparkSession.createDataFrame(table)
-
-
-def _sum_powers(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """I + Q + Q² + ... as (I + Q)(I + Q²)(I + Q⁴)..., which doubles the walk length with every pass."""
-    total = states.selectExpr("state AS source", "state AS target", "1D AS weight")
-    power = materialize(moves)
-    while not power.isEmpty():
-        total = materialize(_add_up(total.union(_products(total, power))))
-        power = materialize(_add_up(_products(power, power)).where(F.col("weight") > _NEGLIGIBLE))
-    return total
-
-
-def _products(first: DataFrame, second: DataFrame) -> DataFrame:
-    joined = first.toDF("source", "via", "there").join(second.toDF("via", "target", "onward"), "via")
-    return joined.selectExpr("source", "target", "there * onward AS weight")
-
-
-def _add_up(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    basis, columns, unreached = [first.astype(float)], [], np.ones(1)
+    while len(columns) < len(first):
+        vector, column = basis[-1] - step(basis[-1]), np.zeros(len(basis))
+        known = np.array(basis)
+        for _ in range(2):
+            shares = np.einsum("ij,j", known, vector)
+            vector, column = vector - np.einsum("i,ij", shares, known), column + shares
+        length, leftover = np.linalg.norm(vector), unreached @ column
+        columns.append(np.append(column, length))
+        # The one direction that the columns don't reach; its first entry is the size of the residual.
+        unreached = np.append(length * unreached, -leftover) / np.hypot(length, leftover)
+        if abs(unreached[0]) < _PRECISION:
+            break
+        basis.append(vector / length)
+    system = np.column_stack([np.pad(column, (0, len(columns) + 1 - len(column))) for column in columns])
+    shares = np.linalg.lstsq(system, np.eye(1, len(system))[0])[0]
+    return np.einsum("i,ij", shares, np.array(basis[: len(shares)]))

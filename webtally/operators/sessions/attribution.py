@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtally.functions.numbers import ratio
-from webtally.operators.groups import lookup, with_overall
-from webtally.operators.markov import expected_visits
+from webtally.operators.groups import lookup
+from webtally.operators.markov import rewards_without_each_state
 from webtally.operators.ordered import OrderedGroups
 from webtally.runtime import materialize
 from webtally.schemas import CHANNEL, VISITOR
@@ -55,12 +55,8 @@ def channel_steps(visits: DataFrame) -> DataFrame:
     )
 
 
-def removal_effects(visits: DataFrame, max_dense_states: int = 512) -> DataFrame:
-    """Per channel, the share of purchases that a Markov chain of the paths loses without it.
-
-    Removing a channel loses exactly the wins of walks that pass through it: the chance of getting there
-    times the chance of winning from there. One solution of the whole chain therefore serves all channels.
-    """
+def removal_effects(visits: DataFrame) -> DataFrame:
+    """Per channel, the share of purchases that a Markov chain of the paths loses without it."""
     steps = materialize(channel_steps(visits))
     # Every visit leaves its channel once, for the next channel, a win or a loss.
     channels = steps.groupBy(F.col("target").alias("state"), CHANNEL).agg(
@@ -70,17 +66,12 @@ def removal_effects(visits: DataFrame, max_dense_states: int = 512) -> DataFrame
     exits = start.union(channels.select("state", "exits"))
     moves = lookup(steps, exits, ["source"]).select("source", "target", ratio("steps", "exits").alias("weight"))
 
-    win_rates = channels.selectExpr("state AS target", "win_rate")
-    stays = lookup(expected_visits(moves, max_dense_states), win_rates, ["target"])
-    onward = stays.groupBy(F.col("source").alias("state")).agg(
-        F.expr("sum(weight * win_rate) AS wins_from"), F.expr("sum(if(source = target, weight, 0)) AS returns")
-    )
-    arrivals = stays.where(F.col("source") == _START).selectExpr("target AS state", "weight AS arrivals")
-    base = onward.where(F.col("state") == _START).agg(F.max("wins_from").alias("base_probability"))
-    removed = F.expr("greatest(base_probability - coalesce(arrivals, 0) / returns * wins_from, 0)")
-    return with_overall(channels.join(onward, "state").join(arrivals, "state", "left"), base).select(
+    win_rates = channels.selectExpr("state AS target", "win_rate AS reward")
+    chances = rewards_without_each_state(materialize(lookup(moves, win_rates, ["target"])), _START)
+    removed = F.greatest("removed", F.lit(0.0))
+    return channels.join(chances, "state").select(
         CHANNEL,
-        "base_probability",
+        F.col("base").alias("base_probability"),
         removed.alias("removed_probability"),
-        (1 - ratio(removed, "base_probability")).alias("removal_effect"),
+        (1 - ratio(removed, "base")).alias("removal_effect"),
     )

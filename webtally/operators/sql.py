@@ -1,46 +1,61 @@
 """Running a caller's SQL over DataFrames given by name."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+# Strings, quoted names and comments, which may hold semicolons, and a semicolon that nothing more follows.
+_COMMENT = r"--[^\n]*+|(?>/\*.*?\*/)"
+_QUOTED = r"""\b[rR]'[^']*+'|\b[rR]"[^"]*+"|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|`[^`]*+`"""
+_CLOSING_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?:[\s;]|{_COMMENT})*+\Z", re.DOTALL)
+
+# How an analysed plan shows a view, a saved table or a file.
+_STORED_RELATION = re.compile(r"^[ :|+-]*(?:View|Relation|RelationV2|HiveTableRelation)\b(.*)", re.MULTILINE)
+
 
 class UnknownTableError(ValueError):
     """The statement reads a table that the caller didn't supply."""
 
 
 def run_sql(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run one Spark SQL query in which the keys of `tables` are table names.
+    """Run one Spark SQL query in which the keys of `tables` are the only table names.
 
-    The names hold for this statement only, so the session's own views are neither changed nor readable.
-    Commands such as DROP or INSERT don't parse. Tables of the metastore remain under its access rules.
+    The names hold for this statement only. Views, saved tables and files are neither changed nor readable, and
+    commands such as DROP or INSERT don't parse.
     """
-    _refuse_unknown_tables(spark, statement, tables)
-    return _bind(spark, statement, tables)
-
+    query = "(\n" + _CLOSING_SEMICOLON.sub(lambda found: found[1] or "", statement) + "\n)"
+    _refuse_unknown_tables(spark, query, tables)
+    frames = {f"table{at}": frame for at, frame in enumerate(tables.values())}
+    if not frames:
+        return spark.sql(query)
 
-def _bind(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     def literal(text: str) -> str:
         return text.replace("{", "{{").replace("}", "}}")
 
-    query = "(\n" + statement.rstrip("; \t\r\n") + "\n)"
-    if not tables:
-        return spark.sql(query)
-    frames = {f"table{at}": frame for at, frame in enumerate(tables.values())}
-    names = [literal(name.replace("`", "``")) for name in tables]
-    bindings = ", ".join(f"`{name}` AS (SELECT * FROM {{{slot}}})" for name, slot in zip(names, frames))
-    return spark.sql(f"WITH {bindings} {literal(query)}", **frames)
+    sources = {literal(name): f"SELECT * FROM {{{slot}}}" for name, slot in zip(tables, frames)}
+    return spark.sql(_with_names(literal(query), sources), **frames)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _with_names(query: str, sources: Mapping[str, str]) -> str:
+    named = ", ".join(f"{_quoted(name)} AS ({source})" for name, source in sources.items())
+    return f"WITH {named} {query}" if named else query
 
 
-def _refuse_unknown_tables(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> None:
-    """Analyse the statement in a blank session that knows only empty copies of the tables."""
-    blank = spark.newSession()
-    blank.conf.set("spark.sql.runSQLOnFiles", "false")
+def _refuse_unknown_tables(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> None:
+    """Analyse the query with constants in place of the given tables; any relation that is left wasn't given."""
+    blanks = {name: f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{rows.schema.toDDL()}>>))" for name, rows in tables.items()}
     try:
-        _bind(blank, statement, {name: blank.createDataFrame([], rows.schema) for name, rows in tables.items()})
+        plan = spark.sql(_with_names(query, blanks))._jdf.queryExecution().analyzed().toString()
+        unknown = _STORED_RELATION.findall(plan)
     except AnalysisException as error:
-        # Any other complaint, such as a function that only the real session has, is left to the real run.
-        if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
-            unknown = error.getMessageParameters()["relationName"]
-            raise UnknownTableError(f"Unknown table {unknown}; given: {', '.join(sorted(tables))}") from error
+        if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+            raise
+        unknown = [error.getMessageParameters()["relationName"]]
+    if unknown:
+        raise UnknownTableError(f"Unknown table {unknown[0].strip()}; given: {', '.join(sorted(tables))}")
