@@ -54,13 +54,18 @@ def test_retry_finds_the_pages_that_the_crawl_skipped(spark, run, small, folder)
     assert_same(run("retry", folder, *inputs).select("site", "level", "page", "outcome"), skipped)
 
 
+def test_a_site_needs_its_page_counts(run, folder):
+    with pytest.raises(SystemExit):
+        run("crawl", folder, "--site", "https://site.example", "--responses", "log")
+
+
 def test_imported_files_can_be_repaired_and_refreshed(spark, run, tmp_path, folder):
     # A made-up site, with the files that an earlier crawl of it left.
     (tmp_path / "level1.csv").write_bytes(b'title,link\r\nN/A,s/1\r\n"Say ""hi"", twice",s/2\r\n,s/3\r\n')
     (tmp_path / "ledger.json").write_text('{\n  "1": [],\n  "2": [\n    7,\n    3\n  ]\n}')
     files = ["--level", 1, tmp_path / "level1.csv", "--ledger", tmp_path / "ledger.json"]
     assert rows(run("import-crawl", folder, "s", *files).drop("na_percentage")) == [("s", 1, 3, 1, 1, "33.33%")]
-    assert rows(CrawlStore(spark, folder).ledger_levels()) == [("s", 2, [3, 7])]
+    assert rows(CrawlStore(spark, folder).ledger_levels()) == [("s", 1, []), ("s", 2, [3, 7])]
     with pytest.raises(FileExistsError):
         run("import-crawl", folder, "s", *files)
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.helpers import Stop, assert_same, crash_on_write, frame, rows
-from webtally.operators.catalog.frontier import planned_pages, site_plan
+from webtally.operators.catalog.frontier import site_plan
 from webtally.plans.catalog_upkeep import adopt_recovered_links, refresh_catalog, repair_catalog, retry_skips
 from webtally.plans.crawl import run_crawl, save_progress, store_current_pages
 from webtally.sources.crawl_store import CrawlStore
@@ -45,12 +45,17 @@ def log_of(spark, web):
 class WatchedPages:
     """A page source that notes what it is asked for."""
 
+    listings_per_wave = 1000
+
     def __init__(self, spark, web=WEB):
         self.pages, self.requested = LoggedPages(log_of(spark, web)), []
 
-    def fetch(self, requests, url_part=""):
+    def for_run(self, run):
+        return self
+
+    def fetch(self, requests, read, url_part=""):
         self.requested += [url for (url,) in rows(requests.select("url"))]
-        return self.pages.fetch(requests, url_part)
+        return self.pages.fetch(requests, read, url_part)
 
 
 def current_files(table, pattern):
@@ -75,7 +80,7 @@ def test_outputs_are_plain_csv_and_json_and_a_second_run_skips_complete_levels(s
     assert_same(store.ledger_levels(), [(SITE, 1, [2]), (SITE, 2, [1, 1]), (SITE, 3, [])])
 
 
-@pytest.mark.parametrize("failing_write", [1, 2, 3, 4])
+@pytest.mark.parametrize("failing_write", [1, 2, 3, 4, 5])
 def test_a_crawl_that_stops_at_any_write_ends_like_an_unbroken_one(spark, folder, monkeypatch, failing_write):
     plan, pages = site_plan(spark, SITE, [3]), WatchedPages(spark)
     crash_on_write(monkeypatch, failing_write)
@@ -101,7 +106,7 @@ def test_resuming_keeps_the_ledger_and_only_the_progress_of_incomplete_levels(sp
     store = CrawlStore(spark, folder)
     store.import_ledgers(frame(spark, "skip_ledgers", [(SITE, '{"1": [2]}'), ("https://cut.example", '{"1": [')]))
     store.import_progress(frame(spark, "catalog_progress", [(SITE, level, 1, "Old", "link") for level in (1, 2)]))
-    run_crawl(site_plan(spark, SITE, [3, 1]), LoggedPages(log_of(spark, WEB), max_broadcast_urls=1), folder)
+    run_crawl(site_plan(spark, SITE, [3, 1]), LoggedPages(log_of(spark, WEB)), folder)
     assert_same(store.entries(), CATALOG)
     assert_same(store.ledger_levels(), [(SITE, 1, [2, 2]), (SITE, 2, [1])])
     assert rows(store.progress.read().select("level", "title")) == [(2, "Old")]
@@ -155,5 +160,8 @@ def test_only_usable_current_pages_are_stored(spark, folder):
     assert rows(Table(spark, folder).read()) == [("ok", "")]
 
 
-def test_a_site_plan_has_default_page_counts(spark):
-    assert planned_pages(site_plan(spark, SITE)).count() == 961
+def test_a_run_adds_its_skips_without_reading_the_json_or_rewriting_earlier_ones(spark, folder):
+    plan = site_plan(spark, SITE, [0, 1])
+    earlier = run_crawl(plan, WatchedPages(spark), folder).skips().inputFiles()
+    later = run_crawl(plan, WatchedPages(spark), folder).skips().inputFiles()
+    assert set(earlier) < set(later) and all(file.endswith(".parquet") for file in later)

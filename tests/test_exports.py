@@ -1,16 +1,23 @@
 """Loading delivered CSV files. The files here are made up, and some are corrupted on purpose."""
 
+import gzip
+import random
+import tracemalloc
 from datetime import datetime
+from itertools import chain, repeat
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables
 from tests.brute_force.exports import read_file
-from tests.helpers import Stop, assert_same, crash_on_write, frame, hits, rows
+from tests.helpers import Stop, assert_same, crash_on_write, final_plan, frame, hits, rows
+from webtally.functions.csv_text import split_records
 from webtally.plans.session_report import run_session_report
 from webtally.plans.session_tables import VisitVersions
 from webtally.runtime import session_settings
-from webtally.sources.exports import ExportStore, archived_records, screen_records
+from webtally.sources.csv_files import stream_records
+from webtally.sources.exports import ExportStore, IncompleteLoadError, archived_records, file_findings, screen_records
 
 HEADER = "fullVisitorId,visitId,productPrice,country,v2ProductName\n"
 
@@ -47,26 +54,86 @@ def test_files_split_over_many_tasks_give_the_same_records(spark, many_tasks, in
     for name, content in files.items():
         (inbox / name).write_bytes(content.encode())
     store = ExportStore(spark, folder)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        store.load(str(inbox), whole_file_bytes=1)
+    store.load(str(inbox), block_bytes=700)
 
     read = {name: read_file(content) for name, content in files.items()}
     assert_same(store.rows(), [(name, *row.values()) for name, (_, good, _) in read.items() for row in good or []])
     assert_same(store.quarantine(), [(name, *found) for name, (_, _, bad) in read.items() for found in bad])
 
 
+def test_streaming_in_blocks_cuts_any_text_like_reading_it_whole(spark):
+    draw, signs = random.Random(1), ['"', '"', '""', ",", "\n", "\r\n", "\r", "a", "bcd"]
+    texts = [("".join(draw.choices(signs, k=draw.randrange(25))),) for _ in range(5000)]
+    for text, whole in rows(frame(spark, "text string", texts).select("text", split_records(F.col("text")))):
+        for size in (1, 2, 5, 100):
+            blocks = [text[at : at + size] for at in range(0, len(text), size)]
+            assert list(chain.from_iterable(stream_records(blocks.__iter__))) == whole
+
+
+def test_a_quote_that_never_closes_does_not_gather_the_file():
+    def blocks():
+        return chain(['"open\n'], repeat(f"{'x' * 99}\n" * 1000, 300))
+
+    tracemalloc.start()
+    count = sum(map(len, stream_records(blocks)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 300_001 and peak < 2_000_000
+
+
+@pytest.mark.parametrize("records", [36, 36_000])
+def test_a_file_loads_alike_at_any_size_and_as_it_validates(spark, many_tasks, inbox, folder, records):
+    names = ['7" Dog Frisbee', *["Mug", '"two\nlines"'] * (records // 2)]
+    content = f'"an odd\nname",{HEADER}' + "".join(f"{'x' * 1000},v,1,5,Peru,{name}\n" for name in names)
+    (inbox / "file.csv").write_text(content)
+    store = ExportStore(spark, folder)
+    store.load(str(inbox))
+    expected = [('7" Dog Frisbee', 1), ("Mug", records // 2), ("two\nlines", records // 2)]
+    assert_same(store.rows().groupBy("v2ProductName").count(), expected)
+    findings = file_findings(archived_records(frame(spark, "file_name string, content string", [("f", content)])))
+    assert rows(findings.select("good_records")) == [(records + 1,)] and store.quarantine().isEmpty()
+
+
+def test_a_load_that_loses_a_record_does_not_count(spark, inbox, folder):
+    (inbox / "day.csv.gz").write_bytes(gzip.compress(f"{HEADER}v,1,5,Peru,Mug\nv,2,5,Peru,Cap\n".encode()))
+    with pytest.raises(IncompleteLoadError, match="day.csv.gz"):
+        ExportStore(spark, folder, prepare=lambda records: records.where("NOT visitId <=> 2")).load(str(inbox))
+    store = ExportStore(spark, folder)
+    store.load(str(inbox))
+    assert_same(store.rows().select("v2ProductName"), [("Mug",), ("Cap",)])
+
+
+def test_stored_visitors_keep_their_order_across_many_files(spark, many_tasks, inbox, folder):
+    records = "".join(f"v{time},{time},{1000 - time},1,Peru,Mug\n" for time in range(1, 1000))
+    (inbox / "day.csv").write_text(f"fullVisitorId,timeOnSite,pageviews,productPrice,country,v2ProductName\n{records}")
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "25"}):
+        report = run_session_report(spark, str(inbox), folder)
+    assert [time for _, time, _, _ in rows(report.visitors.read())] == list(range(999, 500, -1))
+
+
+def test_a_merge_rewrites_only_its_buckets_and_a_read_shuffles_nothing(spark, folder):
+    table = VisitVersions(spark, folder, ids_per_bucket=10, buckets=3)
+    table.start_from(hits(spark, "fullVisitorId visitId v2ProductName", [("v", 1, "old"), ("v", 15, "old")]))
+    for day in range(1, 5):
+        archive = frame(spark, "session_exports", [("a.csv", datetime(2024, 1, day), f"{HEADER}v,15,,,day {day}")])
+        table.merge(screen_records(archived_records(archive)))
+        found = table.read().select("v2ProductName", F.input_file_name().contains("_commit=000000000"))
+        assert_same(found, [("old", day < 3), (f"day {day}", False)])
+    assert "Exchange" not in final_plan(table.read())
+
+
 def test_large_archived_files_give_the_same_records(spark):
     archive = frame(spark, "session_exports", awkward_tables()["session_exports"])
     assert_same(archived_records(archive, share_above_bytes=100), archived_records(archive))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1, 10_000])
-def test_stray_quotes_cost_no_other_record(spark, inbox, folder, whole_file_bytes):
+@pytest.mark.parametrize("block_bytes", [1, 10_000])
+def test_stray_quotes_cost_no_other_record(spark, inbox, folder, block_bytes):
     names = ['7" Frisbee', "Mug", '"Cap', "Pen", '12" Tray', "Bag"]
     content = "\N{BYTE ORDER MARK}" + HEADER + "".join(f"v,1,5,Peru,{name}\r\n" for name in names)
     (inbox / "stray.csv").write_bytes(content.encode())
     store = ExportStore(spark, folder)
-    store.load(str(inbox), whole_file_bytes=whole_file_bytes)
+    store.load(str(inbox), block_bytes=block_bytes)
     assert_same(store.rows().select("fullVisitorId", "v2ProductName"), [("v", name) for name in names])
 
 

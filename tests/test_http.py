@@ -1,22 +1,21 @@
 """Live fetching and remote scoring. The transports and services are made up; nothing opens a connection."""
 
-import email.message
 import io
 import json
 import time
-import urllib.request
-import urllib.response
 from collections import Counter
-from urllib.error import URLError
+from http.client import HTTPResponse
+from itertools import accumulate
+from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import assert_same, frame, rows
+from tests.helpers import Stop, assert_same, crash_on_write, frame, rows
 from webtally.operators.catalog.frontier import site_plan
 from webtally.plans.crawl import run_crawl
 from webtally.plans.labelling import run_backfill, run_labelling, run_remote_scoring
 from webtally.sources import pages
-from webtally.sources.http import Response, UrllibTransport
+from webtally.sources.http import HttpSession, Response
 from webtally.sources.pages import FetchPolicy, LivePages
 from webtally.sources.scoring import HttpScorer
 from webtally.sources.tables import read_table
@@ -100,22 +99,88 @@ def test_a_whole_crawl_runs_on_live_pages(spark, folder):
     assert source.log.read().select("fetch_id").distinct().count() == 4
 
 
-class EchoHandler(urllib.request.BaseHandler):
-    def http_open(self, request):
-        headers = email.message.Message()
-        headers["Content-Type"], headers["Location"] = "text/html; charset=latin-1", "/next"
-        body = f"é {request.get_method()} {request.full_url} {request.timeout} {request.get_header('User-agent')}"
-        return urllib.response.addinfourl(io.BytesIO(body.encode("latin-1")), headers, request.full_url, 302)
+@pytest.mark.parametrize("failing_write", [2, 3])
+def test_a_restarted_live_crawl_requests_nothing_that_it_has_logged(spark, folder, journal, monkeypatch, failing_write):
+    def web(method, url, timeout):
+        journal(url)
+        return Response(200, f"""<tr onclick="go('/{url.rpartition("=")[2]}')">""")
+
+    def source():
+        return LivePages(spark, f"{folder}/responses", web, FetchPolicy(in_flight=2, pause_seconds=NO_PAUSE))
+
+    plan = site_plan(spark, "http://s", [40])
+    crash_on_write(monkeypatch, failing_write)
+    with pytest.raises(Stop):
+        run_crawl(plan, source(), folder)
+    logged = [url for (url,) in rows(source().log.read().select("url"))]
+    assert 0 < sum("?" in url for url in logged) < 40
+    assert run_crawl(plan, source(), folder).entries().count() == 40
+    assert {Counter(journal())[url] for url in logged} == {1}
+
+
+class EchoConnection:
+    """Answers with a redirect that sets a made-up cookie and repeats the request."""
+
+    sock = None
+
+    def __init__(self, *target):
+        self.target, self.uses = target, 0
+
+    def request(self, method, path, headers):
+        self.uses += 1
+        self.echo = f"é {method} {path} {self.target} use {self.uses} {sorted(headers.values())}"
+
+    def getresponse(self):
+        charset, encoding = ("no-such-charset", "utf-8") if "/odd" in self.echo else ("latin-1", "latin-1")
+        head = f"HTTP/1.1 302\nContent-Type: text/html; charset={charset}\nLocation: /next\nSet-Cookie: seen=1\n\n"
+        reply = HTTPResponse(SimpleNamespace(makefile=lambda mode: io.BytesIO((head + self.echo).encode(encoding))))
+        reply.begin()
+        return reply
+
+    def close(self):
+        self.uses = 0
 
 
 def test_scorer_posts_the_text_as_a_query_parameter():
-    scorer = HttpScorer("http://service/predict", UrllibTransport(handlers=(EchoHandler,)))
-    assert scorer("a&b é") == (302, "é POST http://service/predict?text=a%26b+%C3%A9 5 webtally", "/next")
+    scorer = HttpScorer("http://service/predict", HttpSession(connect=EchoConnection))
+    echo = "é POST /predict?text=a%26b+%C3%A9 ('http', 'service', 5) use 1 ['webtally']"
+    assert scorer("a&b é") == (302, echo, "/next")
+
+
+def test_a_session_keeps_a_hosts_connection_and_cookies_and_reads_unknown_charsets():
+    session = HttpSession(connect=EchoConnection)
+    urls = ["https://a.example/", "https://a.example/odd", "https://b.example/"]
+    assert [session("GET", url, 1).body for url in urls] == [
+        "é GET / ('https', 'a.example', 1) use 1 ['webtally']",
+        "é GET /odd ('https', 'a.example', 1) use 2 ['seen=1', 'webtally']",
+        "é GET / ('https', 'b.example', 1) use 1 ['webtally']",
+    ]
+
+
+def test_the_standard_transport_reaches_tasks_and_does_not_read_local_files(spark, folder):
+    stored = LivePages(spark, folder, HttpSession()).request(frame(spark, REQUESTS, [("s", "file:///notes")]))
+    assert rows(stored.select("body", "error")) == [(None, "ValueError: Not an HTTP address: file:///notes")]
 
 
-def test_the_standard_transport_does_not_read_local_files():
-    with pytest.raises(URLError):
-        UrllibTransport()("GET", f"file://{__file__}", 1)
+def test_a_second_list_gets_its_own_labels(spark, folder):
+    for texts in (["1", "2"], ["3"], ["1", "4"]):
+        scored = run_remote_scoring(spark, texts, lambda text: Response(200, text), folder)
+        assert_same(scored.select("sentence_id", "label"), enumerate(map(int, texts), 1))
+
+
+def test_scoring_keeps_to_its_calls_in_flight_and_a_stop_repeats_one_wave(spark, folder, journal, monkeypatch):
+    def service(text):
+        journal(1)
+        time.sleep(0.01)
+        journal(-1)
+        return Response(200, text)
+
+    texts = [str(number) for number in range(100)]
+    crash_on_write(monkeypatch, 3)
+    with pytest.raises(Stop):
+        run_remote_scoring(spark, texts, service, folder, in_flight=2, wave_length=10)
+    assert run_remote_scoring(spark, texts, service, folder, in_flight=2).where("NOT failed").count() == 100
+    assert max(accumulate(journal())) <= 2 and 100 < journal().count(1) < 135
 
 
 def test_each_sentence_is_sent_once_and_fails_alone(spark, folder, journal):
@@ -127,7 +192,7 @@ def test_each_sentence_is_sent_once_and_fails_alone(spark, folder, journal):
     texts = ["200| 3\n", "299|-1", "200| 3\n", "500|1", "200|1.5", "200|03", "200|", "200|99999999999"]
     texts += ["200|bytes", "down", None]
     for _ in range(2):
-        scored = sorted(rows(run_remote_scoring(spark, texts, service, folder, tasks=2)))
+        scored = sorted(rows(run_remote_scoring(spark, texts, service, folder, in_flight=2)))
         assert [label for _, label, _, _ in scored] == [3, -1, 3] + [None] * 8
         assert all(failed == (label is None) == bool(error) for _, label, failed, error in scored)
     assert sorted(journal()) == sorted(texts[:-1])

@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, final_plan, frame, rows
 from webtally.operators.catalog.frontier import planned_pages, site_plan
 from webtally.operators.catalog.ledger import page_ranges, parse_ledgers
-from webtally.operators.groups import latest_per_group, lookup
+from webtally.operators.groups import latest_per_group, likely_among, lookup
 from webtally.operators.ordered import OrderedGroups
 from webtally.operators.sessions.cleaning import clean
 from webtally.operators.sessions.orders import bought_together
@@ -55,6 +56,52 @@ def test_pages_are_scanned_once(plan_of, name):
     assert plan_of(name).split("== Initial Plan ==")[0].count("ArrowEvalPython") == 1
 
 
+@pytest.fixture(scope="module")
+def large_log(spark, data_root, tmp_path_factory):
+    """The crawl tables with a request log of enough files to keep all cores busy."""
+    folder = tmp_path_factory.mktemp("large_log")
+    for name in ("crawl_plan", "saved_catalog", "catalog_progress", "skip_ledgers", "page_responses"):
+        files = spark.sparkContext.defaultParallelism if name == "page_responses" else 1
+        read_table(spark, f"{data_root}/sf0.001", name).repartition(files).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    "build_catalog resume_catalog checkpoint_catalog_batches crawl_run_report upsert_catalog union_page_results"
+    " extract_listing_links classify_skipped_pages merge_skip_ledger retry_skipped_pages repair_missing_titles"
+    " crawl_link_depth".split(),
+)
+def test_no_step_of_a_crawl_shuffles_page_bodies(spark, large_log, monkeypatch, name):
+    def exchanged_columns(node):
+        children = node.children()
+        below = [name for at in range(children.size()) for name in exchanged_columns(children.apply(at))]
+        return below + (list(node.schema().fieldNames()) if "Exchange" in node.nodeName() else [])
+
+    def noting_writer(writer, table, start=DataFrameWriter.__init__):
+        steps.append(table)
+        start(writer, table)
+
+    steps = []
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting_writer)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        steps.append(QUERIES[name](spark, large_log))
+        plans = [step._jdf.queryExecution().executedPlan() for step in steps]
+    reading = [plan for plan in plans if "ArrowEvalPython" in plan.toString()]
+    assert reading and not any("body" in exchanged_columns(plan) for plan in reading)
+
+
+@pytest.mark.parametrize(("words", "most"), [(1000, 1100), (1, 20_000)])
+def test_a_bloom_filter_of_any_size_loses_no_wanted_row(spark, words, most):
+    passed = likely_among(spark.range(20_000), spark.range(1000), "id", words)
+    assert passed.where("id < 1000").count() == 1000 and passed.count() <= most
+
+
+def test_keyword_sketches_are_merged_in_two_levels(plan_of):
+    plan = plan_of("approx_frequent_keywords").split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 2 and "partial_approx_top_k_combine" in plan
+
+
 def test_filters_do_not_repeat_the_parsing_of_records(spark, data_root):
     screened = screen_records(archived_records(read_table(spark, f"{data_root}/sf0.001", "session_exports")))
     filters = [line for line in final_plan(clean(good_rows(screened))).splitlines() if " Filter " in line]

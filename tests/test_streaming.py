@@ -1,11 +1,15 @@
 """Streaming jobs between batches, and across crashes before and after a batch's write."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import Stop, assert_same, crash_on_write, frame, hits, rows
+from tests.helpers import Stop, assert_same, crash_on_write, final_plan, frame, hits, rows
+from webtally.operators.catalog.request_log import activity_spans, request_outcomes
+from webtally.runtime import shared_root
+from webtally.sources.files import Folder
 from webtally.streaming.crawl import CrawlRuns, CurrentTitles, FetchHealth
 from webtally.streaming.labels import LabelledSentences, UnansweredSentences
 from webtally.streaming.sessions import ChannelLeaderboard, CleanExports, LongStayVisitors, RefundFlags
@@ -118,6 +122,35 @@ def test_job_is_current_after_each_batch_and_survives_crashes(spark, folder, mon
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize(("kind", "batches"), [(ChannelLeaderboard, 6), (CrawlRuns, 6), (LabelledSentences, 18)])
+def test_many_batches_leave_no_scratch_and_few_writes_to_list(spark, folder, kind, batches):
+    job, scratch = kind(spark, folder), Folder(spark, shared_root(spark))
+    job.table.compact_after, before = 3, scratch.names()
+    for number in range(batches):
+        job.write_batch(job.transform(*STORIES[kind][0](spark)), number)
+    assert scratch.names() == before and job.table.has("batch-0")
+    assert len(list(Path(folder, "table/_markers").glob("[!.]*"))) == len(job.table.live_commits()) <= 3
+
+
+def test_a_batch_reads_only_the_recent_runs_of_its_sites(spark, folder):
+    def requests(*records):
+        answers = [(number, site, "u", at(minute), 200, None, 1, "") for number, (site, minute) in enumerate(records)]
+        return request_outcomes(frame(spark, "page_responses", answers))
+
+    job = CrawlRuns(spark, folder)
+    job.write_batch(requests(("s", 0), ("s", 14_390), ("other", 14_390)), 0)
+    near = job.runs_near(activity_spans(requests(("s", 14_410))))
+    assert rows(near.select("site", "started_at")) == [("s", at(14_390))]
+    assert "GreaterThanOrEqual(last_day" in final_plan(near)
+
+
+def test_a_batch_of_files_does_not_look_at_the_inbox(spark, folder, tmp_path):
+    (tmp_path / "a b.csv").write_text("productPrice,country,v2ProductName\n1,Peru,Mug\n")
+    job = CleanExports(spark, folder, str(tmp_path / "absent"))
+    job.write_batch(frame(spark, "uri string", [((tmp_path / "a b.csv").as_uri(),)]), 0)
+    assert rows(job.read().select("file_name")) == [("a b.csv",)]
+
+
 def test_a_running_stream_loads_each_arriving_file_once(spark, folder, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -141,4 +174,4 @@ def test_a_running_stream_loads_each_arriving_file_once(spark, folder, tmp_path)
         running.stop()
     loaded = job.read().select("file_name", "country", "pageviews")
     assert_same(loaded, [("first.csv", "United States", 0.0), ("again.csv", "United States", 0.0)])
-    assert sorted(rows(job.store.quarantine().select("file_name"))) == [("again.csv",), ("empty.csv",), ("first.csv",)]
+    assert sorted(rows(job.quarantine().select("file_name"))) == [("again.csv",), ("empty.csv",), ("first.csv",)]

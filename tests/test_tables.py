@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.helpers import Stop, assert_same, crash_on_write, frame, rows
-from webtally.runtime import materialize, run_together, shared_root
+from webtally.runtime import Workspace, materialize, run_together, shared_root
 from webtally.sources.folds import latest_row, latest_rows, summed
 from webtally.sources.tables import MergedTable, Table
 
@@ -70,6 +70,23 @@ def test_folds_give_the_same_rows_with_and_without_compaction(spark, folder, bat
     assert len(table.live_commits()) == min(compact_after, 3)
 
 
+def test_packing_bounds_the_live_writes_and_keeps_rows_and_tags(spark, folder, batch):
+    table = Table(spark, folder)
+    for number in [*range(20), 0, 7]:
+        table.append(batch(("a", number)), f"batch-{number}")
+        table.pack(fan_in=3)
+        assert len(list(Path(folder, "_markers").glob("[!.]*"))) == len(table.live_commits()) <= 6
+    assert_same(Table(spark, folder).read(), [("a", number) for number in range(20)])
+
+
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark, batch):
+    lasting = materialize(batch(("a", 1)))
+    with Workspace(spark, "test") as workspace:
+        stored = workspace.store(lasting)
+        assert rows(stored) == [("a", 1)]
+    assert not Path(stored.inputFiles()[0].removeprefix("file://")).exists() and rows(lasting) == [("a", 1)]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, batch):
     root = Path(shared_root(spark).removeprefix("file:")).as_uri()
     assert all(file.startswith(root) for file in materialize(batch(("a", 1))).inputFiles())

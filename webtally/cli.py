@@ -13,13 +13,13 @@ from webtally.operators.catalog.reports import run_report, title_quality
 from webtally.operators.sql import run_sql
 from webtally.plans.catalog_upkeep import adopt_recovered_links, refresh_catalog, repair_catalog, retry_skips
 from webtally.plans.crawl import run_crawl
-from webtally.plans.labelling import run_backfill, run_labelling, run_remote_scoring
+from webtally.plans.labelling import CALLS_IN_FLIGHT, run_backfill, run_labelling, run_remote_scoring
 from webtally.plans.session_report import run_session_report
 from webtally.queries.index import all_queries
 from webtally.runtime import build_session
 from webtally.sources.crawl_files import read_ledger_json, read_level_csv
 from webtally.sources.crawl_store import CrawlStore
-from webtally.sources.http import UrllibTransport
+from webtally.sources.http import HttpSession
 from webtally.sources.pages import POLITE, FetchPolicy, LivePages, LoggedPages, PageSource
 from webtally.sources.scoring import HttpScorer
 from webtally.streaming.crawl import CrawlRuns, CurrentTitles, FetchHealth
@@ -47,7 +47,7 @@ def watch_exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load and clean session CSV files as they arrive in a folder, and list what was quarantined."""
     job = CleanExports(spark, args.output, args.deliveries)
     job.start(every=args.every).awaitTermination()
-    return job.store.quarantine()
+    return job.quarantine()
 
 
 def crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -82,6 +82,7 @@ def import_crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         raise FileExistsError(f"{args.output} already holds a catalog")
     if args.ledger:
         store.import_ledgers(read_ledger_json(spark, args.ledger, args.site))
+        store.export_ledger()
     levels = [read_level_csv(spark, path, args.site, int(level)) for level, path in args.level]
     store.import_catalog(reduce(DataFrame.union, levels))
     return title_quality(store.entries())
@@ -91,7 +92,7 @@ def label(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Label sentences, inside Spark or through a scoring service."""
     sentences = args.text or spark.read.parquet(args.table)
     if args.service:
-        return run_remote_scoring(spark, sentences, HttpScorer(args.service), args.output)
+        return run_remote_scoring(spark, sentences, HttpScorer(args.service), args.output, args.in_flight)
     return run_labelling(spark, sentences, args.output)
 
 
@@ -125,7 +126,7 @@ def _plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _pages(spark: SparkSession, args: argparse.Namespace) -> PageSource:
     if args.responses:
         return LoggedPages(spark.read.parquet(args.responses))
-    transport = UrllibTransport(dict(args.header)) if args.header else UrllibTransport()
+    transport = HttpSession(dict(args.header or []))
     return LivePages(spark, f"{args.output}/responses", transport, FetchPolicy(in_flight=args.in_flight))
 
 
@@ -161,7 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(crawl, "output")
     _add_crawl_options(command)
-    command.add_argument("--waves", type=int, default=1, help="how many times progress is saved")
+    command.add_argument("--waves", type=int, help="how many times progress is saved; by default, by its size")
     _add_crawl_options(add(retry, "output"))
     _add_crawl_options(add(refresh, "output"))
     add(repair, "output", "responses")
@@ -175,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
     texts.add_argument("--table", help="Parquet table of sentence_id and text")
     texts.add_argument("--text", nargs="+", help="the sentences themselves")
     command.add_argument("--service", metavar="URL", help="get the labels from this scoring service")
+    command.add_argument("--in-flight", type=int, default=CALLS_IN_FLIGHT, help="calls to the service at once")
     add(backfill, "output", "sentences", "calls")
 
     command = add(stream)
@@ -193,7 +195,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print the start of its result and the time it took."""
-    args = build_parser().parse_args(arguments)
+    parser = build_parser()
+    args = parser.parse_args(arguments)
+    if "pages" in args and bool(args.site) != bool(args.pages):
+        parser.error("--site and --pages go together")
     spark, started = build_session(), time.monotonic()
     result = args.run(spark, args)
     if args.save:

@@ -9,22 +9,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # All repeats are possessive, so the regex engine needs no stack however long a cell is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"(?=,|\r?\n|\z)|"|\r(?!\n))++'
-_CELL = rf',"?((?<="){_INSIDE_QUOTES}(?="(?:,|\z))|(?<=,)[^,]*+)'
+INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{INSIDE_QUOTES}"(?=,|\r?\n|\z)|"|\r(?!\n))++'
+_CELL = rf',"?((?<="){INSIDE_QUOTES}(?="(?:,|\z))|(?<=,)[^,]*+)'
 
 
 def split_records(text: Column) -> Column:
     """The records of a text, without their line ends; empty lines are not records."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
 
 def split_cells(record: Column) -> Column:
     """The cells of one record, without their enclosing quotes; quotes inside them are still doubled."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def has_odd_quotes(line: Column) -> Column:
-    """Whether a line opens or closes a quoted cell that runs over its end."""
-    return line.contains('"') & (F.size(F.split(line, '"')) % 2 == 0)

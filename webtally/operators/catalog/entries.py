@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtally.operators.catalog.titles import detail_pages, read_titles
-from webtally.operators.groups import latest_per_group, lookup
+from webtally.operators.groups import latest_per_group, likely_among, lookup
 from webtally.operators.ordered import OrderedGroups
 from webtally.schemas import ENTRY_KEY, FETCH_ORDER, LEVEL_KEY, NO_TITLE
 
@@ -48,11 +48,11 @@ def merge_fresh(saved: DataFrame, fresh: DataFrame) -> DataFrame:
 def repair_titles(catalog: DataFrame, responses: DataFrame) -> DataFrame:
     """Give entries titled `N/A` the latest real title in a request log, and mark them `repaired`.
 
-    Only the responses for those entries' links are parsed.
+    Responses are parsed where they are scanned, and hardly any but those for these entries' links.
     """
     untitled = F.col("title") == NO_TITLE
-    wanted = catalog.where(untitled).selectExpr("link AS url").distinct()
-    titles = read_titles(lookup(detail_pages(responses), wanted, ["url"], "left_semi"))
+    wanted = catalog.where(untitled).selectExpr("link AS url")
+    titles = read_titles(likely_among(detail_pages(responses), wanted, "url"))
     real = titles.where(~F.col("title").isin(NO_TITLE, "")).select("url", *FETCH_ORDER, "title")
     found = latest_per_group(real, ["url"], FETCH_ORDER).selectExpr("url AS link", "title AS found")
     repaired = untitled & F.col("found").isNotNull()

@@ -12,16 +12,13 @@ from webtally.schemas import LEVEL_KEY, PAGE_KEY
 LISTING_PATH = "/encyclopedia?type=ips&risk=%d&page=%d"
 LISTING_MARK = "/encyclopedia?"
 
-# The listing pages of risk levels 1 to 5, for a site whose own counts aren't given.
-PAGE_COUNTS = (7, 34, 181, 451, 288)
-
 PAGES_PER_BATCH = 10
 _BATCHES_PER_STRETCH = 1000
 
 
-def site_plan(spark: SparkSession, site: str, page_counts: Sequence[int] | None = None) -> DataFrame:
+def site_plan(spark: SparkSession, site: str, page_counts: Sequence[int]) -> DataFrame:
     """The plan for a single site, from the page counts of its levels 1, 2 and so on."""
-    levels = [(site, *level) for level in enumerate(page_counts or PAGE_COUNTS, 1)]
+    levels = [(site, *level) for level in enumerate(page_counts, 1)]
     return spark.createDataFrame(levels, "site string, level int, max_page int")
 
 

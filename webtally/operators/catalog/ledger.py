@@ -27,16 +27,22 @@ def _parsed(documents: DataFrame) -> DataFrame:
     return parsed.select("site", F.when(fits, F.col("texts")).alias("levels"))
 
 
-def parse_ledgers(documents: DataFrame) -> DataFrame:
-    """The entries of JSON ledgers such as `{"4": [7, 3]}`, with their `position`; malformed ones give none."""
+def ledger_rows(documents: DataFrame) -> DataFrame:
+    """Like `parse_ledgers`, but a level without entries keeps one row, with a null `page`."""
     return (
         _parsed(documents)
         .select("site", F.explode_outer("levels").alias("level", "pages"))
-        .select(*LEVEL_KEY, F.posexplode("pages").alias("at", "page"))
+        .where("level IS NOT NULL")
+        .select(*LEVEL_KEY, F.posexplode_outer("pages").alias("at", "page"))
         .selectExpr("site", "int(level) AS level", "at + 1 AS position", "int(page) AS page")
     )
 
 
+def parse_ledgers(documents: DataFrame) -> DataFrame:
+    """The entries of JSON ledgers such as `{"4": [7, 3]}`, with their `position`; malformed ones give none."""
+    return ledger_rows(documents).where("page IS NOT NULL")
+
+
 def malformed_sites(documents: DataFrame) -> DataFrame:
     """The sites whose ledger can't be read and is therefore treated as empty."""
     return _parsed(documents).where(F.col("levels").isNull()).select("site")

@@ -7,7 +7,7 @@ from webtally.functions.markup import Element, Selector, select_html
 from webtally.functions.responses import is_usable
 from webtally.operators.graphs import follow_chains, shortest_depths
 from webtally.operators.groups import latest_per_group, top_per_group
-from webtally.runtime import materialize
+from webtally.runtime import materialize, spread
 from webtally.schemas import FETCH_ORDER
 
 DETAIL_PATH = "/encyclopedia/ips/"
@@ -25,8 +25,9 @@ def final_addresses(hops: DataFrame, max_hops: int = 20) -> DataFrame:
 
 def outgoing_links(responses: DataFrame) -> DataFrame:
     """Per url, the distinct detail pages (`targets`) to which its latest usable response links."""
-    usable = responses.where(is_usable()).select("site", "url", *FETCH_ORDER, "body")
-    pages = latest_per_group(usable, ["url"], FETCH_ORDER).withColumn("found", select_html("body", hrefs=ANCHORS))
+    usable = spread(responses.where(is_usable()))
+    found = usable.select("site", "url", *FETCH_ORDER, select_html("body", hrefs=ANCHORS).alias("found"))
+    pages = latest_per_group(found, ["url"], FETCH_ORDER)
     paths = F.array_distinct(F.filter("found.hrefs", lambda href: href.startswith(DETAIL_PATH)))
     return pages.select("url", F.transform(paths, lambda path: F.concat("site", path)).alias("targets"))
 

@@ -20,10 +20,15 @@ def onclick_link(site: Column, onclick: Column) -> Column:
     return F.concat(site, F.get(F.split(onclick, "'", 3), 1))
 
 
-def read_listings(pages: DataFrame, main: Selector = MAIN_ROWS, fallback: Selector = FALLBACK_ROWS) -> DataFrame:
-    """Turn fetched pages into one row per link, with its `pos` among the page's rows.
+def row_handlers(body: Column, main: Selector = MAIN_ROWS, fallback: Selector = FALLBACK_ROWS) -> Column:
+    """The click handlers of a listing's rows, by its `main` layout and by the `fallback`; null for a null body."""
+    return select_html(body, main=main, fallback=fallback)
 
-    A page that gives no link keeps one row, with a `reason` instead. `body` must be null for a failed
+
+def read_listings(pages: DataFrame) -> DataFrame:
+    """Turn pages, with the `row_handlers` `found` in them, into one row per link, with its `pos` among the rows.
+
+    A page that gives no link keeps one row, with a `reason` instead. `found` must be null for a failed
     fetch. The fallback applies only where the main layout matches nothing at all.
     """
     rows = F.when(F.size("found.main") > 0, F.col("found.main")).otherwise(F.col("found.fallback"))
@@ -32,7 +37,7 @@ def read_listings(pages: DataFrame, main: Selector = MAIN_ROWS, fallback: Select
     )
     failure = F.when(F.col("found").isNull(), "fetch_failed").when(F.size(rows) == 0, "no_rows")
     return (
-        pages.select(*PAGE_KEY, select_html("body", main=main, fallback=fallback).alias("found"))
+        pages.select(*PAGE_KEY, "found")
         .withColumn("failure", failure.otherwise("no_links"))
         .select(*PAGE_KEY, F.inline_outer(F.filter(numbered, lambda row: row["link"].isNotNull())), "failure")
         .select(*PAGE_KEY, "pos", "link", F.when(F.col("link").isNull(), F.col("failure")).alias("reason"))

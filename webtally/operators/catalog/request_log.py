@@ -1,6 +1,8 @@
 """What the log of page requests says about addresses and sites."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webtally.functions.dates import time_slot
@@ -25,10 +27,13 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
     return responses.select("site", *FETCH_ORDER, "elapsed_ms", response_outcome().alias("outcome"))
 
 
-def current_pages(responses: DataFrame) -> DataFrame:
-    """Per url, the `body` of its latest response; null if that one isn't usable, whatever came before."""
-    answers = responses.select("url", *FETCH_ORDER, F.when(is_usable(), F.col("body")).alias("body"))
-    return latest_per_group(answers, ["url"], FETCH_ORDER).select("url", "body")
+def current_pages(responses: DataFrame, read: Callable[[Column], Column]) -> DataFrame:
+    """Per url, what `read` has `found` in the body of its latest response; an unusable one counts as a null body.
+
+    Bodies are read where they are scanned, so only what is found in them is shuffled.
+    """
+    answers = responses.select("url", *FETCH_ORDER, read(F.when(is_usable(), F.col("body"))).alias("found"))
+    return latest_per_group(answers, ["url"], FETCH_ORDER).select("url", "found")
 
 
 def current_answers(responses: DataFrame) -> DataFrame:

@@ -35,14 +35,20 @@ def chosen_source() -> Column:
     return F.coalesce(*[F.when(_is_acceptable(name), name) for name in TITLE_SELECTORS], F.lit("none"))
 
 
+def title_candidates(body: Column | str) -> Column:
+    """What each title selector picks from a page; null for a null body."""
+    return select_html(body, **TITLE_SELECTORS)
+
+
+def choose_titles(pages: DataFrame) -> DataFrame:
+    """Replace the `title_candidates` `found` by a column for each and the chosen `title`; null gives `N/A`."""
+    candidates = pages.withColumns({name: F.get(f"found.{name}", 0) for name in TITLE_SELECTORS})
+    return candidates.withColumn("title", chosen_title()).drop("found")
+
+
 def read_titles(pages: DataFrame) -> DataFrame:
-    """Replace `body` by the four title candidates and the chosen `title`; a null body gives `N/A`."""
-    return (
-        pages.withColumn("found", select_html("body", **TITLE_SELECTORS))
-        .withColumns({name: F.get(f"found.{name}", 0) for name in TITLE_SELECTORS})
-        .withColumn("title", chosen_title())
-        .drop("body", "found")
-    )
+    """Replace `body` by the four title candidates and the chosen `title`."""
+    return choose_titles(pages.withColumn("found", title_candidates("body")).drop("body"))
 
 
 def detail_pages(responses: DataFrame) -> DataFrame:

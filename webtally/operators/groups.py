@@ -17,6 +17,19 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str, words: int = 2**20) -> DataFrame:
+    """The rows whose `key` is in `wanted`, and a few others, without shuffling the rows.
+
+    The keys are broadcast as a Bloom filter of at most `words` 64-bit words. With eight keys per word it lets
+    about one other row in twenty through, and gradually more beyond that.
+    """
+    digest = F.xxhash64(key)
+    word = F.pmod(F.shiftright(digest, 18), F.lit(words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(`{key}`) >> {shift} & 63))" for shift in (0, 6, 12)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, rank: str
 ) -> DataFrame:

@@ -53,7 +53,12 @@ def visitor_profiles(sums: DataFrame) -> DataFrame:
 def long_stay_visitors(sums: DataFrame) -> DataFrame:
     """Visitors above the overall mean in time but below it in page views, longest stay first."""
     found = with_overall(sums, _baselines(sums)).where(_stays_long_views_little())
-    return found.select(VISITOR, *map(_imputed_average, MEASURES)).orderBy(F.desc("avg_time"), VISITOR)
+    return longest_stay_first(found.select(VISITOR, *map(_imputed_average, MEASURES)))
+
+
+def longest_stay_first(visitors: DataFrame) -> DataFrame:
+    """Sort visitors by their average time, with ties to the smaller id."""
+    return visitors.orderBy(F.desc("avg_time"), VISITOR)
 
 
 def long_stay_share_by_channel(sessions: DataFrame) -> DataFrame:

@@ -60,14 +60,19 @@ def engagement_quantiles(sessions: DataFrame, accuracy: int = 2000) -> DataFrame
     )
 
 
-def frequent_keywords(hits: DataFrame, min_share: float = 0.005) -> DataFrame:
+def frequent_keywords(hits: DataFrame, min_share: float = 0.005, mergers: int = 256) -> DataFrame:
     """Every keyword with at least `min_share` of all searches, and none with under four fifths of that.
 
-    Counts come from a frequent-items sketch, sized to be off by less than a tenth of the threshold.
+    Counts come from a frequent-items sketch, sized to be off by less than a tenth of the threshold. The
+    sketches of the scanning tasks are merged in two levels, so that the last task gets only `mergers` of them.
     """
     keywords = hits.select(ascii_lower(F.trim("searchKeyword")).alias("keyword")).where("keyword <> ''")
     wanted, tracked = math.ceil(2 / min_share), math.ceil(50 / min_share)
-    summary = keywords.selectExpr("count(*) AS total", f"approx_top_k(keyword, {wanted}, {tracked}) AS top")
+    sketches = keywords.groupBy(F.spark_partition_id() % mergers).agg(
+        F.count("*").alias("searches"), F.expr(f"approx_top_k_accumulate(keyword, {tracked}) AS sketch")
+    )
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {wanted}) AS top"
+    summary = sketches.groupBy(F.lit(True)).agg(F.sum("searches").alias("total"), F.expr(top))
     return (
         summary.select("total", F.inline("top").alias("keyword", "searches"))
         .where(F.col("searches") >= F.col("total") * (0.9 * min_share))

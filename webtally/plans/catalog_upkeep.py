@@ -32,7 +32,8 @@ def retry_skips(plan: DataFrame, pages: PageSource, store: CrawlStore) -> DataFr
     outcomes = found.groupBy(*PAGE_KEY, F.coalesce("reason", F.lit("recovered")).alias("outcome")).agg(
         F.count("link").alias("links"), F.count_if(is_new).alias("new_links")
     )
-    store.write_ledger(lookup(store.skips(), outcomes.where("outcome = 'recovered'"), PAGE_KEY, "left_anti"), plan)
+    store.remove_skips(outcomes.where("outcome = 'recovered'"), plan)
+    store.export_ledger()
     report = skipped.select(*PAGE_KEY, "times_skipped").join(outcomes, list(PAGE_KEY), "left")
     return report.fillna({"outcome": "unplanned", "links": 0, "new_links": 0})
 

@@ -1,22 +1,25 @@
 """The catalog crawl: from listing pages, through detail pages, to a catalog of titles and links."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtally.operators.catalog.entries import first_per_link
 from webtally.operators.catalog.frontier import LISTING_MARK, outside_levels, planned_pages
-from webtally.operators.catalog.listings import found_links, read_listings, skipped_pages
+from webtally.operators.catalog.listings import found_links, read_listings, row_handlers, skipped_pages
 from webtally.operators.catalog.request_log import current_answers, current_pages
-from webtally.operators.catalog.titles import read_titles
+from webtally.operators.catalog.titles import choose_titles, title_candidates
 from webtally.operators.groups import lookup
-from webtally.runtime import materialize
+from webtally.operators.waves import in_waves
+from webtally.runtime import Workspace, materialize, run_together
 from webtally.schemas import BATCH_KEY, LEVEL_KEY, PAGE_KEY
 from webtally.sources.crawl_store import CrawlStore
 from webtally.sources.pages import PageSource
 from webtally.sources.tables import Table
 
 
-def run_crawl(plan: DataFrame, pages: PageSource, output: str, waves: int = 1) -> CrawlStore:
+def run_crawl(plan: DataFrame, pages: PageSource, output: str, waves: int | None = None) -> CrawlStore:
     """Crawl the planned levels that the `output` folder doesn't hold yet, and return its store.
 
     Failed and blocked listing pages go to the skip ledger, and failed detail pages give the title `N/A`.
@@ -29,19 +32,22 @@ def run_crawl(plan: DataFrame, pages: PageSource, output: str, waves: int = 1) -
 
 
 def save_progress(
-    plan: DataFrame, pages: PageSource, store: CrawlStore, waves: int = 1, stop_after: int | None = None
+    plan: DataFrame, pages: PageSource, store: CrawlStore, waves: int | None = None, stop_after: int | None = None
 ) -> None:
     """Crawl the batches of pages that are neither complete nor saved, in `waves` that are saved one by one.
 
-    More waves lose less work in a stop. `stop_after` ends this call early, after that many waves.
+    By default the page source says how large a wave is. `stop_after` ends this call after that many waves.
     """
     pending = planned_pages(outside_levels(plan, store.entries()))
     pending = pending.join(store.open_progress(), list(PAGE_KEY), "left_anti")
-    pending = materialize(pending.withColumn("wave", F.pmod(F.xxhash64(*BATCH_KEY), F.lit(waves))))
-    open_waves = [0] if waves == 1 else sorted(row.wave for row in pending.select("wave").distinct().take(waves))
-    for wave in open_waves[:stop_after]:
-        records = crawl_pages(pending.where(F.col("wave") == wave), pages)
-        store.progress.append(records.withColumn("run", F.lit(store.open_run())))
+    run = store.open_run()
+    pages = pages.for_run(store.run_tag(run))
+    with Workspace(plan.sparkSession, "crawl") as workspace:
+        for wave in islice(in_waves(pending, BATCH_KEY, workspace, pages.listings_per_wave, waves), stop_after):
+            with Workspace(plan.sparkSession, "wave") as own:
+                records = with_titles(own.store(fetch_listings(wave, pages)), pages)
+                store.progress.append(records.withColumn("run", F.lit(run)))
+            store.progress.pack()
 
 
 def finish_run(plan: DataFrame, store: CrawlStore) -> None:
@@ -51,24 +57,26 @@ def finish_run(plan: DataFrame, store: CrawlStore) -> None:
     records = lookup(store.open_progress(), levels, LEVEL_KEY, "left_semi")
     store.append_skips(skipped_pages(records), plan, run)
     store.catalog.append(catalog_entries(records).orderBy("level", "site", "page", "pos"), store.run_tag(run))
-    store.drop_finished_progress()
+    run_together(plan.sparkSession, store.export_ledger, store.drop_finished_progress)
 
 
 def store_current_pages(responses: DataFrame, output: str) -> DataFrame:
     """Store the `url` and `body` of every usable current page in a log; returns each url's latest outcome."""
-    Table(responses.sparkSession, output).replace(current_pages(responses).dropna(subset="body"))
+    pages = current_pages(responses, lambda body: body).withColumnRenamed("found", "body")
+    Table(responses.sparkSession, output).replace(pages.dropna(subset="body"))
     return current_answers(responses)
 
 
 def fetch_listings(requests: DataFrame, pages: PageSource) -> DataFrame:
     """Fetch and read listing pages: a row per link, and a row with a `reason` per page without any."""
-    return read_listings(pages.fetch(requests, LISTING_MARK))
+    return read_listings(pages.fetch(requests, row_handlers, LISTING_MARK))
 
 
 def with_titles(rows: DataFrame, pages: PageSource) -> DataFrame:
     """Add the `title` of each row's `link`. A link is fetched once, however many rows hold it."""
     requests = found_links(rows).groupBy(F.col("link").alias("url")).agg(F.min("site").alias("site"))
-    return lookup(rows, read_titles(pages.fetch(requests)).selectExpr("url AS link", "title"), ["link"])
+    titles = choose_titles(pages.fetch(requests, title_candidates))
+    return lookup(rows, titles.selectExpr("url AS link", "title"), ["link"])
 
 
 def crawl_pages(requests: DataFrame, pages: PageSource) -> DataFrame:

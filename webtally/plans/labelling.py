@@ -3,14 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from webtally.operators.labels import distinct_sentences, label_sentences, label_unanswered
+from webtally.operators.groups import lookup
+from webtally.operators.labels import label_sentences, label_unanswered
+from webtally.operators.waves import in_waves
+from webtally.runtime import Workspace
 from webtally.sources.folds import latest_row
 from webtally.sources.scoring import ScoringService, call_service
 from webtally.sources.tables import MergedTable, Table
 
 Sentences = DataFrame | Sequence[str | None]
 
+CALLS_IN_FLIGHT = 8
+
 
 def sentence_table(spark: SparkSession, sentences: Sentences) -> DataFrame:
     """A table of `sentence_id` and `text` as it is, or a list of texts numbered from 1."""
@@ -29,17 +35,27 @@ def run_labelling(spark: SparkSession, sentences: Sentences, output: str) -> Dat
 
 
 def run_remote_scoring(
-    spark: SparkSession, sentences: Sentences, service: ScoringService, output: str, tasks: int | None = None
+    spark: SparkSession,
+    sentences: Sentences,
+    service: ScoringService,
+    output: str,
+    in_flight: int = CALLS_IN_FLIGHT,
+    wave_length: int = 5000,
 ) -> DataFrame:
-    """Send the service each sentence that has no stored result yet, good or failed, and return all results.
+    """Send the service each sentence that has no stored result yet, good or failed, and return their results.
 
-    `tasks` fixes the number of tasks that call the service, and with it the load that the service must bear.
+    A result belongs to an id and a text together. At most `in_flight` calls are under way at once, and results are
+    stored after about `wave_length` times that many, so a stop repeats no more than one such wave.
     """
-    table = Table(spark, output, "sentence_id bigint, label int, failed boolean, error string")
-    distinct = distinct_sentences(sentence_table(spark, sentences))
-    waiting = distinct.join(table.read(), "sentence_id", "left_anti")
-    table.append(call_service(waiting.repartition(tasks, "sentence_id") if tasks else waiting, service))
-    return table.read()
+    table = Table(spark, output, "sentence_id bigint, digest bigint, label int, failed boolean, error string")
+    key, tasks = ["sentence_id", "digest"], min(in_flight, spark.sparkContext.defaultParallelism)
+    given = sentence_table(spark, sentences).select("sentence_id", "text", F.xxhash64("text").alias("digest"))
+    waiting = lookup(given, table.read(), key, "left_anti").distinct()
+    with Workspace(spark, "scoring") as workspace:
+        for wave in in_waves(waiting, key, workspace, wave_length * in_flight):
+            table.append(call_service(wave.repartition(tasks, *key), service, in_flight // tasks))
+            table.pack()
+    return lookup(table.read(), given.select(key), key, "left_semi").drop("digest")
 
 
 def run_backfill(sentences: DataFrame, calls: DataFrame, output: str) -> DataFrame:

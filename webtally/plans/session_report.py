@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from webtally.functions.numbers import format_thousands
 from webtally.operators.sessions.cleaning import SHOP_RULES, CleaningRules, clean
-from webtally.operators.sessions.engagement import engagement_sums, long_stay_visitors
+from webtally.operators.sessions.engagement import engagement_sums, long_stay_visitors, longest_stay_first
 from webtally.operators.sessions.products import product_totals, top_products
 from webtally.operators.sessions.revenue import channel_totals, leading_channels
 from webtally.runtime import run_together
 from webtally.schemas import CHANNEL, PRODUCT, VISITOR
 from webtally.sources.exports import ExportStore
-from webtally.sources.tables import Table
+from webtally.sources.tables import Layout, Table
 
 
 class SessionReport:
@@ -20,7 +20,7 @@ class SessionReport:
         self.exports = ExportStore(spark, f"{path}/exports")
         self.sessions = Table(spark, f"{path}/sessions")
         self.channels = Table(spark, f"{path}/channels")
-        self.visitors = Table(spark, f"{path}/visitors")
+        self.visitors = Table(spark, f"{path}/visitors", layout=Layout(sort=longest_stay_first))
         self.products = Table(spark, f"{path}/products")
 
     def summary(self) -> DataFrame:

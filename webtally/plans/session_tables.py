@@ -6,17 +6,18 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtally.operators.groups import lookup
+from webtally.operators.groups import latest_per_group, lookup
 from webtally.operators.sessions.cleaning import SHOP_RULES, CleaningRules, apply_rules, cast_numbers, clean
 from webtally.operators.sessions.products import product_totals, with_net_revenue
 from webtally.operators.sessions.revenue import daily_revenue
 from webtally.operators.sessions.sketches import daily_visitor_sketches, visitors_by_period
 from webtally.operators.sessions.visits import has_visit, roll_up_visits
-from webtally.runtime import materialize
-from webtally.schemas import PRODUCT, SESSION_COLUMNS, VISIT_KEY
+from webtally.runtime import Workspace
+from webtally.schemas import PRODUCT, SESSION_COLUMNS, SESSION_TYPES, VISIT_KEY
 from webtally.sources.exports import good_rows
+from webtally.sources.files import Folder
 from webtally.sources.folds import latest_rows, summed
-from webtally.sources.tables import MergedTable, Table
+from webtally.sources.tables import COMMIT, Layout, MergedTable, Table
 
 
 def store_clean_sessions(hits: DataFrame, output: str, rules: CleaningRules = SHOP_RULES) -> DataFrame:
@@ -36,31 +37,62 @@ def store_visits(hits: DataFrame, output: str) -> DataFrame:
 class VisitVersions:
     """A session table in which delivered files restate whole visits.
 
-    The large starting table is written once. Deliveries are kept beside it and hide its visits on reading.
+    Visits are kept in `buckets` by ranges of `ids_per_bucket` visit ids, which grow with time; both must stay the
+    same for a table. A merge rewrites the buckets that it touches, mostly recent ones, and a read shuffles nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._base = Table(spark, f"{path}/base")
-        self._restated = MergedTable(spark, f"{path}/restated", latest_rows(VISIT_KEY, ["delivered_at", "file_name"]))
+    _VERSION = ("delivered_at", "file_name")
+
+    def __init__(self, spark: SparkSession, path: str, ids_per_bucket: int = 2**21, buckets: int = 1024):
+        sessions = ", ".join(f"`{name}` {kind}" for name, kind in SESSION_TYPES.items())
+        schema = f"file_name string, {sessions}, delivered_at timestamp_ntz, bucket int"
+        self._table = Table(spark, f"{path}/visits", schema, Layout(partition_by=("bucket",)))
+        self._bucket = F.expr(f"coalesce(int(pmod(try_cast(visitId / {ids_per_bucket} AS BIGINT), {buckets})), -1)")
+        self._buckets = buckets
         self.without_visit = MergedTable(spark, f"{path}/without_visit", latest_rows(["file_name"]))
 
     def start_from(self, hits: DataFrame) -> None:
-        """Store the starting rows, unless that has been done."""
-        self._base.replace(cast_numbers(hits).select(*SESSION_COLUMNS), "start")
+        """Store the starting rows, unless the table has been written to."""
+        if not self._table.exists():
+            rows = cast_numbers(hits).select(*SESSION_COLUMNS, self._bucket.alias("bucket"))
+            self._table.append(rows.selectExpr("*", "string(NULL) AS file_name", "NULL::TIMESTAMP_NTZ AS delivered_at"))
 
     def merge(self, screened: DataFrame) -> None:
         """Merge the screened records of whole files, with their `delivered_at`, in any order and even twice."""
-        rows = materialize(good_rows(screened))
-        self.without_visit.merge(rows.where(~has_visit()))
-        self._restated.merge(rows.where(has_visit()))
+        with Workspace(screened.sparkSession, "merge") as workspace:
+            rows = workspace.store(good_rows(screened))
+            self.without_visit.merge(rows.where(~has_visit()))
+            incoming = rows.where(has_visit()).withColumn("bucket", self._bucket)
+            stored = self._rows_of({row.bucket for row in incoming.select("bucket").distinct().collect()})
+            newer = workspace.store(self._newer_versions(incoming, stored))
+            restated = lookup(incoming, newer, newer.columns, "left_semi")
+            self._table.append(lookup(stored, newer.select(*VISIT_KEY), VISIT_KEY, "left_anti").unionByName(restated))
+        if len(self._table.live_commits()) > self._buckets:
+            self._table.replace(self._rows_of())
 
     def read(self) -> DataFrame:
         """Every visit in its latest version, with the `file_name` it came from; null for starting rows."""
-        base = self._base.read().selectExpr("string(NULL) AS file_name", "*")
-        if not self._restated.exists():
-            return base
-        visits = self._restated.read_commits(self._restated.live_commits()).select(*VISIT_KEY).distinct()
-        return lookup(base, visits, VISIT_KEY, "left_anti").unionByName(self._restated.read().drop("delivered_at"))
+        return self._rows_of().drop("delivered_at", "bucket")
+
+    def _newer_versions(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
+        """Each incoming visit's latest version, unless that or a later one is stored."""
+        offered = incoming.select(*VISIT_KEY, *self._VERSION, F.lit(False).alias("is_stored"))
+        held = stored.where("file_name IS NOT NULL").select(*VISIT_KEY, *self._VERSION, F.lit(True))
+        latest = latest_per_group(offered.union(held), VISIT_KEY, [*self._VERSION, "is_stored"])
+        return latest.where("NOT is_stored").drop("is_stored")
+
+    def _rows_of(self, wanted: Collection[int] | None = None) -> DataFrame:
+        """The rows of some or all buckets, each from the last write that holds it."""
+        holders = {
+            int(name.removeprefix("bucket=")): commit
+            for commit in self._table.live_commits()
+            for name in Folder(self._table.spark, self._table.folder(commit)).names()
+            if name.startswith("bucket=")
+        }
+        holders = {bucket: commit for bucket, commit in holders.items() if wanted is None or bucket in wanted}
+        current = [f"{commit.id}/{bucket}" for bucket, commit in holders.items()]
+        rows = self._table.read_commits(sorted(set(holders.values())))
+        return rows.where(F.concat_ws("/", COMMIT, "bucket").isin(current)).drop(COMMIT)
 
 
 class ProductTotals:

@@ -38,9 +38,10 @@ def merge_skip_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a resumed crawl's skipped pages to the saved ledger, and return it as read back from JSON."""
     plan, store = crawl_plan(spark, data_dir), new_store(spark)
     store.import_ledgers(saved_ledgers(spark, data_dir))
-    saved = store.ledger_levels().select(*LEVEL_KEY, F.size("pages").cast("long").alias("saved_count"))
+    saved = store.skips().groupBy(*LEVEL_KEY).agg(F.count("page").alias("saved_count"))
     pending = planned_pages(outside_levels(plan, saved_catalog(spark, data_dir)))
     store.append_skips(skipped_pages(fetch_listings(pending, logged_pages(spark, data_dir))), plan, store.open_run())
+    store.export_ledger()
     merged = store.ledger_levels().join(saved, list(LEVEL_KEY), "left").fillna({"saved_count": 0})
     return merged.withColumn("new_count", F.size("pages") - F.col("saved_count"))
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from webtally.plans.session_report import run_session_report
 from webtally.plans.session_tables import VisitVersions
 from webtally.queries.sessions.inputs import raw_hits
-from webtally.runtime import run_together, scratch_folder
+from webtally.runtime import scratch_folder
 from webtally.sources.archive import unpack, with_archive_names
-from webtally.sources.exports import ExportStore, archived_records, file_findings, screen_records, quarantined
+from webtally.sources.exports import ExportStore, archived_records, file_findings, quarantined, screen_records
 from webtally.sources.tables import read_table
 from webtally.streaming.replay import replay_archive
 from webtally.streaming.sessions import CleanExports
@@ -46,8 +46,8 @@ def session_report_from_exports(spark: SparkSession, data_dir: str) -> DataFrame
 def upsert_session_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered visits into the stored session table, so that each stands in its latest version."""
     table = VisitVersions(spark, scratch_folder(spark, "visit-versions"))
-    hits, delivered = raw_hits(spark, data_dir), screen_records(archived_records(_archive(spark, data_dir)))
-    run_together(spark, lambda: table.start_from(hits), lambda: table.merge(delivered))
+    table.start_from(raw_hits(spark, data_dir))
+    table.merge(screen_records(archived_records(_archive(spark, data_dir))))
     return table.read()
 
 

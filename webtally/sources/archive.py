@@ -1,16 +1,14 @@
 """Unpacking an archive of deliveries, a table of `file_name` and `content`, into a folder of files."""
 
-import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtally.operators.groups import lookup
-from webtally.sources.files import Folder
+from webtally.sources.files import Folder, arrow_location
 
 # Other names could leave the folder, be hidden from Spark or be taken for compressed files.
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,200}\.csv\z"
@@ -25,10 +23,10 @@ def unpack(archive: DataFrame, folder: str) -> None:
     """Write each row as a file, from the executors. A repeated task writes the same bytes again."""
     target = Folder(archive.sparkSession, folder)
     target.create()
-    uri = quote(re.sub(r"^s3[an]:", "s3:", target.path), safe=":/@")
+    uri = quote(target.path, safe=":/@")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
+        system, root = arrow_location(uri)
         for batch in batches:
             for name, content in zip(*batch.columns):
                 with system.open_output_stream(f"{root}/{name}") as file:

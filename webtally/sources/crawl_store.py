@@ -1,12 +1,14 @@
 """What a crawl keeps between runs: its catalog, its skip ledger and its unfinished progress."""
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.operators.catalog.frontier import outside_levels
-from webtally.operators.catalog.ledger import malformed_sites, parse_ledgers
+from webtally.operators.catalog.ledger import ledger_rows, malformed_sites
+from webtally.operators.groups import lookup
 from webtally.schemas import LEVEL_KEY, PAGE_KEY
 from webtally.sources.tables import COMMIT, Layout, Table
 
@@ -35,8 +37,9 @@ _IMPORT_TAG, _IMPORTED_RUN = "import", 0
 class CrawlStore:
     """A crawl's output folder.
 
-    The catalog is headed CSV, split by level. The ledger is one JSON line per site, mapping each level to
-    its skipped pages. A level is complete once the catalog holds it, since writes are all-or-nothing.
+    The catalog is headed CSV, split by level; a level is complete once the catalog holds it, since writes are
+    all-or-nothing. Skipped pages are kept as rows, and exported as the `ledger`: one JSON line per site, mapping
+    each level to its pages.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -44,6 +47,7 @@ class CrawlStore:
         record = f"{level}, page int, pos int, link string, title string, reason string"
         self.catalog = Table(spark, f"{path}/catalog", f"{level}, link string, title string", CATALOG_CSV)
         self.ledger = Table(spark, f"{path}/ledger", "site string, skipped map<string, array<int>>", Layout("json"))
+        self._skips = Table(spark, f"{path}/skips", f"{level}, page int")
         self.progress = Table(spark, f"{path}/progress", f"run int, {record}")
         self.recovered = Table(spark, f"{path}/recovered", f"{level}, link string")
         self.malformed_ledgers = Table(spark, f"{path}/malformed_ledgers", "site string")
@@ -62,7 +66,7 @@ class CrawlStore:
     def import_ledgers(self, documents: DataFrame) -> None:
         """Take over JSON ledgers (`site`, `content`), noting the malformed ones and treating them as empty."""
         self.report_malformed(documents)
-        self.write_ledger(parse_ledgers(documents).select(*PAGE_KEY).unionByName(self.skips()), tag=_IMPORT_TAG)
+        self._skips.append(ledger_rows(documents), _IMPORT_TAG)
 
     def report_malformed(self, documents: DataFrame) -> None:
         """Store the sites whose JSON ledger can't be read, and log a warning if there are any."""
@@ -82,32 +86,34 @@ class CrawlStore:
         return self.catalog.read_commits(commits).fillna("").withColumn("origin", origin).drop(COMMIT)
 
     def ledger_levels(self) -> DataFrame:
-        """The ledger as one row per site and level, with its sorted `pages`."""
+        """The exported ledger as one row per site and level, with its sorted `pages`."""
         levels = self.ledger.read().select("site", F.explode("skipped").alias("level", "pages"))
         return levels.withColumn("level", F.col("level").cast("int"))
 
     def skips(self) -> DataFrame:
-        """The ledger as one row per entry; a level without entries has one row with a null `page`."""
-        return self.ledger_levels().select(*LEVEL_KEY, F.explode_outer("pages").alias("page"))
-
-    def write_ledger(self, skips: DataFrame, plan: DataFrame | None = None, tag: str = "") -> None:
-        """Replace the ledger by these entries, naming every level of `plan` even if it has none.
-
-        The file format wants each level's pages in one list, which grows by at most its page count per run.
-        """
-        if plan is not None:
-            skips = skips.unionByName(plan.select(*LEVEL_KEY), allowMissingColumns=True)
-        levels = skips.groupBy(*LEVEL_KEY).agg(F.sort_array(F.collect_list("page")).alias("pages"))
-        document = F.map_from_entries(F.sort_array(F.collect_list(F.struct("level", "pages"))))
-        self.ledger.replace(levels.groupBy("site").agg(document.cast("map<string, array<int>>").alias("skipped")), tag)
+        """One row per entry of the ledger; a row with a null `page` only names a level."""
+        return self._skips.read()
 
     def append_skips(self, skips: DataFrame, plan: DataFrame, run: int) -> None:
-        """Add one run's skipped pages to the ledger, unless that has been done."""
-        self.write_ledger(self.skips().unionByName(skips.select(*PAGE_KEY)), plan, self.run_tag(run))
+        """Add one run's skipped pages, and name every level of its plan, unless that has been done."""
+        rows = skips.select(*PAGE_KEY).unionByName(plan.select(*LEVEL_KEY), allowMissingColumns=True)
+        self._skips.append(rows, self.run_tag(run))
+
+    def remove_skips(self, pages: DataFrame, plan: DataFrame) -> None:
+        """Take all entries of these pages out. Their levels stay named, as do those of the plan."""
+        levels = self.skips().select(*LEVEL_KEY).union(plan.select(*LEVEL_KEY)).distinct()
+        entries = lookup(self.skips().dropna(subset="page"), pages.select(*PAGE_KEY), PAGE_KEY, "left_anti")
+        self._skips.replace(entries.unionByName(levels, allowMissingColumns=True))
+
+    def export_ledger(self) -> None:
+        """Write the ledger as JSON, with its empty levels. The format wants all of a site's pages in one line."""
+        levels = self.skips().groupBy(*LEVEL_KEY).agg(F.sort_array(F.collect_list("page")).alias("pages"))
+        document = F.map_from_entries(F.sort_array(F.collect_list(F.struct("level", "pages"))))
+        self.ledger.replace(levels.groupBy("site").agg(document.cast("map<string, array<int>>").alias("skipped")))
 
     def open_run(self) -> int:
         """The number of the run that is under way or comes next; a run ends by writing to the catalog."""
-        return 1 + sum(commit.tag.startswith("run-") for commit in self.catalog.commits())
+        return next(run for run in count(1) if not self.catalog.has(self.run_tag(run)))
 
     @staticmethod
     def run_tag(run: int) -> str:

@@ -1,162 +1,153 @@
 """Reading headed CSV files of any layout and size as raw records.
 
-Every reader gives one row per record, the header included: `file_name`, `is_header`, `record`, and the
-file's layout as `width` (its number of columns) and `places` (where each wanted column stands, from 0, or -1
-if it is absent). A file without records still gives its header row.
+Every reader gives one row per record, and one per file for its header, even if it has none: `file_name`,
+`is_header`, `record`, and the file's layout as `width` (its number of columns) and `places` (where each wanted
+column stands, from 0, or -1 if it is absent). A header row also has `records_read`, the number of the others.
 """
 
+import codecs
 import json
-from collections.abc import Mapping, Sequence
-from functools import cached_property, reduce
+import re
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
+from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtally.functions.csv_text import has_odd_quotes, split_cells, split_records
+from webtally.functions.csv_text import INSIDE_QUOTES, RECORD, split_cells, split_records
 from webtally.functions.planning import pinned
-from webtally.operators.groups import lookup
-from webtally.runtime import materialize
-
-# A file up to this size is read as one value by one task, which needs no shuffle.
-WHOLE_FILE_BYTES = 32 * 2**20
-# Lines that seem to form a record beyond this size come from a stray quote, and aren't joined.
-_MAX_RECORD_BYTES = 256 * 2**20
-_BLOCK, _BLOCK_LINES = ("file_name", "block"), 2**15
-
-
-def plain_name(uri_name: str = "_metadata.file_name") -> Column:
-    """A file's name without the percent escapes of Spark's file metadata."""
-    return F.url_decode(F.replace(uri_name, F.lit("+"), F.lit("%2B"))).alias("file_name")
-
-
-class CsvFolder:
-    """A folder of CSV files from which the named `columns` are wanted."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, columns: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
-    ):
-        self.spark = spark
-        self.path = path
-        self.columns = columns
-        self.whole_file_bytes = whole_file_bytes
-
-    def files(self) -> DataFrame:
-        """The files, without opening them: `file_name`, `uri_name` (as Spark spells it) and `size`."""
-        scan = self.spark.read.format("binaryFile").load(self.path)
-        sizes = scan.selectExpr("_metadata.file_name AS uri_name", "length AS size")
-        # Scans pass over empty files, so the names are taken from Spark's file index.
-        listed = self._names([path.rpartition("/")[2] for path in scan.inputFiles()]).join(sizes, "uri_name", "left")
-        return listed.select(plain_name("uri_name"), "uri_name", F.zeroifnull("size").alias("size"))
-
-    def records(self, sizes: Mapping[str, int]) -> DataFrame:
-        """The records of the files given by `uri_name` and size; the other files aren't opened."""
-        texts, records = [], []
-        if small := [name for name, size in sizes.items() if 0 < size <= self.whole_file_bytes]:
-            texts.append(_only(self._whole_files, small).select(plain_name(), F.col("value").alias("content")))
-        if empty := [name for name, size in sizes.items() if size == 0]:
-            texts.append(self._names(empty).select(plain_name("uri_name"), F.lit("").alias("content")).coalesce(1))
-        if texts:
-            records.append(text_records(reduce(DataFrame.union, texts), self.columns))
-        if large := [name for name, size in sizes.items() if size > self.whole_file_bytes]:
-            records.append(_line_records(_only(self._lines, large), self.columns))
-        return reduce(DataFrame.unionByName, records)
-
-    @cached_property
-    def _whole_files(self) -> DataFrame:
-        return self.spark.read.text(self.path, wholetext=True)
-
-    @cached_property
-    def _lines(self) -> DataFrame:
-        return self.spark.read.text(self.path, lineSep="\n")
-
-    def _names(self, names: list[str]) -> DataFrame:
-        return self.spark.createDataFrame(pa.table({"uri_name": pa.array(names, pa.string())}))
-
-
-def _only(scan: DataFrame, uri_names: list[str]) -> DataFrame:
-    # Double quotes and backslashes are percent-escaped in these names, so they are safe as literals.
-    wanted = ", ".join(f'"{name}"' for name in uri_names)
-    return scan.where(f"_metadata.file_name IN ({wanted})")
+from webtally.sources.files import arrow_location
 
+BLOCK_BYTES = 2**20
 
-def text_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records of files held as rows with their whole `content`; other columns are carried along."""
-    content = F.col("content")
-    text = F.when(content.startswith("\N{BYTE ORDER MARK}"), F.substr(content, F.lit(2))).otherwise(content)
-    return (
-        files.withColumn("records", pinned(split_records(text)))
-        .transform(_with_layout, F.get("records", 0), columns)
-        .select("*", F.posexplode_outer("records").alias("at", "record"))
-        .withColumn("is_header", F.zeroifnull("at") == 0)
-        .drop("content", "records", "at")
-    )
+_PIECES = "file_name string, header string, records array<string>, records_read bigint"
+# In the start of a text, a quote that opens a cell is undecided until something follows its possible end.
+_UNDECIDED = rf'(?<![^,\n])"{INSIDE_QUOTES}(?:"\r?)?\Z'
+_DECIDED = rf'(?:[^"\n]++|(?<![^,\n])"{INSIDE_QUOTES}"(?=,|\r?\n)|(?!{_UNDECIDED})")*+'
+_WHOLE_LINES = re.compile(rf"((?:{_DECIDED}\n)*+){_DECIDED}")
+_RECORD = re.compile(RECORD.replace(r"\z", r"\Z"))
+_INSIDE_QUOTES = re.compile(INSIDE_QUOTES)
+# Stands for a quote that is known to open no cell; decoded text never holds a lone surrogate.
+_STRAY_QUOTE = "\ud800"
 
+# Gives a file's text in blocks, from the start each time it is called.
+Blocks = Callable[[], Iterator[str]]
 
-def _with_layout(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
-    wanted = F.from_json(F.lit(json.dumps(columns)), "array<string>")
-    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
-    named = files.withColumn("names", pinned(F.coalesce(split_cells(header), F.array())))
-    return named.withColumn("width", F.size("names")).withColumn("places", pinned(places)).drop("names")
 
+def plain_name(uri: str) -> Column:
+    """The name of the file at a URI, without its percent escapes."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
-def _line_records(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records of files that many tasks read in blocks of lines; their header must be one line.
 
-    A first scan sums up each block. Unless it finds cells that span lines, the second needs no shuffle.
-    """
-    lines = (
-        scan.withColumn("line", F.monotonically_increasing_id())
-        .withColumn("block", F.expr(f"(_metadata.file_block_start AS start, line DIV {_BLOCK_LINES} AS part)"))
-        .select("_metadata.file_name", "block", "line", F.concat("value", F.lit("\n")).alias("text"))
-        .withColumn("is_toggle", has_odd_quotes(F.col("text")))
-    )
-    blocks = materialize(_describe_blocks(lines, columns))
-    if not blocks.where("toggles > 0").isEmpty():
-        lines = _join_broken_lines(lines, blocks)
-    return (
-        lookup(lines, blocks.drop("toggles", "earlier_toggles"), _BLOCK)
-        .select("*", F.posexplode_outer(split_records(F.col("text"))).alias("at", "record"))
-        .withColumn("is_header", (F.col("line") == F.col("header_line")) & (F.zeroifnull("at") == 0))
-        .where("is_header OR record IS NOT NULL")
-        .selectExpr("plain_name AS file_name", "width", "places", "record", "is_header")
-    )
+def listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `uri` of every file in a folder. Scans pass over empty files, so this is Spark's file index as a table."""
+    jvm, index = spark.sparkContext._jvm, spark.read.format("binaryFile").load(folder)._jdf.inputFiles()
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = spark._jsparkSession.createDataset(jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(index), as_text)
+    return DataFrame(uris.toDF(), spark).toDF("uri")
 
 
-def _describe_blocks(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per block: its `toggles`, those of its file's earlier blocks, and the file's name, header line and layout."""
-    blank_lines_last = F.struct(F.col("text").isin("\n", "\r\n"), "block", "line", "text")
-    in_file = Window.partitionBy("file_name")
-    return (
-        lines.groupBy(*_BLOCK)
-        .agg(F.count_if("is_toggle").alias("toggles"), F.min(blank_lines_last).alias("header"))
-        .withColumn("earlier_toggles", F.sum("toggles").over(in_file.orderBy("block")) - F.col("toggles"))
-        .withColumn("header", F.min("header").over(in_file))
-        .withColumns({"header_line": F.col("header.line"), "plain_name": plain_name("file_name")})
-        .transform(_with_layout, F.get(split_records(F.col("header.text")), 0), columns)
-        .drop("header")
-    )
+def file_records(files: DataFrame, columns: Sequence[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The records of the files at these `uri` values; no other file is opened.
 
+    One task streams a file, `block_bytes` at a time, only to cut it into records. Those are dealt out over all
+    tasks, where the costly work on cells is done. Neither the block size nor the partitioning affects the result.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    pieces = files.select("uri").repartition(cores).mapInArrow(partial(_read_pieces, block_bytes), _PIECES)
+    # The last piece of a file knows the count, and is the one to list the header.
+    has_header = F.col("records_read").isNotNull()
+    records = F.when(has_header, F.array_prepend("records", F.col("header"))).otherwise(F.col("records"))
+    return _one_row_each(pieces.hint("rebalance").withColumn("records", records), columns)
 
-def _join_broken_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Put the lines of each multi-line record together again.
 
-    A line with an odd number of quotes toggles between outside and inside a quoted cell. So every second
-    toggle opens a multi-line record, and the next one closes it.
-    """
-    earlier = Window.partitionBy(*_BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    counted = lookup(lines.withColumn("in_block", F.count_if("is_toggle").over(earlier)), blocks, _BLOCK)
-    before = F.col("earlier_toggles") + F.col("in_block")
-    is_fragment = F.col("is_toggle") | (before % 2 == 1)
-
-    per_block = _concatenate(counted.where(is_fragment).withColumn("number", F.floor(before / 2)), F.col("block"))
-    size = F.sum(F.octet_length("text")).over(Window.partitionBy("file_name", "number"))
-    joined = _concatenate(per_block, F.when(size > _MAX_RECORD_BYTES, F.col("block"))).drop("number")
-    return counted.where(~is_fragment).select(joined.columns).union(joined)
-
-
-def _concatenate(pieces: DataFrame, part: Column) -> DataFrame:
-    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"], "")
-    grouped = pieces.withColumn("part", part).groupBy("file_name", "number", "part")
-    joined = grouped.agg(F.min(F.struct("block", "line")).alias("start"), in_order.alias("text"))
-    return joined.select("file_name", "number", "start.*", "text")
+def text_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of files held as rows with their whole `content`; other columns are carried along."""
+    content = F.col("content")
+    text = F.when(content.startswith("\N{BYTE ORDER MARK}"), F.substr(content, F.lit(2))).otherwise(content)
+    pieces = files.withColumn("records", pinned(split_records(text))).drop("content")
+    counts = F.greatest(F.size("records") - 1, F.lit(0)).cast("long")
+    return _one_row_each(pieces.withColumns({"header": F.get("records", 0), "records_read": counts}), columns)
+
+
+def stream_records(blocks: Blocks) -> Iterator[list[str]]:
+    """The records that `split_records` finds in the whole text, in lists, holding only a block and a record."""
+    pending, is_cell = "", False
+    for number, block in enumerate(blocks(), 1):
+        pending += block
+        while True:
+            decided = _WHOLE_LINES.match(pending)
+            yield _records_of(decided[1])
+            pending, quote = pending[decided.end(1) :], decided.end() - decided.end(1)
+            is_cell = is_cell and not decided.end(1)
+            if is_cell or len(pending) - quote <= len(block):
+                break
+            # A quote has been open for a whole block. Look ahead, so that a stray one doesn't gather the file.
+            if is_cell := _closes_a_cell(pending[quote + 1 :], islice(blocks(), number, None)):
+                break
+            pending = pending[:quote] + _STRAY_QUOTE + pending[quote + 1 :]
+    yield _records_of(pending)
+
+
+def _records_of(text: str) -> list[str]:
+    return _RECORD.findall(text.replace(_STRAY_QUOTE, '"'))
+
+
+def _closes_a_cell(text: str, later: Iterator[str]) -> bool:
+    """Whether the first undoubled quote, in this text or the later blocks, is followed by the end of a cell."""
+    for block in later:
+        text = text[_INSIDE_QUOTES.match(text).end() :]
+        if len(text) > 2:
+            break
+        text += block
+    return re.match(rf'{INSIDE_QUOTES}"(?:,|\r?\n|\Z)', text) is not None
+
+
+def _read_pieces(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    locate = cache(arrow_location)
+    schema = pa.schema(
+        {"file_name": pa.string(), "header": pa.string(), "records": pa.list_(pa.string()), "records_read": pa.int64()}
+    )
+
+    def blocks(folder: str, name: str) -> Iterator[str]:
+        system, root = locate(folder)
+        with system.open_input_stream(f"{root}/{name}") as file:
+            yield from codecs.iterdecode(iter(partial(file.read, block_bytes), b""), "utf-8-sig", "replace")
+
+    def pieces(uri: str) -> Iterator[dict]:
+        folder, _, name = uri.rpartition("/")
+        piece, count = {"file_name": unquote(name), "header": None, "records": []}, 0
+        for records in filter(None, stream_records(partial(blocks, folder, unquote(name)))):
+            if piece["header"] is None:
+                piece["header"] = records.pop(0)
+            if piece["records"]:
+                yield piece
+            piece, count = piece | {"records": records}, count + len(records)
+        yield piece | {"records_read": count}
+
+    waiting, size = [], 0
+    for piece in (piece for batch in batches for uri in batch["uri"].to_pylist() for piece in pieces(uri)):
+        waiting.append(piece)
+        size += len(piece["header"] or " ") + sum(map(len, piece["records"]))
+        if size >= BLOCK_BYTES:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, size = [], 0
+    yield pa.RecordBatch.from_pylist(waiting, schema)
+
+
+def _one_row_each(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Expand lists of `records`; where `records_read` is known, a list begins with its file's `header`."""
+    wanted = F.from_json(F.lit(json.dumps(columns)), "array<string>")
+    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+    is_header = F.col("records_read").isNotNull() & (F.zeroifnull("at") == 0)
+    return (
+        pieces.withColumn("names", pinned(F.coalesce(split_cells(F.col("header")), F.array())))
+        .withColumn("width", F.size("names"))
+        .withColumn("places", pinned(places))
+        .select("*", F.posexplode_outer("records").alias("at", "record"))
+        .withColumns({"is_header": is_header, "records_read": F.when(is_header, F.col("records_read"))})
+        .drop("header", "names", "records", "at")
+    )

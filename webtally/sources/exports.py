@@ -2,23 +2,28 @@
 
 import re
 from collections.abc import Callable
-from itertools import islice
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.functions.csv_text import split_cells
 from webtally.functions.planning import pinned, with_many_columns
-from webtally.runtime import spread
+from webtally.operators.waves import in_waves
+from webtally.runtime import Workspace, spread
 from webtally.schemas import NUMBER_COLUMNS, REQUIRED_COLUMNS, SESSION_COLUMNS, SESSION_TYPES
-from webtally.sources.csv_files import WHOLE_FILE_BYTES, CsvFolder, text_records
+from webtally.sources.csv_files import BLOCK_BYTES, file_records, listed_files, plain_name, text_records
 from webtally.sources.tables import Layout, Table
 
 # The ways in which exporting tools write a missing value.
 NULL_CELLS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 _NUMBER = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
-FILES_PER_LOAD = 10_000
+FILES_PER_LOAD = 500_000
+
+
+class IncompleteLoadError(RuntimeError):
+    """A load didn't account for every file and record that it was given, and so doesn't count."""
 
 
 def archived_records(archive: DataFrame, share_above_bytes: int = 2**21) -> DataFrame:
@@ -84,7 +89,7 @@ def screen_records(records: DataFrame) -> DataFrame:
 
 def good_rows(screened: DataFrame) -> DataFrame:
     """The typed session rows among screened records."""
-    return screened.where("kind = 'rows'").drop("kind", "reason", "record")
+    return screened.where("kind = 'rows'").drop("kind", "reason", "record", "records_read")
 
 
 def quarantined(screened: DataFrame) -> DataFrame:
@@ -110,6 +115,15 @@ def file_findings(records: DataFrame) -> DataFrame:
     return counted.selectExpr("file_name", "accepted", missing, *tallies)
 
 
+def _check_complete(files: DataFrame, written: DataFrame) -> None:
+    """Each file must have its one header row and, unless it was refused whole, a row for every record read."""
+    owed = "CASE WHEN records_read IS NULL THEN -1 WHEN reason IS NULL THEN records_read ELSE 0 END"
+    found = written.selectExpr("file_name", "int(records_read IS NOT NULL) AS files", f"{owed} AS rows")
+    balances = found.union(files.selectExpr("file_name", "-1", "0")).groupBy("file_name").sum()
+    if uneven := balances.where("`sum(files)` <> 0 OR `sum(rows)` <> 0").take(3):
+        raise IncompleteLoadError(f"Records read and stored differ for {[row.file_name for row in uneven]}")
+
+
 class ExportStore:
     """The typed rows of all loaded files, stored together with the quarantine and the list of those files.
 
@@ -117,30 +131,26 @@ class ExportStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-        """`prepare` is a row-by-row step, such as cleaning, to apply to records before they are stored."""
+        """`prepare` is a row-by-row step, such as cleaning, before records are stored; it may change their `kind`."""
         sessions = ", ".join(f"`{name}` {kind}" for name, kind in SESSION_TYPES.items())
-        schema = f"file_name string, kind string, reason string, record string, {sessions}"
+        schema = f"file_name string, kind string, reason string, record string, records_read bigint, {sessions}"
         self._table = Table(spark, path, schema, Layout(partition_by=("kind",)))
         self._prepare = prepare or (lambda records: records)
 
-    def load(
-        self,
-        folder: str,
-        announced: DataFrame | None = None,
-        files_per_load: int = FILES_PER_LOAD,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-    ) -> None:
-        """Load the folder's files that aren't loaded yet, `files_per_load` at a time.
-
-        With `announced`, only files whose `file_name` it holds are read; empty ones are noted regardless.
-        """
-        source = CsvFolder(self._table.spark, folder, SESSION_COLUMNS, whole_file_bytes)
-        files = source.files().join(self.loaded_files(), "file_name", "left_anti")
-        if announced is not None:
-            files = files.where((F.col("size") == 0) | F.col("file_name").isin(announced.select("file_name")))
-        waiting = files.select("uri_name", "size").toLocalIterator()
-        while sizes := dict(islice(waiting, files_per_load)):
-            self._table.append(self._prepare(screen_records(source.records(sizes))))
+    def load(self, folder: str, **options: int) -> None:
+        """Load the folder's files that aren't loaded yet; the options are those of `load_files`."""
+        self.load_files(listed_files(self._table.spark, folder), **options)
+
+    def load_files(self, files: DataFrame, files_per_load: int = FILES_PER_LOAD, block_bytes: int = BLOCK_BYTES) -> None:
+        """Load those files, given by `uri`, whose names aren't loaded yet, about `files_per_load` in each write."""
+        named = files.select("uri", plain_name("uri"))
+        if self._table.exists():
+            named = named.join(self.loaded_files().join(named, "file_name", "left_semi"), "file_name", "left_anti")
+        with Workspace(files.sparkSession, "files") as workspace:
+            for wave in in_waves(named, ["file_name"], workspace, files_per_load):
+                records = screen_records(file_records(wave, SESSION_COLUMNS, block_bytes))
+                self._table.append(self._prepare(records), check=partial(_check_complete, wave))
+        self._table.pack()
 
     def rows(self) -> DataFrame:
         """`file_name` and the session columns of every good record."""

@@ -1,10 +1,17 @@
 """Folder operations on whatever file system Spark is configured for."""
 
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which a Python worker reaches what Spark calls `uri`."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
@@ -20,9 +27,13 @@ class Folder:
         """Create the folder unless it exists."""
         self._system.mkdirs(self._location)
 
+    def exists(self) -> bool:
+        """Whether the folder exists."""
+        return self._system.exists(self._location)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it doesn't exist."""
-        if not self._system.exists(self._location):
+        if not self.exists():
             return []
         paths = self._hadoop.FileUtil.stat2Paths(self._system.listStatus(self._location))
         # One string, `{path,path}`, crosses from the JVM far faster than one object per entry.
@@ -47,7 +58,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-        if self._system.exists(self._location):
+        if self.exists():
             raise FileExistsError(self.path)
         self.create()
         self._system.deleteOnExit(self._location)

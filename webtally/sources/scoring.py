@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtally.functions.responses import is_success
-from webtally.sources.http import Response, Transport, UrllibTransport, attempt
+from webtally.sources.http import HttpSession, Response, Transport, attempt
 
 # Takes one text and gives the service's reply. It runs on the executors, so it must be picklable.
 ScoringService = Callable[[str], Response]
@@ -24,7 +24,7 @@ class HttpScorer:
     """A service that takes a POST with the text in the query parameter `text`."""
 
     url: str
-    transport: Transport = field(default_factory=UrllibTransport)
+    transport: Transport = field(default_factory=HttpSession)
     timeout_seconds: float = 5
 
     def __call__(self, text: str) -> Response:

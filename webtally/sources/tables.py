@@ -2,7 +2,8 @@
 
 Spark's overwrite mode deletes the old data before the new data exists, and its append mode repeats rows
 when a job is run again. Here each write goes to a new subfolder and counts only once an empty marker file
-names it. Nothing is changed in place or deleted. A table has one writer at a time.
+names it. No data is changed in place or deleted; the markers of superseded writes are filed away, so that a
+read lists only those that matter. A table has one writer at a time.
 """
 
 import uuid
@@ -32,18 +33,33 @@ class Layout:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    # Spark reads files in any order, so a table with an order is sorted again by each read.
+    sort: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 PARQUET = Layout()
 
 
 class Commit(NamedTuple):
-    """One finished write. Ids sort in the order of writing."""
+    """One finished write. Ids sort in the order of writing.
+
+    Its mode is `append`, `replace`, or `pack-N` if it holds the rows of the writes from number N on.
+    """
 
     id: str
     mode: str
     tag: str
 
+    @property
+    def number(self) -> int:
+        """How many writes came before this one."""
+        return int(self.id.partition("-")[0])
+
+    @property
+    def covers_from(self) -> int:
+        """The number of the first write that this one stands for."""
+        return self.number if self.mode == "append" else int(self.mode.partition("-")[2] or 0)
+
     @property
     def marker(self) -> str:
         """The name of the file that makes this write count."""
@@ -56,8 +72,12 @@ class Commit(NamedTuple):
         return cls(commit_id, mode, unquote(".".join(tag)))
 
 
-def _last_replacement(commits: list[Commit]) -> int:
-    return max((at for at, commit in enumerate(commits) if commit.mode == "replace"), default=0)
+def _live(commits: list[Commit]) -> list[Commit]:
+    live = []
+    for commit in reversed(commits):
+        if not live or commit.number < live[-1].covers_from:
+            live.append(commit)
+    return live[::-1]
 
 
 class Table:
@@ -70,26 +90,39 @@ class Table:
         self._declared = self._schema = StructType.fromDDL(schema) if schema else None
         self._markers = Folder(spark, f"{path}/_markers")
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        return [Commit.of_marker(name) for name in self._markers.names()]
-
     def live_commits(self) -> list[Commit]:
-        """The writes that make up the table now: the last replacement and the appends after it."""
-        commits = self.commits()
-        return commits[_last_replacement(commits) :]
+        """The writes that make up the table now, oldest first."""
+        return _live(self._listed_commits())
+
+    def writes(self) -> int:
+        """The number of writes that have finished so far."""
+        return 1 + max((commit.number for commit in self._listed_commits()), default=-1)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.commits())
+        return self.writes() > 0
 
     def has(self, tag: str) -> bool:
         """Whether the write with this tag has finished."""
-        return any(commit.tag == tag for commit in self.commits())
+        return any(commit.tag == tag for commit in self._listed_commits()) or self._superseded(tag).exists()
+
+    def append(self, rows: DataFrame, tag: str = "", check: Callable[[DataFrame], None] | None = None) -> None:
+        """Add rows, matched to the table's columns by name and cast to its types.
+
+        `check` sees the rows as written, and keeps them from counting if it raises.
+        """
+        self._write(rows, "append", tag, check)
+
+    def pack(self, fan_in: int = 16) -> None:
+        """Rewrite the latest writes as one once `fan_in` of them are of like size, counted in the writes they hold.
 
-    def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Add rows to the table; they are matched to its columns by name and cast to its types."""
-        self._write(rows, "append", tag)
+        Called after each append, it keeps both the live writes and the rewrites of a row logarithmic in number.
+        """
+        live = self.live_commits()
+        sizes = [commit.number - commit.covers_from + 1 for commit in live]
+        for start in range(len(live) - fan_in + 1):
+            if sum(sizes[start:]) >= fan_in * sizes[start]:
+                return self._write(self.read_commits(live[start:]).drop(COMMIT), f"pack-{live[start].covers_from}")
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make `rows`, which may be computed from this table, its whole content."""
@@ -97,7 +130,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't change the returned frame."""
-        return self.read_commits(self.live_commits()).drop(COMMIT)
+        return self.layout.sort(self.read_commits(self.live_commits()).drop(COMMIT))
 
     def read_commits(self, commits: list[Commit]) -> DataFrame:
         """The rows of some writes, with the write's id in an extra column."""
@@ -119,22 +152,35 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders of replaced writes, which a retention job may remove once nobody is reading them."""
-        commits = self.commits()
-        return [self.folder(commit) for commit in commits[: _last_replacement(commits)]]
+        by_tag = Folder(self.spark, f"{self.path}/_superseded")
+        markers = [name for tag in by_tag.names() for name in Folder(self.spark, f"{by_tag.path}/{tag}").names()]
+        return [self.folder(Commit.of_marker(name)) for name in sorted(markers)]
 
-    def _write(self, rows: DataFrame, mode: str, tag: str) -> None:
-        earlier = self.commits()
-        if tag and any(commit.tag == tag for commit in earlier):
+    def _listed_commits(self) -> list[Commit]:
+        return [Commit.of_marker(name) for name in self._markers.names()]
+
+    def _superseded(self, tag: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/_superseded/tag={quote(tag, safe='')}")
+
+    def _write(self, rows: DataFrame, mode: str, tag: str = "", check: Callable | None = None) -> None:
+        if tag and self.has(tag):
             return
-        if mode == "append" and earlier:
+        earlier = self._listed_commits()
+        if mode != "replace" and earlier:
             schema = self._schema or self.read_commits(earlier[-1:]).drop(COMMIT).schema
         else:
             schema = self._declared or rows.schema.toNullable()
-        commit = Commit(f"{len(earlier):09d}-{uuid.uuid4().hex[:12]}", mode, tag)
+        commit = Commit(f"{earlier[-1].number + 1 if earlier else 0:09d}-{uuid.uuid4().hex[:12]}", mode, tag)
         writer = rows.to(schema).write.format(self.layout.format).options(**self.layout.options)
         writer.partitionBy(*self.layout.partition_by).save(self.folder(commit))
+        if check:
+            check(self.read_commits([commit]))
         self._markers.touch(commit.marker)
         self._schema = schema
+        for old in set(earlier) - set(_live([*earlier, commit])):
+            filed = self._superseded(old.tag)
+            filed.create()
+            self._markers.move(old.marker, filed)
 
 
 class MergedTable(Table):
@@ -162,9 +208,9 @@ class MergedTable(Table):
         if len(self.live_commits()) > self.compact_after:
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda changes: changes) -> DataFrame:
+        """The current rows, or those that follow from the changes that `narrow` keeps, which saves folding all."""
         commits = self.live_commits()
-        rows = self.read_commits(commits)
+        rows = narrow(self.read_commits(commits))
         unfolded = any(commit.mode == "append" for commit in commits)
         return (self.fold(rows) if unfolded else rows).drop(COMMIT)

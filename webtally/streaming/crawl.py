@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from webtally.operators.catalog.request_log import activity_spans, health_windows, join_spans, request_outcomes
 from webtally.operators.catalog.titles import logged_titles
 from webtally.operators.groups import latest_per_group, lookup
-from webtally.runtime import materialize
+from webtally.runtime import Workspace
 from webtally.schemas import FETCH_ORDER
 from webtally.sources.folds import latest_row
 from webtally.streaming.job import TableJob
@@ -60,19 +60,30 @@ class CrawlRuns(TableJob):
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Write the runs that the batch changes, and withdraw those that it joins to an earlier one."""
-        spans = materialize(activity_spans(batch))
-        stored = spans.limit(0)
-        if self.table.exists():
-            sites = spans.select("site").distinct()
-            stored = lookup(self.table.read().drop("superseded"), sites, ["site"], "left_semi")
-        before = stored.selectExpr("site", "started_at", "requests AS requests_before")
-        runs = join_spans(stored.unionByName(spans)).join(before, ["site", "started_at"], "full")
-        changed = runs.where("requests IS DISTINCT FROM requests_before").drop("requests_before")
-        self.table.merge(changed.withColumn("superseded", F.isnull("requests")), tag)
+        with Workspace(batch.sparkSession, "batch") as workspace:
+            spans = workspace.store(activity_spans(batch))
+            stored = self.runs_near(spans) if self.table.exists() else spans.limit(0)
+            before = stored.selectExpr("site", "started_at", "requests AS requests_before", "ended_at AS ended_before")
+            runs = join_spans(stored.unionByName(spans)).join(before, ["site", "started_at"], "full")
+            changes = runs.where("requests IS DISTINCT FROM requests_before").selectExpr(
+                *spans.columns, "requests IS NULL AS superseded", "date(coalesce(ended_at, ended_before)) AS last_day"
+            )
+            self.table.merge(changes, tag)
+
+    def runs_near(self, spans: DataFrame) -> DataFrame:
+        """The stored runs that new spans could join. Files of earlier days are skipped, and other sites not folded."""
+        since = spans.agg(F.date_sub(F.min("started_at").cast("date"), 1)).first()[0]
+
+        # A run's last day only grows, so if any of its versions passes this filter, its latest does.
+        def touched(changes: DataFrame) -> DataFrame:
+            recent = changes.where(F.col("last_day") >= F.lit(since))
+            return lookup(recent, spans.select("site").distinct(), ["site"], "left_semi")
+
+        return self.table.read(touched).select(spans.columns)
 
     def fold(self, changes: DataFrame) -> DataFrame:
         """A run is known by its start, and stands until it is superseded."""
-        return latest_row(["site", "started_at"])(changes).where("NOT superseded")
+        return latest_row(["site", "started_at"])(changes).where("NOT superseded").sortWithinPartitions("last_day")
 
     def read(self) -> DataFrame:
         """The current runs, open ones included."""

@@ -17,8 +17,9 @@ class LabelledSentences(TableJob):
         return first_deliveries(sentences.select("sentence_id", "submitted_at", text_label()), "sentence_id")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        """Append the batch; rows never change, so there is nothing to compact."""
+        """Append the batch; rows never change, so small writes need only be packed together now and then."""
         self.table.append(batch, tag)
+        self.table.pack()
 
 
 class UnansweredSentences(TableJob):

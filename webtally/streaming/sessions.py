@@ -1,42 +1,55 @@
 """Live session tables. The jobs over hits keep running sums in Spark's state and never reread a batch."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from webtally.operators.sessions.cleaning import apply_rules
+from webtally.operators.sessions.cleaning import apply_rules, fill_zeros, is_priced, unify_spellings
 from webtally.operators.sessions.engagement import MEASURES, engagement_sums, long_stay_visitors
 from webtally.operators.sessions.products import AMOUNTS, has_high_refunds, product_totals, with_net_revenue
 from webtally.operators.sessions.revenue import REVENUE, channel_totals, leading_channels
-from webtally.runtime import materialize
+from webtally.runtime import Workspace
 from webtally.schemas import CHANNEL, PRODUCT, REQUIRED_COLUMNS, VISITOR
-from webtally.sources.csv_files import plain_name
+from webtally.sources.csv_files import listed_files, plain_name
 from webtally.sources.exports import ExportStore
 from webtally.sources.folds import latest_row
 from webtally.streaming.job import StreamingJob, TableJob
 
 
+def _cleaned(records: DataFrame) -> DataFrame:
+    """Apply the shop's rules. Rows priced at 0 are set aside, not dropped, so that every record is accounted for."""
+    kind = F.when(is_priced(), F.col("kind")).otherwise("zero_priced")
+    return unify_spellings(fill_zeros(records)).withColumn("kind", kind)
+
+
 class CleanExports(StreamingJob):
     """Loads and cleans the session CSV files that arrive in `inbox`; they must be moved there whole."""
 
     def __init__(self, spark: SparkSession, folder: str, inbox: str):
         super().__init__(spark, folder)
         self.inbox = inbox
-        self.store = ExportStore(spark, f"{folder}/table", prepare=apply_rules)
+        self.store = ExportStore(spark, f"{folder}/table", prepare=_cleaned)
 
     def transform(self) -> DataFrame:
-        """The names of arriving files. The store reads them, so that a huge one is split over tasks."""
+        """The addresses of arriving files. The store reads them, so that a huge one is split over tasks."""
         columns = "path string, modificationTime timestamp, length bigint, content binary"
         # By default Spark ignores a file that is dated a week before the newest one.
         arrivals = self.spark.readStream.load(self.inbox, "binaryFile", columns, maxFileAge="36500d")
-        return arrivals.select(plain_name())
+        return arrivals.selectExpr("_metadata.file_path AS uri")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Load the batch's files; the store itself refuses to load one twice."""
-        self.store.load(self.inbox, announced=batch)
+        self.store.load_files(batch)
 
     def read(self) -> DataFrame:
         """The cleaned rows, with their `file_name`."""
         return self.store.rows()
 
+    def quarantine(self) -> DataFrame:
+        """Refused files and bad records. A stream never announces an empty file, so those are looked up here."""
+        listed = listed_files(self.spark, self.inbox).select(plain_name("uri"))
+        empty = listed.subtract(self.spark.read.load(self.inbox, "binaryFile").select(plain_name("_metadata.file_path")))
+        return self.store.quarantine().union(empty.selectExpr("file_name", "'missing_columns'", "NULL"))
+
 
 class ChannelLeaderboard(TableJob):
     """The five best channels of the country with the most revenue."""
@@ -50,8 +63,9 @@ class ChannelLeaderboard(TableJob):
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Replace the leaderboard."""
-        best = leading_channels(materialize(batch))
-        self.table.replace(best.withColumn("total_revenue", best["total_revenue"].cast("double")), tag)
+        with Workspace(batch.sparkSession, "batch") as workspace:
+            best = leading_channels(workspace.store(batch))
+            self.table.replace(best.withColumn("total_revenue", best["total_revenue"].cast("double")), tag)
 
 
 class RefundFlags(TableJob):
