@@ -74,8 +74,9 @@ def repeated_spans(docs: DataFrame, matcher: Matcher, hot_units: int) -> DataFra
     """
     texts = docs.select(*document_key(), F.col("text").cast("string"))
     with Workspace(docs.sparkSession, "repeats") as workspace, releasing_shuffles(docs.sparkSession):
-        runs = workspace.store(map_batches(texts, partial(_list_runs, matcher), _RUNS))
-        wanted = workspace.store(_shared_runs(runs, matcher, hot_units))
+        with Workspace(docs.sparkSession, "runs") as listing:
+            runs = listing.store(map_batches(texts, partial(_list_runs, matcher), _RUNS))
+            wanted = workspace.store(_shared_runs(runs, matcher, hot_units))
         excerpts = map_batches(texts.join(wanted, list(KEY)), partial(_cut_excerpts, matcher), _EXCERPTS)
         gathered = excerpts.repartition("key").sortWithinPartitions(*_ORDER)
         spans = map_batches(gathered, partial(_match_excerpts, matcher), _SPANS)
