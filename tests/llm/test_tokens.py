@@ -17,7 +17,7 @@ from webtally.llm.texts import Texts
 from webtally.llm.tokens import Encoder, tokenizer_file
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-PARTS = [*" \n\t\r\x0b\x1c\x85\xa0  　﻿́\0aZé7.'Σİ日\U0001f600", "  ", "'s", "the", "<|endoftext|>"]
+PARTS = [*" \n\t\r\x0b\x1c\x85\xa0  　﻿́\0aZé7.,'Σİ日\U0001f600", "  ", "'s", "the", " word", "<|endoftext|>"]
 
 
 @cache
@@ -41,10 +41,12 @@ def test_any_text_gets_the_ids_of_the_tokenizer(name, texts):
 
 @pytest.mark.parametrize("name", FILES)
 def test_forgetting_words_changes_nothing(monkeypatch, name):
-    monkeypatch.setattr(tokens, "_CACHED_WORDS", 50)
-    for seed in range(4):
-        assert_same_ids(*loaded(name), [prose(seed, 300), *ODD_TEXTS])
-    assert len(loaded(name)[0]._words) <= 50
+    monkeypatch.setattr(tokens, "_WORD_SLOTS", 16)
+    monkeypatch.setattr(tokens, "_MAX_IDS", 6000)
+    tokenizer = loaded(name)[1]
+    encoder = Encoder(tokenizer.to_str())
+    for seed in range(6):
+        assert_same_ids(encoder, tokenizer, [prose(seed, 300), *ODD_TEXTS])
 
 
 def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts():

@@ -53,7 +53,7 @@ class TokenFiles:
         tokenizer_path: str,
         end_id: int,
         max_bits: int = 20,
-        block_tokens: int = 1 << 18,
+        block_tokens: int = 1 << 19,
         interval: int = 256,
     ) -> None:
         """Tokenise all documents, close each with `end_id`, and code them by the counts of the whole corpus.

@@ -11,17 +11,22 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from webtally.llm.arrays import offsets_of, ranges
+from webtally.llm.arrays import distinct, offsets_of, ranges
 from webtally.llm.documents import in_chunks
-from webtally.llm.texts import CHUNK_BYTES, Texts, chunks
+from webtally.llm.texts import Texts, Words
 
 # Ids are stored and exchanged as little-endian unsigned 32-bit integers.
 TOKEN = np.dtype("<u4")
 
-_CACHED_WORDS = 600_000
+# A worker remembers at most this many words and ids, which take 80 MB.
+_WORD_SLOTS, _MAX_IDS = 1 << 21, 1 << 23
+_WORDS_PER_CALL = 256
+_BYTE_LEVEL_SPACE = "Ġ"
+
 _VISIBLE_ASCII = np.array([0x21 <= value <= 0x7E for value in range(256)])
 # Every Unicode space outside ASCII begins with the byte C2, E1, E2 or E3.
 _BEGINS_NO_SPACE = _VISIBLE_ASCII | np.array([value > 0xC2 and not 0xE1 <= value <= 0xE3 for value in range(256)])
+_ASCII_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 _PROBE = "It's  a\ttest.\n\nOf the 12 345 écoles ΣΑΣ , ́x   y!\n  and   so on \r\n... 日本 語 "
 
 
@@ -33,26 +38,31 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times as fast.
 
-    Texts are cut before spaces, where no token can cross, and the ids of the most used words are remembered. A
-    tokenizer for which cutting changes the ids of a probe text is given whole texts instead.
+    Texts are cut into words at places that no token can cross, and the ids of words are remembered. A tokenizer
+    for which cutting changes the ids of a probe text is given whole texts instead.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._lengths, self._uses = np.zeros(0, TOKEN), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # Each word has one slot, where it displaces any other: its hash, its first bytes, and where its ids are.
+        self._slots = np.zeros((_WORD_SLOTS, 3), np.int64)
+        self._ids = bytearray()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and each text's number of ids."""
-        edges = _word_edges(texts) if self._cuts_are_safe else texts.offsets
-        entries = self._entries(_strings(texts, edges))
-        lengths = self._lengths[entries]
-        ids = self._ids[ranges(offsets_of(self._lengths)[entries], lengths)]
-        self._forget_rare_words()
-        return ids, np.diff(offsets_of(lengths)[np.searchsorted(edges, texts.offsets)])
+        if len(self._ids) > TOKEN.itemsize * _MAX_IDS:
+            self._slots[:], self._ids = 0, bytearray()
+        edges = _word_edges(texts) if self._cuts_are_safe else distinct(texts.offsets)
+        words = Words(texts, edges[:-1], edges[1:], np.searchsorted(edges, texts.offsets))
+        places = self._look_up(words)
+        lengths = places & 0xFFFFFFFF
+        ids = np.frombuffer(self._ids, TOKEN).take(ranges(places >> 32, lengths))
+        return ids, np.diff(offsets_of(lengths)[words.offsets])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -60,36 +70,56 @@ class Encoder:
 
     @cached_property
     def _cuts_are_safe(self) -> bool:
-        whole = pa.array([_PROBE])
-        probe = Texts.of(whole)
-        return np.array_equal(self._tokenize(whole)[0], self._tokenize(_strings(probe, _word_edges(probe)))[0])
-
-    def _tokenize(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.zeros(0, TOKEN)], []
-        for part in chunks(strings, 1 << 14):
-            encodings = self._tokenizer.encode_batch_fast(strings[part].to_pylist(), add_special_tokens=False)
-            rows = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(rows), TOKEN))
-            lengths += map(len, rows)
-        return np.concatenate(ids), np.array(lengths, np.int64)
-
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """Where each word stands among the remembered ones, after adding those that are new."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        entries, self._words = coded.indices.to_numpy()[known:], coded.dictionary
-        ids, lengths = self._tokenize(self._words[known:])
-        self._ids, self._lengths = np.append(self._ids, ids), np.append(self._lengths, lengths)
-        self._uses = np.pad(self._uses, (0, len(lengths))) + np.bincount(entries, minlength=len(self._words))
-        return entries
-
-    def _forget_rare_words(self) -> None:
-        if len(self._words) <= _CACHED_WORDS and len(self._ids) <= 8 * _CACHED_WORDS:
-            return
-        kept = np.argsort(-self._uses, kind="stable")[: _CACHED_WORDS * 3 // 4]
-        kept = np.sort(kept[np.cumsum(self._lengths[kept]) <= 6 * _CACHED_WORDS])
-        self._ids = self._ids[ranges(offsets_of(self._lengths)[kept], self._lengths[kept])]
-        self._words, self._lengths, self._uses = self._words.take(kept), self._lengths[kept], self._uses[kept]
+        whole = _PROBE + " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = Texts.of(pa.array([whole]))
+        edges = _word_edges(probe)
+        words = [word.decode() for word in probe.cut(edges[:-1], edges[1:])]
+        return self._one_by_one([whole])[0] == self._one_by_one(words)[0]
+
+    @cached_property
+    def _word_marks(self) -> tuple[np.ndarray, bool]:
+        """Which ids mark the border of a word, and whether they stand at its end and not at its start."""
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        is_mark = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            is_mark[number] = token.endswith(suffix) if suffix else token.startswith(_BYTE_LEVEL_SPACE)
+        return is_mark, bool(suffix)
+
+    def _look_up(self, words: Words) -> np.ndarray:
+        """For each word the start and, in the low half, the number of its ids among those remembered."""
+        hashes, leading = words.hashes.view(np.int64), words.leading(8).view(np.int64)
+        slots = hashes & (_WORD_SLOTS - 1)
+        known_hashes, known_leading, places = self._slots.take(slots, axis=0).T
+        missing = np.flatnonzero((known_hashes != hashes) | (known_leading != leading))
+        _, firsts, same_as = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        new = missing[firsts]
+        places[missing] = self._remember([word.decode() for word in words.cut(new, new + 1)])[same_as]
+        self._slots[slots[new]] = np.column_stack([hashes[new], leading[new], places[new]])
+        return places
+
+    def _remember(self, words: list[str]) -> np.ndarray:
+        places = np.zeros(len(words), np.int64)
+        plain = np.array([word[0] == " " and word[1:].isalpha() for word in words], bool) & self._cuts_are_safe
+        for chosen, tokenize in ((plain, self._in_one_text), (~plain, self._one_by_one)):
+            numbers = np.flatnonzero(chosen)
+            for start in range(0, len(numbers), _WORDS_PER_CALL):
+                part = numbers[start : start + _WORDS_PER_CALL]
+                ids, lengths = tokenize([words[number] for number in part.tolist()])
+                places[part] = (len(self._ids) // TOKEN.itemsize + offsets_of(lengths)[:-1]) << 32 | lengths
+                self._ids += np.array(ids, TOKEN).tobytes()
+        return places
+
+    def _one_by_one(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        rows = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return list(chain.from_iterable(rows)), np.fromiter(map(len, rows), np.int64)
+
+    def _in_one_text(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """Encode words of a space and letters as one text, at half the cost, if the ids show where to cut it again."""
+        (ids, _), (is_mark, marks_end) = self._one_by_one(["".join(words)]), self._word_marks
+        marks = np.flatnonzero(is_mark[ids])
+        if len(marks) != len(words):
+            return self._one_by_one(words)
+        return ids, np.diff(marks, prepend=-1) if marks_end else np.diff(marks, append=len(ids))
 
 
 class SharedTokenizer:
@@ -103,21 +133,22 @@ class SharedTokenizer:
         """Chunks of rows, each with the ids of its texts, every one closed by the end id, and their lengths."""
         # A worker keeps a broadcast value between tasks, and with it the words that this encoder has seen.
         shared = self._shared.value
-        encoder = shared.setdefault("encoder", Encoder(shared["definition"]))
-        for batch in in_chunks(batches, 3 * CHUNK_BYTES):
-            ids, lengths = encoder.encode(Texts.of(batch["text"]))
+        if "encoder" not in shared:
+            shared["encoder"] = Encoder(shared["definition"])
+        for batch in in_chunks(batches):
+            ids, lengths = shared["encoder"].encode(Texts.of(batch["text"]))
             yield batch, np.insert(ids, np.cumsum(lengths), self._end_id), lengths + 1
 
 
 def _word_edges(texts: Texts) -> np.ndarray:
-    """The borders of texts, and the spaces and line ends that certainly open a new stretch of tokens."""
-    data = np.frombuffer(texts.raw + b" ", np.uint8)
-    gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    safe = _VISIBLE_ASCII[data[gaps - 1]] | ((data[gaps] == ord(" ")) & _BEGINS_NO_SPACE[data[gaps + 1]])
+    """The borders of texts, and the places at spaces, line ends, commas and stops where a token certainly begins."""
+    data = np.frombuffer(texts.raw + b"\0", np.uint8)
+    spaces, line_ends = np.flatnonzero(data == ord(" ")), np.flatnonzero(data == ord("\n"))
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    line_ends = line_ends[_VISIBLE_ASCII[data[line_ends - 1]]]
     is_edge = np.zeros(len(data), bool)
-    is_edge[gaps[safe]] = is_edge[texts.offsets] = True
+    is_edge[spaces] = _BEGINS_NO_SPACE[data[spaces + 1]]
+    is_edge[stops] = _ASCII_LETTER[data[stops - 1]]
+    is_edge[line_ends[_BEGINS_NO_SPACE[data[line_ends + 1]]] + 1] = True
+    is_edge[line_ends] = is_edge[texts.offsets] = True
     return np.flatnonzero(is_edge)
-
-
-def _strings(texts: Texts, edges: np.ndarray) -> pa.Array:
-    return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(texts.raw))
