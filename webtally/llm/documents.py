@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,6 +16,7 @@ from webtally.llm.texts import CHUNK_BYTES, Texts, chunks
 KEY = ("id", "variant")
 
 _NULL_ID = 2**63 - 1
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def document_key() -> list[Column]:
@@ -41,6 +42,7 @@ def map_texts(compute: Callable[..., pa.Array], result_type: str, *more: Column)
         parts = [compute(Texts.of(text[part]), *(other[part] for other in others)) for part in chunks(text)]
         return pa.concat_arrays([pa.array([], arrow_type), *(part.cast(arrow_type) for part in parts)])
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(F.col("text").cast("string"), *more)
 
 
@@ -52,6 +54,7 @@ def map_batches(rows: DataFrame, transform: Callable[[Iterator], Iterable[dict]]
         for columns in transform(batches):
             yield pa.record_batch({name: columns[name] for name in arrow_schema.names}).cast(arrow_schema)
 
+    _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
@@ -82,5 +85,14 @@ def rows_where(docs: DataFrame, annotate: Callable[[DataFrame], DataFrame], cond
     return annotate(docs.select(F.struct("*").alias("row"), "doc_id", "text")).where(condition).select("row.*")
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, hand texts to Python 4 MB at a time; each batch is held in several copies.
+
+    Spark reads the setting only when a frame is computed, so it has to stay set. It changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+
+
 def _unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
