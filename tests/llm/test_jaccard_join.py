@@ -59,6 +59,11 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 10 * len(copies)
 
 
+def test_a_large_group_of_near_misses_is_not_compared_in_pairs(spark):
+    docs = spark.range(150_000).selectExpr("id AS doc_id", f"concat('{passage(1, 22)} a', id, ' b', id) AS text")
+    assert similarity_components(docs, 3, 90).where("component_id <> doc_id").isEmpty()
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     long_text, other = passage(1, 200_000), passage(2, 30)
     corpus = [(5, long_text), (4, f"{long_text} more"), (3, f"{long_text[:900_000]} {passage(3, 100_000)}")]

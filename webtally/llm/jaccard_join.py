@@ -42,8 +42,9 @@ def similarity_components(
     lower case; with fewer than `shingle_words` words, the whole sequence is one shingle. Shingles are compared by
     64-bit hash. Gives for every row `doc_id`, `n_shingles` and `component_id`, the least id in its component.
 
-    A null or wordless text has an empty set and links with nothing; long texts count whole. Repeated rows each
-    get their result, and a null id is the last of its component. Other columns are ignored.
+    A null or wordless text has an empty set and links with nothing; long texts count whole. Repeated rows each get
+    their result, and a null id is the last of its component. An empty table gives an empty result. Other columns are
+    ignored, whatever their names.
     """
     return _components(docs, shingle_words, min_percent, fragments).select("doc_id", "n_shingles", "component_id")
 
@@ -130,13 +131,19 @@ class _Join:
         return _distinct_pairs(lookup(self._postings, centres, ["shingle"], "inner"))
 
     def pairs_across(self, components: DataFrame) -> DataFrame:
-        """All pairs that may link and lie in different components; whole components are ruled out first."""
+        """All pairs that may link and lie in different components; whole components are ruled out first.
+
+        The smaller set of a link reaches at least its own size. Sets that all just miss each other don't, so
+        however many share a shingle, they never meet.
+        """
         postings = _with_component(self._postings, components)
-        bounds = postings.groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+        smaller = postings.where("reach >= size")
+        bounds = smaller.groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
         others = bounds.select("shingle", F.struct("component", "size", "reach").alias("other"))
-        facing = lookup(postings, others, ["shingle"], "inner").where(_sizes_fit() & F.expr("component < other.component"))
+        apart = F.expr("component < other.component OR component > other.component AND reach < size")
+        facing = lookup(postings, others, ["shingle"], "inner").where(apart & _sizes_fit())
         facing = facing.select("shingle", "other.component", "node", "size", "reach")
-        members = postings.select("shingle", "component", F.struct("node", "size", "reach").alias("other"))
+        members = smaller.select("shingle", "component", F.struct("node", "size", "reach").alias("other"))
         return _distinct_pairs(lookup(facing, members, ["shingle", "component"], "inner"))
 
     def links(self, pairs: DataFrame) -> DataFrame:
