@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from itertools import combinations, groupby
+from itertools import combinations
 
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -17,8 +17,9 @@ def windows(sequence, size: int) -> list:
 
 
 def spans(places: set[int]) -> list[dict]:
-    runs = [[place for _, place in run] for _, run in groupby(enumerate(sorted(places)), lambda pair: pair[1] - pair[0])]
-    return [{"start": run[0], "stop": run[-1] + 1} for run in runs]
+    starts = sorted(place for place in places if place - 1 not in places)
+    stops = sorted(place + 1 for place in places if place + 1 not in places)
+    return [{"start": start, "stop": stop} for start, stop in zip(starts, stops)]
 
 
 def without_repeated_bytes(documents, size: int) -> list[tuple]:

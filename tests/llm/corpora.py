@@ -54,7 +54,7 @@ def collage(seed: int, count: int) -> list[tuple[int, str]]:
 
 
 # Texts at the edges: missing, blank, without separators, with NUL and with separators that aren't ASCII.
-ODD_TEXTS = (None, "", " \t\n\r\x0b\x0c", "x", "é" * 3000, "\0" * 300, "a b c\u0085d", "\U0001f600 " * 90)
+ODD_TEXTS = (None, "", " \t\n\r\x0b\x0c", "x", "é" * 3000, "\0" * 300, "a\xa0b\u2003c\x85d", "\U0001f600 " * 90)
 
 
 def odd_documents(first_id: int) -> list[tuple[int, str | None]]:

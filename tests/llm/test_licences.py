@@ -22,7 +22,8 @@ def scan(texts: list[str], templates=TEMPLATES, percent: int = 85) -> list[list[
 
 def test_every_template_is_told_from_all_others():
     found = scan([f"{prose(number, 30)} {template.text} {prose(1, 9)}" for number, template in enumerate(TEMPLATES)])
-    assert [[(match["licence"], match["dice"]) for match in own] for own in found] == [[(t.licence, 1)] for t in TEMPLATES]
+    for template, matches in zip(TEMPLATES, found, strict=True):
+        assert [(match["licence"], match["dice"]) for match in matches] == [(template.licence, 1)]
 
 
 @settings(max_examples=500, deadline=None)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same, final_plan, frame, rows
+from tests.helpers import assert_same, final_plan, frame
 from tests.llm import brute_force
 from tests.llm.corpora import DOCUMENTS, collage, documents, junk, odd_documents, prose
 from webtally.llm.quality_classifier import QualityClassifier
@@ -45,7 +45,8 @@ def test_measuring_stays_in_the_jvm_and_in_place(spark):
 
 
 def test_rules_drop_junk_and_forgive_an_oddity_that_good_documents_share(spark):
-    listed = [(number, prose(number, 300) + "".join(f"\n{word}" for word in "abcdefghij" * 3)) for number in range(300, 330)]
+    index = "".join(f"\n{letter}" for letter in "abcdefghij" * 3)
+    listed = [(number, prose(number, 300) + index) for number in range(300, 330)]
     short = [(400, prose(1, 49)), (401, None), (None, "")]
     judged = assess_quality(documents(spark, [*CLEAN, *JUNK, *listed, *short, (402, prose(1, 50)), CLEAN[0]]))
     assert judged.where("doc_id BETWEEN 300 AND 329 AND votes.repeated_lines = -1").count() > 15

@@ -35,12 +35,14 @@ def token_ids(corpus, name: str, end_id: int) -> dict[int, np.ndarray]:
 
 def recall_by_class(predictions, data_dir: str, label: str) -> list[float]:
     predicted = dict(rows(predictions))
-    pairs = np.array([(row[label], predicted[row["doc_id"]]) for row in load(data_dir, "labels") if row["doc_id"] in predicted])
+    labels = [row for row in load(data_dir, "labels") if row["doc_id"] in predicted]
+    pairs = np.array([(row[label], predicted[row["doc_id"]]) for row in labels])
     return [np.mean(pairs[pairs[:, 0] == value, 1] == value) for value in (0, 1)]
 
 
 def test_suffix_array_dedup(spark, tables, corpus):
-    expected = [(*row, len(spans), sha256(kept)) for *row, spans, kept in brute_force.without_repeated_bytes(corpus, 100)]
+    removals = brute_force.without_repeated_bytes(corpus, 100)
+    expected = [(*row, len(spans), sha256(kept)) for *row, spans, kept in removals]
     assert_same(queries.suffix_array_dedup(spark, tables), expected)
 
 

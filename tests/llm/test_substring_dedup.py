@@ -37,7 +37,7 @@ def test_a_lone_repeat_is_found_at_every_alignment(spark, length, removed):
         return f"{passage(10_000 + 2 * number + copy, lead)} own{copy} {passage(number, length)} end{copy}"
 
     leads = [(first, second) for first in range(18) for second in range(18)]
-    corpus = [(2 * number + copy, text(number, copy, pair[copy])) for number, pair in enumerate(leads) for copy in (0, 1)]
+    corpus = [(2 * at + copy, text(at, copy, pair[copy])) for at, pair in enumerate(leads) for copy in (0, 1)]
     assert set(rows(remove_repeated_words(documents(spark, corpus)).select("n_removed"))) == {(removed,)}
 
 
@@ -45,7 +45,8 @@ def test_kept_words_keep_their_spacing(spark):
     shared = passage(1, 40)
     corpus = [(1, f" One\n\ntwo {shared}\tthree  four\n"), (2, shared.replace(" ", "\n")), (3, "\tas it  was ")]
     result = remove_repeated_words(documents(spark, corpus))
-    assert dict(rows(result.select("doc_id", "kept_text"))) == {1: " One\n\ntwo three  four\n", 2: "", 3: "\tas it  was "}
+    kept = dict(rows(result.select("doc_id", "kept_text")))
+    assert kept == {1: " One\n\ntwo three  four\n", 2: "", 3: "\tas it  was "}
 
 
 def test_long_texts_are_searched_to_their_end(spark):

@@ -14,7 +14,8 @@ from webtally.llm.texts import Texts
 
 COLUMNS = ("doc_id", "n_bytes", "n_removed", "removed_spans", "kept_bytes")
 
-repetitive = st.lists(st.tuples(st.sampled_from([b"a", b"ab", b"\0", b"\xffb", b"abc"]), st.integers(1, 70)), min_size=1)
+periods = st.sampled_from([b"a", b"ab", b"\0", b"\xffb", b"abc"])
+repetitive = st.lists(st.tuples(periods, st.integers(1, 70)), min_size=1)
 
 
 def test_the_cover_has_every_difference():

@@ -34,7 +34,8 @@ def contamination(docs):
 
 
 def toxicity(docs):
-    return score_toxicity(docs, fit_toxicity(docs, frame(docs.sparkSession, "doc_id long, toxic int", [(1, 1), (2, 0)])))
+    labels = frame(docs.sparkSession, "doc_id long, toxic int", [(1, 1), (2, 0)])
+    return score_toxicity(docs, fit_toxicity(docs, labels))
 
 
 OPERATORS = {
@@ -49,7 +50,7 @@ OPERATORS = {
     "packing": lambda docs: pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 0),
     "token_files": through_token_files,
 }
-CORPUS = [(1, prose(1, 80)), (1, prose(1, 80)), (2, prose(1, 70)), (None, prose(2, 60)), (None, None), *odd_documents(9)]
+CORPUS = [*[(1, prose(1, 80))] * 2, (2, prose(1, 70)), (None, prose(2, 60)), (None, None), *odd_documents(9)]
 
 
 def with_clashing_columns(docs):

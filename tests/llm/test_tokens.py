@@ -17,7 +17,8 @@ from webtally.llm.texts import Texts
 from webtally.llm.tokens import Encoder, tokenizer_file
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-PARTS = [*" \n\t\r\x0b\x1c\x85\xa0  　﻿́\0aZé7.,'Σİ日\U0001f600", "  ", "'s", "the", " word", "<|endoftext|>"]
+SIGNS = " \n\t\r\x0b\x1c\x85\xa0\u2003\u2028\u3000\ufeff\u0301\0aZé7.,'Σİ日\U0001f600"
+PARTS = [*SIGNS, "  ", "'s", "the", " word", "<|endoftext|>"]
 
 
 @cache

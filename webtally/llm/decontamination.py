@@ -36,7 +36,9 @@ def find_contamination(
     and `stop` in words), `item_ids` (as sorted strings), and `contaminated` if `min_percent` of the words are hit.
 
     A null or wordless text, on either side, hits nothing; long texts are scanned whole. Each row is judged by
-    itself, whatever its id. Items that share an id are one item, and one with a null id hits but isn't listed.
+    itself, whatever its id. Items that share an id are one item, and one with a null id hits but isn't listed. An
+    empty table gives an empty result. Other columns pass through, unless a result column has their name.
+
     A hash set beyond `broadcast_bytes` is split into parts of about that size, and the corpus scanned for each.
     """
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))

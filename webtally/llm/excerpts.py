@@ -77,7 +77,9 @@ def repeated_spans(docs: DataFrame, matcher: Matcher, hot_units: int) -> DataFra
         with Workspace(docs.sparkSession, "runs") as listing:
             runs = listing.store(map_batches(texts, partial(_list_runs, matcher), _RUNS))
             wanted = workspace.store(_shared_runs(runs, matcher, hot_units))
-        excerpts = map_batches(texts.join(wanted, list(KEY)), partial(_cut_excerpts, matcher), _EXCERPTS)
+        # In a fixed order, so that a retried task settles the same hot windows as the lost one did.
+        holders = texts.join(wanted, list(KEY)).sortWithinPartitions(*KEY)
+        excerpts = map_batches(holders, partial(_cut_excerpts, matcher), _EXCERPTS)
         gathered = excerpts.repartition("key").sortWithinPartitions(*_ORDER)
         spans = map_batches(gathered, partial(_match_excerpts, matcher), _SPANS)
         span = F.struct("start", (F.col("start") + F.col("length")).alias("stop"))

@@ -32,7 +32,11 @@ _NAMES = {
     "CC-BY-ND-4.0": (RESTRICTED, "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0"),
     "CC-BY-NC-4.0": (RESTRICTED, "CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0"),
     "CC-BY-NC-SA-4.0": (RESTRICTED, "CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
-    "CC-BY-NC-ND-4.0": (RESTRICTED, "CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
+    "CC-BY-NC-ND-4.0": (
+        RESTRICTED,
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0",
+    ),
 }
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted

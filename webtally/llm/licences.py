@@ -36,13 +36,14 @@ _MATCHES = "array<struct<licence string, terms string, dice double, start long,
 def scan_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_percent: int = 85) -> DataFrame:
     """Add the `licences` found in each document, best first, and the strictest of their `terms`, without a shuffle.
 
-    Case, punctuation, spacing and a few equivalent words are normalised. A passage of any length and place matches
-    a template if the Dice coefficient of their bigram sets is `min_percent` or more. A match has `licence`, `terms`,
+    Case, punctuation, spacing and a few equivalent words are normalised. A passage of any length and place matches a
+    template if the Dice coefficient of their bigram sets is `min_percent` or more. A match has `licence`, `terms`,
     `dice`, and `start` and `stop` in bytes. Of overlapping matches the best stays; ties go to the longer template,
     then to the earlier place and the earlier template.
 
     A text without a match, such as a null or empty one, has no licences and null terms; long texts are scanned
-    whole. Each row is judged by itself, whatever its id. Other columns pass through.
+    whole. Each row is judged by itself, whatever its id. An empty table gives an empty result. Other columns pass
+    through, unless a result column has their name.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
@@ -50,8 +51,8 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
         raise ValueError("These templates are too large to broadcast; scan for them in several parts")
     matcher = docs.sparkSession.sparkContext.broadcast(TemplateMatcher(tuple(templates), min_percent))
     matches = map_texts(lambda texts: matcher.value.scan(texts), _MATCHES)
-    by_strictness = [F.when(F.array_contains("licences.terms", kind), kind) for kind in (RESTRICTED, COPYLEFT, PERMISSIVE)]
-    return with_fields(docs, F.struct(matches.alias("licences"))).withColumn("terms", F.coalesce(*by_strictness))
+    stated = [F.when(F.array_contains("licences.terms", kind), kind) for kind in (RESTRICTED, COPYLEFT, PERMISSIVE)]
+    return with_fields(docs, F.struct(matches.alias("licences"))).withColumn("terms", F.coalesce(*stated))
 
 
 def normalised_words(texts: Texts) -> Words:

@@ -69,7 +69,8 @@ class Ftrl:
         shards = 1 + text_bytes(examples) // self.shard_bytes
         drawn = examples.select(F.col("text").cast("string"), "label", F.xxhash64("doc_id", "text").alias("lot"))
         dealt = drawn.repartitionById(shards, F.pmod("lot", F.lit(shards)).cast("int"))
-        learned = map_batches(dealt.sortWithinPartitions("lot", "label"), partial(self._learn_shard, features), _WEIGHTS)
+        in_order = dealt.sortWithinPartitions("lot", "label")
+        learned = map_batches(in_order, partial(self._learn_shard, features), _WEIGHTS)
         mean = learned.groupBy("feature").agg(F.round(F.sum("weight") / shards, 9).alias("weight"))
         largest = mean.orderBy(F.col("feature") != _INTERCEPT, -F.abs("weight"), "feature").limit(self.max_weights)
         return LinearScorer(features, largest.toArrow().sort_by("feature"))

@@ -43,19 +43,21 @@ def pack_documents(
     """Tokenise all documents, close each with `end_id`, and pack them into sequences of at most `sequence_length`.
 
     Gives one row per piece: `doc_id`, `start` and `length` in the document, its `doc_tokens`, `sequence_id`, the
-    `offset` in that sequence, and the `ids` as little-endian 32-bit integers. Only the last sequence of each
-    stream, which has about `stream_bytes` of text, can be short. Sequence ids are unique but not consecutive.
+    `offset` in that sequence, and the `ids` as little-endian 32-bit integers. Only the last sequence of each stream,
+    which has about `stream_bytes` of text, can be short. Sequence ids are unique but not consecutive.
 
     A null or empty text is its end id alone, and a long one fills as many sequences as it needs. Every row is
-    packed, also a repeated one or one with a null id. Other columns are ignored.
+    packed, also a repeated one or one with a null id. An empty table gives an empty result. Other columns are
+    ignored, whatever their names.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")
     streams = 1 + text_bytes(docs) // stream_bytes
     dealt = docs.select("doc_id", F.col("text").cast("string"), *document_key()).withColumn("lot", F.xxhash64(*KEY))
     dealt = dealt.withColumn("stream", F.pmod("lot", F.lit(streams)))
-    # Naming the number of partitions keeps Spark from merging streams, whose cost is far above their size.
-    ordered = dealt.repartitionById(streams, F.col("stream").cast("int")).sortWithinPartitions("stream", "lot", *KEY)
+    # Naming the number of tasks keeps Spark from merging streams, whose cost is far above their size.
+    tasks = min(streams, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = dealt.repartitionById(tasks, F.col("stream").cast("int")).sortWithinPartitions("stream", "lot", *KEY)
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path, end_id)
     return map_batches(ordered, partial(_pack_streams, tokenizer, sequence_length), _PIECES)
 

@@ -69,8 +69,9 @@ class QualityClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `quality`, from 0 to 1, without a shuffle.
 
-        Each row is scored on its whole text and nothing else, so equal texts score alike, whatever their ids. A
-        null or wordless text scores 0. Other columns pass through.
+        Each row is scored on its whole text and nothing else, so equal texts score alike, whatever their ids. A null
+        or wordless text scores 0. An empty table gives an empty result. Other columns pass through, unless a result
+        column has their name.
         """
         has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
         quality = self.scorer.probability(docs.sparkSession) * has_words.cast("double")

@@ -26,11 +26,12 @@ def assess_quality(
     """Add the columns of `measure`, each rule's `votes`, `quality_probability`, `base_failed` and `kept`.
 
     A document fails outright with fewer than `min_words` words, or more than `max_repeat_percent` of them in
-    repeated windows. Any other is kept from `min_probability` on. Measured rows are stored once for both the fit
-    and the verdict; `with_text=False` leaves the text out of that copy and of the result.
+    repeated windows. Any other is kept from `min_probability` on. Measured rows are stored once for both the fit and
+    the verdict; `with_text=False` leaves the text out of that copy and of the result.
 
     A null or empty text has no words and fails; long texts are measured whole. Each row is judged by itself,
-    whatever its id, and counts once in the fit. An empty table gives an empty one. Other columns pass through.
+    whatever its id, and counts once in the fit. An empty table gives an empty result. Other columns pass through,
+    unless a result column has their name.
     """
     measured = measure(docs)
     voted = materialize(measured if with_text else measured.drop("text")).withColumn("votes", rule_votes())
@@ -98,7 +99,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _words_in_repeated_windows(words: Column) -> Column:
     """Sort the windows, each followed by its position, so that equal ones stand side by side."""
-    tagged = F.transform(F.sequence(F.lit(1), F.size(words) - 2), lambda at: F.concat_ws(" ", F.slice(words, at, 3), at))
+    positions = F.sequence(F.lit(1), F.size(words) - 2)
+    tagged = F.transform(positions, lambda at: F.concat_ws(" ", F.slice(words, at, 3), at))
 
     def repeated(ordered: Column) -> Column:
         def with_equal_neighbour(windows: Column) -> Column:
@@ -106,5 +108,6 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
         return _let(F.transform(ordered, lambda entry: F.substring_index(entry, " ", 3)), with_equal_neighbour)
 
-    starts = F.transform(_let(F.sort_array(tagged), repeated), lambda entry: F.substring_index(entry, " ", -1).cast("int"))
+    repeats = _let(F.sort_array(tagged), repeated)
+    starts = F.transform(repeats, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))

@@ -15,11 +15,7 @@ from webtally.llm.token_files import TokenFiles
 from webtally.llm.tokens import tokenizer_file
 from webtally.llm.toxicity import fit_toxicity, score_toxicity
 from webtally.runtime import scratch_folder, spread
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table of this name in the data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+from webtally.sources.tables import read_table
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +93,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, and whether the weighted votes of the quality rules keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = assess_quality(read_documents(spark, data_dir), with_text=False)
+    judged = assess_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"), with_text=False)
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
 
 

@@ -23,13 +23,14 @@ _RESULT = f"struct<n_words long, n_removed long, removed_spans {SPANS_TYPE}, kep
 def remove_repeated_words(docs: DataFrame, min_words: int = 35, hot_words: int = 1 << 18) -> DataFrame:
     """Remove every word covered by a sequence of `min_words` that also starts anywhere else in the corpus.
 
-    Words are separated by ASCII white space and compared unchanged. Sequences are judged on the input, and all
-    their occurrences go, also within one document. Adds `n_words`, `n_removed`, the maximal `removed_spans`
-    (`start` and `stop` in words) and `kept_text`, in which the remaining words keep their spacing.
+    Words are separated by ASCII white space and compared unchanged. Sequences are judged on the input, and all their
+    occurrences go, also within one document. Adds `n_words`, `n_removed`, the maximal `removed_spans` (`start` and
+    `stop` in words) and `kept_text`, in which the remaining words keep their spacing.
 
     A null, empty or short text loses nothing, and a text of any length is searched whole. Repeated rows are one
-    document, not copies of each other; a null id is an id like any other. Other columns pass through.
-    `hot_words` (text per anchor) bounds memory and changes no result.
+    document, not copies of each other; a null id is an id like any other. An empty table gives an empty result.
+    Other columns pass through, unless a result column has their name. `hot_words` (text per anchor) bounds memory
+    and changes no result.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
@@ -60,7 +61,7 @@ class BlockMatcher:
         return texts.words()
 
     def earliest(self, block: Block) -> np.ndarray:
-        """Extends all hits on a reference block together, as groups that split where words differ, not in pairs."""
+        """Extends all hits on a fixed block together, as groups that split where words differ, not in pairs."""
         margin = self.window - self.probe
         hits, row, first = self._hits(block)
         begin, end = block.units.offsets[row], block.units.offsets[row + 1]
@@ -93,13 +94,13 @@ class BlockMatcher:
         return earliest
 
     def _hits(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The places and excerpts of the probes that hit, grouped by reference block, with flags on each first."""
+        """The places and excerpts of the probes that hit, grouped by fixed block, with flags on each first."""
         row = owners(block.probes)
         places = ranges(block.units.offsets[:-1] + block.lead, block.probes)
-        is_reference = ranges(block.start + block.lead, block.probes) % self.stride == 0
+        is_indexed = ranges(block.start + block.lead, block.probes) % self.stride == 0
         order, first = np.arange(len(places)), run_starts(block.key[row])
         refine(order, first, block.units.grams(self.probe)[places])
-        hit = ~group_minimum(~is_reference[order], first) & ~(first & np.roll(first, -1))
+        hit = ~group_minimum(~is_indexed[order], first) & ~(first & np.roll(first, -1))
         return places[order[hit]], row[order[hit]], first[hit]
 
 

@@ -31,13 +31,14 @@ def remove_repeated_bytes(
 ) -> DataFrame:
     """Remove every byte covered by a string of `min_bytes` that also starts earlier in the corpus.
 
-    Earlier means in a document with a smaller id, or further up in the same one. Strings are judged on the input
-    as UTF-8, may overlap, and never cross documents. Adds `n_bytes`, `n_removed`, the maximal `removed_spans`
-    (`start`, `stop`) and `kept_bytes`, which is binary because a span may end inside a character.
+    Earlier means in a document with a smaller id, or further up in the same one. Strings are judged on the input as
+    UTF-8, may overlap, and never cross documents. Adds `n_bytes`, `n_removed`, the maximal `removed_spans` (`start`,
+    `stop`) and `kept_bytes`, which is binary because a span may end inside a character.
 
     A null, empty or short text loses nothing, and a text of any length is searched whole. Repeated rows are one
-    document, not copies of each other; a null id counts as last. Other columns pass through.
-    `bucket_size` (suffixes sorted at once) and `hot_bytes` (text per anchor) bound memory and change no result.
+    document, not copies of each other; a null id counts as last. An empty table gives an empty result. Other columns
+    pass through, unless a result column has their name. `bucket_size` (suffixes sorted at once) and `hot_bytes`
+    (text per anchor) bound memory and change no result.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")

@@ -140,7 +140,9 @@ def _shard_starts(plain: DataFrame) -> dict[int, int]:
     return dict(zip(sizes, accumulate(sizes.values(), initial=0)))
 
 
-def _encode(table: Broadcast, starts: dict[int, int], interval: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _encode(
+    table: Broadcast, starts: dict[int, int], interval: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[dict]:
     code = HuffmanCode(*table.value)
     for batch in batches:
         payloads, checkpoints = zip(*[code.encode(_from_planes(planes), interval) for planes in batch["planes"]])

@@ -27,7 +27,7 @@ _VISIBLE_ASCII = np.array([0x21 <= value <= 0x7E for value in range(256)])
 # Every Unicode space outside ASCII begins with the byte C2, E1, E2 or E3.
 _BEGINS_NO_SPACE = _VISIBLE_ASCII | np.array([value > 0xC2 and not 0xE1 <= value <= 0xE3 for value in range(256)])
 _ASCII_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
-_PROBE = "It's  a\ttest.\n\nOf the 12 345 écoles ΣΑΣ , ́x   y!\n  and   so on \r\n... 日本 語 "
+_PROBE = "It's  a\ttest.\n\nOf the 12 345 écoles, ΣΑΣ ,\nx \u0301x \xa0 y!\n  and \u2003 so on \r\n... 日本 語 "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -93,7 +93,7 @@ class Encoder:
         missing = np.flatnonzero((known_hashes != hashes) | (known_leading != leading))
         _, firsts, same_as = np.unique(hashes[missing], return_index=True, return_inverse=True)
         new = missing[firsts]
-        places[missing] = self._remember([word.decode() for word in words.cut(new, new + 1)])[same_as]
+        places[missing] = self._remember([word.decode(errors="replace") for word in words.cut(new, new + 1)])[same_as]
         self._slots[slots[new]] = np.column_stack([hashes[new], leading[new], places[new]])
         return places
 

@@ -32,7 +32,9 @@ def word_features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield hashes[in_one_text], rows[: len(hashes)][in_one_text]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, learner: Ftrl = LEARNER) -> LinearScorer:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, learner: Ftrl = LEARNER
+) -> LinearScorer:
     """Learn from the texts alone which documents `labels` (`doc_id`, `toxic` as 0 or 1) marks as toxic.
 
     At most `max_examples` labelled ids, drawn by hash, are used. Labels with a null id or value are ignored, and
@@ -47,6 +49,7 @@ def score_toxicity(docs: DataFrame, model: LinearScorer) -> DataFrame:
     """Add `toxicity`, from 0 to 1, without a shuffle.
 
     Each row is scored on its whole text and nothing else, so equal texts score alike. A null or empty text gets the
-    model's base rate, and a model that saw no labels gives 0.5. Other columns pass through.
+    model's base rate, and a model that saw no labels gives 0.5. An empty table gives an empty result. Other columns
+    pass through, unless a result column has their name.
     """
     return with_fields(docs, F.struct(model.probability(docs.sparkSession).alias("toxicity")))
