@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate and pack.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the `documents` and `benchmark` tables. All
-stages but the last return the columns that they were given. An empty table passes through every stage, and nulls
-in columns other than `text` and `doc_id` play no part.
+stages but the last return the columns that they were given, whatever their names. Every stage reads long texts
+whole and gives an empty table for an empty one; nulls in columns other than `text` and `doc_id` play no part.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,17 @@ from webtally.llm.decontamination import drop_contaminated
 from webtally.llm.jaccard_join import drop_near_duplicates
 from webtally.llm.packing import pack_documents
 from webtally.llm.quality_classifier import QualityClassifier
-from webtally.llm.queries import read_table
 from webtally.llm.substring_dedup import remove_repeated_words
 from webtally.llm.tokens import tokenizer_file
-from webtally.runtime import materialize, releasing_shuffles, spread
+from webtally.runtime import Workspace, build_session, materialize, releasing_shuffles, spread
+from webtally.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the weak-label classifier on these documents and drop those it rejects, null and blank texts among them."""
+    """Fit the weak-label classifier on these documents and drop those it rejects.
+
+    Null and blank texts go. Each row is judged on its whole text alone, so repeated rows and null ids may stay.
+    """
     docs = spread(docs)
     return QualityClassifier.fit(docs).accepted(docs)
 
@@ -46,12 +51,18 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row that has a twentieth of its words in benchmark passages; wordless texts stay."""
+    """Drop each row that has a twentieth of its words in benchmark passages.
+
+    Null and wordless texts stay. Each row is judged by itself, so repeated rows and null ids get no special care.
+    """
     return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 1024 tokens, as pieces with their ids; a null text is its end id alone."""
+    """Pack every row into sequences of 1024 tokens, as pieces with their ids.
+
+    A null or empty text is its end id alone. Repeated rows and null ids are packed like any others.
+    """
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, sequence_length=1024)
 
 
@@ -67,7 +78,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`; each result is written as Parquet to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last_stage) = STAGES
+    with Workspace(spark, "pipeline") as workspace, releasing_shuffles(spark):
+        for _, stage in filters:
+            docs = workspace.store(stage(spark, docs, sf_dir))
+        return materialize(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
