@@ -27,7 +27,8 @@ def likely_among(rows: DataFrame, wanted: DataFrame, key: str, words: int = 2**2
     word = F.pmod(F.shiftright(digest, 18), F.lit(words))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(`{key}`) >> {shift} & 63))" for shift in (0, 6, 12)))
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
 
 
 def top_per_group(

@@ -12,7 +12,7 @@ _PRECISION = 1e-14
 
 
 def rewards_without_each_state(moves: DataFrame, start: str) -> DataFrame:
-    """Per target `state`: the expected reward of a walk from `start` (`base`), and if stepping there ends it (`removed`).
+    """Per target `state`: a walk's expected reward from `start` (`base`), and if going there ends it (`removed`).
 
     What a state's weights lack of 1 ends a walk, and every walk must end. States are dealt out in blocks. A task
     holds the sparse steps, one row per pair of states that follow each other, and iterates one vector per state.
@@ -28,7 +28,8 @@ def rewards_without_each_state(moves: DataFrame, start: str) -> DataFrame:
 
         def reward_without(state: int) -> float:
             kept = np.where(target == state, 0, weight)
-            return _solve(lambda visits: np.bincount(target, kept * visits[source], len(names)), names == start) @ rewards
+            visits = _solve(lambda here: np.bincount(target, kept * here[source], len(names)), names == start)
+            return visits @ rewards
 
         own = np.unique(target)[steps["block"][0].as_py() :: blocks]
         removed = np.array([reward_without(state) for state in own], float)

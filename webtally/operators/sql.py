@@ -49,7 +49,8 @@ def _with_names(query: str, sources: Mapping[str, str]) -> str:
 
 def _refuse_unknown_tables(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> None:
     """Analyse the query with constants in place of the given tables; any relation that is left wasn't given."""
-    blanks = {name: f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{rows.schema.toDDL()}>>))" for name, rows in tables.items()}
+    no_rows = "SELECT inline(CAST(NULL AS ARRAY<STRUCT<{}>>))"
+    blanks = {name: no_rows.format(rows.schema.toDDL()) for name, rows in tables.items()}
     try:
         plan = spark.sql(_with_names(query, blanks))._jdf.queryExecution().analyzed().toString()
         unknown = _STORED_RELATION.findall(plan)

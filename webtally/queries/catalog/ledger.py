@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtally.operators.catalog.frontier import outside_levels, planned_pages
+from webtally.operators.catalog.frontier import levels_of, outside_levels, planned_pages
 from webtally.operators.catalog.ledger import malformed_sites, page_ranges, parse_ledgers, skips_per_site
 from webtally.operators.catalog.listings import skipped_pages
 from webtally.plans.catalog_upkeep import retry_skips
@@ -35,14 +35,15 @@ def skipped_page_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_skip_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append a resumed crawl's skipped pages to the saved ledger, and return it as read back from JSON."""
+    """Append a resumed crawl's skipped pages to the saved ledger; its planned or used levels, read from JSON."""
     plan, store = crawl_plan(spark, data_dir), new_store(spark)
     store.import_ledgers(saved_ledgers(spark, data_dir))
     saved = store.skips().groupBy(*LEVEL_KEY).agg(F.count("page").alias("saved_count"))
     pending = planned_pages(outside_levels(plan, saved_catalog(spark, data_dir)))
     store.append_skips(skipped_pages(fetch_listings(pending, logged_pages(spark, data_dir))), plan, store.open_run())
     store.export_ledger()
-    merged = store.ledger_levels().join(saved, list(LEVEL_KEY), "left").fillna({"saved_count": 0})
+    levels = saved.where("saved_count > 0").join(levels_of(plan), list(LEVEL_KEY), "full").fillna({"saved_count": 0})
+    merged = store.ledger_levels().join(levels, list(LEVEL_KEY))
     return merged.withColumn("new_count", F.size("pages") - F.col("saved_count"))
 
 

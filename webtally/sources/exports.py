@@ -141,7 +141,9 @@ class ExportStore:
         """Load the folder's files that aren't loaded yet; the options are those of `load_files`."""
         self.load_files(listed_files(self._table.spark, folder), **options)
 
-    def load_files(self, files: DataFrame, files_per_load: int = FILES_PER_LOAD, block_bytes: int = BLOCK_BYTES) -> None:
+    def load_files(
+        self, files: DataFrame, files_per_load: int = FILES_PER_LOAD, block_bytes: int = BLOCK_BYTES
+    ) -> None:
         """Load those files, given by `uri`, whose names aren't loaded yet, about `files_per_load` in each write."""
         named = files.select("uri", plain_name("uri"))
         if self._table.exists():

@@ -47,7 +47,8 @@ class CleanExports(StreamingJob):
     def quarantine(self) -> DataFrame:
         """Refused files and bad records. A stream never announces an empty file, so those are looked up here."""
         listed = listed_files(self.spark, self.inbox).select(plain_name("uri"))
-        empty = listed.subtract(self.spark.read.load(self.inbox, "binaryFile").select(plain_name("_metadata.file_path")))
+        filled = self.spark.read.load(self.inbox, "binaryFile").select(plain_name("_metadata.file_path"))
+        empty = listed.subtract(filled)
         return self.store.quarantine().union(empty.selectExpr("file_name", "'missing_columns'", "NULL"))
 
 
