@@ -7,6 +7,7 @@ import pytest
 from tests.helpers import assert_same, rows
 from tests.llm import brute_force
 from tests.llm.corpora import collage, documents, odd_documents, passage
+from webtally.llm import excerpts
 from webtally.llm.substring_dedup import remove_repeated_words
 from webtally.runtime import session_settings
 
@@ -61,6 +62,19 @@ def test_a_passage_in_very_many_documents_goes_from_all(spark):
     assert result.where("kept_text <> concat('a', doc_id, ' b', doc_id)").isEmpty()
 
 
+def test_a_stock_phrase_does_not_drag_the_unique_text_around_it_into_the_shuffle(spark, monkeypatch):
+    shuffled, shared_runs = [], excerpts._shared_runs
+
+    def counting_shared_runs(*arguments):
+        shuffled.append(shared_runs(*arguments).count())
+        return shared_runs(*arguments)
+
+    monkeypatch.setattr(excerpts, "_shared_runs", counting_shared_runs)
+    corpus = [(at, f"{passage(at, 20)} {passage(0, 16)} {passage(5000 + at, 20)}") for at in range(1, 2001)]
+    assert remove_repeated_words(documents(spark, corpus)).where("n_removed > 0").isEmpty()
+    assert shuffled[0] < len(corpus) / 2
+
+
 def test_repeated_rows_are_one_document_and_null_ids_take_part(spark):
     text, other = passage(4, 40), passage(5, 40)
     result = remove_repeated_words(documents(spark, [(7, text), (7, text), (None, other), (7, other)]))

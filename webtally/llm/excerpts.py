@@ -3,6 +3,7 @@
 Both passage deduplicators look up a *probe*, a stretch of fixed length, at every position of every text. A probe
 is addressed by its *anchor*, the least hash among the short grams in it (Schleimer, Wilkerson and Aiken, 2003).
 Equal probes have equal anchors, and neighbouring probes mostly share theirs, so they travel together as a *run*.
+Common grams rank last (Jain et al., 2020), or a stock phrase would be the anchor of all the unique text around it.
 
 1. All runs are listed and counted by anchor. A run whose anchor stands nowhere else can't hold a repeat.
 2. The text around each other run, its *excerpt*, is shuffled by anchor.
@@ -20,10 +21,12 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtally.llm.arrays import owners, ranges, run_starts, slices
+from webtally.llm.count_sketch import cells, count_cells
 from webtally.llm.documents import KEY, document_key, in_chunks, map_batches
 from webtally.llm.texts import CHUNK_BYTES, Texts, Words
 from webtally.operators.groups import lookup
@@ -31,6 +34,8 @@ from webtally.runtime import Workspace, materialize, releasing_shuffles
 
 # Longer runs, which only periodic text has, are cut up so that excerpts stay small.
 _MAX_RUN = 1024
+# The grams in this share of the fullest sketch cells are common. It affects only the work, not the result.
+_COMMON_SHARE = 0.01
 
 _RUNS = "id long, variant long, anchor long, start int, probes int, recurs boolean"
 # `start` and `length` place an excerpt in its document, and its probes begin `lead` units into it. A row without
@@ -74,8 +79,10 @@ def repeated_spans(docs: DataFrame, matcher: Matcher, hot_units: int) -> DataFra
     """
     texts = docs.select(*document_key(), F.col("text").cast("string"))
     with Workspace(docs.sparkSession, "repeats") as workspace, releasing_shuffles(docs.sparkSession):
+        counts = count_cells(texts, lambda chunk: matcher.units(chunk).grams(matcher.gram))
+        is_common = docs.sparkSession.sparkContext.broadcast(counts > np.quantile(counts, 1 - _COMMON_SHARE))
         with Workspace(docs.sparkSession, "runs") as listing:
-            runs = listing.store(map_batches(texts, partial(_list_runs, matcher), _RUNS))
+            runs = listing.store(map_batches(texts, partial(_list_runs, matcher, is_common), _RUNS))
             wanted = workspace.store(_shared_runs(runs, matcher, hot_units))
         # In a fixed order, so that a retried task settles the same hot windows as the lost one did.
         holders = texts.join(wanted, list(KEY)).sortWithinPartitions(*KEY)
@@ -86,7 +93,7 @@ def repeated_spans(docs: DataFrame, matcher: Matcher, hot_units: int) -> DataFra
         return materialize(spans.groupBy(*KEY).agg(F.collect_list(span).alias("spans")))
 
 
-def _list_runs(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _list_runs(matcher: Matcher, is_common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     reach = matcher.probe - matcher.gram + 1
     for batch in in_chunks(batches, CHUNK_BYTES // 4):
         units = matcher.units(Texts.of(batch["text"]))
@@ -94,6 +101,7 @@ def _list_runs(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[
         if not probes.any():
             continue
         grams = units.grams(matcher.gram)
+        grams = np.where(is_common.value.take(cells(grams)), grams | 1 << 63, grams >> 1)
         anchors = _sliding_minimum(grams, reach)
         ends = units.offsets[:-1] + probes
         cuts = np.append(run_starts(anchors), np.zeros(matcher.probe, bool))

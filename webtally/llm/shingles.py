@@ -1,23 +1,14 @@
 """Documents as sets of hashed word shingles, and one global order of all shingles."""
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from webtally.llm.arrays import distinct, offsets_of
-from webtally.llm.documents import in_chunks, map_batches
+from webtally.llm.count_sketch import cells, count_cells
 from webtally.llm.texts import Texts
 
-# Shingles are counted in a fixed number of cells, so that the order is a broadcast of 8 MB for any corpus.
-_PAGES, _PAGE_CELLS = 1 << 10, 1 << 12
-_CELLS = _PAGES * _PAGE_CELLS
-# A page of counts is stored in the narrowest unsigned type that holds them.
-_COUNTS = "page int, counts binary"
-
 
 def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
     """Each text's distinct shingles of `size` lower-cased words, as ascending hashes; fewer words are one shingle."""
@@ -43,10 +34,7 @@ class ShingleOrder:
     @classmethod
     def of(cls, docs: DataFrame, size: int, fragments: int) -> "ShingleOrder":
         """Count the shingles of all documents."""
-        task_counts = map_batches(docs.select("text"), partial(_count_shingles, size), _COUNTS)
-        totals = map_batches(task_counts.repartition("page"), lambda batches: _pages(_added(batches)), _COUNTS)
-        pages = _added(totals.toArrow().to_batches())
-        counts = np.concatenate([pages.get(page, np.zeros(_PAGE_CELLS, np.int64)) for page in range(_PAGES)])
+        counts = count_cells(docs, lambda texts: np.concatenate(shingle_sets(texts, size)))
         levels = distinct(counts)
         ranks = (np.searchsorted(levels, counts) // (1 + (len(levels) >> 16))).astype(np.uint16)
         weight_before = offsets_of(np.bincount(ranks, counts).astype(np.int64))
@@ -54,32 +42,8 @@ class ShingleOrder:
 
     def keys(self, shingles: np.ndarray) -> np.ndarray:
         """Numbers that sort shingles into this order; equal shingles have equal keys."""
-        return self.rank_of_cell[_cells(shingles)].astype(np.uint64) << 48 | shingles >> 16
+        return self.rank_of_cell[cells(shingles)].astype(np.uint64) << 48 | shingles >> 16
 
     def fragments(self, shingles: np.ndarray) -> np.ndarray:
         """The fragment of each shingle."""
-        return self.fragment_of_rank[self.rank_of_cell[_cells(shingles)]]
-
-
-def _cells(shingles: np.ndarray) -> np.ndarray:
-    return (shingles & (_CELLS - 1)).view(np.int64)
-
-
-def _count_shingles(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    counts = np.zeros(_CELLS, np.int64)
-    for batch in in_chunks(batches):
-        np.add.at(counts, _cells(np.concatenate(shingle_sets(Texts.of(batch["text"]), size))), 1)
-    return _pages({page: own for page, own in enumerate(counts.reshape(_PAGES, _PAGE_CELLS)) if own.any()})
-
-
-def _pages(pages: dict[int, np.ndarray]) -> Iterator[dict]:
-    narrowed = [counts.astype(np.min_scalar_type(counts.max())).tobytes() for counts in pages.values()]
-    yield {"page": list(pages), "counts": narrowed}
-
-
-def _added(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    pages = {}
-    for batch in batches:
-        for page, counts in zip(batch["page"].to_pylist(), batch["counts"].to_pylist()):
-            pages[page] = pages.get(page, 0) + np.frombuffer(counts, f"u{len(counts) // _PAGE_CELLS}").astype(np.int64)
-    return pages
+        return self.fragment_of_rank[self.rank_of_cell[cells(shingles)]]
