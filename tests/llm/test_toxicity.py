@@ -86,7 +86,7 @@ def test_mixed_shards_give_one_model_however_rows_are_partitioned(spark, trainin
 
 def test_the_sample_and_the_weights_are_bounded(training):
     docs, labels = training
-    assert labelled_sample(docs, labels.where("doc_id < 500").dropna(), ["doc_id"], 25).count() == 25
+    assert labelled_sample(docs.union(docs), labels.where("doc_id < 500").dropna(), ["doc_id"], 25).count() == 25
     assert len(fit_toxicity(docs, labels, learner=replace(LEARNER, l1=0, max_weights=9)).weights) == 9
 
 

@@ -90,7 +90,7 @@ def repeated_spans(docs: DataFrame, matcher: Matcher, hot_units: int) -> DataFra
         gathered = excerpts.repartition("key").sortWithinPartitions(*_ORDER)
         spans = map_batches(gathered, partial(_match_excerpts, matcher), _SPANS)
         span = F.struct("start", (F.col("start") + F.col("length")).alias("stop"))
-        return materialize(spans.groupBy(*KEY).agg(F.collect_list(span).alias("spans")))
+        return materialize(spans.groupBy(*KEY).agg(F.collect_set(span).alias("spans")))
 
 
 def _list_runs(matcher: Matcher, is_common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -153,7 +153,8 @@ def _shared_runs(runs: DataFrame, matcher: Matcher, hot_units: int) -> DataFrame
 def _cut_excerpts(matcher: Matcher, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in in_chunks(batches, 4 * CHUNK_BYTES):
         units = matcher.units(Texts.of(batch["text"]))
-        anchor, first, probes, hot = (field.to_numpy(False) for field in batch["runs"].flatten().flatten())
+        runs = batch["runs"].flatten()
+        anchor, first, probes, hot = (runs.field(name).to_numpy(False) for name in ("anchor", "start", "probes", "hot"))
         text = owners(batch["runs"].value_lengths().to_numpy())
         start = np.maximum(first - (matcher.window - matcher.probe), 0)
         length = np.minimum(first + probes + matcher.window - 1, units.lengths[text]) - start

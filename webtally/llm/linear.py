@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from webtally.llm.arrays import HashIndex, distinct
 from webtally.llm.documents import in_chunks, map_batches, map_texts, text_bytes
 from webtally.llm.texts import Texts
+from webtally.operators.groups import top_per_group
+from webtally.runtime import Workspace, releasing_shuffles
 
 # Gives families of present features, each as 64-bit hashes and the number of the text that has each.
 Features = Callable[[Texts], Iterable[tuple[np.ndarray, np.ndarray]]]
@@ -65,15 +67,17 @@ class Ftrl:
     max_weights: int = 500_000
 
     def fit(self, examples: DataFrame, features: Features) -> LinearScorer:
-        """Learn from rows of `text` and `label`, a probability from 0 to 1. Without rows, every score is 0.5."""
-        shards = 1 + text_bytes(examples) // self.shard_bytes
+        """Learn from rows of `doc_id`, `text` and `label`, a probability. Without rows, every score is 0.5."""
         drawn = examples.select(F.col("text").cast("string"), "label", F.xxhash64("doc_id", "text").alias("lot"))
-        dealt = drawn.repartitionById(shards, F.pmod("lot", F.lit(shards)).cast("int"))
-        in_order = dealt.sortWithinPartitions("lot", "label")
-        learned = map_batches(in_order, partial(self._learn_shard, features), _WEIGHTS)
-        mean = learned.groupBy("feature").agg(F.round(F.sum("weight") / shards, 9).alias("weight"))
-        largest = mean.orderBy(F.col("feature") != _INTERCEPT, -F.abs("weight"), "feature").limit(self.max_weights)
-        return LinearScorer(features, largest.toArrow().sort_by("feature"))
+        with Workspace(examples.sparkSession, "examples") as workspace, releasing_shuffles(examples.sparkSession):
+            drawn = workspace.store(drawn)
+            shards = 1 + text_bytes(drawn) // self.shard_bytes
+            dealt = drawn.repartitionById(shards, F.pmod("lot", F.lit(shards)).cast("int"))
+            in_order = dealt.sortWithinPartitions("lot", "label")
+            learned = map_batches(in_order, partial(self._learn_shard, features), _WEIGHTS)
+            mean = learned.groupBy("feature").agg(F.round(F.sum("weight") / shards, 9).alias("weight"))
+            largest = mean.orderBy(F.col("feature") != _INTERCEPT, -F.abs("weight"), "feature").limit(self.max_weights)
+            return LinearScorer(features, largest.toArrow().sort_by("feature"))
 
     def learn(self, examples: Sequence[np.ndarray], labels: Sequence[float], size: int) -> np.ndarray:
         """The weights of `size` coordinates, from examples that list theirs; the last, the intercept, has no L1."""
@@ -110,8 +114,9 @@ class Ftrl:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, keys: Sequence[str], max_examples: int) -> DataFrame:
-    """The documents of at most `max_examples` rows of `labels`, drawn by a hash of the keys that both share."""
-    return docs.join(F.broadcast(labels.orderBy(F.xxhash64(*keys), *keys).limit(max_examples)), list(keys))
+    """One document for each of at most `max_examples` rows of `labels`, drawn by a hash of the keys of both."""
+    labelled = docs.join(F.broadcast(labels.orderBy(F.xxhash64(*keys), *keys).limit(max_examples)), list(keys))
+    return top_per_group(labelled, keys, [F.xxhash64("text")], 1, "rank").drop("rank")
 
 
 def _feature_sets(features: Features, texts: Texts) -> list[np.ndarray]:

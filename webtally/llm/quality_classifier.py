@@ -57,7 +57,8 @@ class QualityClassifier:
     def fit(cls, docs: DataFrame, max_examples: int = 50_000, learner: Ftrl = LEARNER) -> "QualityClassifier":
         """Estimate accuracies on all documents, and train the scorer on `max_examples` of them, drawn by hash.
 
-        Null and wordless texts are left out. Without any others, every text with words scores 0.5.
+        Null and wordless texts are left out, and a repeated row is one example. Without any examples, every text
+        with words scores 0.5.
         """
         texts = docs.select("doc_id", "text", *document_key())
         with Workspace(docs.sparkSession, "quality") as workspace, releasing_shuffles(docs.sparkSession):

@@ -38,7 +38,7 @@ def fit_toxicity(
     """Learn from the texts alone which documents `labels` (`doc_id`, `toxic` as 0 or 1) marks as toxic.
 
     At most `max_examples` labelled ids, drawn by hash, are used. Labels with a null id or value are ignored, and
-    several for one id are averaged. Every row with a labelled id is an example; a null text is an empty one.
+    several for one id are averaged. Of the rows that share an id, one is the example; a null text is an empty one.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     per_id = known.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("double")).alias("label"))
