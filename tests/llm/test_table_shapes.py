@@ -1,9 +1,11 @@
 """Every operator on empty tables and on tables whose other columns clash with the names that it uses."""
 
+import pickle
 import re
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, frame, rows
@@ -53,6 +55,18 @@ OPERATORS = {
 CORPUS = [*[(1, prose(1, 80))] * 2, (2, prose(1, 70)), (None, prose(2, 60)), (None, None), *odd_documents(9)]
 
 
+@pytest.fixture(autouse=True)
+def executors_without_the_package(monkeypatch):
+    """Refuse a broadcast that only a worker with this package installed could read."""
+    broadcast = SparkContext.broadcast
+
+    def checked_broadcast(context, value):
+        assert b"webtally" not in pickle.dumps(value)
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", checked_broadcast)
+
+
 def with_clashing_columns(docs):
     """Add a column for every name that the package's source holds in quotes, and some that are hard to address."""
     source = "".join(path.read_text() for path in Path(llm.__file__).parent.glob("*.py"))

@@ -10,12 +10,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtally.llm.arrays import HashIndex, distinct, owners, ranges, run_starts, struct_array
 from webtally.llm.documents import in_chunks, map_batches, map_texts, rows_where, with_fields
+from webtally.llm.shared import Shared
 from webtally.llm.spans import SPANS_TYPE, covered, merge_spans, spans_by_row, spans_column
 from webtally.llm.texts import ALPHANUMERIC, Texts, Words, string_array
 from webtally.runtime import Workspace, materialize
@@ -70,7 +70,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: i
     return docs
 
 
-def _broadcast_windows(benchmark: DataFrame, window: int, broadcast_bytes: int) -> Iterator[Broadcast]:
+def _broadcast_windows(benchmark: DataFrame, window: int, broadcast_bytes: int) -> Iterator[Shared]:
     """The distinct windows and their items, sorted by hash, in as many parts as their measured size calls for."""
     spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
@@ -81,7 +81,7 @@ def _broadcast_windows(benchmark: DataFrame, window: int, broadcast_bytes: int)
         for part in range(parts):
             own = windows.where(F.pmod(F.xxhash64("hash", "item_id"), F.lit(parts)) == part).toArrow()
             entries = own.group_by(["hash", "n_words", "words"]).aggregate([("item_id", "distinct")])
-            yield spark.sparkContext.broadcast({"entries": entries.sort_by("hash")})
+            yield Shared(spark, _WindowSet, entries.sort_by("hash"))
 
 
 def _list_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -131,11 +131,9 @@ class _WindowSet:
 
 
 def _find_hits(
-    part: Broadcast, texts: Texts, known_spans: pa.ListArray | None = None, known_items: pa.ListArray | None = None
+    part: Shared, texts: Texts, known_spans: pa.ListArray | None = None, known_items: pa.ListArray | None = None
 ) -> pa.StructArray:
-    if "set" not in part.value:
-        part.value["set"] = _WindowSet(part.value["entries"])
-    windows, words = part.value["set"], texts.lower().words(ALPHANUMERIC)
+    windows, words = part.value, texts.lower().words(ALPHANUMERIC)
     nothing = np.zeros(0, np.int64)
     spans = [(nothing, nothing)] * len(texts) if known_spans is None else list(spans_by_row(known_spans))
     items = [[]] * len(texts) if known_items is None else known_items.to_pylist()

@@ -17,13 +17,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtally.llm.arrays import list_array, owners, run_starts
 from webtally.llm.components import linked_components
 from webtally.llm.documents import KEY, document_key, in_chunks, map_batches
+from webtally.llm.shared import Shared
 from webtally.llm.shingles import ShingleOrder, shingle_sets
 from webtally.llm.texts import Texts
 from webtally.operators.groups import lookup, top_per_group
@@ -107,7 +107,8 @@ class _Join:
             raise ValueError("shingle_words and fragments must be positive, and min_percent from 1 to 100")
         self._words, self._percent, self._store = shingle_words, min_percent, workspace.store
         self._texts = docs.select("doc_id", *document_key(), F.col("text").cast("string"))
-        self._order = docs.sparkSession.sparkContext.broadcast(ShingleOrder.of(self._texts, shingle_words, fragments))
+        order = ShingleOrder.of(self._texts, shingle_words, fragments)
+        self._order = Shared(docs.sparkSession, ShingleOrder, order.rank_of_cell, order.fragment_of_rank)
 
         profiles = map_batches(self._texts, partial(_profile, self._order, shingle_words, min_percent), _PROFILES)
         self._profiles = self._store(profiles.withColumn("node", F.monotonically_increasing_id()))
@@ -192,7 +193,7 @@ def _at_both_ends(pairs: DataFrame, per_node: DataFrame) -> DataFrame:
     return pairs
 
 
-def _profile(order: Broadcast, words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _profile(order: Shared, words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in in_chunks(batches):
         sets = shingle_sets(Texts.of(batch["text"]), words)
         sizes = np.array([len(shingles) for shingles in sets])
@@ -224,7 +225,7 @@ def _parity_distances(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(map(distance, left.to_pylist(), right.to_pylist()), pa.int64())
 
 
-def _cut_segments(order: Broadcast, words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _cut_segments(order: Shared, words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in in_chunks(batches):
         sets = shingle_sets(Texts.of(batch["text"]), words)
         shingles, row = np.concatenate(sets), owners([len(own) for own in sets])

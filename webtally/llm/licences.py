@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Iterator, Sequence
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from webtally.llm.arrays import HashIndex, distinct, owners, ranges, run_starts
 from webtally.llm.documents import map_texts, with_fields
 from webtally.llm.licence_templates import COPYLEFT, PERMISSIVE, RESTRICTED, TEMPLATES, Template
+from webtally.llm.shared import Shared
 from webtally.llm.texts import ALPHANUMERIC, Texts, Words
 
 MAX_TEMPLATE_BYTES = 32 << 20
@@ -49,7 +49,7 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
         raise ValueError("min_percent must be from 1 to 100")
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_BYTES:
         raise ValueError("These templates are too large to broadcast; scan for them in several parts")
-    matcher = docs.sparkSession.sparkContext.broadcast(TemplateMatcher(tuple(templates), min_percent))
+    matcher = Shared(docs.sparkSession, TemplateMatcher, list(map(tuple, templates)), min_percent)
     matches = map_texts(lambda texts: matcher.value.scan(texts), _MATCHES)
     stated = [F.when(F.array_contains("licences.terms", kind), kind) for kind in (RESTRICTED, COPYLEFT, PERMISSIVE)]
     return with_fields(docs, F.struct(matches.alias("licences"))).withColumn("terms", F.coalesce(*stated))
@@ -85,12 +85,13 @@ class TemplateMatcher:
 
     def __init__(self, templates: Sequence[Template], min_percent: int):
         self._templates, self._percent = templates, min_percent
-        words = normalised_words(Texts.of(pa.array([template.text for template in templates], pa.string())))
+        words = normalised_words(Texts.of(pa.array([text for _, _, text in templates], pa.string())))
         counts = np.maximum(words.lengths - 1, 0)
         bigrams, template = words.grams(2)[ranges(words.offsets[:-1], counts)], owners(counts)
         order = np.lexsort((template, bigrams))
         order = order[run_starts(bigrams[order], template[order])]
         self._bigrams, self._template = bigrams[order], template[order]
+        self._index = HashIndex(distinct(self._bigrams))
         self._sizes = np.bincount(self._template, minlength=len(templates))
         self._least_shared = -(-self._sizes * min_percent // (200 - min_percent))
         self._longest = counts * (200 - min_percent) // min_percent
@@ -108,10 +109,6 @@ class TemplateMatcher:
                 found[text].append({"licence": licence, "terms": terms, "dice": dice, **place})
         return pa.array(found)
 
-    @cached_property
-    def _index(self) -> HashIndex:
-        return HashIndex(distinct(self._bigrams))
-
     def _candidates(self, words: Words, bigrams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The texts that have enough of some templates' bigrams anywhere, each with those templates."""
         places, entries = self._index.find(bigrams)

@@ -11,12 +11,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.llm.arrays import HashIndex, distinct
 from webtally.llm.documents import in_chunks, map_batches, map_texts, text_bytes
+from webtally.llm.shared import Shared
 from webtally.llm.texts import Texts
 from webtally.operators.groups import top_per_group
 from webtally.runtime import Workspace, releasing_shuffles
@@ -38,8 +38,7 @@ class LinearScorer:
 
     def probability(self, spark: SparkSession) -> Column:
         """The probability of label 1 for the `text` column; an empty or null text gets that of the intercept."""
-        model = spark.sparkContext.broadcast({"weights": self.weights})
-        return map_texts(partial(_score, self.features, model), "double")
+        return map_texts(partial(_score, self.features, Shared(spark, _indexed, self.weights)), "double")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the weights as a new Parquet table."""
@@ -124,10 +123,12 @@ def _feature_sets(features: Features, texts: Texts) -> list[np.ndarray]:
     return np.split(found.astype(np.uint32), np.searchsorted(found, np.arange(1, len(texts)) << 32))
 
 
-def _score(features: Features, model: Broadcast, texts: Texts) -> pa.Array:
-    if "index" not in model.value:
-        model.value["index"] = HashIndex(model.value["weights"]["feature"].to_numpy())
-    index, weights = model.value["index"], model.value["weights"]["weight"].to_numpy()
+def _indexed(weights: pa.Table) -> tuple[HashIndex, np.ndarray]:
+    return HashIndex(weights["feature"].to_numpy()), weights["weight"].to_numpy()
+
+
+def _score(features: Features, model: Shared, texts: Texts) -> pa.Array:
+    index, weights = model.value
 
     def weighted(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
         places, entries = index.find(keys)

@@ -15,13 +15,13 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.llm.arrays import list_array, offsets_of, slices
 from webtally.llm.documents import KEY, document_key, map_batches
 from webtally.llm.huffman import HuffmanCode, code_lengths
+from webtally.llm.shared import Shared
 from webtally.llm.tokens import TOKEN, SharedTokenizer
 from webtally.runtime import Workspace, releasing_shuffles, session_settings
 
@@ -71,7 +71,7 @@ class TokenFiles:
             with session_settings(self.spark, _WIDE_ROW_READING):
                 tokens, counts = _token_counts(plain)
                 bits = code_lengths(counts, max_bits)
-                code = self.spark.sparkContext.broadcast((tokens, bits))
+                code = Shared(self.spark, HuffmanCode, tokens, bits)
                 blocks = map_batches(plain, partial(_encode, code, _shard_starts(plain), interval), _BLOCKS)
                 writer = blocks.sortWithinPartitions("shard", "start").write.options(**_WIDE_ROW_WRITING)
                 writer.partitionBy("shard").parquet(f"{self.path}/blocks")
@@ -91,10 +91,10 @@ class TokenFiles:
     def _blocks(self) -> DataFrame:
         return self.spark.read.schema(_BLOCKS).parquet(f"{self.path}/blocks")
 
-    def _code(self) -> Broadcast:
+    def _code(self) -> Shared[HuffmanCode]:
         """The code table, which has at most one row per word of the vocabulary."""
         table = self.spark.read.schema(_CODE).parquet(f"{self.path}/code").toArrow()
-        return self.spark.sparkContext.broadcast((table["token"].to_numpy(), table["bits"].to_numpy()))
+        return Shared(self.spark, HuffmanCode, table["token"].to_numpy(), table["bits"].to_numpy())
 
 
 def _tokenise(tokenizer: SharedTokenizer, block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -140,12 +140,9 @@ def _shard_starts(plain: DataFrame) -> dict[int, int]:
     return dict(zip(sizes, accumulate(sizes.values(), initial=0)))
 
 
-def _encode(
-    table: Broadcast, starts: dict[int, int], interval: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[dict]:
-    code = HuffmanCode(*table.value)
+def _encode(code: Shared, starts: dict[int, int], interval: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        payloads, checkpoints = zip(*[code.encode(_from_planes(planes), interval) for planes in batch["planes"]])
+        payloads, checkpoints = zip(*[code.value.encode(_from_planes(planes), interval) for planes in batch["planes"]])
         before = np.array([starts[shard] for shard in batch["shard"].to_pylist()])
         yield {
             **{name: batch[name] for name in ("shard", "doc_ids", "doc_tokens")},
@@ -160,16 +157,15 @@ def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     return (block for batch in batches for block in batch.to_struct_array())
 
 
-def _decode(code: HuffmanCode, block: pa.StructScalar, start: int, stop: int) -> np.ndarray:
+def _decode(code: Shared, block: pa.StructScalar, start: int, stop: int) -> np.ndarray:
     """The ids from `start` up to `stop`, counted within the block."""
     interval = block["interval"].as_py()
     checkpoints = block["checkpoints"].values.to_numpy()[start // interval : -(-stop // interval)]
-    ids = code.decode(block["payload"].as_py(), checkpoints, interval)
+    ids = code.value.decode(block["payload"].as_py(), checkpoints, interval)
     return ids[start % interval :][: stop - start].astype(TOKEN, copy=False)
 
 
-def _decode_documents(table: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    code = HuffmanCode(*table.value)
+def _decode_documents(code: Shared, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for block in _each_block(batches):
         lengths = block["doc_tokens"].values.to_numpy()
         offsets = offsets_of(lengths)
@@ -182,8 +178,7 @@ def _decode_documents(table: Broadcast, batches: Iterator[pa.RecordBatch]) -> It
         }
 
 
-def _decode_range(table: Broadcast, start: int, stop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    code = HuffmanCode(*table.value)
+def _decode_range(code: Shared, start: int, stop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for block in _each_block(batches):
         base = block["start"].as_py()
         first, last = max(start, base), min(stop, block["stop"].as_py())

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from webtally.llm.arrays import distinct, offsets_of, ranges
 from webtally.llm.documents import in_chunks
+from webtally.llm.shared import Shared
 from webtally.llm.texts import Texts, Words
 
 # Ids are stored and exchanged as little-endian unsigned 32-bit integers.
@@ -126,17 +127,13 @@ class SharedTokenizer:
     """A tokenizer for use in tasks. Its file is read once, locally, and broadcast; a vocabulary is a few megabytes."""
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
-        self._shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+        self._encoder = Shared(spark, Encoder, Path(path).read_text(encoding="utf-8"))
         self._end_id = end_id
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Chunks of rows, each with the ids of its texts, every one closed by the end id, and their lengths."""
-        # A worker keeps a broadcast value between tasks, and with it the words that this encoder has seen.
-        shared = self._shared.value
-        if "encoder" not in shared:
-            shared["encoder"] = Encoder(shared["definition"])
         for batch in in_chunks(batches):
-            ids, lengths = shared["encoder"].encode(Texts.of(batch["text"]))
+            ids, lengths = self._encoder.value.encode(Texts.of(batch["text"]))
             yield batch, np.insert(ids, np.cumsum(lengths), self._end_id), lengths + 1
 
 
