@@ -53,6 +53,14 @@ class Exports:
     def ingest_session_exports(self):
         return [(name, *row.values()) for name, (_, good, _) in self._files.items() for row in good or []]
 
+    def find_resent_exports(self):
+        first_seen = {}
+        for place, (name, (_, good, _)) in enumerate(self._files.items()):
+            sources = [first_seen.setdefault(tuple(row.values()), (place, name)) for row in good or []]
+            if resent := [row for row, source in zip(good or [], sources) if source[0] < place]:
+                revenue = sum(row["totalTransactionRevenue"] or 0 for row in resent if row["productPrice"] != 0)
+                yield name, len(good), len(resent), float(revenue), min(sources)[1]
+
     def quarantined_session_records(self):
         return [(name, *found) for name, (_, _, bad) in self._files.items() for found in bad]
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from webtally.operators.labels import daily_balance
+from webtally.operators.service_load import hourly_load
 from webtally.plans.labelling import run_backfill, run_labelling
 from webtally.runtime import scratch_folder
 from webtally.sources.tables import read_table
@@ -68,3 +69,25 @@ FROM sentences AS s LEFT JOIN service_calls AS c
     ON s.sentence_id = c.sentence_id AND called_at BETWEEN submitted_at AND submitted_at + INTERVAL 10 MINUTES
 GROUP BY ALL HAVING count(*) FILTER (status BETWEEN 200 AND 299) = 0
 """
+
+
+def scoring_service_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's calls to the scoring service and the most in flight at once, to hold against its limit."""
+    return hourly_load(read_table(spark, data_dir, "service_calls"))
+
+
+SCORING_SERVICE_LOAD_SQL = """
+WITH spans AS (
+    SELECT DISTINCT call_id, status, called_at, called_at + to_milliseconds(elapsed_ms) AS ended_at,
+        date_trunc('hour', called_at) AS hour_start
+    FROM service_calls),
+starts AS (
+    SELECT *, coalesce(ended_at > called_at, false)::INT AS itself,
+        (SELECT count(*) FROM spans AS o
+            WHERE o.call_id <> s.call_id AND o.called_at <= s.called_at AND s.called_at < o.ended_at) AS met,
+        (SELECT count(*) FROM spans AS o WHERE o.called_at <= s.hour_start AND s.hour_start < o.ended_at) AS carried
+    FROM spans AS s)
+SELECT hour_start, count(*) AS calls, count(*) FILTER ((status BETWEEN 200 AND 299) IS NOT TRUE) AS failed_calls,
+    count(*) FILTER (met > 0) AS overlapping_calls, max(greatest(met + itself, carried)) AS peak_in_flight
+FROM starts GROUP BY hour_start
+"""

@@ -2,12 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from webtally.operators.sessions.resends import resent_files
 from webtally.plans.session_report import run_session_report
 from webtally.plans.session_tables import VisitVersions
 from webtally.queries.sessions.inputs import raw_hits
 from webtally.runtime import scratch_folder
 from webtally.sources.archive import unpack, with_archive_names
-from webtally.sources.exports import ExportStore, archived_records, file_findings, quarantined, screen_records
+from webtally.sources.exports import (
+    ExportStore,
+    archived_records,
+    file_findings,
+    good_rows,
+    quarantined,
+    screen_records,
+)
 from webtally.sources.tables import read_table
 from webtally.streaming.replay import replay_archive
 from webtally.streaming.sessions import CleanExports
@@ -27,6 +35,11 @@ def quarantined_session_records(spark: SparkSession, data_dir: str) -> DataFrame
     return quarantined(screen_records(archived_records(_archive(spark, data_dir))))
 
 
+def find_resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that repeat records of earlier deliveries, and the revenue that the report so counts again."""
+    return resent_files(good_rows(screen_records(archived_records(_archive(spark, data_dir)))))
+
+
 def ingest_session_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the files and load them into one typed table, setting bad files and records aside."""
     archive, folder = _archive(spark, data_dir), scratch_folder(spark, "ingest")
