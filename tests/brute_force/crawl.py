@@ -39,6 +39,7 @@ class Crawl:
         self._web = {row["url"]: row["body"] if usable(row) else None for row in self._log}
         self._plan = {(row["site"], row["level"]): row["max_page"] for row in load(data_dir, "crawl_plan")}
         self._saved = {(r["site"], r["level"], r["link"]): r["title"] for r in load(data_dir, "saved_catalog")}
+        self._partial = Counter((row["site"], row["level"]) for row in load(data_dir, "catalog_progress"))
         self._complete = {key[:2] for key in self._saved}
         self._ledgers = {row["site"]: read_ledger(row["content"]) for row in load(data_dir, "skip_ledgers")}
 
@@ -81,6 +82,14 @@ class Crawl:
         crawled = [(*row, "crawled") for row in self.build_catalog() if row[:2] not in self._complete]
         return [(*key, title, "saved") for key, title in self._saved.items()] + crawled
 
+    def import_crawl_state(self):
+        final, listed = Counter(key[:2] for key in self._saved), {}
+        for site, levels in self._ledgers.items():
+            listed |= {(site, int(level)): skipped for level, skipped in (levels or {}).items()}
+        for key in {*final, *self._partial, *listed}:
+            state = "complete" if final[key] else "partial" if self._partial[key] else "no_output"
+            yield *key, state, final[key], self._partial[key], listed.get(key)
+
     def checkpoint_catalog_batches(self):
         for (site, level), last in self._plan.items():
             so_far = 0

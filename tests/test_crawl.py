@@ -110,7 +110,7 @@ def test_resuming_keeps_the_ledger_and_only_the_progress_of_incomplete_levels(sp
     assert_same(store.entries(), CATALOG)
     assert_same(store.ledger_levels(), [(SITE, 1, [2, 2]), (SITE, 2, [1])])
     assert rows(store.progress.read().select("level", "title")) == [(2, "Old")]
-    assert rows(store.malformed_ledgers.read()) == [("https://cut.example",)]
+    assert rows(store.malformed_ledgers.read()) == [("https://cut.example", '{"1": [')]
     assert "https://cut.example" in caplog.text
 
 

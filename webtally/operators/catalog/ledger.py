@@ -3,7 +3,7 @@
 It is a history and not a set, so a page that was skipped twice stands in it twice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtally.functions.planning import pinned
@@ -24,15 +24,15 @@ def _parsed(documents: DataFrame) -> DataFrame:
     numbers = F.concat(F.map_keys("texts"), F.flatten(F.map_values("texts")))
     fits = F.forall(numbers, lambda number: number.try_cast("int").isNotNull())
     parsed = documents.withColumn("texts", pinned(shaped))
-    return parsed.select("site", F.when(fits, F.col("texts")).alias("levels"))
+    return parsed.select("site", "content", F.when(fits, F.col("texts")).alias("levels"))
 
 
 def ledger_rows(documents: DataFrame) -> DataFrame:
-    """Like `parse_ledgers`, but a level without entries keeps one row, with a null `page`."""
+    """Like `parse_ledgers`, but an empty level keeps a row with a null `page`, and an empty ledger a null `level`."""
     return (
         _parsed(documents)
+        .where("levels IS NOT NULL")
         .select("site", F.explode_outer("levels").alias("level", "pages"))
-        .where("level IS NOT NULL")
         .select(*LEVEL_KEY, F.posexplode_outer("pages").alias("at", "page"))
         .selectExpr("site", "int(level) AS level", "at + 1 AS position", "int(page) AS page")
     )
@@ -43,9 +43,17 @@ def parse_ledgers(documents: DataFrame) -> DataFrame:
     return ledger_rows(documents).where("page IS NOT NULL")
 
 
-def malformed_sites(documents: DataFrame) -> DataFrame:
-    """The sites whose ledger can't be read and is therefore treated as empty."""
-    return _parsed(documents).where(F.col("levels").isNull()).select("site")
+def ledger_documents(rows: DataFrame, *order: Column) -> DataFrame:
+    """Per site, the map of `skipped` pages that `ledger_rows` stand for; a level's come by `order`, then by page."""
+    entry = F.when(F.isnotnull("page"), F.struct(*order, "page"))
+    levels = rows.groupBy(*LEVEL_KEY).agg(F.sort_array(F.collect_list(entry))["page"].alias("pages"))
+    named = F.sort_array(F.collect_list(F.when(F.isnotnull("level"), F.struct("level", "pages"))))
+    return levels.groupBy("site").agg(F.map_from_entries(named).cast("map<string, array<int>>").alias("skipped"))
+
+
+def malformed_documents(documents: DataFrame) -> DataFrame:
+    """The `site` and `content` of the ledgers that can't be read and are therefore treated as empty."""
+    return _parsed(documents).where(F.col("levels").isNull()).drop("levels")
 
 
 def times_skipped(entries: DataFrame) -> DataFrame:

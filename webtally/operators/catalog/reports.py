@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtally.functions.numbers import format_percentage, percentage
-from webtally.operators.catalog.frontier import batch_start
-from webtally.operators.catalog.ledger import skips_per_site
+from webtally.functions.responses import is_usable, response_outcome
+from webtally.operators.catalog.frontier import batch_start, planned_pages
+from webtally.operators.catalog.ledger import ledger_rows, skips_per_site
+from webtally.operators.catalog.titles import read_titles
 from webtally.operators.groups import lookup
 from webtally.operators.ordered import OrderedGroups
 from webtally.schemas import LEVEL_KEY, NO_TITLE
@@ -85,3 +87,30 @@ def family_risk(catalog: DataFrame, levels: Sequence[int] = RISK_LEVELS) -> Data
             F.avg("level").alias("mean_level"),
         )
     )
+
+
+def state_report(final: DataFrame, partial: DataFrame, ledgers: DataFrame) -> DataFrame:
+    """How far a crawl got in each level that has records or is named by a valid JSON ledger.
+
+    `pages` is the ledger's list as written, and null where no valid ledger names the level.
+    """
+    records = final.selectExpr(*LEVEL_KEY, "'final' AS part").union(partial.selectExpr(*LEVEL_KEY, "'partial'"))
+    entries = ledger_rows(ledgers).dropna(subset="level").withColumn("part", F.lit("ledger"))
+    rows = entries.unionByName(records, allowMissingColumns=True)
+    finals, partials, listed = (F.count_if(F.col("part") == part) for part in ("final", "partial", "ledger"))
+    pages = F.sort_array(F.collect_list(F.when(F.isnotnull("page"), F.struct("position", "page"))))["page"]
+    return rows.groupBy(*LEVEL_KEY).agg(
+        F.when(finals > 0, "complete").when(partials > 0, "partial").otherwise("no_output").alias("state"),
+        finals.alias("final_rows"),
+        partials.alias("partial_rows"),
+        F.when(listed > 0, pages).alias("pages"),
+    )
+
+
+def request_report(responses: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each logged request's `url`, `kind` and `outcome`, and its `title` unless it is a planned listing."""
+    usable_body = F.when(is_usable(), F.col("body")).alias("body")
+    answers = read_titles(responses.select("url", response_outcome().alias("outcome"), usable_body))
+    listings = planned_pages(plan).select("url", F.lit("listing").alias("kind"))
+    kinds = answers.join(listings.hint("merge"), "url", "left").fillna({"kind": "detail"})
+    return kinds.select("url", "kind", "outcome", F.when(F.col("kind") == "detail", F.col("title")).alias("title"))

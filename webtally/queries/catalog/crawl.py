@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from webtally.operators.catalog.frontier import frontier, levels_of, outside_levels, planned_pages
 from webtally.operators.catalog.ledger import parse_ledgers
 from webtally.operators.catalog.listings import found_links, skipped_pages
-from webtally.operators.catalog.reports import batch_report, run_report
+from webtally.operators.catalog.reports import batch_report, run_report, state_report
 from webtally.plans.crawl import catalog_entries, crawl_pages, fetch_listings, run_crawl, save_progress
+from webtally.plans.crawl_transfer import export_state, import_state
 from webtally.queries.catalog.inputs import crawl_plan, logged_pages, saved_catalog, saved_ledgers
 from webtally.runtime import materialize, run_together, scratch_folder
 from webtally.schemas import PAGE_KEY
+from webtally.sources.crawl_files import CrawlFiles
 from webtally.sources.crawl_store import CrawlStore
 from webtally.sources.tables import read_table
 
@@ -33,6 +35,19 @@ def resume_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_crawl(crawl_plan(spark, data_dir), logged_pages(spark, data_dir), output).entries_with_origin()
 
 
+def import_crawl_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over an earlier crawl's files without a plan, export them again, and describe each exported level."""
+    folder = scratch_folder(spark, "transfer")
+    CrawlFiles(spark, f"{folder}/earlier").write(
+        saved_catalog(spark, data_dir),
+        read_table(spark, data_dir, "catalog_progress"),
+        saved_ledgers(spark, data_dir).withColumnRenamed("content", "skipped"),
+    )
+    store = import_state(spark, f"{folder}/earlier", f"{folder}/store")
+    exported = export_state(spark, store, f"{folder}/exported")
+    return state_report(exported.final(), exported.partial(), exported.ledgers())
+
+
 def checkpoint_catalog_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl in two sittings, the second going on from what the first saved, and report on every saved batch."""
     plan, pages, output = crawl_plan(spark, data_dir), logged_pages(spark, data_dir), scratch_folder(spark, "crawl")

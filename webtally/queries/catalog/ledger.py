@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.operators.catalog.frontier import levels_of, outside_levels, planned_pages
-from webtally.operators.catalog.ledger import malformed_sites, page_ranges, parse_ledgers, skips_per_site
+from webtally.operators.catalog.ledger import malformed_documents, page_ranges, parse_ledgers, skips_per_site
 from webtally.operators.catalog.listings import skipped_pages
 from webtally.plans.catalog_upkeep import retry_skips
 from webtally.plans.crawl import fetch_listings
@@ -21,7 +21,7 @@ def load_skip_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_skip_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites whose saved ledger can't be read, so that their skipped pages are unknown."""
-    return malformed_sites(saved_ledgers(spark, data_dir))
+    return malformed_documents(saved_ledgers(spark, data_dir)).select("site")
 
 
 def skipped_page_total(spark: SparkSession, data_dir: str) -> DataFrame:

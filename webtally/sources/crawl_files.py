@@ -1,7 +1,65 @@
-"""Reading the loose files of a single site's crawl, so that a crawl store can take them over."""
+"""A crawl's state as plain CSV and JSON files, which a crawl store can take over or hand on."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from webtally.runtime import run_together
+from webtally.sources.crawl_store import CATALOG_CSV
+from webtally.sources.files import Folder
+from webtally.sources.tables import Layout
+
+_PARTS = {
+    "final": ("site string, title string, link string, level int", CATALOG_CSV),
+    "partial": ("site string, line_no int, title string, link string, level int", CATALOG_CSV),
+    "ledgers": ("site string, skipped string", Layout("json")),
+}
+
+
+class CrawlFiles:
+    """A folder with the state of many sites' crawls. Any of its three parts may be absent.
+
+    - `final/level=N/`: CSV files headed `site,title,link`.
+    - `partial/level=N/`: CSV files headed `site,line_no,title,link`.
+    - `ledgers/`: JSON lines of `site` and `skipped`, which is the ledger itself or a string with its file's text.
+
+    A CSV file with another header fails the read, so that no column is taken for another.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+
+    def final(self) -> DataFrame:
+        """The records of finished levels."""
+        return self._read("final").fillna("")
+
+    def partial(self) -> DataFrame:
+        """The numbered records that were saved while levels were under way."""
+        return self._read("partial").fillna("")
+
+    def ledgers(self) -> DataFrame:
+        """Each ledger's `site` and JSON `content`, valid or not."""
+        return self._read("ledgers").withColumnRenamed("skipped", "content")
+
+    def write(self, final: DataFrame, partial: DataFrame, ledgers: DataFrame) -> None:
+        """Write all three parts; none may exist yet."""
+        run_together(
+            self._spark,
+            lambda: self._write("final", final),
+            lambda: self._write("partial", partial),
+            lambda: self._write("ledgers", ledgers),
+        )
+
+    def _read(self, part: str) -> DataFrame:
+        (schema, layout), folder = _PARTS[part], Folder(self._spark, f"{self._path}/{part}")
+        if not folder.exists():
+            return self._spark.createDataFrame([], schema)
+        return self._spark.read.load(folder.path, layout.format, schema, enforceSchema=False, **layout.options)
+
+    def _write(self, part: str, rows: DataFrame) -> None:
+        schema, layout = _PARTS[part]
+        writer = rows.select(StructType.fromDDL(schema).names).write.partitionBy(*layout.partition_by)
+        writer.save(f"{self._path}/{part}", layout.format, **layout.options)
 
 
 def read_level_csv(spark: SparkSession, path: str, site: str, level: int) -> DataFrame:

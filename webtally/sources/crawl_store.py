@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtally.operators.catalog.frontier import outside_levels
-from webtally.operators.catalog.ledger import ledger_rows, malformed_sites
+from webtally.operators.catalog.ledger import ledger_documents, ledger_rows, malformed_documents
 from webtally.operators.groups import lookup
 from webtally.schemas import LEVEL_KEY, PAGE_KEY
 from webtally.sources.tables import COMMIT, Layout, Table
@@ -47,10 +47,10 @@ class CrawlStore:
         record = f"{level}, page int, pos int, link string, title string, reason string"
         self.catalog = Table(spark, f"{path}/catalog", f"{level}, link string, title string", CATALOG_CSV)
         self.ledger = Table(spark, f"{path}/ledger", "site string, skipped map<string, array<int>>", Layout("json"))
-        self._skips = Table(spark, f"{path}/skips", f"{level}, page int")
+        self._skips = Table(spark, f"{path}/skips", f"{level}, page int, position int")
         self.progress = Table(spark, f"{path}/progress", f"run int, {record}")
         self.recovered = Table(spark, f"{path}/recovered", f"{level}, link string")
-        self.malformed_ledgers = Table(spark, f"{path}/malformed_ledgers", "site string")
+        self.malformed_ledgers = Table(spark, f"{path}/malformed_ledgers", "site string, content string")
 
     def import_catalog(self, entries: DataFrame) -> None:
         """Take over an earlier crawl's catalog; like the other imports, this happens only once."""
@@ -69,8 +69,8 @@ class CrawlStore:
         self._skips.append(ledger_rows(documents), _IMPORT_TAG)
 
     def report_malformed(self, documents: DataFrame) -> None:
-        """Store the sites whose JSON ledger can't be read, and log a warning if there are any."""
-        self.malformed_ledgers.replace(malformed_sites(documents))
+        """Set the JSON ledgers that can't be read aside with their sites, and log a warning if there are any."""
+        self.malformed_ledgers.replace(malformed_documents(documents))
         if examples := [row.site for row in self.malformed_ledgers.read().take(3)]:
             log.warning("Ignoring malformed ledgers, such as of %s; see %s", examples, self.malformed_ledgers.path)
 
@@ -92,24 +92,27 @@ class CrawlStore:
 
     def skips(self) -> DataFrame:
         """One row per entry of the ledger; a row with a null `page` only names a level."""
-        return self._skips.read()
+        return self._skips.read().dropna(subset="level").drop("position")
+
+    def ledger_history(self) -> DataFrame:
+        """Each site's map of `skipped` pages: those imported, in their original order, then those of later runs."""
+        return ledger_documents(self._skips.read(), F.isnull("position"), F.col("position"))
 
     def append_skips(self, skips: DataFrame, plan: DataFrame, run: int) -> None:
         """Add one run's skipped pages, and name every level of its plan, unless that has been done."""
         rows = skips.select(*PAGE_KEY).unionByName(plan.select(*LEVEL_KEY), allowMissingColumns=True)
-        self._skips.append(rows, self.run_tag(run))
+        self._skips.append(rows.withColumn("position", F.lit(None)), self.run_tag(run))
 
     def remove_skips(self, pages: DataFrame, plan: DataFrame) -> None:
         """Take all entries of these pages out. Their levels stay named, as do those of the plan."""
-        levels = self.skips().select(*LEVEL_KEY).union(plan.select(*LEVEL_KEY)).distinct()
-        entries = lookup(self.skips().dropna(subset="page"), pages.select(*PAGE_KEY), PAGE_KEY, "left_anti")
+        skips = self._skips.read()
+        levels = skips.select(*LEVEL_KEY).union(plan.select(*LEVEL_KEY)).distinct()
+        entries = lookup(skips.dropna(subset="page"), pages.select(*PAGE_KEY), PAGE_KEY, "left_anti")
         self._skips.replace(entries.unionByName(levels, allowMissingColumns=True))
 
     def export_ledger(self) -> None:
         """Write the ledger as JSON, with its empty levels. The format wants all of a site's pages in one line."""
-        levels = self.skips().groupBy(*LEVEL_KEY).agg(F.sort_array(F.collect_list("page")).alias("pages"))
-        document = F.map_from_entries(F.sort_array(F.collect_list(F.struct("level", "pages"))))
-        self.ledger.replace(levels.groupBy("site").agg(document.cast("map<string, array<int>>").alias("skipped")))
+        self.ledger.replace(ledger_documents(self._skips.read()))
 
     def open_run(self) -> int:
         """The number of the run that is under way or comes next; a run ends by writing to the catalog."""
@@ -124,6 +127,11 @@ class CrawlStore:
         """The records that the open run has saved so far."""
         return self.progress.read().where(F.col("run") == self.open_run()).drop("run")
 
+    def imported_progress(self) -> DataFrame:
+        """The earlier crawl's partial lines that are still kept: `site`, `level`, `line_no`, `link` and `title`."""
+        lines = self.progress.read().where(F.col("run") == _IMPORTED_RUN)
+        return lines.select(*LEVEL_KEY, F.col("pos").alias("line_no"), "link", "title")
+
     def drop_finished_progress(self) -> None:
         """Keep only the imported lines of levels that are still incomplete; call this between runs."""
         imported = self.progress.read().where(F.col("run") == _IMPORTED_RUN)
