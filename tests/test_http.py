@@ -4,6 +4,7 @@ import io
 import json
 import time
 from collections import Counter
+from datetime import datetime
 from http.client import HTTPResponse
 from itertools import accumulate
 from types import SimpleNamespace
@@ -13,10 +14,11 @@ import pytest
 from tests.helpers import Stop, assert_same, crash_on_write, frame, rows
 from webtally.operators.catalog.frontier import site_plan
 from webtally.plans.crawl import run_crawl
+from webtally.plans.label_lists import LabelStore, score_list
 from webtally.plans.labelling import run_backfill, run_labelling, run_remote_scoring
 from webtally.sources import pages
 from webtally.sources.http import HttpSession, Response
-from webtally.sources.pages import FetchPolicy, LivePages
+from webtally.sources.pages import FetchPolicy, LivePages, ResumedPages
 from webtally.sources.scoring import HttpScorer
 from webtally.sources.tables import read_table
 
@@ -82,10 +84,10 @@ def test_requests_in_flight_stay_within_the_policy(spark, folder, journal):
 @pytest.mark.parametrize(
     ("response", "pauses"), [(Response(200, "page"), 1), (Response(200, "Access Denied"), 0), (Response(500, ""), 0)]
 )
-def test_only_a_success_is_followed_by_a_pause(monkeypatch, response, pauses):
+def test_only_a_success_is_followed_by_a_pause(response, pauses):
+    assert FetchPolicy().sleep is time.sleep
     slept = []
-    monkeypatch.setattr(pages.time, "sleep", slept.append)
-    pages.request_page(lambda *_: response, FetchPolicy(), "http://s/")
+    pages.request_page(lambda *_: response, FetchPolicy(sleep=slept.append), "http://s/")
     assert len(slept) == pauses and all(1 <= seconds <= 2 for seconds in slept)
 
 
@@ -118,6 +120,35 @@ def test_a_restarted_live_crawl_requests_nothing_that_it_has_logged(spark, folde
     assert {Counter(journal())[url] for url in logged} == {1}
 
 
+def test_a_crawl_resumed_from_a_log_requests_only_what_neither_log_holds(spark, folder, journal, monkeypatch):
+    def web(method, url, timeout):
+        journal(url)
+        return Response(200, """<h1 class=title>New</h1><tr onclick="go('/failed')"><tr onclick="go('/new')">""")
+
+    listing = "http://s/encyclopedia?type=ips&risk=1&page={}".format
+    logged = [
+        (listing(1), 200, """<tr onclick="go('/old')"><tr onclick="go('/new')">"""),
+        (listing(2), 503, ""),
+        ("http://s/old", 200, "<h1 class=title>Old"),
+        ("http://s/failed", None, None),
+    ]
+    responses = [
+        {"fetch_id": number, "url": url, "fetched_at": datetime(2024, 6, 1), "status": status, "body": body}
+        for number, (url, status, body) in enumerate(logged)
+    ]
+    plan = site_plan(spark, "http://s", [3])
+    live = LivePages(spark, f"{folder}/responses", web, FetchPolicy(pause_seconds=NO_PAUSE))
+    source = ResumedPages.for_plan(plan, frame(spark, "page_responses", responses), live)
+    crash_on_write(monkeypatch, 3)
+    with pytest.raises(Stop):
+        run_crawl(plan, source, folder)
+    store = run_crawl(plan, source, folder)
+    assert journal() == [listing(3), "http://s/new"]
+    titles = {"http://s/old": "Old", "http://s/new": "New", "http://s/failed": "N/A"}
+    assert_same(store.entries().select("link", "title"), titles.items())
+    assert rows(store.ledger_levels()) == [("http://s", 1, [2])]
+
+
 class EchoConnection:
     """Answers with a redirect that sets a made-up cookie and repeats the request."""
 
@@ -183,6 +214,38 @@ def test_scoring_keeps_to_its_calls_in_flight_and_a_stop_repeats_one_wave(spark,
     assert max(accumulate(journal())) <= 2 and 100 < journal().count(1) < 135
 
 
+def test_later_lists_send_only_new_and_failed_texts(spark, folder, journal):
+    def service(text):
+        journal(text)
+        return Response(200, text)
+
+    def scored(texts, name=""):
+        result = score_list(texts, service, LabelStore(spark, folder), name)
+        return rows(result.orderBy("sentence_id").select("label", "sent"))
+
+    assert scored(["1", "bad", "1", None]) == [(1, True), (None, True), (1, False), (None, False)]
+    for _ in range(2):
+        assert scored(["2", "1", "bad", "1 "], "named") == [(2, True), (1, False), (None, True), (1, True)]
+    assert scored(["3"], "named") == [(3, True)]
+    assert scored([]) == []
+    assert Counter(journal()) == {"1": 1, "1 ": 1, "2": 1, "3": 1, "bad": 2}
+
+
+def test_a_stopped_list_repeats_no_saved_call_and_sends_one_at_a_time(spark, folder, journal):
+    def service(text):
+        journal(1)
+        time.sleep(0.005)
+        journal(-1)
+        return Response(500 if int(text) % 2 else 200, text)
+
+    texts, store = [str(number) for number in range(60)], LabelStore(spark, folder)
+    assert rows(score_list(texts, service, store, wave_length=20, stop_after=1)) == []
+    assert 0 < store.replies.read().where("label IS NULL").count() < 30
+    result = score_list(texts, service, LabelStore(spark, folder)).select("label", "error", "sent")
+    assert_same(result, [(None, "HTTP 500", True) if number % 2 else (number, None, True) for number in range(60)])
+    assert max(accumulate(journal())) == 1 and journal().count(1) == 60
+
+
 def test_each_sentence_is_sent_once_and_fails_alone(spark, folder, journal):
     def service(text):
         journal(text)

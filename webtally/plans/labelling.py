@@ -10,7 +10,7 @@ from webtally.operators.labels import label_sentences, label_unanswered
 from webtally.operators.waves import in_waves
 from webtally.runtime import Workspace
 from webtally.sources.folds import latest_row
-from webtally.sources.scoring import ScoringService, call_service
+from webtally.sources.scoring import ScoringService, call_within_limit
 from webtally.sources.tables import MergedTable, Table
 
 Sentences = DataFrame | Sequence[str | None]
@@ -48,12 +48,12 @@ def run_remote_scoring(
     stored after about `wave_length` times that many, so a stop repeats no more than one such wave.
     """
     table = Table(spark, output, "sentence_id bigint, digest bigint, label int, failed boolean, error string")
-    key, tasks = ["sentence_id", "digest"], min(in_flight, spark.sparkContext.defaultParallelism)
+    key = ["sentence_id", "digest"]
     given = sentence_table(spark, sentences).select("sentence_id", "text", F.xxhash64("text").alias("digest"))
     waiting = lookup(given, table.read(), key, "left_anti").distinct()
     with Workspace(spark, "scoring") as workspace:
         for wave in in_waves(waiting, key, workspace, wave_length * in_flight):
-            table.append(call_service(wave.repartition(tasks, *key), service, in_flight // tasks))
+            table.append(call_within_limit(wave, key, service, in_flight))
             table.pack()
     return lookup(table.read(), given.select(key), key, "left_semi").drop("digest")
 

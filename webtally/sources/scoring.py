@@ -1,6 +1,6 @@
 """Getting labels from a remote scoring service, where a failed call costs only its own row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from itertools import chain
@@ -59,3 +59,9 @@ def call_service(rows: DataFrame, service: ScoringService, calls_per_task: int =
         .withColumn("failed", F.isnull("label"))
         .select(*kept, "label", "failed", F.when(F.col("failed"), F.coalesce("error", problem)).alias("error"))
     )
+
+
+def call_within_limit(rows: DataFrame, keys: Sequence[str], service: ScoringService, in_flight: int) -> DataFrame:
+    """`call_service` with at most `in_flight` calls under way in all tasks together; `keys` deal out the rows."""
+    tasks = min(in_flight, rows.sparkSession.sparkContext.defaultParallelism)
+    return call_service(rows.repartition(tasks, *keys), service, in_flight // tasks)
