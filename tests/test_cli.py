@@ -76,6 +76,20 @@ def test_imported_files_can_be_repaired_and_refreshed(spark, run, tmp_path, fold
     assert_same(refreshed, [(title, "not_seen") for title in ("Found", 'Say "hi", twice', "")])
 
 
+def test_a_crawl_resumed_from_a_full_log_is_exported_and_imported(run, tmp_path, folder):
+    page = (1, "s", "s/encyclopedia?type=ips&risk=1&page=1", datetime(2024, 6, 1), 503, None, 1, "")
+    log = f"{write_tables(tmp_path, page_responses=[page])}/page_responses.parquet"
+    run("crawl", folder, "--site", "s", "--pages", 1, "--live", "--resume-log", log)
+    assert rows(run("export-folder", folder, tmp_path / "files")) == [("s", 1, "no_output", 0, 0, [1])]
+    run("import-folder", tmp_path / "copy", tmp_path / "files")
+    assert rows(run("export-folder", tmp_path / "copy", tmp_path / "again")) == [("s", 1, "no_output", 0, 0, [1])]
+
+
+def test_label_list_stores_the_failures_of_an_unusable_service(run, folder):
+    result = run("label-list", folder, "file:///service", "--text", "a", "a")
+    assert_same(result.select("sentence_id", "label", "sent"), [(1, None, True), (2, None, False)])
+
+
 def test_backfill_labels_sentences_without_calls(run, tmp_path, folder):
     tables = write_tables(tmp_path, sentences=[(1, datetime(2024, 6, 1), "a")])
     inputs = [f"{tables}/{name}.parquet" for name in ("sentences", "service_calls")]

@@ -9,10 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from webtally.operators.catalog.frontier import site_plan
-from webtally.operators.catalog.reports import run_report, title_quality
+from webtally.operators.catalog.reports import run_report, state_report, title_quality
 from webtally.operators.sql import run_sql
 from webtally.plans.catalog_upkeep import adopt_recovered_links, refresh_catalog, repair_catalog, retry_skips
 from webtally.plans.crawl import run_crawl
+from webtally.plans.crawl_transfer import export_state, import_state
+from webtally.plans.label_lists import LabelStore, score_list
 from webtally.plans.labelling import CALLS_IN_FLIGHT, run_backfill, run_labelling, run_remote_scoring
 from webtally.plans.session_report import run_session_report
 from webtally.queries.index import all_queries
@@ -20,7 +22,7 @@ from webtally.runtime import build_session
 from webtally.sources.crawl_files import read_ledger_json, read_level_csv
 from webtally.sources.crawl_store import CrawlStore
 from webtally.sources.http import HttpSession
-from webtally.sources.pages import POLITE, FetchPolicy, LivePages, LoggedPages, PageSource
+from webtally.sources.pages import POLITE, FetchPolicy, LivePages, LoggedPages, PageSource, ResumedPages
 from webtally.sources.scoring import HttpScorer
 from webtally.streaming.crawl import CrawlRuns, CurrentTitles, FetchHealth
 from webtally.streaming.labels import LabelledSentences, UnansweredSentences
@@ -52,8 +54,10 @@ def watch_exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Crawl the levels that the output folder doesn't hold yet, and report on all planned levels."""
-    plan = _plan(spark, args)
-    store = run_crawl(plan, _pages(spark, args), args.output, args.waves)
+    plan, pages = _plan(spark, args), _pages(spark, args)
+    if args.resume_log:
+        pages = ResumedPages.for_plan(plan, spark.read.parquet(args.resume_log), pages)
+    store = run_crawl(plan, pages, args.output, args.waves)
     return run_report(plan, store.entries(), store.skips()).orderBy("site", "level")
 
 
@@ -88,6 +92,17 @@ def import_crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return title_quality(store.entries())
 
 
+def import_folder(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Start an output folder from a folder of many sites' final files, partial files and skip ledgers."""
+    return title_quality(import_state(spark, args.files, args.output).entries())
+
+
+def export_folder(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a crawl's state to a new folder of CSV and JSON files, and describe each level in it."""
+    files = export_state(spark, CrawlStore(spark, args.output), args.files)
+    return state_report(files.final(), files.partial(), files.ledgers()).orderBy("site", "level")
+
+
 def label(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Label sentences, inside Spark or through a scoring service."""
     sentences = args.text or spark.read.parquet(args.table)
@@ -96,6 +111,12 @@ def label(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_labelling(spark, sentences, args.output)
 
 
+def label_list(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score one more list into a label store, sending the service only the texts that have no label yet."""
+    sentences = args.text or spark.read.parquet(args.table)
+    return score_list(sentences, HttpScorer(args.service), LabelStore(spark, args.output), args.name, args.in_flight)
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Label the sentences for which the log of service calls holds no success."""
     return run_backfill(spark.read.parquet(args.sentences), spark.read.parquet(args.calls), args.output)
@@ -142,6 +163,12 @@ def _add_crawl_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--header", nargs=2, action="append", metavar=("NAME", "VALUE"))
 
 
+def _add_sentence_options(parser: argparse.ArgumentParser) -> None:
+    texts = parser.add_mutually_exclusive_group(required=True)
+    texts.add_argument("--table", help="Parquet table of sentence_id and text")
+    texts.add_argument("--text", nargs="+", help="the sentences themselves")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands; each command's function is stored as `run`."""
     parser = argparse.ArgumentParser(prog="webtally", description=__doc__)
@@ -163,6 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(crawl, "output")
     _add_crawl_options(command)
     command.add_argument("--waves", type=int, help="how many times progress is saved; by default, by its size")
+    command.add_argument("--resume-log", help="with --live: a Parquet request log whose urls aren't requested again")
     _add_crawl_options(add(retry, "output"))
     _add_crawl_options(add(refresh, "output"))
     add(repair, "output", "responses")
@@ -170,15 +198,20 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(import_crawl, "output", "site")
     command.add_argument("--level", nargs=2, action="append", required=True, metavar=("LEVEL", "CSV"))
     command.add_argument("--ledger", metavar="JSON")
+    add(import_folder, "output", "files")
+    add(export_folder, "output", "files")
 
     command = add(label, "output")
-    texts = command.add_mutually_exclusive_group(required=True)
-    texts.add_argument("--table", help="Parquet table of sentence_id and text")
-    texts.add_argument("--text", nargs="+", help="the sentences themselves")
+    _add_sentence_options(command)
     command.add_argument("--service", metavar="URL", help="get the labels from this scoring service")
     command.add_argument("--in-flight", type=int, default=CALLS_IN_FLIGHT, help="calls to the service at once")
     add(backfill, "output", "sentences", "calls")
 
+    command = add(label_list, "output", "service")
+    _add_sentence_options(command)
+    command.add_argument("--name", default="", help="a finished list of this name and content is only read back")
+    command.add_argument("--in-flight", type=int, default=1, help="calls to the service at once")
+
     command = add(stream)
     command.add_argument("job", choices=STREAMS)
     command.add_argument("output")
@@ -199,6 +232,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser.parse_args(arguments)
     if "pages" in args and bool(args.site) != bool(args.pages):
         parser.error("--site and --pages go together")
+    if "resume_log" in args and args.resume_log and not args.live:
+        parser.error("--resume-log goes with --live")
     spark, started = build_session(), time.monotonic()
     result = args.run(spark, args)
     if args.save:
