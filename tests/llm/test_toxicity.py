@@ -10,7 +10,7 @@ import pytest
 
 from tests.helpers import assert_same, frame, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
-from webtally.llm.linear import Ftrl, LinearScorer, labelled_sample
+from webtally.llm.linear import Ftrl, LinearScorer, label_associations, labelled_sample
 from webtally.llm.texts import Texts
 from webtally.llm.toxicity import LEARNER, fit_toxicity, score_toxicity, word_features
 
@@ -54,6 +54,13 @@ def test_updates_equal_the_published_algorithm():
     assert learned == pytest.approx([weight(i) for i in range(12)]) and 0 < np.count_nonzero(learned) < 12
 
 
+def test_neutral_and_rare_features_get_small_values():
+    examples = [np.array([0, 1 + number % 2, *([3] if number == 1 else [])]) for number in range(200)]
+    neutral, harmless, toxic, rare = label_associations(examples, [number % 2 for number in range(200)], 4, 16)
+    assert [neutral, harmless, toxic, rare] == pytest.approx([0, 100 / 116, 100 / 116, 1 / 17], abs=0.01)
+    assert np.isfinite(label_associations(examples, [0] * 200, 4, 16)).all()
+
+
 def test_features_do_not_depend_on_neighbouring_texts():
     def features(texts: list, row: int) -> list[int]:
         families = word_features(Texts.of(pa.array(texts, pa.string())))

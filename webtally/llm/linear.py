@@ -55,6 +55,7 @@ class Ftrl:
     """Settings of the learner. `alpha` and `beta` set the per-coordinate rates, and `l1` keeps most weights at zero.
 
     A task learns from `shard_bytes` of text. The `max_weights` largest weights are kept, which bounds the broadcast.
+    A present feature has the value 1 or, if `prior_examples` is set, its `label_associations` in the shard.
     """
 
     alpha: float = 0.5
@@ -64,6 +65,7 @@ class Ftrl:
     epochs: int = 5
     shard_bytes: int = 12 << 20
     max_weights: int = 500_000
+    prior_examples: float | None = None
 
     def fit(self, examples: DataFrame, features: Features) -> LinearScorer:
         """Learn from rows of `doc_id`, `text` and `label`, a probability. Without rows, every score is 0.5."""
@@ -79,17 +81,23 @@ class Ftrl:
             return LinearScorer(features, largest.toArrow().sort_by("feature"))
 
     def learn(self, examples: Sequence[np.ndarray], labels: Sequence[float], size: int) -> np.ndarray:
-        """The weights of `size` coordinates, from examples that list theirs; the last, the intercept, has no L1."""
+        """The weights of `size` coordinates, from examples that list theirs; the last, the intercept, has no L1.
+
+        Feature values are multiplied into the weights, so that scoring only has to add those of present features.
+        """
+        values = np.ones(size)
+        if self.prior_examples:
+            values[:-1] = label_associations(examples, labels, size, self.prior_examples)[:-1]
         # Each coordinate's adjusted sum of gradients, and the root of its sum of squared gradients.
         sums, norms, l1 = np.zeros(size), np.zeros(size), np.append(np.full(size - 1, self.l1), 0)
         for _ in range(self.epochs):
             for present, label in zip(examples, labels):
-                own_sums, own_norms = sums[present], norms[present]
+                own_sums, own_norms, own_values = sums[present], norms[present], values[present]
                 weights = self._weights(own_sums, own_norms, l1[present])
-                gradient = (1 + math.tanh(weights.sum() / 2)) / 2 - label
+                gradient = ((1 + math.tanh((weights * own_values).sum() / 2)) / 2 - label) * own_values
                 norms[present] = grown = np.sqrt(own_norms**2 + gradient**2)
                 sums[present] = own_sums + gradient - (grown - own_norms) / self.alpha * weights
-        return self._weights(sums, norms, l1)
+        return self._weights(sums, norms, l1) * values
 
     def _weights(self, sums: np.ndarray, norms: np.ndarray, l1: np.ndarray) -> np.ndarray:
         return (np.clip(sums, -l1, l1) - sums) / ((self.beta + norms) / self.alpha + self.l2)
@@ -112,6 +120,22 @@ class Ftrl:
         yield {"feature": np.append(index.hashes, _INTERCEPT)[weights != 0], "weight": weights[weights != 0]}
 
 
+def label_associations(
+    examples: Sequence[np.ndarray], labels: Sequence[float], size: int, prior_examples: float
+) -> np.ndarray:
+    """How many standard deviations each coordinate's mean label lies from that over all features of all examples.
+
+    Every mean includes `prior_examples` average labels, so that rare features stay near 0. As feature values (after
+    Wang and Manning, 2012), these keep the thousands of neutral features of a long text from explaining its label.
+    """
+    counts, totals = np.zeros(size), np.zeros(size)
+    for present, label in zip(examples, labels):
+        counts[present] += 1
+        totals[present] += label
+    overall = (totals.sum() + 1) / (counts.sum() + 2)
+    return np.abs(totals - overall * counts) / (counts + prior_examples) / math.sqrt(overall * (1 - overall))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, keys: Sequence[str], max_examples: int) -> DataFrame:
     """One document for each of at most `max_examples` rows of `labels`, drawn by a hash of the keys of both."""
     labelled = docs.join(F.broadcast(labels.orderBy(F.xxhash64(*keys), *keys).limit(max_examples)), list(keys))

@@ -15,7 +15,7 @@ from webtally.llm.texts import ALPHANUMERIC, Texts
 _PATTERNS = ([0], [0, 1], [0, 2], [0, 3])
 _STEM_BYTES = (4, 5, 6, 7)
 
-LEARNER = Ftrl(alpha=3.0, l1=10.0, epochs=10)
+LEARNER = Ftrl(alpha=0.5, l1=2.0, epochs=10, prior_examples=16)
 
 
 def word_features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
