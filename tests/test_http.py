@@ -13,10 +13,11 @@ import pytest
 
 from tests.helpers import Stop, assert_same, crash_on_write, frame, rows
 from webtally.operators.catalog.frontier import site_plan
-from webtally.plans.crawl import run_crawl
+from webtally.plans.crawl import run_crawl, save_progress
 from webtally.plans.label_lists import LabelStore, score_list
 from webtally.plans.labelling import run_backfill, run_labelling, run_remote_scoring
 from webtally.sources import pages
+from webtally.sources.crawl_store import CrawlStore
 from webtally.sources.http import HttpSession, Response
 from webtally.sources.pages import FetchPolicy, LivePages, ResumedPages
 from webtally.sources.scoring import HttpScorer
@@ -149,6 +150,30 @@ def test_a_crawl_resumed_from_a_log_requests_only_what_neither_log_holds(spark,
     assert rows(store.ledger_levels()) == [("http://s", 1, [2])]
 
 
+def test_a_resumed_crawl_scans_its_log_in_few_waves_however_many_listings_it_lacks(spark, folder):
+    log, live = frame(spark, "page_responses", []), LivePages(spark, folder, lambda *_: Response(503, ""))
+    for listings in (1_000, 100_001):
+        source = ResumedPages.for_plan(site_plan(spark, "http://s", [listings]), log, live)
+        assert 1 < listings / source.listings_per_wave <= 4
+
+
+def test_a_stop_within_a_long_resumed_wave_keeps_its_answers(spark, folder, journal, monkeypatch):
+    def web(method, url, timeout):
+        journal(url)
+        return Response(503, "")
+
+    plan, store = site_plan(spark, "http://s", [400]), CrawlStore(spark, folder)
+    live = LivePages(spark, f"{folder}/responses", web, FetchPolicy(in_flight=1, wave_length=40))
+    source = ResumedPages.for_plan(plan, frame(spark, "page_responses", []), live)
+    crash_on_write(monkeypatch, 2)
+    with pytest.raises(Stop):
+        save_progress(plan, source, store)
+    saved = [url for (url,) in rows(live.log.read().select("url"))]
+    save_progress(plan, source, store, stop_after=1)
+    assert 0 < len(saved) < store.open_progress().where("reason = 'fetch_failed'").count() < 400
+    assert {Counter(journal())[url] for url in saved} == {1}
+
+
 class EchoConnection:
     """Answers with a redirect that sets a made-up cookie and repeats the request."""
 
