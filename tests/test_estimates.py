@@ -14,6 +14,7 @@ from webtally.models.propensity import fit_propensity, score_propensity
 from webtally.models.revenue import FEATURES, RevenueModel, train_revenue_model
 from webtally.models.risk import RiskModel
 from webtally.models.segments import segment_visitors
+from webtally.operators.groups import lookup
 from webtally.operators.sessions.sketches import frequent_keywords
 from webtally.plans.session_tables import VisitorSketches
 from webtally.queries.catalog.entries import predict_risk_level
@@ -183,6 +184,27 @@ def test_recommendations_equal_scoring_every_product(spark, many_tasks):
     assert_same(recommendations.recommend(table), expected)
 
 
+def test_recommendations_stay_exact_when_lists_and_visitors_are_split(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(recommendations, "PAIRS_PER_KEY", 7)
+    test_recommendations_equal_scoring_every_product(spark, many_tasks)
+
+
+def test_no_task_pairs_most_visitors_with_the_popular_products(spark, many_tasks, monkeypatch):
+    joins = []
+
+    def noting_lookup(*arguments):
+        joins.append(lookup(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(recommendations, "lookup", noting_lookup)
+    visits = spark.range(40_000).selectExpr("string(id) AS fullVisitorId", "id AS visitId", "0 AS time")
+    views = visits.selectExpr("*", "string(visitId % 200) AS v2ProductName", "'2' AS eCommerceAction_type")
+    assert recommendations.recommend(views).count() == 5 * 40_000
+    (pairs,) = [joined for joined in joins if {"fullVisitorId", "affinity"} <= set(joined.columns)]
+    sizes = [size for _, size in rows(pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_recommendations_foresee_later_purchases_better_than_bestsellers(spark, data_root):
     table = raw_hits(spark, f"{data_root}/sf0.1").dropna(subset=["fullVisitorId", "v2ProductName"])
     past, future = table.where("date < '20240501'"), table.where("date >= '20240501'")

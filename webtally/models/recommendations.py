@@ -21,6 +21,12 @@ RETURN_RATE = 0.4
 PRIOR_INTEREST = 20
 PRIOR_VOTES = 10
 
+# Pairs of a visitor and a suggested product: how many one key may gather before it is split, and one task scores.
+PAIRS_PER_KEY = 10_000
+PAIRS_PER_TASK = 500_000
+_MAX_SPLIT_TIERS = 100_000
+_TIER_KEY = ("anchor", "tier")
+
 
 def product_events(hits: DataFrame) -> DataFrame:
     """One row per visitor, visit and product: its first `time`, its strongest `interest`, and if it was `bought`."""
@@ -63,31 +69,62 @@ def recommend(hits: DataFrame, limit: int = 5) -> DataFrame:
     tastes = materialize(_tastes(hits, events))
     depth = F.col("purchases") + limit
     readers = tastes.withColumn("tier", F.explode(F.sequence(F.lit(1), _tier(depth - 1, limit))))
-    lists = suggestion_lists(events).withColumn("tier", _tier(F.col("rank"), limit))
-    suggested = lookup(readers, lists, ["anchor", "tier"], "inner").where(F.col("rank") < depth)
+    lists = materialize(suggestion_lists(events).withColumn("tier", _tier(F.col("rank"), limit)))
+    suggested, pairs = _read_lists(readers, lists)
+    tasks = max(hits.sparkSession.sparkContext.defaultParallelism, pairs // PAIRS_PER_TASK)
 
-    own = tastes.dropna(subset="anchor").select(VISITOR, "anchor", F.col("share") * RETURN_RATE, "bought")
+    # A visitor's products are scored in one task, unless there may be very many of them.
+    part = F.pmod(F.xxhash64(PRODUCT), F.ceil(F.col("anchors") * depth / PAIRS_PER_KEY)).alias("part")
+    own = tastes.dropna(subset="anchor").withColumnRenamed("anchor", PRODUCT)
     scores = (
-        suggested.selectExpr(VISITOR, PRODUCT, "share * affinity AS score", "false AS bought")
-        .union(own)
-        .groupBy(VISITOR, PRODUCT)
+        suggested.where(F.col("rank") < depth)
+        .select(VISITOR, part, PRODUCT, F.expr("share * affinity AS score"), F.lit(False).alias("bought"))
+        .union(own.select(VISITOR, part, PRODUCT, F.col("share") * RETURN_RATE, "bought"))
+        .repartition(tasks, VISITOR, "part")
+        .groupBy(VISITOR, "part", PRODUCT)
         .agg(F.max("score").alias("score"), F.bool_or("bought").alias("bought"))
     )
     best = top_per_group(scores.where("NOT bought"), [VISITOR], best_first("score", PRODUCT), limit, "rank")
     return best.select(VISITOR, "rank", PRODUCT, "score")
 
 
+def _read_lists(readers: DataFrame, lists: DataFrame) -> tuple[DataFrame, int]:
+    """Each reader paired with the products in their tier of a list, and the number of these pairs.
+
+    Everyone reads the top of the popular list, and adaptive execution judges skew by a join's input, not by the
+    pairs it makes. So a crowded tier is copied into lanes, over which its readers are spread.
+    """
+    audiences = readers.groupBy(*_TIER_KEY).agg(F.count("*").alias("readers"))
+    sized = lookup(audiences, lists.groupBy(*_TIER_KEY).count(), _TIER_KEY, "inner")
+    loads = materialize(sized.selectExpr(*_TIER_KEY, "readers", "readers * count AS pairs"))
+    pairs = loads.agg(F.sum("pairs")).first()[0] or 0
+    needed = F.least("readers", F.ceil(F.col("pairs") / max(PAIRS_PER_KEY, pairs // _MAX_SPLIT_TIERS)))
+    crowded = F.broadcast(loads.select(*_TIER_KEY, needed.alias("lanes")).where("lanes > 1"))
+
+    lanes = F.coalesce("lanes", F.lit(1))
+    spread = lookup(readers, crowded, _TIER_KEY).withColumn("lane", F.pmod(F.xxhash64(VISITOR), lanes))
+    copied = lookup(lists, crowded, _TIER_KEY).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return lookup(spread.drop("lanes"), copied.drop("lanes"), [*_TIER_KEY, "lane"], "inner"), pairs
+
+
 def _tastes(hits: DataFrame, events: DataFrame) -> DataFrame:
     """Each visitor's `share` of interest per `anchor` product; everyone has the null anchor in full."""
     chosen = events.groupBy(VISITOR, F.col(PRODUCT).alias("anchor")).agg(
         F.sum("interest").alias("interest"), F.bool_or("bought").alias("bought")
     )
     totals = chosen.groupBy(VISITOR).agg(
-        (F.sum("interest") + PRIOR_INTEREST).alias("total"), F.count_if("bought").alias("purchases")
+        (F.sum("interest") + PRIOR_INTEREST).alias("total"),
+        F.count_if("bought").alias("purchases"),
+        F.count("*").alias("products"),
     )
     anchors = chosen.unionByName(hits.select(VISITOR).dropna().distinct(), allowMissingColumns=True)
     return lookup(anchors, totals, [VISITOR]).selectExpr(
-        VISITOR, "anchor", "bought", "coalesce(interest / total, 1) AS share", "coalesce(purchases, 0) AS purchases"
+        VISITOR,
+        "anchor",
+        "bought",
+        "coalesce(interest / total, 1) AS share",
+        "coalesce(purchases, 0) AS purchases",
+        "coalesce(products, 0) + 1 AS anchors",
     )
 
 
