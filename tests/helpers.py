@@ -101,6 +101,23 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame, column: str) -> int:
+    """Run a query and count the rows of all its shuffles that carry this column."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        children = node.children()
+        below = sum(written(children.apply(at)) for at in range(children.size()))
+        carries = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        return below + (node.metrics().apply("shuffleRecordsWritten").value() if carries else 0)
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 class Stop(Exception):
     """A simulated crash."""
 

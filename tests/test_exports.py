@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables
 from tests.brute_force.exports import read_file
-from tests.helpers import Stop, assert_same, crash_on_write, final_plan, frame, hits, rows
+from tests.helpers import Stop, assert_same, crash_on_write, final_plan, frame, hits, rows, shuffled_rows
 from webtally.functions.csv_text import split_records
 from webtally.plans.session_report import run_session_report
 from webtally.plans.session_tables import VisitVersions
 from webtally.runtime import session_settings
 from webtally.sources.csv_files import stream_records
 from webtally.sources.exports import ExportStore, IncompleteLoadError, archived_records, file_findings, screen_records
+from webtally.sources.tables import Table
 
 HEADER = "fullVisitorId,visitId,productPrice,country,v2ProductName\n"
 
@@ -122,6 +123,36 @@ def test_a_merge_rewrites_only_its_buckets_and_a_read_shuffles_nothing(spark, fo
     assert "Exchange" not in final_plan(table.read())
 
 
+def test_untouched_visits_are_neither_shuffled_nor_sorted_by_bucket(spark, many_tasks, folder, monkeypatch):
+    def open_files():
+        return int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+
+    def noting_append(table, added, *options, append=Table.append):
+        if table.layout.partition_by:
+            writes.append((shuffled_rows(added, "v2ProductName"), open_files() > 1))
+        append(table, added, *options)
+
+    writes = []
+    monkeypatch.setattr(Table, "append", noting_append)
+    table = VisitVersions(spark, folder)
+    table.start_from(hits(spark, "fullVisitorId visitId v2ProductName", [("v", at, "old") for at in range(1000)]))
+    archive = frame(spark, "session_exports", [("a.csv", datetime(2024, 1, 1), f"{HEADER}v,7,,,new")])
+    table.merge(screen_records(archived_records(archive)))
+    assert writes == [(0, True), (2, True)] and open_files() == 0
+
+
+def test_a_merge_over_more_buckets_than_open_files_keeps_odd_and_repeated_rows(spark, many_tasks, folder):
+    kept = [(None, 1), ("v", None), (None, None), ("", 1), *[("w", at) for at in range(40)]] * 2
+    table = VisitVersions(spark, folder, ids_per_bucket=1)
+    table.start_from(hits(spark, "fullVisitorId visitId", kept + [("v", at) for at in range(40)]).coalesce(1))
+    records = "".join(f"v,{at},,,new\n" for at in ["-0.0", *range(1, 40)] * 2)
+    for name, content in [("a.csv", HEADER + records), ("empty.csv", HEADER)]:
+        archive = frame(spark, "session_exports", [(name, datetime(2024, 1, 1), content)])
+        table.merge(screen_records(archived_records(archive)))
+    expected = [(None, *visit) for visit in kept] + [("a.csv", "v", at) for at in range(40)] * 2
+    assert_same(table.read().selectExpr("file_name", "fullVisitorId", "int(visitId)"), expected)
+
+
 def test_large_archived_files_give_the_same_records(spark):
     archive = frame(spark, "session_exports", awkward_tables()["session_exports"])
     assert_same(archived_records(archive, share_above_bytes=100), archived_records(archive))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same, final_plan, frame, rows
 from webtally.operators.catalog.frontier import planned_pages, site_plan
 from webtally.operators.catalog.ledger import page_ranges, parse_ledgers
-from webtally.operators.groups import latest_per_group, likely_among, lookup
+from webtally.operators.groups import latest_per_group, likely_among, lookup, without_keys
 from webtally.operators.ordered import OrderedGroups
 from webtally.operators.sessions.cleaning import clean
 from webtally.operators.sessions.orders import bought_together
@@ -97,6 +97,13 @@ def test_a_bloom_filter_of_any_size_loses_no_wanted_row(spark, words, most):
     assert passed.where("id < 1000").count() == 1000 and passed.count() <= most
 
 
+@pytest.mark.parametrize("words", [1000, 1])
+def test_keys_are_removed_exactly_however_full_the_bloom_filter_is(spark, words):
+    table = spark.range(2000).selectExpr("nullif(id % 2, 0) AS a", "nullif(id DIV 2, 0) AS b", "id")
+    kept = without_keys(table.union(table), table.where("id % 4 < 2"), ["a", "b"], words)
+    assert_same(kept, rows(table.where("id % 4 >= 2")) * 2)
+
+
 def test_keyword_sketches_are_merged_in_two_levels(plan_of):
     plan = plan_of("approx_frequent_keywords").split("== Initial Plan ==")[0]
     assert plan.count("Exchange") == 2 and "partial_approx_top_k_combine" in plan

Stop sorting untouched visits in upsert_session_visits

Symptom: upsert_session_visits spills once a task's share of the session table outgrows its memory.
Evidence: Whole 32-column rows were sorted by bucket for each write and by visit for the merge. On 0.06 GB a task held 143 MB in the first write and 197 MB in the merge.
Fix: Rows stream into their bucket's file, and a task's open files share one row-group budget. A Bloom filter of bounded size sends only likely restated visits through the exact join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1153 -> 1122 s, shuffle 0.02 -> 0.02 GB, spill 0.90 -> 0.00 GB, read 2.12 -> 2.70 GB, longest task 38 -> 29 s, peak JVM execution memory of a task 956 -> 117 MB; at 6 GB of input CPU 5018 -> 4139 s, shuffle 15.42 -> 1.66 GB, spill 8.45 -> 0.00 GB, read 13.08 -> 16.30 GB, longest task 60 -> 42 s, peak JVM execution memory of a task 1577 -> 323 MB; with hot keys, at 1 GB of input CPU 1054 -> 896 s, shuffle 0.02 -> 0.02 GB, spill 1.86 -> 0.00 GB, read 2.18 -> 2.78 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 956 -> 117 MB.

@@ -17,18 +17,30 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def likely_among(rows: DataFrame, wanted: DataFrame, key: str, words: int = 2**20) -> DataFrame:
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str, words: int = 2**20, how: str = "left_semi") -> DataFrame:
     """The rows whose `key` is in `wanted`, and a few others, without shuffling the rows.
 
     The keys are broadcast as a Bloom filter of at most `words` 64-bit words. With eight keys per word it lets
-    about one other row in twenty through, and gradually more beyond that.
+    about one other row in twenty through, and gradually more beyond that. `how="left_anti"` gives the rest.
     """
     digest = F.xxhash64(key)
     word = F.pmod(F.shiftright(digest, 18), F.lit(words))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(`{key}`) >> {shift} & 63))" for shift in (0, 6, 12)))
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+    return rows.join(F.broadcast(bloom), is_set, how)
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], words: int = 2**20) -> DataFrame:
+    """Exactly the rows whose `keys` aren't in `unwanted`, where null is a key like any other.
+
+    The rows are scanned twice, so that only those `likely_among` the unwanted are shuffled and sorted for the join.
+    The keys must have the same types in both tables.
+    """
+    keyed, listed = (table.withColumn("_keys", F.struct(*keys)) for table in (rows, unwanted))
+    cleared = likely_among(keyed, listed, "_keys", words, "left_anti").drop("_keys")
+    doubtful = likely_among(keyed, listed, "_keys", words).drop("_keys")
+    return cleared.union(lookup(doubtful, unwanted.select(*keys), keys, "left_anti"))
 
 
 def top_per_group(

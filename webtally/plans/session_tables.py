@@ -1,18 +1,19 @@
 """Stored session tables. The classes keep theirs current piece by piece, without rereading old hits."""
 
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtally.operators.groups import latest_per_group, lookup
+from webtally.operators.groups import latest_per_group, lookup, without_keys
 from webtally.operators.sessions.cleaning import SHOP_RULES, CleaningRules, apply_rules, cast_numbers, clean
 from webtally.operators.sessions.products import product_totals, with_net_revenue
 from webtally.operators.sessions.revenue import daily_revenue
 from webtally.operators.sessions.sketches import daily_visitor_sketches, visitors_by_period
 from webtally.operators.sessions.visits import has_visit, roll_up_visits
-from webtally.runtime import Workspace
+from webtally.runtime import Workspace, session_settings
 from webtally.schemas import PRODUCT, SESSION_COLUMNS, SESSION_TYPES, VISIT_KEY
 from webtally.sources.exports import good_rows
 from webtally.sources.files import Folder
@@ -42,11 +43,14 @@ class VisitVersions:
     """
 
     _VERSION = ("delivered_at", "file_name")
+    # A task's open files share the 128 MB that Parquet would buffer for a single one.
+    _OPEN_FILES = 16
+    _LAYOUT = Layout(options={"parquet.block.size": str(2**27 // _OPEN_FILES)}, partition_by=("bucket",))
 
     def __init__(self, spark: SparkSession, path: str, ids_per_bucket: int = 2**21, buckets: int = 1024):
         sessions = ", ".join(f"`{name}` {kind}" for name, kind in SESSION_TYPES.items())
         schema = f"file_name string, {sessions}, delivered_at timestamp_ntz, bucket int"
-        self._table = Table(spark, f"{path}/visits", schema, Layout(partition_by=("bucket",)))
+        self._table = Table(spark, f"{path}/visits", schema, self._LAYOUT)
         self._bucket = F.expr(f"coalesce(int(pmod(try_cast(visitId / {ids_per_bucket} AS BIGINT), {buckets})), -1)")
         self._buckets = buckets
         self.without_visit = MergedTable(spark, f"{path}/without_visit", latest_rows(["file_name"]))
@@ -55,7 +59,9 @@ class VisitVersions:
         """Store the starting rows, unless the table has been written to."""
         if not self._table.exists():
             rows = cast_numbers(hits).select(*SESSION_COLUMNS, self._bucket.alias("bucket"))
-            self._table.append(rows.selectExpr("*", "string(NULL) AS file_name", "NULL::TIMESTAMP_NTZ AS delivered_at"))
+            rows = rows.selectExpr("*", "string(NULL) AS file_name", "NULL::TIMESTAMP_NTZ AS delivered_at")
+            with self._writing_unsorted():
+                self._table.append(rows)
 
     def merge(self, screened: DataFrame) -> None:
         """Merge the screened records of whole files, with their `delivered_at`, in any order and even twice."""
@@ -66,14 +72,20 @@ class VisitVersions:
             stored = self._rows_of({row.bucket for row in incoming.select("bucket").distinct().collect()})
             newer = workspace.store(self._newer_versions(incoming, stored))
             restated = lookup(incoming, newer, newer.columns, "left_semi")
-            self._table.append(lookup(stored, newer.select(*VISIT_KEY), VISIT_KEY, "left_anti").unionByName(restated))
+            with self._writing_unsorted():
+                self._table.append(without_keys(stored, newer, VISIT_KEY).unionByName(restated))
         if len(self._table.live_commits()) > self._buckets:
-            self._table.replace(self._rows_of())
+            with self._writing_unsorted():
+                self._table.replace(self._rows_of())
 
     def read(self) -> DataFrame:
         """Every visit in its latest version, with the `file_name` it came from; null for starting rows."""
         return self._rows_of().drop("delivered_at", "bucket")
 
+    def _writing_unsorted(self) -> AbstractContextManager[None]:
+        """Within the block, rows go straight to their bucket's file; a task sorts only from `_OPEN_FILES` buckets."""
+        return session_settings(self._table.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(self._OPEN_FILES)})
+
     def _newer_versions(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
         """Each incoming visit's latest version, unless that or a later one is stored."""
         offered = incoming.select(*VISIT_KEY, *self._VERSION, F.lit(False).alias("is_stored"))
