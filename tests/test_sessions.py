@@ -8,7 +8,7 @@ from pyspark.errors import NumberFormatException
 
 from tests.awkward_tables import awkward_tables
 from tests.brute_force import paths
-from tests.helpers import Stop, assert_same, crash_on_write, frame, hits, rows
+from tests.helpers import Stop, assert_same, crash_on_write, frame, hits, rows, shuffled_rows
 from webtally.operators.sessions import attribution, engagement, products, revenue, visits
 from webtally.operators.sessions.cleaning import CleaningRules, apply_rules, cast_text, clean, fill_text
 from webtally.plans.session_tables import DailyRevenue, ProductTotals, store_clean_sessions
@@ -152,3 +152,22 @@ def test_rewriting_days_leaves_the_others_alone(spark, folder):
     corrected = hits(spark, columns, [("20240101", "a", 100), ("20240102", "a", 20)])
     table.rewrite(corrected, [date(2024, 1, 2), date(2024, 1, 3)])
     assert_same(table.read(), [(date(2024, 1, 1), "a", 0, 1.0, 1.0), (date(2024, 1, 2), "a", 0, 20.0, 120.0)])
+
+
+def test_a_rollup_shuffles_whole_rows_only_if_they_may_be_copies(spark, many_tasks):
+    records = [("v", at % 10, f"page {at}") for at in range(1000)]
+    table = hits(spark, "fullVisitorId visitId pageTitle", records + records[:5])
+    assert 5 <= shuffled_rows(visits.roll_up_visits(table), "pageTitle") <= 10
+
+
+def test_a_rollup_counts_copies_once_and_tells_apart_rows_of_one_hash(spark, many_tasks):
+    # Spark's hashes pass over nulls, so these two rows have the same.
+    alike = [("v", 1, "Lima", None), ("v", 1, None, "Lima")]
+    blank = [("", 1, None, None), ("", 1, "", None)]
+    no_visit = [(None, 1, None, None), ("v", None, None, None)]
+    records = [*alike, alike[0], *blank * 3, *no_visit * 2, ("v", 2, None, None)]
+    table = hits(spark, "fullVisitorId visitId country city", records)
+    assert table.where("'Lima' IN (country, city)").selectExpr("xxhash64(*)").distinct().count() == 1
+    counted = visits.roll_up_visits(table).select("fullVisitorId", "visitId", "hit_rows")
+    assert_same(counted, [("v", 1, 2), ("", 1, 2), ("v", 2, 1)])
+    assert rows(visits.roll_up_visits(table.limit(0))) == []

Shuffle only possible copies whole in visit_rollup

Symptom: visit_rollup shuffled 430 MB for 50 MB of input.
Evidence: 347 MB was a distinct over all 32 columns that only hit_rows needs. It also scattered each visit's rows, so grouping by visit shuffled 83 MB more.
Fix: Visits are summarised where they are read, and surplus copies are subtracted from their row count. Row hashes are counted first, and a Bloom filter of bounded size picks the rows that are still compared in every column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 552 -> 427 s, shuffle 4.76 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.37 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 872 -> 336 MB; at 6 GB of input CPU 2780 -> 1575 s, shuffle 25.63 -> 3.41 GB, spill 14.59 -> 0.00 GB, read 3.78 -> 8.26 GB, longest task 54 -> 18 s, peak JVM execution memory of a task 1510 -> 604 MB; with hot keys, at 1 GB of input CPU 531 -> 471 s, shuffle 4.68 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.39 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 872 -> 336 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from webtally.functions.dates import calendar_day
 from webtally.functions.numbers import ratio
-from webtally.operators.groups import lookup
+from webtally.operators.groups import likely_among, lookup
 from webtally.schemas import ACTION, ADD_TO_CART, CHANNEL, CHECKOUT, PURCHASE, VIEW, VISIT_KEY, VISITOR
 
 
@@ -27,7 +27,20 @@ def summarise_visits(hits: DataFrame) -> DataFrame:
 
 def roll_up_visits(hits: DataFrame) -> DataFrame:
     """`summarise_visits` plus `hit_rows`, the number of the visit's distinct rows."""
-    return _per_visit(hits.distinct(), F.count("*").alias("hit_rows"))
+    visits = _per_visit(hits, F.count("*").alias("hit_rows")).join(_surplus_copies(hits), list(VISIT_KEY), "left")
+    return visits.withColumn("hit_rows", F.col("hit_rows") - F.zeroifnull("surplus")).drop("surplus")
+
+
+def _surplus_copies(hits: DataFrame) -> DataFrame:
+    """For each visit that has any, the number of rows that repeat another in every column.
+
+    A row whose hash stands once has no copy, so only the others are shuffled whole to be compared.
+    """
+    hashed = hits.where(has_visit()).withColumn("_hash", F.xxhash64("*"))
+    shared = hashed.groupBy("_hash").count().where("count > 1")
+    whole_row = [f"`{name}`" for name in hits.columns]
+    compared = likely_among(hashed, shared, "_hash").groupBy(*whole_row).agg(F.count("*").alias("_copies"))
+    return compared.where("_copies > 1").groupBy(*VISIT_KEY).agg(F.sum(F.col("_copies") - 1).alias("surplus"))
 
 
 def _per_visit(hits: DataFrame, *leading: Column) -> DataFrame:
