@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import assert_same, frame, rows
+from tests.helpers import assert_same, frame, rows, shuffled_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from webtally.llm.linear import Ftrl, LinearScorer, label_associations, labelled_sample
 from webtally.llm.texts import Texts
 from webtally.llm.toxicity import LEARNER, fit_toxicity, score_toxicity, word_features
+from webtally.runtime import materialize
 
 LABELS = "doc_id long, toxic int"
 
@@ -97,6 +98,23 @@ def test_the_sample_and_the_weights_are_bounded(training):
     assert len(fit_toxicity(docs, labels, learner=replace(LEARNER, l1=0, max_weights=9)).weights) == 9
 
 
+@pytest.mark.parametrize("repeats", [0, 3])
+def test_choosing_examples_shuffles_only_the_texts_of_repeated_ids(spark, training, monkeypatch, repeats):
+    monkeypatch.setattr(Ftrl, "fit", lambda learner, examples, features: examples)
+    docs = training[0].union(documents(spark, [(number, "another text") for number in [*range(repeats), 900, 900]]))
+    assert shuffled_rows(fit_toxicity(materialize(docs), training[1]), "text") == 2 * repeats
+
+
+@pytest.mark.parametrize("max_examples", [4, 100])
+def test_counting_keys_first_draws_the_same_examples_from_odd_rows(spark, max_examples):
+    texts = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (2, None), (3, None), (4, ""), (5, "d"), (None, "e"), (None, "e")]
+    docs, ids = documents(spark, texts), [1, 2, 3, 4, 5, 5, 6, None]
+    labels = frame(spark, LABELS, [(doc_id, 1) for doc_id in ids])
+    for table in (docs, docs.limit(0)):
+        counted = labelled_sample(table, labels, ["doc_id"], max_examples, count_keys_first=True)
+        assert_same(counted, labelled_sample(table, labels, ["doc_id"], max_examples))
+
+
 def test_without_labels_every_score_is_one_half(spark, training):
     scored = score_toxicity(training[0], fit_toxicity(training[0], frame(spark, LABELS, [])))
     assert rows(scored.select("toxicity").distinct()) == [(0.5,)]

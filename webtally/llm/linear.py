@@ -136,10 +136,24 @@ def label_associations(
     return np.abs(totals - overall * counts) / (counts + prior_examples) / math.sqrt(overall * (1 - overall))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, keys: Sequence[str], max_examples: int) -> DataFrame:
-    """One document for each of at most `max_examples` rows of `labels`, drawn by a hash of the keys of both."""
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, keys: Sequence[str], max_examples: int, count_keys_first: bool = False
+) -> DataFrame:
+    """One document for each of at most `max_examples` rows of `labels`, drawn by a hash of the keys of both.
+
+    With `count_keys_first`, only the texts of drawn keys that repeat are shuffled, from a scan of their own that
+    adaptive execution drops if there are none. That pays where the keys can be read without the texts.
+    """
     labelled = docs.join(F.broadcast(labels.orderBy(F.xxhash64(*keys), *keys).limit(max_examples)), list(keys))
-    return top_per_group(labelled, keys, [F.xxhash64("text")], 1, "rank").drop("rank")
+    if not count_keys_first:
+        return _one_per_key(labelled, keys)
+    repeated = F.broadcast(labelled.groupBy(*keys).count().where("count > 1").select(*keys))
+    chosen = _one_per_key(labelled.join(repeated, list(keys), "left_semi"), keys)
+    return labelled.join(repeated, list(keys), "left_anti").unionByName(chosen)
+
+
+def _one_per_key(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return top_per_group(docs, keys, [F.xxhash64("text")], 1, "rank").drop("rank")
 
 
 def _feature_sets(features: Features, texts: Texts) -> list[np.ndarray]:

@@ -42,7 +42,8 @@ def fit_toxicity(
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     per_id = known.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("double")).alias("label"))
-    return learner.fit(labelled_sample(docs.select("doc_id", "text"), per_id, ["doc_id"], max_examples), word_features)
+    examples = labelled_sample(docs.select("doc_id", "text"), per_id, ["doc_id"], max_examples, count_keys_first=True)
+    return learner.fit(examples, word_features)
 
 
 def score_toxicity(docs: DataFrame, model: LinearScorer) -> DataFrame:
